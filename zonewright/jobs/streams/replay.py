@@ -1,0 +1,44 @@
+"""Bringing a new feed up to date by streaming the rows that were landed before it existed."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from zonewright.jobs.raw import LOADED_AT, RawTables
+from zonewright.jobs.schedule import QUARTERLY, Load
+from zonewright.jobs.schemas import declared_schema
+from zonewright.sources.landing import stored_schema
+from zonewright.sources.warehouse import Warehouse
+from zonewright.streaming.feeds import Feed, Inbox
+
+
+def inbox(warehouse: Warehouse, table: str) -> Inbox:
+    """The folder into which new files of a raw table are delivered."""
+    path = warehouse.path(f"{{Environment}}_inbox.{table}")
+    return Inbox(warehouse.spark, path, stored_schema(declared_schema(table)))
+
+
+def landing_stream(feed: Feed, entity: str) -> DataFrame:
+    """An entity's landed rows as a stream, in their declared schema."""
+    return inbox(feed.warehouse, f"{entity}_landing").stream()
+
+
+def replay(
+    raw: RawTables,
+    tables: Sequence[str],
+    feed: Feed,
+    start: Callable[[Feed], StreamingQuery],
+    loads: Sequence[Load] = QUARTERLY,
+    arrival: str = LOADED_AT,
+) -> None:
+    """Deliver the rows of raw tables unchanged, load by load, and run the feed after each delivery.
+
+    The feed stops in between, so every load after the first resumes from stored progress alone.
+    """
+    for load in loads:
+        for table in tables:
+            inbox(feed.warehouse, table).deliver(load.delivered(raw.table(table), arrival))
+        start(feed).awaitTermination()
