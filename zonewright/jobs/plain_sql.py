@@ -1,15 +1,33 @@
-"""The plain-SQL statements of what jobs return, in DuckDB's dialect, over views named like the raw tables."""
+"""The plain-SQL statements of what jobs return, in DuckDB's dialect, over views named like the raw tables.
+
+A statement may read another job's result, or one of the ``relations`` that many share, by its name.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
+from functools import cache
 from importlib import resources
 
 
+@cache
+def _statements() -> dict[str, str]:
+    folders = [entry for entry in resources.files(__package__).iterdir() if entry.is_dir()]
+    files = [file for folder in folders for file in folder.iterdir() if file.name.endswith(".sql")]
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
+
+
+def _with_inputs(name: str) -> Iterator[str]:
+    for read in re.findall(r"\b(?:FROM|JOIN) (\w+)", _statements()[name]):
+        if read in _statements():
+            yield from _with_inputs(read)
+    yield name
+
+
 def plain_sql(job: Callable) -> str | None:
-    """The statement that lies beside a job's module, or None for a job whose result SQL cannot state."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    if not statement.is_file():
+    """A job's statement with all that it reads, or None for a job whose result SQL cannot state."""
+    if job.__name__ not in _statements():
         return None
-    shared = (resources.files(__package__) / "shared_relations.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    parts = [f"{name} AS (\n{_statements()[name]})" for name in dict.fromkeys(_with_inputs(job.__name__))]
+    return f"WITH {', '.join(parts)}\nSELECT * FROM {job.__name__}"

@@ -132,10 +132,10 @@ def with_lookups(df: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
 def repair_lookups(table: Table, key: Names, lookups: Sequence[Lookup], run: Run) -> DataFrame:
     """Look stored values up again, and rewrite only the rows for which the answer has changed.
 
-    Returns those rows, with what they held before in the struct ``previous``.
+    Returns the rows in which a value changed, with what they held before in the struct ``previous``.
     """
     looked_up = [name for lookup in lookups for name in (lookup.name, lookup.found)]
     stored = table.read().withColumn("previous", F.struct(*looked_up)).drop(*looked_up)
     repaired = materialize(with_lookups(stored, lookups).where(if_changed(looked_up).admits("previous")))
     table.upsert(repaired.drop("previous").withColumn(CHANGE_TYPE, F.lit(UPDATE)), key, run)
-    return repaired
+    return repaired.where(if_changed([lookup.name for lookup in lookups]).admits("previous"))
