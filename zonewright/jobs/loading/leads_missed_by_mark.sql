@@ -1,5 +1,6 @@
 WITH stored AS (
-    SELECT * FROM lead_seen WHERE mark IS NULL OR sfk_record_update_dt > mark QUALIFY run = max(run) OVER (PARTITION BY id)
+    SELECT * FROM lead_seen WHERE mark IS NULL OR sfk_record_update_dt > mark
+    QUALIFY run = max(run) OVER (PARTITION BY id)
 )
 SELECT id, if(stored.row_seq IS NULL, 'missing', 'stale') AS problem,
     if(l.sfk_record_update_dt IS NULL, 'undated', 'not_above_mark') AS cause,

@@ -1,5 +1,6 @@
 WITH offers AS (
-    SELECT *, [status, ownerid, email, company, isdeleted::VARCHAR] AS tracked FROM lead_version, range(1, 7) AS runs (run)
+    SELECT *, [status, ownerid, email, company, isdeleted::VARCHAR] AS tracked
+    FROM lead_version, range(1, 7) AS runs (run)
     WHERE run = 6 OR load_datetime < make_date(2024, run + 1, 1)
     QUALIFY place = max(place) OVER (PARTITION BY id, run)
 ), writes AS (

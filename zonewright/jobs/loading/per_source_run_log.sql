@@ -1,5 +1,6 @@
 WITH runs AS (
-    SELECT * FROM (VALUES (1), (2), (3)) AS numbers (run), (VALUES ('sfdc'), ('legacy'), ('marketing')) AS names (system)
+    SELECT * FROM (VALUES (1), (2), (3)) AS numbers (run),
+        (VALUES ('sfdc'), ('legacy'), ('marketing')) AS names (system)
 ), offers AS (
     SELECT run, system, id, max(sfk_record_update_dt) AS stamp FROM runs JOIN contact_landed USING (system)
     WHERE id IS NOT NULL AND (run = 3 OR load_datetime < if(run = 1, DATE '2024-03-01', DATE '2024-05-01'))

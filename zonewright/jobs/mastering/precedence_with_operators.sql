@@ -7,6 +7,7 @@ SELECT whoid,
         max(activitydatetime) FILTER (activity_type = 'Meeting'),
         max(activitydatetime) FILTER (status = 'Completed')
     ) AS anchor_time,
-    coalesce(max(ownerid) FILTER (activity_type = 'Meeting'), min(ownerid) FILTER (status = 'Completed')) AS contact_user,
+    coalesce(max(ownerid) FILTER (activity_type = 'Meeting'), min(ownerid) FILTER (status = 'Completed'))
+        AS contact_user,
     count(*) FILTER (activity_type = 'Meeting') AS meeting_count
 FROM latest_activity GROUP BY whoid

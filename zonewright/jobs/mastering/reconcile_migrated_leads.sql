@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT coalesce(g.id, l.bf_leadid__c) AS legacy_id, l.id AS lead_id, g.id IS NOT NULL AND l.id IS NOT NULL AS paired,
+    SELECT coalesce(g.id, l.bf_leadid__c) AS legacy_id, l.id AS lead_id,
+        g.id IS NOT NULL AND l.id IS NOT NULL AS paired,
         concat_ws(',',
             if(lower(trim(l.company, ' ')) IS DISTINCT FROM lower(trim(g.company, ' ')), 'company', NULL),
             if(lower(trim(l.country, ' ')) IS DISTINCT FROM lower(trim(g.country, ' ')), 'country', NULL),

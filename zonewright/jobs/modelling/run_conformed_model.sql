@@ -1,6 +1,7 @@
 -- The model as the supplied spec tables define it.
 SELECT email_key,
-    coalesce(max(last_name) FILTER (sfdc), max(last_name) FILTER (legacy), max(last_name) FILTER (marketing)) AS last_name,
+    coalesce(max(last_name) FILTER (sfdc), max(last_name) FILTER (legacy), max(last_name) FILTER (marketing))
+        AS last_name,
     coalesce(min(company) FILTER (legacy), max(company) FILTER (sfdc)) AS company,
     coalesce(max(phone) FILTER (marketing), max(phone) FILTER (sfdc), max(phone) FILTER (legacy)) AS phone,
     max(revenue_) AS annual_revenue,
@@ -15,4 +16,5 @@ FROM (
         source_system_name = 'marketing' AS marketing
     FROM sanitized_lead_seen WHERE run = 2 AND email_key IS NOT NULL
 )
+WHERE NOT EXISTS (FROM badly_joined_model WHERE model_name IN ('all_leads', 'golden_contact'))
 GROUP BY email_key

@@ -14,9 +14,9 @@ from zonewright.jobs.schedule import FULL_RUN, TWO_MONTHLY
 from zonewright.operators.changes import ChangeCounts, above_mark
 from zonewright.operators.joins import lookup_join
 from zonewright.operators.mapping import TargetColumn, curated_projection
-from zonewright.operators.staging import staging_select
 from zonewright.plans.loads import IncrementalSpec, full_refresh, incremental_model, typed_rows
 from zonewright.run import Run
+from zonewright.sources.scratch import materialize
 from zonewright.sources.table import Table
 from zonewright.sources.warehouse import Warehouse
 
@@ -30,17 +30,17 @@ MANAGER_LEVELS = 4
 # The columns of the sales lead in table order, each with its source in the staged lead or in a lookup.
 SOURCES = {
     "lead_id": "lead_key",
-    "source_system_created_by_id": "creator.key",
+    "source_system_created_by_id": "creator_key",
     "source_system_created_date": "createddate",
-    "source_system_updated_by_id": "editor.key",
+    "source_system_updated_by_id": "editor_key",
     "source_system_updated_date": "lastmodifieddate",
     "lead_source_id": "id",
     "region": "region__c",
     "converted_account_source_id": "convertedaccountid",
-    "sales_person_id": "sales_person.key",
-    "converted_account_id": "account.key",
+    "sales_person_id": "sales_person_key",
+    "converted_account_id": "account_key",
     "owner_source_id": "ownerid",
-    "owner_id": "owner.key",
+    "owner_id": "owner_key",
     "lead_status": "status",
     "isdeleted": "isdeleted",
     "country": "country",
@@ -65,7 +65,7 @@ SOURCES = {
     "sub_segment": "subsegment__c",
     "strategic_segment": "strategicsegment__c",
     "landing_updated_date_time": UPDATED_AT,
-    "owner_l4_manager": "owner.senior_manager",
+    "owner_l4_manager": "senior_manager",
     "sales_lead_row_id": "lead_key",
 }
 
@@ -95,35 +95,38 @@ BUSINESS_NAMES = {
 }
 
 
-def crm_key() -> Column:
-    """The warehouse key of a CRM record."""
-    return hash_key(F.lit("sfdc"), "id")
-
-
-def _with_role(df: DataFrame, role: str, by: str, lookup: DataFrame, *values: Column | str) -> DataFrame:
-    """Add a struct ``role`` with values of the lookup row that column ``by`` names, or null."""
-    return lookup_join(df, lookup.select(F.col("id").alias(by), F.struct(*values).alias(role)), by)
+def crm_key(record_id: str = "id") -> Column:
+    """The warehouse key of a CRM record. Null without an id."""
+    return F.when(F.col(record_id).isNotNull(), hash_key(F.lit("sfdc"), record_id))
 
 
 def _senior_managers(users: DataFrame) -> DataFrame:
-    """Each user's id, with the name of the user who stands ``MANAGER_LEVELS`` steps higher."""
-    chain = users.select("id", F.struct("managerid").alias("above"))
-    for _ in range(MANAGER_LEVELS):
-        chain = _with_role(chain.select("id", "above.managerid"), "above", "managerid", users, "managerid", "name")
-    return chain.selectExpr("id", "above.name AS senior_manager")
+    """For each ``ownerid`` that has one, the name of the user who stands ``MANAGER_LEVELS`` steps higher."""
+    steps = users.selectExpr("id AS above", "managerid")
+    chain = users.selectExpr("id AS ownerid", "managerid AS above")
+    for _ in range(MANAGER_LEVELS - 1):
+        chain = chain.join(steps, "above").selectExpr("ownerid", "managerid AS above")
+    return chain.join(users.selectExpr("id AS above", "name AS senior_manager"), "above").drop("above")
 
 
 def map_leads(leads: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
     """Map staged leads onto the sales lead's columns. A reference to an unknown record gets a null key."""
-    key = crm_key().alias("key")
-    own_columns = [source for source in SOURCES.values() if "." not in source]
-    rows = staging_select(leads.withColumn("lead_key", crm_key()), [*own_columns, "lastmodifiedbyid", "salesperson__c"])
-    rows = _with_role(rows, "owner", "ownerid", _senior_managers(users), key, "senior_manager")
-    rows = _with_role(rows, "creator", "createdbyid", users, key)
-    rows = _with_role(rows, "editor", "lastmodifiedbyid", users, key)
-    rows = _with_role(rows, "sales_person", "salesperson__c", users, key)
-    rows = _with_role(rows, "account", "convertedaccountid", accounts, key)
-    return rows.selectExpr(*[f"{source} AS {name}" for name, source in SOURCES.items()])
+    # Users are looked up nine times, so they are staged once.
+    users = materialize(users.select("id", "managerid", "name"))
+    references = {
+        "owner_key": ("ownerid", users),
+        "creator_key": ("createdbyid", users),
+        "editor_key": ("lastmodifiedbyid", users),
+        "sales_person_key": ("salesperson__c", users),
+        "account_key": ("convertedaccountid", accounts),
+    }
+    needed = {*SOURCES.values(), *[column for column, _ in references.values()]}
+    rows = leads.selectExpr("id AS lead_key", *[name for name in leads.columns if name.lower() in needed])
+    rows = lookup_join(rows, _senior_managers(users), "ownerid")
+    for name, (column, known) in references.items():
+        rows = lookup_join(rows, known.selectExpr(f"id AS {name}"), F.col(column) == F.col(name))
+    keyed = rows.withColumns({name: crm_key(name) for name in ("lead_key", *references)})
+    return keyed.selectExpr(*[f"{source} AS {name}" for name, source in SOURCES.items()])
 
 
 def _mapped_from_staging(warehouse: Warehouse) -> DataFrame:

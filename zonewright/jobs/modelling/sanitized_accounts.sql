@@ -5,4 +5,4 @@ SELECT md5('sfdc-' || a.id) AS account_row_id, 'sfdc' AS source_system_name, a.i
     'b1' AS sanitized_updated_batch_id, TIMESTAMP '2024-07-01' AS sanitized_updated_date_time,
     1 AS sanitized_record_version
 FROM latest_account AS a LEFT JOIN latest_account AS parent ON parent.id = a.parentid
-WHERE a.isdeleted IS NOT TRUE
+WHERE a.isdeleted IS NOT TRUE AND 'all_accounts' NOT IN (FROM badly_joined_model)

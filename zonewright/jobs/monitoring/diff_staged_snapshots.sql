@@ -7,7 +7,8 @@ WITH builds AS (
     JOIN lead_cell AS b ON b.row_seq = new_row AND b.column_name = a.column_name
 )
 SELECT column_name, count(old_row) FILTER (old_value IS NOT DISTINCT FROM new_value) AS unchanged,
-    count(old_value) FILTER (new_value IS NULL) AS became_null, count(new_value) FILTER (old_value IS NULL) AS became_filled,
+    count(old_value) FILTER (new_value IS NULL) AS became_null,
+    count(new_value) FILTER (old_value IS NULL) AS became_filled,
     count(*) FILTER (old_value <> new_value) AS value_changed
 FROM (DESCRIBE lead_landing) LEFT JOIN pairs USING (column_name)
 WHERE column_name NOT IN (

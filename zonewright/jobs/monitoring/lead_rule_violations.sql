@@ -1,6 +1,7 @@
 WITH judged AS (
     SELECT id, row_seq,
-        [time FOR time IN [createddate, maldate__c, mqldate__c, saldate__c, converteddate] IF time IS NOT NULL] AS times,
+        [time FOR time IN [createddate, maldate__c, mqldate__c, saldate__c, converteddate] IF time IS NOT NULL]
+            AS times,
         coalesce(status, '') NOT IN ('New', 'Working', 'Qualified', 'Accepted', 'Converted', 'Disqualified', 'Recycled')
             AS unknown_status,
         trim(coalesce(ownerid, ''), ' ') = '' AS missing_owner,

@@ -1,6 +1,7 @@
 WITH used (reference_name, table_name, id, load_datetime) AS (
     SELECT 'lead_landing.ownerid', 'user_landing', ownerid, load_datetime FROM latest_lead
-    UNION ALL SELECT 'lead_landing.convertedaccountid', 'account_landing', convertedaccountid, load_datetime FROM latest_lead
+    UNION ALL SELECT 'lead_landing.convertedaccountid', 'account_landing', convertedaccountid, load_datetime
+    FROM latest_lead
     UNION ALL SELECT 'lead_landing.bf_leadid__c', 'legacy_lead_landing', bf_leadid__c, load_datetime FROM latest_lead
     UNION ALL SELECT 'lead_landing.masterrecordid', 'lead_landing', masterrecordid, load_datetime FROM latest_lead
     UNION ALL SELECT 'account_landing.parentid', 'account_landing', parentid, load_datetime FROM latest_account

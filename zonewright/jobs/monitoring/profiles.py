@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewright.functions.text import match_key
-from zonewright.jobs.raw import RawTables, latest
+from zonewright.jobs.raw import VERSION_ORDER, RawTables, latest
 from zonewright.jobs.schedule import JULY, JUNE, loads_at
 from zonewright.jobs.schemas import business_columns
-from zonewright.operators.profiling import diff_columns, profile_columns
+from zonewright.operators.profiling import column_changes, profile_columns
 from zonewright.operators.sketches import distinct_profile, frequent_values, value_overlap
 
 KEY_AND_MATCH_COLUMNS = ("id", "ownerid", "createdbyid", "email", "phone", "company")
@@ -52,5 +52,5 @@ def column_value_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_staged_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What June's loads changed in the leads that were already staged, column by column."""
     landing = _wide_leads(spark, data_dir)
-    old, new = [latest(load.seen(landing)) for load in loads_at([JUNE, JULY])]
-    return diff_columns(old, new, "id", business_columns(landing.columns), row_id="row_seq")
+    staged, batch = [latest(load.delivered(landing)) for load in loads_at([JUNE, JULY])]
+    return column_changes(staged, batch, "id", VERSION_ORDER, business_columns(landing.columns))

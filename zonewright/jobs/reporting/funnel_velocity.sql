@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT region__c AS region, unnest(['created_to_mal', 'mal_to_mql', 'mql_to_sal', 'sal_to_converted']) AS funnel_step,
+    SELECT region__c AS region,
+        unnest(['created_to_mal', 'mal_to_mql', 'mql_to_sal', 'sal_to_converted']) AS funnel_step,
         (
             epoch_us(unnest([maldate__c, mqldate__c, saldate__c, converteddate]))
             - epoch_us(unnest([createddate, maldate__c, mqldate__c, saldate__c]))

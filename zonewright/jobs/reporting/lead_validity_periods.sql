@@ -5,5 +5,6 @@ WITH counted AS (
     SELECT * FROM counted QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY id ORDER BY place)
 )
 SELECT id, (row_number() OVER in_order)::INTEGER AS version_no, status, ownerid, isdeleted,
-    sfk_record_update_dt AS valid_from, lead(sfk_record_update_dt) OVER in_order AS valid_to, valid_to IS NULL AS is_current
+    sfk_record_update_dt AS valid_from, lead(sfk_record_update_dt) OVER in_order AS valid_to,
+    valid_to IS NULL AS is_current
 FROM starts WINDOW in_order AS (PARTITION BY id ORDER BY place)

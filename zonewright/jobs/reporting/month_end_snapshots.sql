@@ -1,7 +1,8 @@
 WITH dated AS (
     SELECT make_date(2024, number, 1) AS snapshot_date, * FROM lead_version, range(2, 8) AS numbers (number)
 ), known AS (
-    SELECT * FROM dated WHERE load_datetime < snapshot_date QUALIFY place = max(place) OVER (PARTITION BY id, snapshot_date)
+    SELECT * FROM dated WHERE load_datetime < snapshot_date
+    QUALIFY place = max(place) OVER (PARTITION BY id, snapshot_date)
 ), restated AS (
     SELECT * FROM dated WHERE sfk_record_update_dt < snapshot_date
     QUALIFY place = max(place) OVER (PARTITION BY id, snapshot_date)

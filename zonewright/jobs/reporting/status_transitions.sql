@@ -1,5 +1,6 @@
 WITH stays AS (
-    SELECT id, place, epoch_us(sfk_record_update_dt) AS started, lower(trim(status, ' ')) AS from_status FROM lead_version
+    SELECT id, place, epoch_us(sfk_record_update_dt) AS started, lower(trim(status, ' ')) AS from_status
+    FROM lead_version
     WHERE from_status <> '' AND started IS NOT NULL
     QUALIFY from_status IS DISTINCT FROM lag(from_status) OVER (PARTITION BY id ORDER BY place)
 ), moves AS (

@@ -38,8 +38,8 @@ def loads_at(clocks: Sequence[datetime]) -> list[Load]:
     return [Load(Run(f"b{place + 1}", clock), *bounds[place : place + 2]) for place, clock in enumerate(clocks)]
 
 
-MONTH_CLOSES = [datetime(2024, month, 1) for month in range(2, 8)]
-FEBRUARY, MARCH, APRIL, MAY, JUNE, JULY = MONTH_CLOSES
+FEBRUARY, MARCH, APRIL, MAY, JUNE, JULY = [datetime(2024, month, 1) for month in range(2, 8)]
+MONTH_CLOSES = [FEBRUARY, MARCH, APRIL, MAY, JUNE, JULY]
 
 MONTHLY = loads_at(MONTH_CLOSES)
 TWO_MONTHLY = loads_at([MARCH, MAY, JULY])

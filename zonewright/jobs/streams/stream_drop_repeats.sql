@@ -1,2 +1,3 @@
-SELECT DISTINCT id, whoid, ownerid, activity_type, status, subject, activitydatetime, duration_seconds, sfk_record_update_dt
+SELECT DISTINCT id, whoid, ownerid, activity_type, status, subject, activitydatetime,
+    duration_seconds, sfk_record_update_dt
 FROM activity_landing

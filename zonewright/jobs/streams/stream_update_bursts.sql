@@ -1,6 +1,7 @@
 WITH paused AS (
     SELECT id, lastmodifieddate,
-        lastmodifieddate >= lag(lastmodifieddate) OVER (PARTITION BY id ORDER BY lastmodifieddate) + INTERVAL 6 HOURS AS fresh
+        lastmodifieddate >= lag(lastmodifieddate) OVER (PARTITION BY id ORDER BY lastmodifieddate) + INTERVAL 6 HOURS
+            AS fresh
     FROM lead_version WHERE lastmodifieddate IS NOT NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (fresh) OVER (PARTITION BY id ORDER BY lastmodifieddate) AS session_no FROM paused

@@ -16,8 +16,8 @@ from zonewright.sources.scratch import materialize
 
 def _known_links(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     """Every node with its parent as ``ancestor``, which is null if the parent is null or names no node."""
-    links = nodes.select(F.col(key).alias("node"), F.col(parent).alias("named"))
-    known = nodes.select(F.col(key).alias("ancestor"))
+    links = materialize(nodes.select(F.col(key).alias("node"), F.col(parent).alias("named")))
+    known = links.selectExpr("node AS ancestor")
     linked = lookup_join(links.where("named IS NOT NULL"), known, F.col("named") == F.col("ancestor"))
     return materialize(linked.unionByName(links.where("named IS NULL"), allowMissingColumns=True))
 
@@ -68,5 +68,5 @@ def chain_ends(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     last_nodes = links.where("ancestor IS NULL")
     resolved = union_sources([last_nodes.selectExpr("node", "node AS last", "0L AS hops", "true AS ended"), *ended])
     dangling = last_nodes.where("named IS NOT NULL").selectExpr("node AS last", "named")
-    resolved = lookup_join(resolved, dangling, "last").selectExpr("node", "last", "hops", "named IS NOT NULL AS dangling")
-    return resolved.unionByName(walking.selectExpr("node", "false AS dangling"), allowMissingColumns=True)
+    every_node = union_sources([lookup_join(resolved, dangling, "last"), walking.select("node")], fill_missing=True)
+    return every_node.selectExpr("node", "last", "hops", "named IS NOT NULL AS dangling")

@@ -13,17 +13,27 @@ from pyspark.sql import functions as F
 from zonewright.functions.names import quoted, sql_text
 from zonewright.operators.cuts import position
 from zonewright.operators.joins import lookup_join
+from zonewright.operators.mapping import union_sources
 from zonewright.operators.timeline import Timeline
 from zonewright.sources.scratch import materialize
 
+COLUMNS_PER_SCAN = 13
+
 
 def per_column(df: DataFrame, columns: Sequence[str], measures: Callable[[str], str]) -> DataFrame:
-    """Aggregate many columns in one scan: a row for each, with ``column_name``, ``row_count`` and measures.
+    """Aggregate many columns of a stored table: a row for each, with ``column_name``, ``row_count`` and measures.
 
-    ``measures`` turns a column's name into a comma list of named SQL aggregates.
+    ``measures`` turns a column's name into a comma list of named SQL aggregates. The columns are taken a few
+    at a time, like types together. A columnar file is still read only once, and each scan stays narrow enough
+    for Spark to compile, which hundreds of aggregates at once are not.
     """
-    rows = [f"struct({sql_text(name)} AS column_name, count(*) AS row_count, {measures(name)})" for name in columns]
-    return df.selectExpr(f"array({', '.join(rows)}) AS rows").select(F.inline("rows"))
+    by_type = sorted(columns, key=dict(df.dtypes).get)
+
+    def scan(names: Sequence[str]) -> DataFrame:
+        rows = [f"struct({sql_text(name)} AS column_name, count(*) AS row_count, {measures(name)})" for name in names]
+        return df.selectExpr(f"array({', '.join(rows)}) AS rows").selectExpr("inline(rows)")
+
+    return union_sources(scan(by_type[at : at + COLUMNS_PER_SCAN]) for at in range(0, len(by_type), COLUMNS_PER_SCAN))
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -32,7 +42,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
     def measures(name: str) -> str:
         value = quoted(name)
-        common = f"count({value}) AS filled, coalesce(min({value}) = max({value}), false) AS is_constant"
+        hashed = f"nvl2({value}, xxhash64({value}), NULL)"
+        common = f"count({value}) AS filled, coalesce(min({hashed}) = max({hashed}), false) AS is_constant"
         if types[name] != "string":
             return f"{common}, bigint(NULL) AS blank_count, bigint(NULL) AS padded_count, int(NULL) AS max_length"
         return f"""{common},
@@ -52,12 +63,14 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def diff_columns(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str], row_id: str | None = None) -> DataFrame:
-    """For each column, count how its value changed over the keys that both tables hold.
+def column_changes(
+    staged: DataFrame, batch: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """For each column, count how a batch changes the staged rows: those that it outranks by ``order``.
 
-    Rows with the same ``row_id`` are taken to be equal, which saves comparing them.
+    The batch may be a whole later build or, much cheaper, only the latest of the rows delivered since.
     """
-    both = old.alias("old").join(new.alias("new"), F.col(f"old.{key}") == F.col(f"new.{key}"))
+    both = staged.alias("old").join(batch.alias("new"), F.col(f"old.{key}") == F.col(f"new.{key}"), "left")
 
     def change(name: str) -> str:
         before, after = f"old.{quoted(name)}", f"new.{quoted(name)}"
@@ -66,9 +79,10 @@ def diff_columns(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str
             WHEN {before} IS NULL THEN {sql_text('became_filled ' + name)}
             ELSE {sql_text('value_changed ' + name)} END"""
 
-    same_row = f"old.{quoted(row_id)} = new.{quoted(row_id)}" if row_id else "false"
-    findings = f"if({same_row}, array('compared'), array('compared', {', '.join(map(change, columns))}))"
-    counts = both.selectExpr(f"explode({findings}) AS finding").where("finding IS NOT NULL").groupBy("finding").count()
+    old_rank, new_rank = [", ".join(f"{side}.{quoted(name)}" for name in order) for side in ("old", "new")]
+    changes = f"array('compared', {', '.join(map(change, columns))})"
+    findings = both.selectExpr(f"explode(if(struct({new_rank}) > struct({old_rank}), {changes}, array('compared')))")
+    counts = findings.toDF("finding").dropna().groupBy("finding").count()
     tally = counts.agg(F.map_from_entries(F.collect_list(F.struct("finding", "count"))).alias("tally"))
     kinds = ("became_null", "became_filled", "value_changed")
     per_name = tally.select("tally", F.explode(F.lit(list(columns))).alias("column_name")).selectExpr(

@@ -28,7 +28,8 @@ def sessions_from_cells(cells: DataFrame, key: str, gap: timedelta) -> DataFrame
     """Join cells into sessions: a new one starts after a pause of ``gap`` or more."""
     in_time = Window.partitionBy(key).orderBy("cell_start")
     after_pause = seconds_between(F.lag("last_at").over(in_time), "first_at") >= gap.total_seconds()
-    numbered = cells.withColumn("after_pause", after_pause).withColumn("session", F.count_if("after_pause").over(in_time))
+    paused = cells.withColumn("after_pause", after_pause)
+    numbered = paused.withColumn("session", F.count_if("after_pause").over(in_time))
     sessions = numbered.groupBy(key, "session").agg(
         F.min("first_at").alias("session_start"),
         F.max("last_at").alias("session_end"),

@@ -56,7 +56,7 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     exact = f"{Decimal(str(threshold)):f}"
-    names = left.toDF("name").selectExpr("'left' AS side", "name").union(right.toDF("name").selectExpr("'right'", "name"))
+    names = left.selectExpr("'left'", "*").union(right.selectExpr("'right'", "*")).toDF("side", "name")
     ordered = _rarest_first(materialize(names))
     lefts, rights = ordered.where("side = 'left'"), ordered.where("side = 'right'")
 
@@ -69,17 +69,19 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
         in_pairs=f"{exact} * size <= {MAX_PAIRED_SIZE}",
         singly=f"{exact} * {exact} * size <= 1 OR size > {exact} * {MAX_PAIRED_SIZE}",
     )
-    could_match = f"l.signature = r.signature AND least(l.reach, r.reach) * (1 + {exact}D) >= {exact}D * (l.size + r.size) - 1e-9"
+    must_share = f"{exact}D / (1 + {exact}D) * (l.size + r.size) - 1e-9"
+    could_match = f"l.signature = r.signature AND least(l.reach, r.reach) >= {must_share}"
     candidates = (
         filed_left.alias("l")
         .join(filed_right.alias("r"), F.expr(could_match))
         .selectExpr("l.name AS left_name", "r.name AS right_name")
         .distinct()
     )
-    with_left = lookup_join(candidates, lefts.selectExpr("name AS left_name", "grams AS lefts"), "left_name", "inner")
-    with_both = lookup_join(with_left, rights.selectExpr("name AS right_name", "grams AS rights"), "right_name", "inner")
+    for side, filed in (("left", lefts), ("right", rights)):
+        grams = filed.selectExpr(f"name AS {side}_name", f"grams AS {side}s")
+        candidates = lookup_join(candidates, grams, f"{side}_name", "inner")
     return (
-        with_both.withColumn("shared", F.size(F.array_intersect("lefts", "rights")))
+        candidates.withColumn("shared", F.size(F.array_intersect("lefts", "rights")))
         .withColumn("either", F.size("lefts") + F.size("rights") - F.col("shared"))
         .where(f"shared >= {exact} * either")
         .selectExpr("left_name", "right_name", "shared / either AS similarity")

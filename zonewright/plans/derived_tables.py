@@ -55,7 +55,7 @@ class GoldenRecords:
         changes = moved.drop(STORED)
         version, _ = self.records.prepare_upsert(changes, self.record_key)
 
-        touched = moved.select(F.explode(F.array_compact(F.array(entity, F.col(STORED)[entity]))).alias(entity)).distinct()
+        touched = moved.select(F.explode(F.array(entity, F.col(STORED)[entity])).alias(entity)).dropna().distinct()
         members = apply_changes(stored, changes, self.record_key).where(F.col(entity).isNotNull())
         merged = merge_group_by(lookup_join(members, touched, entity, "left_semi"), entity, self.rules)
         outcome = touched.join(merged.withColumn("_has_records", F.lit(True)), entity, "left")

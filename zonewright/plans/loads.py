@@ -130,7 +130,9 @@ def full_refresh(source: DataFrame, table: Table, unreadable: Table, spec: Incre
         table.replace(_store_typed(materialize(typed_rows(source, spec)), spec.key, unreadable, run), run)
 
 
-def load_typed(rows: DataFrame, contract: Sequence[TargetColumn], clean: Table, rejected: Table, strict: bool = False) -> None:
+def load_typed(
+    rows: DataFrame, contract: Sequence[TargetColumn], clean: Table, rejected: Table, strict: bool = False
+) -> None:
     """Read text columns as their types, storing clean rows and, with their original text, the others.
 
     If ``strict``, a single unreadable value fails the load before either table is written.
@@ -155,28 +157,35 @@ def load_by_source_marks(
     key = [SYSTEM, *as_list(key)]
     offers = {system: rows.withColumn(SYSTEM, F.lit(system)) for system, rows in offers.items()}
     target = table.read() if table.exists else next(iter(offers.values())).limit(0)
-    stored = target.where(F.col(SYSTEM).isin(list(offers))).groupBy(SYSTEM).agg(F.max(mark), F.count("*"))
-    before = {system: (None, 0) for system in offers} | {row[0]: tuple(row[1:]) for row in stored.collect()}
+    per_system = target.where(F.col(SYSTEM).isin(list(offers))).groupBy(SYSTEM)
+    stored = per_system.agg(F.max(mark).alias("mark_before"), F.count("*").alias("rows_before"))
+    before = {system: (system, None, 0) for system in offers} | {row[SYSTEM]: row for row in stored.collect()}
 
-    batch = union_sources(above_mark(rows, mark, before[system][0]) for system, rows in offers.items())
+    batch = union_sources(above_mark(offers[system], mark, newest) for system, newest, _ in before.values())
     changes = materialize(tag_inserts_and_updates(batch, target, key))
+    version, _ = table.prepare_upsert(changes, key)
+    figures = _run_figures(small_frame(table.spark, list(before.values()), stored.schema), offers, changes, mark)
+    run_log.append(figures.select(F.lit(run.batch_id).alias("batch_id"), "*"), run)
+    table.commit(version, run)
+
+
+def _run_figures(before: DataFrame, offers: Mapping[str, DataFrame], changes: DataFrame, mark: str) -> DataFrame:
+    """For each system: its mark before and after a run, and what became of the rows that it offered."""
     facts = [
-        small_frame(table.spark, [(system, *state) for system, state in before.items()], stored.toDF(SYSTEM, "mark_before", "rows_before").schema),
+        before,
         *[rows.selectExpr(SYSTEM, "true AS is_offered") for rows in offers.values()],
         changes.select(SYSTEM, CHANGE_TYPE, F.col(mark).alias("loaded_mark")),
     ]
-    figures = union_sources(facts, fill_missing=True).groupBy(SYSTEM).agg(
-        F.expr("max(mark_before) AS mark_before"),
-        F.expr("greatest(max(mark_before), max(loaded_mark)) AS mark_after"),
-        F.expr("count(is_offered) AS offered"),
-        F.count_if(F.col(CHANGE_TYPE) == INSERT).alias("inserted"),
+    inserted = F.count_if(F.col(CHANGE_TYPE) == INSERT)
+    return union_sources(facts, fill_missing=True).groupBy(SYSTEM).agg(
+        F.max("mark_before").alias("mark_before"),
+        F.max(F.greatest("mark_before", "loaded_mark")).alias("mark_after"),
+        F.count("is_offered").alias("offered"),
+        inserted.alias("inserted"),
         F.count_if(F.col(CHANGE_TYPE) == UPDATE).alias("updated"),
         (F.count("is_offered") - F.count(CHANGE_TYPE)).alias("skipped"),
-        (F.max("rows_before") + F.count_if(F.col(CHANGE_TYPE) == INSERT)).alias("stored_rows"),
+        (F.max("rows_before") + inserted).alias("stored_rows"),
     )
-    version, _ = table.prepare_upsert(changes, key)
-    run_log.append(figures.select(F.lit(run.batch_id).alias("batch_id"), "*"), run)
-    table.commit(version, run)
 
 
 def load_with_deletes(

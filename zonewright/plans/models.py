@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewright.functions.merge_rules import Tier, merge_max, merge_min, merge_precedence
+from zonewright.functions.merge_rules import merge_max, merge_min, merge_precedence
 from zonewright.operators.changes import CHANGE_TYPE, STORED, incremental_filter, with_stored
 from zonewright.operators.joins import overlay_existing, theta_join
 from zonewright.operators.mapping import (
@@ -117,7 +117,7 @@ def _merged(spec: ModelSpec, branch: Branch, joined: DataFrame, existing: DataFr
             plain.append(F.expr(sql).alias(column.name))
             rules[column.name] = merge_max(column.name) if rule == MAX else merge_min(column.name)
         else:
-            tiers = [Tier(slot(tier.comparison_column), tier.comparison_value, tier.operator, tier.precedence) for tier in rule]
+            tiers = [replace(tier, comparison_column=slot(tier.comparison_column)) for tier in rule]
             rules[column.name] = merge_precedence(slot(sql), tiers)
 
     slots = [F.expr(sql).alias(name) for sql, name in overlaid.items()]

@@ -145,7 +145,8 @@ class ModelSpec:
 
         def column(place: int, item: Mapping[str, Any]) -> ColumnMapping:
             rule = item.get("merge_rule")
-            return ColumnMapping(**{"ordinal": place, **item, "merge_rule": json.dumps(rule) if isinstance(rule, list) else rule})
+            rule_text = json.dumps(rule) if isinstance(rule, list) else rule
+            return ColumnMapping(**{"ordinal": place, **item, "merge_rule": rule_text})
 
         def branch(item: Mapping[str, Any]) -> Branch:
             joins = [Join(**{"alias": join.get("relation"), **join}) for join in item.get("joins", ())]

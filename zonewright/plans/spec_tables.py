@@ -26,7 +26,8 @@ def read_specs(models: DataFrame, sources: DataFrame, columns: DataFrame) -> lis
     """The specs in the sheets, faulty ones included."""
     sources_of = _grouped(sorted(_rows(sources), key=lambda row: row["setup_row"]), "model_name")
     columns_of = _grouped(sorted(_rows(columns), key=lambda row: row["mapping_row"]), "model_name")
-    return [_model(row, sources_of[row["model_name"].lower()], columns_of[row["model_name"].lower()]) for row in _rows(models)]
+    headers = {row["model_name"].lower(): row for row in _rows(models)}
+    return [_model(header, sources_of[name], columns_of[name]) for name, header in headers.items()]
 
 
 def _rows(sheet: DataFrame) -> list[SheetRow]:
@@ -76,13 +77,14 @@ def _shared_alias(row: SheetRow) -> str:
     return row["common_table_alias"] or row["joined_table_alias"]
 
 
+def _join(row: SheetRow) -> Join:
+    relation = _shared_alias(row)
+    return Join(relation, row["joined_table_alias"] or relation, row["join_condition"], row["join_type"])
+
+
 def _branch(rows: list[SheetRow]) -> Branch:
     first = rows[0]
-    joins = [
-        Join(_shared_alias(row), row["joined_table_alias"] or _shared_alias(row), row["join_condition"], row["join_type"])
-        for row in rows
-        if any(row[cell] for cell in _JOIN_CELLS)
-    ]
+    joins = [_join(row) for row in rows if any(row[cell] for cell in _JOIN_CELLS)]
     relation = first["primary_table_override"] or first["primary_table_alias"]
     return Branch(first["source_system_alias"], first["source_system"], relation, joins)
 

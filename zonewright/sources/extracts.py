@@ -76,7 +76,8 @@ class ExtractLanding:
         Copies of a line share their arrival time, so only the days of this delivery are searched.
         """
         lines = lines.distinct()
-        stored = [(table, name) for table, name in ((self.landed, "input_file_name"), (self.rejected, "file_name")) if table.exists]
+        file_columns = ((self.landed, "input_file_name"), (self.rejected, "file_name"))
+        stored = [(table, column) for table, column in file_columns if table.exists]
         if stored:
             days = [row[0] for row in lines.select(day_of("arrived_at")).distinct().collect()]
             on_those_days = F.make_date(*[F.col(name).cast("int") for name in LOAD_DAY]).isin(days)
@@ -123,9 +124,11 @@ def land_by_header(lines: DataFrame, landed: Table, rejected: Table) -> None:
         F.when(F.col("names").isNull(), "no_readable_header").when(F.col("collide"), "colliding_header_names"),
         _unreadable().when(F.size("fields") != F.size("names"), "wrong_field_count"),
     )
-    judged = lookup_join(lines, headers, "file_name").withColumn("fields", csv_fields("body")).withColumn("reason", reason)
+    split = lookup_join(lines, headers, "file_name").withColumn("fields", csv_fields("body"))
+    judged = split.withColumn("reason", reason)
     record = F.when(F.col("reason").isNull(), F.map_from_arrays("names", "fields"))
     parsed = materialize(judged.select(*lines.columns, "reason", record.alias("record")))
     rejected.replace(parsed.where("reason IS NOT NULL").drop("record"))
-    columns = [F.col("record")[name].alias(f"field-{name}" if name in LINE_KEY else name) for name in _header_columns(headers)]
+    names = _header_columns(headers)
+    columns = [F.col("record")[name].alias(f"field-{name}" if name in LINE_KEY else name) for name in names]
     landed.replace(parsed.where("reason IS NULL AND line_no <> 1").select(*LINE_KEY, *columns))

@@ -175,6 +175,10 @@ class Table:
         if self._on_commit:
             self._on_commit(self)
 
+    def compact(self) -> None:
+        """Rewrite the table in one go, which folds in waiting changes and the small files of many appends."""
+        self.replace(self.read())
+
     def unused_folders(self) -> list[str]:
         """The written folders that the current version does not need, for a retention job to remove."""
         used = {folder.partition("/")[0] for folder in self._folders()} | {self.exists and self.version.recent}
