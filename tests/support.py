@@ -9,7 +9,7 @@ from unittest import mock
 import duckdb
 import pytest
 
-from zonewright.sources.table import Table
+from zonewright.sources.folders import Folder
 
 
 def day(number):
@@ -60,13 +60,13 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_at_commit(number):
-    """Let ``number - 1`` commits succeed, and stop the load just before the next."""
-    commit, commits = Table.commit, iter(range(1, number))
+    """Let ``number - 1`` tables publish a new version, and stop the load just before the next does."""
+    publish, commits = Folder.publish_text, iter(range(1, number))
 
-    def commit_or_stop(table, *args):
+    def publish_or_stop(folder, *args):
         if next(commits, None) is None:
             raise Stopped
-        commit(table, *args)
+        return publish(folder, *args)
 
-    with mock.patch.object(Table, "commit", commit_or_stop):
+    with mock.patch.object(Folder, "publish_text", publish_or_stop):
         yield

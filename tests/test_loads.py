@@ -150,10 +150,12 @@ def shuffled_batches():
     draw = random.Random(7)
     versions = {key: draw.sample(range(3), 3) for key in range(150)}
     groups = [None, "hot", "hot", *"abcdefghijklmnopqrstuvwxyz", *map(str, range(90))]
-    return [
+    batches = [
         [(key, versions[key][place], draw.choice(groups), draw.choice([True, False, None])) for key in keys]
         for place, keys in enumerate(draw.sample(range(150), 110) for _ in range(3))
     ]
+    deleted_and_restored = [(150, place, "hot", place == 1) for place in range(3)]
+    return [[*batch, row] for batch, row in zip(batches, deleted_and_restored)]
 
 
 VERSIONS = "k int, version int, grp string, deleted boolean"

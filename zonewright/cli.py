@@ -3,51 +3,67 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from pathlib import Path
+from typing import Any
 
+import yaml
 from pyspark.sql import SparkSession
 
 from zonewright.errors import LoadError
-from zonewright.jobs.modelling.sales_lead import load_conformed, refresh_all_layers
 from zonewright.jobs.modelling.spec_models import mapping_specs
 from zonewright.jobs.raw import RawTables
-from zonewright.jobs.registry import all_jobs
+from zonewright.jobs.registry import Job, all_jobs
+from zonewright.jobs.schedule import Load
 from zonewright.plans.runner import BUILT, run_models, run_with_upstream
 from zonewright.plans.spec_files import read_spec_folder
 from zonewright.run import Run
 from zonewright.session import build_session
-from zonewright.sources.warehouse import Warehouse
+from zonewright.sources.warehouse import Environment, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _load_context(spark: SparkSession, args: argparse.Namespace) -> tuple[Warehouse, RawTables, Run]:
-    run = Run(args.batch_id) if args.batch_id else Run()
-    return Warehouse(spark, args.warehouse, args.environment), RawTables(spark, args.data), run
+def _run(args: argparse.Namespace) -> Run:
+    return Run(args.batch_id) if args.batch_id else Run()
 
 
 def _models(spark: SparkSession, args: argparse.Namespace) -> bool:
-    warehouse, raw, run = _load_context(spark, args)
+    raw = RawTables(spark, args.data)
+    warehouse = raw.attach_to(Warehouse(spark, args.warehouse, args.environment))
     specs = read_spec_folder(args.specs) if args.specs else mapping_specs(raw)
     if args.model:
-        run_with_upstream(raw.attach_to(warehouse), specs, args.model, run)
+        run_with_upstream(warehouse, specs, args.model, _run(args))
         return True
-    outcomes = run_models(raw.attach_to(warehouse), specs, run)
+    outcomes = run_models(warehouse, specs, _run(args))
     for outcome in outcomes:
         print(outcome.model_name, outcome.status, outcome.row_count, outcome.message, sep="\t")
     return all(outcome.status == BUILT for outcome in outcomes)
 
 
-def _sales_lead(spark: SparkSession, args: argparse.Namespace) -> bool:
-    load = refresh_all_layers if args.full_refresh else load_conformed
-    load(*_load_context(spark, args))
-    return True
+def _job_options(job: Job, args: argparse.Namespace) -> dict[str, Any]:
+    """The job's parameters that the command line sets. One that the job does not have is an error."""
+    parameters = inspect.signature(job).parameters
+    options = {name: yaml.safe_load(value) for name, _, value in (setting.partition("=") for setting in args.set)}
+    if args.warehouse or args.environment:
+        default = parameters["environment"].default if "environment" in parameters else Environment()
+        options["environment"] = Environment(args.environment or default.name, args.warehouse)
+    if args.batch_id or args.since or args.until:
+        load = Load(_run(args), args.since, args.until)
+        options.update({"load": load} if "load" in parameters else {"loads": [load]})
+    if args.interval:
+        options["interval"] = args.interval
+    if unknown := sorted(options.keys() - parameters.keys()):
+        raise LoadError(f"{args.name} takes no {' or '.join(unknown)}")
+    return options
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> bool:
-    result = all_jobs()[args.name](spark, args.data)
+    job = all_jobs()[args.name]
+    result = job(spark, args.data, **_job_options(job, args))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -55,37 +71,60 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
-def _parser() -> argparse.ArgumentParser:
-    reads = argparse.ArgumentParser(add_help=False)
-    reads.add_argument("--data", required=True, help="folder that holds the raw tables as <table>.parquet")
-    stores = argparse.ArgumentParser(add_help=False, parents=[reads])
-    stores.add_argument("--warehouse", required=True, help="folder that holds the stored tables")
-    stores.add_argument("--environment", required=True, help="what {Environment} stands for")
-    stores.add_argument("--batch-id", help="name of the run; give the same name again to resume it")
+def _table(spark: SparkSession, args: argparse.Namespace) -> bool:
+    table = Warehouse(spark, args.warehouse, args.environment).table(args.name)
+    if args.compact:
+        table.compact()
+    print("columns", table.schema.simpleString(), sep="\t")
+    print("runs", *table.batch_ids, sep="\t")
+    for folder in table.unused_folders():
+        print("unused", folder, sep="\t")
+    return True
+
+
+def _add_place(command: argparse.ArgumentParser, required: bool) -> None:
+    command.add_argument("--warehouse", required=required, help="folder that holds the stored tables")
+    command.add_argument("--environment", required=required, help="what {Environment} stands for")
+
 
+def _add_input(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--data", required=True, help="folder that holds the raw tables as <table>.parquet")
+    command.add_argument("--batch-id", help="name of the run; give the same name again to resume it")
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="zonewright", description="Mapping-driven warehouse loads on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    models = commands.add_parser("models", parents=[stores], help="run the models of a mapping spec")
+    models = commands.add_parser("models", help="run the models of a mapping spec")
+    _add_input(models)
+    _add_place(models, required=True)
     models.add_argument("--model", help="run only this model and those that it reads")
-    models.add_argument("--specs", type=Path, help="folder of YAML or JSON specs, instead of the spec tables")
+    models.add_argument("--specs", type=Path, help="folder of YAML, JSON or workbook specs, instead of the spec tables")
     models.set_defaults(command=_models)
 
-    sales_lead = commands.add_parser("sales-lead", parents=[stores], help="load the conformed sales lead table")
-    sales_lead.add_argument("--full-refresh", action="store_true", help="rebuild it and publish the business view")
-    sales_lead.set_defaults(command=_sales_lead)
-
-    summaries = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in all_jobs().items())
     job = commands.add_parser(
         "job",
-        parents=[reads],
         help="run one job; 'job --help' lists them",
-        epilog=summaries,
+        description="Without --warehouse, a job that stores tables makes a trial run in a new warehouse.",
+        epilog="\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in all_jobs().items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     job.add_argument("name", choices=all_jobs(), metavar="name", help="one of the jobs below")
+    _add_input(job)
+    _add_place(job, required=False)
+    job.add_argument("--since", type=datetime.fromisoformat, help="run one load, of the rows that arrived from then on")
+    job.add_argument("--until", type=datetime.fromisoformat, help="run one load, of the rows that arrived before then")
+    job.add_argument("--interval", help="keep a feed running, looking for files this often, such as '1 minute'")
+    job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="any other parameter of the job")
     job.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     job.set_defaults(command=_job)
+
+    table = commands.add_parser("table", help="show a stored table's columns, finished runs and unused folders")
+    table.add_argument("name", help="a model's name, or schema.table")
+    _add_place(table, required=True)
+    table.add_argument("--compact", action="store_true", help="first rewrite it into few files")
+    table.set_defaults(command=_table)
     return parser
 
 

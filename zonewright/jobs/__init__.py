@@ -1,6 +1,16 @@
 """The jobs of a sales-lead warehouse that is fed by a CRM, the CRM that it replaces and a marketing tool.
 
-Every job is a function ``(spark, data_dir) -> DataFrame``, where ``data_dir`` holds the raw tables as
-``<table>.parquet``. A job that stores tables does so in a new warehouse in the cluster's shared folder.
+Every job is a function ``(spark, data_dir, ...) -> DataFrame``, where ``data_dir`` holds the raw tables as
+``<table>.parquet``. The further parameters have defaults, and four of them mean the same everywhere:
+
+``environment``
+    Where the job stores its tables. By default it is a trial run in a new warehouse.
+``loads``
+    The loads to run, in order. By default the job catches up on the landed history.
+``load``
+    The one load that a report is about.
+``interval``
+    How often a feed looks for new files. By default it works off what is there and ends.
+
 The ``.sql`` file of the same name states the job's result in plain SQL, which the tests compare it with.
 """

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from zonewright.jobs.raw import RawTables
 from zonewright.operators.mapping import TargetColumn, fill_unmapped
 from zonewright.sources.extracts import LINE_KEY, LOAD_DAY, ExtractLanding, land_by_header
-from zonewright.sources.warehouse import Warehouse
+from zonewright.sources.warehouse import DEV, Environment, Warehouse
 
 # The fields with which every line of a lead extract starts.
 EXTRACT_FIELDS = """
@@ -27,22 +27,22 @@ def lead_extract_landing(warehouse: Warehouse) -> ExtractLanding:
     )
 
 
-def land_lead_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_lead_extracts(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """Land the extracts in a typed table partitioned by load day, and return that table.
 
     Malformed lines are quarantined with their raw text and a reason. A line that was landed before is skipped.
     """
-    landing = lead_extract_landing(Warehouse.scratch(spark))
+    landing = lead_extract_landing(environment.open(spark))
     landing.land(RawTables(spark, data_dir).table("extract_lines"))
     return landing.landed.read()
 
 
-def land_drifting_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_drifting_extracts(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """Land the extracts as text by their own headers, whose spelling, order and width drift over time.
 
     Returns the main fields of every accepted line. A field that a file lacks is null.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = environment.open(spark)
     landed = warehouse.table("{Environment}_landing.lead_text")
     rejected = warehouse.table("{Environment}_landing.lead_text_rejected")
     land_by_header(RawTables(spark, data_dir).table("extract_lines"), landed, rejected)

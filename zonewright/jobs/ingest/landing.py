@@ -15,15 +15,15 @@ from zonewright.run import Run
 from zonewright.sources.extracts import LOAD_DAY
 from zonewright.sources.landing import landing_table, with_delivered_columns
 from zonewright.sources.table import Table
-from zonewright.sources.warehouse import Warehouse
+from zonewright.sources.warehouse import DEV, Environment
 
 # Columns that the CRM touches on every save, even one that changes nothing.
 BOOKKEEPING_COLUMNS = ("lastmodifieddate", "lastmodifiedbyid", "systemmodstamp", "lastactivitydate")
 
 
-def replace_lead_landing(spark: SparkSession, data_dir: str, environment: str = "dev") -> DataFrame:
+def replace_lead_landing(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """Create or replace an environment's wide lead landing table, and report what each load day holds."""
-    warehouse, name = Warehouse.scratch(spark, environment), "{Environment}_landing.lead"
+    warehouse, name = environment.open(spark), "{Environment}_landing.lead"
     delivered = RawTables(spark, data_dir).as_delivered("lead_landing")
     landing_table(warehouse, name, with_delivered_columns(declared_schema("lead_landing"), delivered.schema), delivered)
     return warehouse.read(name).groupBy(*LOAD_DAY).agg(
@@ -34,9 +34,9 @@ def replace_lead_landing(spark: SparkSession, data_dir: str, environment: str =
     )
 
 
-def replace_activity_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_activity_landing(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """Create or replace the activity landing table, partitioned by load month, and return its rows."""
-    warehouse, name = Warehouse.scratch(spark), "{Environment}_landing.activity"
+    warehouse, name = environment.open(spark), "{Environment}_landing.activity"
     rows = RawTables(spark, data_dir).as_delivered("activity_landing")
     return landing_table(warehouse, name, declared_schema("activity_landing"), rows, LOAD_DAY[:2]).read()
 
@@ -52,14 +52,21 @@ def reload_days(table: Table, activities: DataFrame, first_day: date, last_day:
 
 
 def backfill_load_days(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 3, 1), last_day: date = date(2024, 3, 14)
+    spark: SparkSession,
+    data_dir: str,
+    environment: Environment = DEV,
+    first_day: date = date(2024, 3, 1),
+    last_day: date = date(2024, 3, 14),
+    batch_id: str = "b2",
 ) -> DataFrame:
-    """Store all activities by load day, reload some days under a corrected rule, and summarize each day."""
-    activities = RawTables(spark, data_dir).landing("activity")
-    table = Warehouse.scratch(spark).table("{Environment}_landing.activity_by_day", "load_day")
-    first_run = Run("b1")
+    """Reload some load days of the activities under a corrected rule, and summarize what each day holds.
+
+    An environment that does not have the table yet first gets all activities as they came, as run ``b1``.
+    """
+    activities, first_run = RawTables(spark, data_dir).landing("activity"), Run("b1")
+    table = environment.open(spark).table("{Environment}_landing.activity_by_day", "load_day")
     table.replace(_as_loaded(activities, first_run), first_run)
-    reload_days(table, activities, first_day, last_day, Run("b2"))
+    reload_days(table, activities, first_day, last_day, Run(batch_id))
     return table.read().groupBy("load_day", "batch_id").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("id").alias("id_count"),
@@ -67,13 +74,13 @@ def backfill_load_days(
     )
 
 
-def compact_lead_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_lead_landing(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """Store the lead history without copies and idle versions, and list the rows that it keeps.
 
     Staging gives the same result from the compacted table as from the original.
     """
     history = RawTables(spark, data_dir).history("lead", all_columns=True)
     compared = [name for name in business_columns(history.rows.columns) if name not in BOOKKEEPING_COLUMNS]
-    table = Warehouse.scratch(spark).table("{Environment}_landing.lead_compacted")
+    table = environment.open(spark).table("{Environment}_landing.lead_compacted")
     table.replace(compact(history, compared))
     return table.read().select("row_seq", "id", "status", UPDATED_AT, LOADED_AT)

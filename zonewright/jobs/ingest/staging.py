@@ -10,7 +10,7 @@ from zonewright.operators.quality import ORIGINAL_TEXT
 from zonewright.operators.staging import latest_per_key, staging_select, stamp_lineage
 from zonewright.plans.loads import load_typed
 from zonewright.plans.models import StagingSpec, staging_model
-from zonewright.sources.warehouse import Warehouse
+from zonewright.sources.warehouse import DEV, Environment
 
 STAGED_LEAD_COLUMNS = ("id", "isdeleted", "company", "country", "status", "annualrevenue", "ownerid", "createddate")
 
@@ -25,9 +25,9 @@ LEGACY_TYPES = (
 )
 
 
-def landed_accounts(spark: SparkSession, data_dir: str, environment: str = "dev") -> DataFrame:
+def landed_accounts(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """Read an environment's account landing table by its name."""
-    warehouse = RawTables(spark, data_dir).attach_to(Warehouse.scratch(spark, environment))
+    warehouse = RawTables(spark, data_dir).attach_to(environment.open(spark))
     return warehouse.read("{Environment}_landing.account")
 
 
@@ -53,13 +53,15 @@ def staged_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging_model(RawTables(spark, data_dir).landing("lead"), spec)
 
 
-def cast_legacy_leads(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def cast_legacy_leads(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, strict: bool = False
+) -> DataFrame:
     """Type the all-text legacy leads, storing clean ones and quarantining the rest with their original text.
 
     Returns both kinds, with ``failed_columns`` naming what could not be read. If ``strict``, any such value
     fails the job before it writes.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = environment.open(spark)
     clean = warehouse.table("{Environment}_staging.legacy_lead_typed")
     rejected = warehouse.table("{Environment}_staging.legacy_lead_rejected")
     leads = RawTables(spark, data_dir).latest("legacy_lead").select("id", *[column.name for column in LEGACY_TYPES])

@@ -9,7 +9,7 @@ from zonewright.jobs.schedule import QUARTERLY, Load
 from zonewright.operators.audit import audit_created, audit_updated, record_version
 from zonewright.operators.changes import incremental_upsert, tag_inserts_and_updates
 from zonewright.plans.loads import upsert_batch
-from zonewright.sources.warehouse import Warehouse
+from zonewright.sources.warehouse import DEV, Environment
 
 ZONE = "conformed"
 ACCOUNT = "{Environment}_conformed.account"
@@ -50,16 +50,16 @@ def upserted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental_upsert(_batch(spark, data_dir, FIRST), _batch(spark, data_dir, SECOND), "id")
 
 
-def rebuild_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_accounts(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """The alternative to an upsert: replace the stored table by the current version of every account."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = environment.open(spark)
     warehouse.table(ACCOUNT).replace(RawTables(spark, data_dir).latest("account").select(COLUMNS))
     return warehouse.read(ACCOUNT)
 
 
-def publish_account_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_account_view(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """Publish the business view after the first load, and return what it shows after the second."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = environment.open(spark)
     upsert_batch(warehouse.table(ACCOUNT), _batch(spark, data_dir, FIRST), "id", FIRST.run)
     warehouse.publish_view(ACCOUNT_VIEW, ACCOUNT, COLUMNS[:3], {"id": "account_id", "name": "account_name"})
     upsert_batch(warehouse.table(ACCOUNT), _batch(spark, data_dir, SECOND), "id", SECOND.run)

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewright.jobs.contacts import CONTACT_ENTITIES
-from zonewright.jobs.raw import UPDATED_AT, RawTables, latest
-from zonewright.jobs.schedule import QUARTERLY, TWO_MONTHLY
+from zonewright.jobs.raw import UPDATED_AT, VERSION_ORDER, RawTables, latest
+from zonewright.jobs.schedule import QUARTERLY, TWO_MONTHLY, Load
 from zonewright.operators.audit import Audit
 from zonewright.operators.changes import STORED, admitted_rows, high_water_mark, if_changed, incremental_filter
 from zonewright.operators.mapping import TargetColumn
 from zonewright.plans.loads import IncrementalSpec, incremental_model, load_by_source_marks, upsert_batch
-from zonewright.sources.warehouse import Warehouse
+from zonewright.sources.warehouse import DEV, Environment, Warehouse
 
 MARK = "landing_updated_date_time"
 
@@ -44,23 +45,25 @@ def activities_above_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     return newer.select("row_seq", "id", "status", UPDATED_AT)
 
 
-def load_legacy_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_legacy_leads(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = QUARTERLY
+) -> DataFrame:
     """The typed table of legacy leads after a load at the end of each quarter, each above the mark."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = environment.open(spark)
     table = warehouse.table("{Environment}_conformed.legacy_lead")
     unreadable = warehouse.table("{Environment}_conformed.legacy_lead_unreadable")
     landing = RawTables(spark, data_dir).landing("legacy_lead")
-    for load in QUARTERLY:
+    for load in loads:
         incremental_model(latest(load.seen(landing)), table, unreadable, LEGACY_LEAD, load.run)
     return table.read()
 
 
-def leads_missed_by_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+def leads_missed_by_mark(spark: SparkSession, data_dir: str, loads: Sequence[Load] = TWO_MONTHLY) -> DataFrame:
     """The leads that loads by a strict high-water mark leave missing or stale, compared with a full refresh."""
     landing = RawTables(spark, data_dir).landing("lead")
     columns = ["id", "status", UPDATED_AT, "row_seq"]
-    table = Warehouse.scratch(spark).table("lead")
-    for load in TWO_MONTHLY:
+    table = Warehouse.scratch(spark).table("lead_by_mark")
+    for load in loads:
         new_rows = incremental_filter(load.seen(landing), table.read_if_exists(), UPDATED_AT)
         upsert_batch(table, latest(new_rows).select(columns), "id", load.run)
     missed = admitted_rows(latest(landing).select(columns), table.read(), "id", if_changed(["row_seq"]), columns)
@@ -75,27 +78,35 @@ def leads_missed_by_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_with_lookback(spark: SparkSession, data_dir: str, lookback: timedelta = timedelta(days=7)) -> DataFrame:
+def load_with_lookback(
+    spark: SparkSession,
+    data_dir: str,
+    environment: Environment = DEV,
+    loads: Sequence[Load] = TWO_MONTHLY,
+    lookback_days: float = 7,
+) -> DataFrame:
     """Load leads with an overlap behind the mark, which catches most late rows and rewrites no stored one."""
     landing = RawTables(spark, data_dir).landing("lead")
-    columns = ["id", "status", "ownerid", "row_seq", MARK]
-    table = Warehouse.scratch(spark).table("lead")
-    for load in TWO_MONTHLY:
+    columns, lookback = ["id", "status", "ownerid", "row_seq", MARK], timedelta(days=lookback_days)
+    table = environment.open(spark).table("{Environment}_conformed.lead_status")
+    for load in loads:
         recent = incremental_filter(load.seen(landing), table.read_if_exists(), UPDATED_AT, MARK, lookback)
         batch = latest(recent).withColumnRenamed(UPDATED_AT, MARK).select(columns)
         upsert_batch(table, batch, "id", load.run, Audit(), replace=if_changed(["row_seq"]))
     return table.read().select(*columns, "updated_batch_id", "record_version")
 
 
-def per_source_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_source_run_log(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = TWO_MONTHLY
+) -> DataFrame:
     """Load three systems into one table, each by its own mark, and return the log of what each run did."""
-    raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
-    table, run_log = warehouse.table("contact"), warehouse.table("contact_run_log")
-    landings = {system: raw.landing(entity) for system, entity in CONTACT_ENTITIES.items()}
-    for load in TWO_MONTHLY:
-        offers = {
-            system: latest(load.seen(landing)).selectExpr("string(id) AS id", "email", "company", UPDATED_AT)
-            for system, landing in landings.items()
+    raw, warehouse = RawTables(spark, data_dir), environment.open(spark)
+    table = warehouse.table("{Environment}_sanitized.source_contact")
+    run_log = warehouse.table("{Environment}_sanitized.source_contact_run_log")
+    for load in loads:
+        versions = {
+            system: load.seen(raw.landing(entity)).selectExpr("string(id) AS id", "email", "company", *VERSION_ORDER)
+            for system, entity in CONTACT_ENTITIES.items()
         }
-        load_by_source_marks(table, run_log, offers, "id", UPDATED_AT, load.run)
+        load_by_source_marks(table, run_log, versions, "id", VERSION_ORDER, load.run)
     return run_log.read()

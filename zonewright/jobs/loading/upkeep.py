@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewright.jobs.raw import VERSION_ORDER, RawTables, is_live, latest
-from zonewright.jobs.schedule import QUARTERLY, TWO_MONTHLY
+from zonewright.jobs.schedule import QUARTERLY, TWO_MONTHLY, Load
 from zonewright.plans.derived_tables import GroupCounts, Lookup, repair_lookups, with_lookups
-from zonewright.sources.warehouse import Warehouse
+from zonewright.run import Run
+from zonewright.sources.warehouse import DEV, Environment
 
 
 def _lead_lookups(raw: RawTables) -> list[Lookup]:
@@ -17,18 +20,17 @@ def _lead_lookups(raw: RawTables) -> list[Lookup]:
     ]
 
 
-def repair_stale_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_stale_lookups(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """Repair the leads stored in the first quarter whose account or owner arrived or changed afterwards.
 
     A lead's own mark never notices those changes. Returns each repaired lead with its old and new values.
     """
-    raw = RawTables(spark, data_dir)
-    first, repair = QUARTERLY
+    raw, first = RawTables(spark, data_dir), QUARTERLY[0]
     then = raw.narrowed(first.seen)
-    table = Warehouse.scratch(spark).table("lead")
+    table = environment.open(spark).table("{Environment}_conformed.lead_lookup")
     leads = then.latest("lead").select("id", "convertedaccountid", "ownerid")
     table.replace(with_lookups(leads, _lead_lookups(then)), first.run)
-    return repair_lookups(table, "id", _lead_lookups(raw), repair.run).selectExpr(
+    return repair_lookups(table, "id", _lead_lookups(raw), Run()).selectExpr(
         "id",
         "previous.account_name AS old_account_name",
         "account_name AS new_account_name",
@@ -38,18 +40,20 @@ def repair_stale_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def maintain_owner_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def maintain_owner_totals(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = TWO_MONTHLY
+) -> DataFrame:
     """The live leads of each owner and status after every load, kept up from the leads that the load changed."""
-    landing, warehouse = RawTables(spark, data_dir).landing("lead"), Warehouse.scratch(spark)
+    landing, warehouse = RawTables(spark, data_dir).landing("lead"), environment.open(spark)
     counts = GroupCounts(
-        records=warehouse.table("lead"),
-        totals=warehouse.table("owner_totals", partition_by="batch_id"),
+        records=warehouse.table("{Environment}_reporting.lead_owner"),
+        totals=warehouse.table("{Environment}_reporting.owner_total", partition_by="batch_id"),
         key="id",
         order=VERSION_ORDER,
         groups=["ownerid", "status"],
         counted="is_live",
     )
-    for load in TWO_MONTHLY:
+    for load in loads:
         leads = latest(load.delivered(landing))
         counts.refresh(leads.select("id", "ownerid", "status", is_live().alias("is_live"), *VERSION_ORDER), load.run)
     return counts.totals.read().withColumnRenamed("record_count", "lead_count")

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewright.functions.times import month_of
 from zonewright.jobs.raw import UPDATED_AT, VERSION_ORDER, RawTables, latest
-from zonewright.jobs.schedule import JULY, MAY, MONTHLY, TWO_MONTHLY, Load, loads_at
+from zonewright.jobs.schedule import MONTHLY, SINCE_MAY, TWO_MONTHLY, Load
 from zonewright.operators.audit import Audit
 from zonewright.operators.changes import CHANGE_TYPE, STORED, if_changed, if_newer, with_stored
 from zonewright.operators.staging import latest_per_key
 from zonewright.plans.loads import load_with_deletes, plan_changes, upsert_batch
-from zonewright.sources.warehouse import Warehouse
+from zonewright.sources.warehouse import DEV, Environment
 
 LANDING_UPDATED = f"{UPDATED_AT} AS landing_updated_date_time"
 
@@ -25,23 +27,26 @@ DRIFTING_COLUMNS = (
     ("status", "numberofemployees", "region__c"),
 )
 
+# The two-monthly deliveries in the order in which they come if the first is held up.
+FIRST_HELD_UP = [TWO_MONTHLY[place] for place in (1, 0, 2)]
+
 
-def tag_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each lead delivered since May as an insert or an update against the leads known before then."""
+def tag_batch_rows(spark: SparkSession, data_dir: str, load: Load = SINCE_MAY) -> DataFrame:
+    """Label each lead that a load delivered as an insert or an update against the leads known before it."""
     landing = RawTables(spark, data_dir).landing("lead")
-    earlier, later = loads_at([MAY, JULY])
-    batch = latest_per_key(later.delivered(landing), "id", VERSION_ORDER).selectExpr("id", "status", LANDING_UPDATED)
-    tagged = with_stored(batch, latest(earlier.delivered(landing)), "id", ["status"])
+    batch = latest_per_key(load.delivered(landing), "id", VERSION_ORDER).selectExpr("id", "status", LANDING_UPDATED)
+    tagged = with_stored(batch, latest(load.earlier(landing)), "id", ["status"])
     return tagged.select(*batch.columns, CHANGE_TYPE, F.col(STORED)["status"].alias("stored_status"))
 
 
-def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_stopped_load(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """Rehearse recovery: the second load stops midway and is restarted, and the third is submitted twice.
 
-    Returns the audited table, which is the same as after three undisturbed loads.
+    Every attempt opens the table anew, so it knows only what is stored. Returns the audited table, which is
+    the same as after three undisturbed loads.
     """
-    landing, warehouse = RawTables(spark, data_dir).landing("lead"), Warehouse.scratch(spark)
-    name, audit = "{Environment}_conformed.lead", Audit("conformed")
+    landing, warehouse = RawTables(spark, data_dir).landing("lead"), environment.open(spark)
+    name, audit = "{Environment}_conformed.audited_lead", Audit("conformed")
 
     def batch(load: Load) -> DataFrame:
         return latest(load.delivered(landing)).selectExpr("id", "status", "ownerid", LANDING_UPDATED)
@@ -61,25 +66,29 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(name)
 
 
-def append_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert three batches whose column lists drift. The table gains each new column and loses none."""
+def append_new_columns(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
+    """Upsert three batches whose column lists drift. The table gains each new column and loses none.
+
+    A batch that changed a column's type would be refused, with the table left as it was.
+    """
     landing = RawTables(spark, data_dir).landing("lead")
-    table = Warehouse.scratch(spark).table("lead")
+    table = environment.open(spark).table("{Environment}_conformed.evolving_lead")
     for load, columns in zip(TWO_MONTHLY, DRIFTING_COLUMNS):
         batch = latest(load.delivered(landing)).select("id", F.lit(load.run.batch_id).alias("batch_id"), *columns)
         upsert_batch(table, batch, "id", load.run)
     return table.read()
 
 
-def upsert_newer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_newer_wins(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = FIRST_HELD_UP
+) -> DataFrame:
     """Merge deliveries that come out of order into the wide lead table, in which an older version never wins.
 
-    The table is partitioned by creation month, and a merge rewrites only the months that it changes.
+    The table is partitioned by creation month, and a merge rewrites only the months that lose a row.
     """
     landing = RawTables(spark, data_dir).landing("lead", all_columns=True)
-    table = Warehouse.scratch(spark).table("lead", partition_by="created_month")
-    first, second, third = TWO_MONTHLY
-    for load in (second, first, third):
+    table = environment.open(spark).table("{Environment}_conformed.wide_lead", partition_by="created_month")
+    for load in loads:
         batch = latest(load.delivered(landing)).withColumn("created_month", month_of("createddate"))
         upsert_batch(table, batch, "id", load.run, Audit(), replace=if_newer(VERSION_ORDER))
     return table.read().selectExpr(
@@ -93,21 +102,26 @@ def upsert_newer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_changed_rows_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load leads monthly, writing one only if a tracked value changed, so that its version counts real changes."""
+def load_changed_rows_only(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = MONTHLY
+) -> DataFrame:
+    """Load leads, writing one only if a tracked value changed, so that its version counts real changes."""
     landing = RawTables(spark, data_dir).landing("lead")
-    table = Warehouse.scratch(spark).table("lead")
-    for load in MONTHLY:
+    table = environment.open(spark).table("{Environment}_conformed.tracked_lead")
+    for load in loads:
         batch = latest(load.seen(landing)).select("id", *TRACKED_COLUMNS)
         upsert_batch(table, batch, "id", load.run, Audit(), replace=if_changed(TRACKED_COLUMNS))
     return table.read().select("id", *TRACKED_COLUMNS, "created_batch_id", "updated_batch_id", "record_version")
 
 
-def apply_lead_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_lead_deletes(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = TWO_MONTHLY
+) -> DataFrame:
     """Keep a table of live leads: deletes remove rows, restores bring them back, and late old versions do not."""
-    landing, warehouse = RawTables(spark, data_dir).landing("lead"), Warehouse.scratch(spark)
-    live, deletions = warehouse.table("live_lead"), warehouse.table("lead_deletion")
-    for load in TWO_MONTHLY:
+    landing, warehouse = RawTables(spark, data_dir).landing("lead"), environment.open(spark)
+    live = warehouse.table("{Environment}_conformed.live_lead")
+    deletions = warehouse.table("{Environment}_conformed.lead_deletion")
+    for load in loads:
         batch = latest(load.delivered(landing)).select("id", "status", "ownerid", "isdeleted", *VERSION_ORDER)
         load_with_deletes(live, deletions, batch, "id", VERSION_ORDER, F.col("isdeleted"), load.run)
     return live.read().selectExpr("id", "status", "ownerid", LANDING_UPDATED, "inserted_batch_id", "times_inserted")

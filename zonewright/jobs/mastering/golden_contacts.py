@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewright.functions.merge_rules import merge_latest, merge_max
+from zonewright.functions.merge_rules import merge_max
 from zonewright.functions.text import null_if_empty
 from zonewright.jobs.contacts import CRM_FIRST, MARKETING_FIRST, PLACEHOLDERS, SYSTEMS, contacts, most_trusted
 from zonewright.jobs.raw import UPDATED_AT, VERSION_ORDER, RawTables
-from zonewright.jobs.schedule import JULY, JUNE, loads_at
+from zonewright.jobs.schedule import JUNE_APART, Load
 from zonewright.learning.comparison import comparable
 from zonewright.learning.reliability import propose_precedence
 from zonewright.operators.mapping import SOURCE_RECORD_KEY
 from zonewright.operators.merging import SYSTEM, majority_vote, merge_group_by, provenance, system_conflicts
 from zonewright.plans.derived_tables import GoldenRecords
-from zonewright.sources.warehouse import Warehouse
+from zonewright.sources.warehouse import DEV, Environment, Warehouse
 
 COMPARED_ATTRIBUTES = ("lastname", "company", "phone", "country")
+MASTERED_COLUMNS = (*SOURCE_RECORD_KEY, "email_key", "company", "phone", *VERSION_ORDER)
 
 
 def _records_with_email(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +44,13 @@ def contact_master(warehouse: Warehouse) -> GoldenRecords:
     )
 
 
-def refresh_touched_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the golden contacts, then merge again only those with a source record that changed in June."""
-    raw, master = RawTables(spark, data_dir), contact_master(Warehouse.scratch(spark))
-    for load in loads_at([JUNE, JULY]):
-        master.refresh(contacts(raw.narrowed(load.delivered).latest), load.run)
+def refresh_touched_golden_records(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = JUNE_APART
+) -> DataFrame:
+    """Keep the golden contacts current, each load merging again only those with a changed source record."""
+    raw, master = RawTables(spark, data_dir), contact_master(environment.open(spark))
+    for load in loads:
+        master.refresh(contacts(raw.narrowed(load.delivered).latest).select(*MASTERED_COLUMNS), load.run)
     return master.golden.read().select("email_key", "company", "record_count", "updated_batch_id", "record_version")
 
 
@@ -60,14 +65,15 @@ def survive_by_recency_and_vote(spark: SparkSession, data_dir: str) -> DataFrame
     records = _records_with_email(spark, data_dir).withColumns(
         {"phone": null_if_empty(F.trim("phone")), "country": null_if_empty(F.upper(F.trim("country")))}
     )
-    recency, has_phone = [UPDATED_AT, "phone"], F.col("phone").isNotNull()
-    rules = {
-        "record_count": F.count("*"),
-        "phone": merge_latest("phone", recency, has_phone),
-        "phone_updated_at": merge_latest(UPDATED_AT, recency, has_phone),
-    }
-    votes = majority_vote(records, "email_key", "country")
-    return merge_group_by(records, "email_key", rules).join(votes, "email_key", "left").fillna(0, "country_votes")
+    dated_phone = F.when(F.col("phone").isNotNull(), F.struct(UPDATED_AT, "phone"))
+    return majority_vote(records, "email_key", "country", {"record_count": F.lit(1)}, {"newest": dated_phone}).select(
+        "email_key",
+        "record_count",
+        "newest.phone",
+        F.col("newest")[UPDATED_AT].alias("phone_updated_at"),
+        "country",
+        "country_votes",
+    )
 
 
 def merge_opt_outs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonewright.jobs.raw import RawTables, is_live
 from zonewright.operators.hierarchies import ancestors, chain_ends
 from zonewright.operators.joins import lookup_join
-from zonewright.sources.warehouse import Warehouse
+from zonewright.sources.warehouse import DEV, Environment
 
 
 def manager_chain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +40,13 @@ def resolve_merged_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ends.selectExpr("node AS id", "last AS surviving_id", "int(hops) AS hops", "outcome")
 
 
-def account_ancestor_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_ancestor_bridge(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """Store the bridge from each account to itself and all its ancestors, for rolling up company families."""
     accounts = RawTables(spark, data_dir).latest("account")
     names = accounts.selectExpr("id AS ancestor", "name AS ancestor_name")
     bridge = lookup_join(ancestors(accounts, "id", "parentid"), names, "ancestor").selectExpr(
         "node AS account_id", "ancestor AS ancestor_id", "distance", "is_top AS is_ultimate_parent", "ancestor_name"
     )
-    table = Warehouse.scratch(spark).table("{Environment}_conformed.account_ancestor")
+    table = environment.open(spark).table("{Environment}_conformed.account_ancestor")
     table.replace(bridge)
     return table.read()

@@ -9,7 +9,7 @@ from zonewright.functions.keys import hash_key
 from zonewright.functions.text import phone_key
 from zonewright.jobs.contacts import CRM_FIRST, MARKETING_FIRST, NO_EMAIL, PLACEHOLDERS, SYSTEMS, contacts, most_trusted
 from zonewright.jobs.raw import LOADED_AT, RawTables
-from zonewright.jobs.schedule import JULY, MAY, loads_at
+from zonewright.jobs.schedule import SINCE_MAY, Load
 from zonewright.learning.comparison import FIELDS, comparable
 from zonewright.learning.linkage import link_records
 from zonewright.operators.clusters import assign_entities, entity_changes, links_by_shared_value
@@ -17,9 +17,8 @@ from zonewright.operators.joins import lookup_join
 from zonewright.operators.mapping import union_sources
 from zonewright.operators.merging import RECORD_ID, SYSTEM, merge_group_by
 from zonewright.sources.scratch import materialize
-from zonewright.sources.warehouse import Warehouse
+from zonewright.sources.warehouse import DEV, Environment
 
-PERSON_CROSSWALK = "{Environment}_conformed.person_crosswalk"
 CROSSWALK_COLUMNS = [SYSTEM, RECORD_ID, "entity_id", "entity_size"]
 LINKING_DETAILS = ("email_key", "phone_key")
 
@@ -39,7 +38,7 @@ def _shared_details(records: DataFrame) -> DataFrame:
     return links_by_shared_value(records, "label", [F.col(name) for name in LINKING_DETAILS])
 
 
-def source_key_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_key_crosswalk(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """Store the warehouse key of every source record that was ever landed, and flag keys that collide."""
     records = contacts(RawTables(spark, data_dir).landing).groupBy(SYSTEM, RECORD_ID).agg(
         hash_key(SYSTEM, RECORD_ID).alias("row_id"),
@@ -47,12 +46,12 @@ def source_key_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(LOADED_AT).alias("first_loaded"),
         F.max(LOADED_AT).alias("last_loaded"),
     )
-    table = Warehouse.scratch(spark).table("{Environment}_sanitized.key_crosswalk")
+    table = environment.open(spark).table("{Environment}_sanitized.key_crosswalk")
     table.replace(records.withColumn("key_collides", F.count("*").over(Window.partitionBy("row_id")) > 1))
     return table.read()
 
 
-def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_clusters(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """Store each record's person, found through any chain of shared emails, shared phones and references."""
     references = {
         "sfdc": [_label(F.lit("legacy"), "bf_leadid__c").alias("refers_to")],
@@ -62,17 +61,18 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     referring = records.where("refers_to IS NOT NULL").selectExpr("label AS a", "refers_to AS b")
     to_known_records = lookup_join(referring, records.selectExpr("label AS b"), "b", "left_semi")
     links = _shared_details(records).unionByName(to_known_records)
-    table = Warehouse.scratch(spark).table(PERSON_CROSSWALK)
+    table = environment.open(spark).table("{Environment}_conformed.identity_crosswalk")
     table.replace(assign_entities(records, "label", links).select(CROSSWALK_COLUMNS))
     return table.read()
 
 
-def golden_record_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+def golden_record_by_cluster(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """Cluster contacts by shared emails and phones, and store one golden record for each cluster."""
     trust = {"lastname": CRM_FIRST, "email": CRM_FIRST, "company": CRM_FIRST, "phone": MARKETING_FIRST}
     records = _linkable(contacts(RawTables(spark, data_dir).latest), SYSTEM, RECORD_ID, *trust)
-    warehouse = Warehouse.scratch(spark)
-    crosswalk, golden = warehouse.table(PERSON_CROSSWALK), warehouse.table("{Environment}_conformed.person")
+    warehouse = environment.open(spark)
+    crosswalk = warehouse.table("{Environment}_conformed.person_crosswalk")
+    golden = warehouse.table("{Environment}_conformed.person")
     crosswalk.replace(assign_entities(records, "label", _shared_details(records)).select(*CROSSWALK_COLUMNS, *trust))
     rules = {
         **{name: most_trusted(name, systems) for name, systems in trust.items()},
@@ -83,21 +83,20 @@ def golden_record_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return golden.read()
 
 
-def entity_id_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How persons merged, split or appeared since the start of May, so that downstream keys can follow them."""
-    raw, loads = RawTables(spark, data_dir), loads_at([MAY, JULY])
+def entity_id_changes(spark: SparkSession, data_dir: str, load: Load = SINCE_MAY) -> DataFrame:
+    """How persons merged, split or appeared with a load, so that downstream keys can follow them."""
+    raw, known = RawTables(spark, data_dir), {"old": load.earlier, "new": load.seen}
     states = union_sources(
-        contacts(raw.narrowed(load.seen).latest).withColumn("state", F.lit(load.run.batch_id)) for load in loads
+        contacts(raw.narrowed(rows).latest).withColumn("state", F.lit(state)) for state, rows in known.items()
     )
-    # Both states are resolved in one go. The run's name in front keeps their labels and details apart.
+    # Both states are resolved in one go. The state's name in front keeps their labels and details apart.
     apart = {name: F.concat("state", name) for name in ("label", *LINKING_DETAILS)}
     records = _linkable(states, "state").withColumns(apart)
     resolved = assign_entities(records, "label", _shared_details(records)).select(
         "state", *[F.substr(name, F.length("state") + 1).alias(name) for name in ("label", "entity_id")]
     )
     resolved = materialize(resolved)
-    old, new = [resolved.where(F.col("state") == load.run.batch_id) for load in loads]
-    return entity_changes(old, new, "label")
+    return entity_changes(resolved.where("state = 'old'"), resolved.where("state = 'new'"), "label")
 
 
 def probabilistic_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:

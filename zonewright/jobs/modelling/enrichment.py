@@ -17,18 +17,20 @@ from zonewright.operators.joins import (
     pair_with_each,
     range_join,
     role_playing_join,
+    splittable,
     theta_join,
 )
 from zonewright.operators.mapping import derived_source, filter_source
+from zonewright.sources.warehouse import PROD, Environment
 
 # Developers see deleted leads too; every other environment hides them.
 VISIBLE_LEADS = "WHERE '{Environment}' = 'dev' OR isdeleted IS NOT TRUE"
 
 
-def visible_leads(spark: SparkSession, data_dir: str, environment: str = "prod") -> DataFrame:
+def visible_leads(spark: SparkSession, data_dir: str, environment: Environment = PROD) -> DataFrame:
     """The leads that an environment's models may see."""
     leads = RawTables(spark, data_dir).latest("lead")
-    return filter_source(leads, VISIBLE_LEADS, environment).select("id", "status", "ownerid", "isdeleted")
+    return filter_source(leads, VISIBLE_LEADS, environment.name).select("id", "status", "ownerid", "isdeleted")
 
 
 def open_work_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,12 +147,13 @@ def lead_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     leads = raw.latest("lead").selectExpr("id AS whoid", "createddate")
     touches = raw.latest("activity").where("status = 'Completed' AND activitydatetime IS NOT NULL")
     waited = whole_seconds_between("createddate", "activitydatetime")
-    summary = lookup_join(touches, leads, "whoid", "inner").groupBy("whoid").agg(
+    summary = splittable(lookup_join(touches, leads, "whoid", "inner")).groupBy("whoid").agg(
         F.count("*").alias("touch_count"),
         F.sum("duration_seconds").alias("total_seconds"),
         F.max("activitydatetime").alias("last_activity_date"),
         merge_latest("activity_type", ["activitydatetime", "id"]).alias("last_activity_type"),
         F.min(F.when(waited >= 0, waited)).alias("response_seconds"),
     )
-    every_lead = leads.select("whoid").join(summary, "whoid", "left").withColumnRenamed("whoid", "id")
-    return every_lead.fillna(0, ["touch_count", "total_seconds"])
+    every_lead = raw.landing("lead").select("id").dropna().distinct()
+    summaries = every_lead.join(summary.withColumnRenamed("whoid", "id"), "id", "left")
+    return summaries.fillna(0, ["touch_count", "total_seconds"])

@@ -10,7 +10,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewright.jobs.raw import RawTables
-from zonewright.jobs.schedule import FULL_RUN, QUARTERLY, Load
+from zonewright.jobs.schedule import ONCE, QUARTERLY, Load
 from zonewright.operators.changes import CHANGE_TYPE
 from zonewright.plans.models import build_model, model_rows
 from zonewright.plans.spec import ModelSpec
@@ -52,4 +52,4 @@ def golden_firm_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def firm_conversion_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leads converted into each known account: a model with a natural key over a derived relation."""
     spec = _spec("firm_conversions")
-    return build_model(spec, _staged(spec, RawTables(spark, data_dir)), None, FULL_RUN)
+    return build_model(spec, _staged(spec, RawTables(spark, data_dir)), None, ONCE[0].run)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonewright.functions.keys import hash_key
 from zonewright.jobs.raw import UPDATED_AT, RawTables
-from zonewright.jobs.schedule import FULL_RUN, TWO_MONTHLY
+from zonewright.jobs.schedule import TWO_MONTHLY, Load
 from zonewright.operators.changes import ChangeCounts, above_mark
 from zonewright.operators.joins import lookup_join
 from zonewright.operators.mapping import TargetColumn, curated_projection
@@ -18,7 +19,7 @@ from zonewright.plans.loads import IncrementalSpec, full_refresh, incremental_mo
 from zonewright.run import Run
 from zonewright.sources.scratch import materialize
 from zonewright.sources.table import Table
-from zonewright.sources.warehouse import Warehouse
+from zonewright.sources.warehouse import DEV, Environment, Warehouse
 
 MAPPED = "{Environment}_staging.sales_lead_map"
 CONFORMED = "{Environment}_conformed.sales_lead"
@@ -100,32 +101,30 @@ def crm_key(record_id: str = "id") -> Column:
     return F.when(F.col(record_id).isNotNull(), hash_key(F.lit("sfdc"), record_id))
 
 
-def _senior_managers(users: DataFrame) -> DataFrame:
-    """For each ``ownerid`` that has one, the name of the user who stands ``MANAGER_LEVELS`` steps higher."""
-    steps = users.selectExpr("id AS above", "managerid")
-    chain = users.selectExpr("id AS ownerid", "managerid AS above")
+def _with_senior_managers(users: DataFrame) -> DataFrame:
+    """Each user's ``id``, and the name of whoever stands ``MANAGER_LEVELS`` steps higher. Cycles are followed."""
+    managers = users.selectExpr("id AS above", "name AS senior_manager", "managerid")
+    chain = users.selectExpr("id", "managerid AS above")
     for _ in range(MANAGER_LEVELS - 1):
-        chain = chain.join(steps, "above").selectExpr("ownerid", "managerid AS above")
-    return chain.join(users.selectExpr("id AS above", "name AS senior_manager"), "above").drop("above")
+        chain = lookup_join(chain, managers, "above").selectExpr("id", "managerid AS above")
+    return lookup_join(chain, managers, "above").select("id", "senior_manager")
 
 
 def map_leads(leads: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
     """Map staged leads onto the sales lead's columns. A reference to an unknown record gets a null key."""
-    # Users are looked up nine times, so they are staged once.
-    users = materialize(users.select("id", "managerid", "name"))
-    references = {
-        "owner_key": ("ownerid", users),
-        "creator_key": ("createdbyid", users),
-        "editor_key": ("lastmodifiedbyid", users),
-        "sales_person_key": ("salesperson__c", users),
-        "account_key": ("convertedaccountid", accounts),
+    # Users play four roles, so they are staged once.
+    users = materialize(_with_senior_managers(users))
+    lookups = {
+        "ownerid": users.select("id", crm_key().alias("owner_key"), "senior_manager"),
+        "createdbyid": users.select("id", crm_key().alias("creator_key")),
+        "lastmodifiedbyid": users.select("id", crm_key().alias("editor_key")),
+        "salesperson__c": users.select("id", crm_key().alias("sales_person_key")),
+        "convertedaccountid": accounts.select("id", crm_key().alias("account_key")),
     }
-    needed = {*SOURCES.values(), *[column for column, _ in references.values()]}
-    rows = leads.selectExpr("id AS lead_key", *[name for name in leads.columns if name.lower() in needed])
-    rows = lookup_join(rows, _senior_managers(users), "ownerid")
-    for name, (column, known) in references.items():
-        rows = lookup_join(rows, known.selectExpr(f"id AS {name}"), F.col(column) == F.col(name))
-    keyed = rows.withColumns({name: crm_key(name) for name in ("lead_key", *references)})
+    rows = leads
+    for reference, lookup in lookups.items():
+        rows = lookup_join(rows, lookup.withColumnRenamed("id", reference), reference)
+    keyed = rows.withColumn("lead_key", crm_key())
     return keyed.selectExpr(*[f"{source} AS {name}" for name, source in SOURCES.items()])
 
 
@@ -139,7 +138,7 @@ def _conformed_tables(warehouse: Warehouse) -> tuple[Table, Table]:
 
 def define_layers(warehouse: Warehouse, raw: RawTables) -> Warehouse:
     """Name the staging models and the mapped model, none of which stores rows."""
-    raw.attach_to(warehouse).define(MAPPED, partial(_mapped_from_staging, warehouse))
+    raw.attach_to(warehouse, all_columns=False).define(MAPPED, partial(_mapped_from_staging, warehouse))
     return warehouse
 
 
@@ -161,23 +160,28 @@ def refresh_all_layers(warehouse: Warehouse, raw: RawTables, run: Run) -> None:
     warehouse.publish_view(CURATED, CONFORMED, VIEW_COLUMNS, BUSINESS_NAMES)
 
 
-def map_sales_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_sales_lead(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """Every lead in the 38 columns of the sales lead, with users and accounts resolved to warehouse keys."""
-    return define_layers(Warehouse.scratch(spark), RawTables(spark, data_dir)).read(MAPPED)
+    return define_layers(environment.open(spark), RawTables(spark, data_dir)).read(MAPPED)
 
 
-def load_sales_lead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conformed table after a load every two months, each taking the leads above the high-water mark."""
-    warehouse = Warehouse.scratch(spark)
-    for load in TWO_MONTHLY:
+def load_sales_lead(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = TWO_MONTHLY
+) -> DataFrame:
+    """Load the conformed table incrementally, each load taking the leads above the high-water mark.
+
+    Amounts that cannot be read are stored as null and listed in ``sales_lead_unreadable``.
+    """
+    warehouse = environment.open(spark)
+    for load in loads:
         load_conformed(warehouse, RawTables(spark, data_dir).narrowed(load.seen, "lead"), load.run)
     return warehouse.read(CONFORMED)
 
 
-def landing_to_curated_view(spark: SparkSession, data_dir: str, environment: str = "dev") -> DataFrame:
+def landing_to_curated_view(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """Rebuild every layer of an environment from landing, and return the business view of sales leads."""
-    warehouse = Warehouse.scratch(spark, environment)
-    refresh_all_layers(warehouse, RawTables(spark, data_dir), FULL_RUN)
+    warehouse = environment.open(spark)
+    refresh_all_layers(warehouse, RawTables(spark, data_dir), Run())
     return warehouse.read(CURATED)
 
 

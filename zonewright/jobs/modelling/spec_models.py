@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonewright.errors import SpecError
 from zonewright.jobs.raw import RawTables
-from zonewright.jobs.schedule import FULL_RUN, ONCE, QUARTERLY, Load
+from zonewright.jobs.schedule import ONCE, QUARTERLY, Load
 from zonewright.plans.runner import OUTCOME_SCHEMA, run_models, run_with_upstream
 from zonewright.plans.spec import ModelSpec
 from zonewright.plans.spec_tables import read_specs
+from zonewright.run import Run
 from zonewright.session import small_frame
-from zonewright.sources.warehouse import Warehouse
+from zonewright.sources.warehouse import DEV, PROD, Environment
 
 log = logging.getLogger(__name__)
 
@@ -24,12 +25,12 @@ def mapping_specs(raw: RawTables) -> list[ModelSpec]:
     return read_specs(*[raw.as_delivered(f"spec_{sheet}") for sheet in ("models", "sources", "columns")])
 
 
-def run_spec_model(raw: RawTables, model: str, environment: str, loads: Sequence[Load] = ONCE) -> DataFrame:
-    """Run a model and those that it reads, once or in a series of loads, and return its stored table.
+def run_spec_model(raw: RawTables, model: str, environment: Environment, loads: Sequence[Load]) -> DataFrame:
+    """Run a model and those that it reads in each of the loads, and return its stored table.
 
     The faults of an invalid spec are logged, and the result then has the declared columns and no rows.
     """
-    specs, warehouse = mapping_specs(raw), Warehouse.scratch(raw.spark, environment)
+    specs, warehouse = mapping_specs(raw), environment.open(raw.spark)
     try:
         for load in loads:
             run_with_upstream(raw.narrowed(load.seen).attach_to(warehouse), specs, model, load.run)
@@ -40,28 +41,36 @@ def run_spec_model(raw: RawTables, model: str, environment: str, loads: Sequence
     return warehouse.read(model)
 
 
-def run_sanitized_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leads of three systems in one keyed and audited table, after a load at the end of each quarter."""
-    return run_spec_model(RawTables(spark, data_dir), "all_leads", "dev", QUARTERLY)
+def run_sanitized_model(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = QUARTERLY
+) -> DataFrame:
+    """Load the leads of three systems into one keyed and audited table."""
+    return run_spec_model(RawTables(spark, data_dir), "all_leads", environment, loads)
 
 
-def run_conformed_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One golden contact for each email address, merged from the sanitized leads by the spec's rules."""
-    return run_spec_model(RawTables(spark, data_dir), "golden_contact", "dev")
+def run_conformed_model(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = ONCE
+) -> DataFrame:
+    """Store one golden contact for each email address, merged from the sanitized leads by the spec's rules."""
+    return run_spec_model(RawTables(spark, data_dir), "golden_contact", environment, loads)
 
 
-def run_plain_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered touches of each lead. In production the spec's filter leaves out deleted leads."""
-    return run_spec_model(RawTables(spark, data_dir), "lead_touch", "prod")
+def run_plain_model(
+    spark: SparkSession, data_dir: str, environment: Environment = PROD, loads: Sequence[Load] = ONCE
+) -> DataFrame:
+    """Store the numbered touches of each lead. Outside ``dev`` the spec's filter leaves out deleted leads."""
+    return run_spec_model(RawTables(spark, data_dir), "lead_touch", environment, loads)
 
 
-def sanitized_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sanitized_accounts(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = ONCE
+) -> DataFrame:
     """The account model as a downstream model sees it when it reads it by name."""
-    return run_spec_model(RawTables(spark, data_dir), "all_accounts", "dev")
+    return run_spec_model(RawTables(spark, data_dir), "all_accounts", environment, loads)
 
 
-def run_all_models(spark: SparkSession, data_dir: str, environment: str = "dev") -> DataFrame:
+def run_all_models(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """Run every model of the spec, carrying on past broken ones, and report what became of each."""
     raw = RawTables(spark, data_dir)
-    warehouse = raw.attach_to(Warehouse.scratch(spark, environment))
-    return small_frame(spark, run_models(warehouse, mapping_specs(raw), FULL_RUN), OUTCOME_SCHEMA)
+    outcomes = run_models(raw.attach_to(environment.open(spark)), mapping_specs(raw), Run())
+    return small_frame(spark, outcomes, OUTCOME_SCHEMA)

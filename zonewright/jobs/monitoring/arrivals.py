@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from zonewright.functions.times import day_of, month_of, whole_seconds_between
 from zonewright.jobs.raw import LOADED_AT, UPDATED_AT, RawTables
-from zonewright.operators.joins import lookup_join
+from zonewright.operators.joins import lookup_join, splittable
 from zonewright.operators.sketches import daily_sketches, rolling_distinct
 from zonewright.sources.scratch import materialize
-from zonewright.sources.warehouse import Warehouse
+from zonewright.sources.warehouse import DEV, Environment
 
 USUAL_VOLUME_DAYS = 7
 # A percentile's rank is off by at most one in this many rows.
@@ -43,7 +43,7 @@ def daily_load_health(spark: SparkSession, data_dir: str) -> DataFrame:
     day = ["table_name", "load_day"]
     rows = RawTables(spark, data_dir).deliveries().withColumn("load_day", day_of(LOADED_AT)).dropna(subset=LOADED_AT)
     calendar = materialize(_calendar(rows))
-    behind = lookup_join(rows, calendar, day, "inner").where(F.col(UPDATED_AT) <= F.col("previous_mark"))
+    behind = splittable(lookup_join(rows, calendar, day, "inner")).where(F.col(UPDATED_AT) <= F.col("previous_mark"))
     return calendar.join(behind.groupBy(*day).count(), day, "left").selectExpr(
         *day, "row_count", "high_water_mark", "coalesce(count, 0) AS behind_mark_rows", "volume_ratio"
     )
@@ -60,9 +60,9 @@ def approx_load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rolling_distinct_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_distinct_leads(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """About how many different leads were loaded in a day, a week and four weeks, from stored daily sketches."""
     leads = RawTables(spark, data_dir).landing("lead").withColumn("load_day", day_of(LOADED_AT))
-    table = Warehouse.scratch(spark).table("{Environment}_reporting.daily_lead_sketch")
+    table = environment.open(spark).table("{Environment}_reporting.daily_lead_sketch")
     table.replace(daily_sketches(leads, "load_day", "id"))
     return rolling_distinct(table.read(), "load_day", {"leads_1d": 1, "leads_7d": 7, "leads_28d": 28})

@@ -13,21 +13,23 @@ from zonewright.jobs.schemas import ENTITIES
 from zonewright.operators.mapping import union_sources
 from zonewright.operators.quality import BROKEN_RULES, orphans, split_by_rules, unsafe_keys
 from zonewright.session import small_frame
-from zonewright.sources.scratch import materialize
-from zonewright.sources.warehouse import Warehouse
+from zonewright.sources.scratch import materialized
+from zonewright.sources.warehouse import DEV, Environment
 
 STATUSES = ("New", "Working", "Qualified", "Accepted", "Converted", "Disqualified", "Recycled")
 
 # The references between entities: who refers, by which column, to whom.
-REFERENCES = (
-    ("lead", "ownerid", "user"),
-    ("lead", "convertedaccountid", "account"),
-    ("lead", "bf_leadid__c", "legacy_lead"),
-    ("lead", "masterrecordid", "lead"),
-    ("account", "parentid", "account"),
-    ("prospect", "crm_lead_id", "lead"),
-    ("activity", "whoid", "lead"),
-)
+REFERENCES = {
+    "lead": {
+        "ownerid": "user",
+        "convertedaccountid": "account",
+        "bf_leadid__c": "legacy_lead",
+        "masterrecordid": "lead",
+    },
+    "account": {"parentid": "account"},
+    "prospect": {"crm_lead_id": "lead"},
+    "activity": {"whoid": "lead"},
+}
 
 
 def lead_rules() -> dict[str, Column]:
@@ -43,13 +45,14 @@ def lead_rules() -> dict[str, Column]:
     }
 
 
-def lead_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_rule_violations(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """Publish the leads that pass every rule, quarantine the others, and list each rule that a lead breaks."""
-    warehouse = Warehouse.scratch(spark)
-    passing, failing = split_by_rules(materialize(RawTables(spark, data_dir).latest("lead")), lead_rules())
+    warehouse = environment.open(spark)
     quarantine = warehouse.table("{Environment}_staging.lead_rejected")
-    quarantine.replace(failing)
-    warehouse.table("{Environment}_staging.lead_checked").replace(passing)
+    with materialized(RawTables(spark, data_dir).latest("lead")) as leads:
+        passing, failing = split_by_rules(leads, lead_rules())
+        quarantine.replace(failing)
+        warehouse.table("{Environment}_staging.lead_checked").replace(passing)
     return quarantine.read().select("id", F.explode(BROKEN_RULES).alias("rule_name"), "row_seq")
 
 
@@ -62,13 +65,15 @@ def check_batch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The references in current records that name no record, which a join would silently drop or blank."""
     raw = RawTables(spark, data_dir)
-    measures = [F.count("*").alias("record_count"), F.min(LOADED_AT).alias("first_loaded")]
-    return union_sources(
-        orphans(raw.latest(entity), column, raw.landing(target).select("id"), *measures).select(
-            F.lit(f"{entity}_landing.{column}").alias("reference_name"), "*"
+
+    def orphans_of(entity: str) -> DataFrame:
+        known = {column: raw.landing(target).select("id") for column, target in REFERENCES[entity].items()}
+        measures = [F.count("*").alias("record_count"), F.min(LOADED_AT).alias("first_loaded")]
+        return orphans(raw.latest(entity), known, *measures).selectExpr(
+            f"'{entity}_landing.' || reference AS reference_name", "missing_id", "record_count", "first_loaded"
         )
-        for entity, column, target in REFERENCES
-    )
+
+    return union_sources(map(orphans_of, REFERENCES))
 
 
 def reconcile_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonewright.functions.text import match_key
 from zonewright.jobs.raw import VERSION_ORDER, RawTables, latest
-from zonewright.jobs.schedule import JULY, JUNE, loads_at
+from zonewright.jobs.schedule import SINCE_JUNE, Load
 from zonewright.jobs.schemas import business_columns
 from zonewright.operators.profiling import column_changes, profile_columns
 from zonewright.operators.sketches import distinct_profile, frequent_values, value_overlap
@@ -49,8 +49,8 @@ def column_value_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlaps.toDF("legacy_column", "lead_column", "overlap")
 
 
-def diff_staged_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What June's loads changed in the leads that were already staged, column by column."""
+def diff_staged_snapshots(spark: SparkSession, data_dir: str, load: Load = SINCE_JUNE) -> DataFrame:
+    """What a load changed in the leads that were already staged, column by column."""
     landing = _wide_leads(spark, data_dir)
-    staged, batch = [latest(load.delivered(landing)) for load in loads_at([JUNE, JULY])]
+    staged, batch = latest(load.earlier(landing)), latest(load.delivered(landing))
     return column_changes(staged, batch, "id", VERSION_ORDER, business_columns(landing.columns))

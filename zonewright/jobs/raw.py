@@ -17,6 +17,7 @@ from zonewright.operators.staging import latest_per_key
 from zonewright.plans.models import StagingSpec, staging_model
 from zonewright.sources.landing import check_schema, stored_schema
 from zonewright.sources.warehouse import Warehouse
+from zonewright.streaming.feeds import file_stream
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -86,6 +87,14 @@ class RawTables:
                 rows = keep(rows)
         return rows
 
+    def stream(self, name: str) -> DataFrame:
+        """A table's declared columns, as a stream of the files that are delivered to it."""
+        return file_stream(self.spark, self._path(name), stored_schema(declared_schema(name)))
+
+    def landing_stream(self, entity: str) -> DataFrame:
+        """An entity's landed rows as a stream."""
+        return self.stream(f"{entity}_landing")
+
     def latest(self, entity: str) -> DataFrame:
         """The current version of every record of an entity, deleted or not."""
         return latest(self.landing(entity))
@@ -94,9 +103,9 @@ class RawTables:
         """All versions of an entity's records."""
         return History(self.landing(entity, all_columns), "id", VERSION_ORDER)
 
-    def staged(self, entity: str) -> DataFrame:
-        """An entity's staging model: current versions with every landed column and their lineage."""
-        return staging_model(self.landing(entity, all_columns=True), StagingSpec(*ORIGINS[entity], "id", VERSION_ORDER))
+    def staged(self, entity: str, all_columns: bool = False) -> DataFrame:
+        """An entity's staging model: the current versions with their lineage."""
+        return staging_model(self.landing(entity, all_columns), StagingSpec(*ORIGINS[entity], "id", VERSION_ORDER))
 
     def deliveries(self) -> DataFrame:
         """The rows of all landing tables, as ``table_name``, the id as text and the version order."""
@@ -105,11 +114,11 @@ class RawTables:
             for entity in ENTITIES
         )
 
-    def attach_to(self, warehouse: Warehouse) -> Warehouse:
+    def attach_to(self, warehouse: Warehouse, all_columns: bool = True) -> Warehouse:
         """Make each entity readable as ``{Environment}_landing.<entity>`` and ``{Environment}_staging.<entity>``."""
         for entity in ENTITIES:
-            warehouse.define(f"{{Environment}}_landing.{entity}", partial(self.landing, entity, all_columns=True))
-            warehouse.define(f"{{Environment}}_staging.{entity}", partial(self.staged, entity))
+            warehouse.define(f"{{Environment}}_landing.{entity}", partial(self.landing, entity, all_columns))
+            warehouse.define(f"{{Environment}}_staging.{entity}", partial(self.staged, entity, all_columns))
         return warehouse
 
     def _path(self, name: str) -> str:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,21 +12,41 @@ from pyspark.sql import functions as F
 from zonewright.functions.text import match_key
 from zonewright.functions.times import seconds_between
 from zonewright.jobs.raw import LOADED_AT, UPDATED_AT, RawTables
-from zonewright.jobs.schedule import MONTH_CLOSES
+from zonewright.jobs.schedule import JUNE_APART, MONTH_CLOSES, Load
 from zonewright.operators.history import as_of_join, field_changes, last_known, moves, snapshots, validity_periods
-from zonewright.sources.warehouse import Warehouse
+from zonewright.plans.derived_tables import refresh_periods
+from zonewright.sources.warehouse import DEV, Environment
 
+LEAD_HISTORY = "{Environment}_conformed.lead_history"
+PERIOD_COLUMNS = ("status", "ownerid", "isdeleted")
 
-def lead_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def lead_validity_periods(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
     """Store the slowly changing history of each lead's status, owner and delete flag."""
-    table = Warehouse.scratch(spark).table("{Environment}_conformed.lead_history")
-    table.replace(validity_periods(RawTables(spark, data_dir).history("lead"), ["status", "ownerid", "isdeleted"]))
+    table = environment.open(spark).table(LEAD_HISTORY)
+    table.replace(validity_periods(RawTables(spark, data_dir).history("lead"), PERIOD_COLUMNS))
     return table.read()
 
 
-def month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every lead at each month's close: as it was known then, and as restated once late rows came."""
-    days = [close.date() for close in MONTH_CLOSES]
+def extend_lead_history(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = JUNE_APART
+) -> DataFrame:
+    """Keep the slowly changing history current, each load rebuilding only the leads that it delivered."""
+    raw, table = RawTables(spark, data_dir), environment.open(spark).table(LEAD_HISTORY)
+    for load in loads:
+        history = raw.narrowed(load.seen).history("lead")
+        refresh_periods(table, history, load.delivered(history.rows), PERIOD_COLUMNS, load.run)
+    return table.read()
+
+
+def month_end_snapshots(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, closes: Sequence[datetime] = MONTH_CLOSES
+) -> DataFrame:
+    """Store every lead at each month's close: as it was known then, and as restated once late rows came.
+
+    Snapshots that are stored for other days stay as they are.
+    """
+    days = [close.date() for close in closes]
     clocks = {"known": LOADED_AT, "restated": UPDATED_AT}
     rows = snapshots(RawTables(spark, data_dir).history("lead"), days, clocks, ["status", "ownerid"]).selectExpr(
         "snapshot_date",
@@ -35,8 +57,8 @@ def month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
         "restated.ownerid AS restated_owner",
         "NOT known <=> restated AS is_restated",
     )
-    table = Warehouse.scratch(spark).table("{Environment}_reporting.lead_snapshot", partition_by="snapshot_date")
-    table.replace(rows)
+    table = environment.open(spark).table("{Environment}_reporting.lead_snapshot", partition_by="snapshot_date")
+    table.replace_partitions(rows, F.col("snapshot_date").isin(days))
     return table.read()
 
 

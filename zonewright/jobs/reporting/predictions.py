@@ -11,8 +11,9 @@ from zonewright.functions.times import instant
 from zonewright.jobs.raw import VERSION_ORDER, RawTables
 from zonewright.jobs.schedule import APRIL
 from zonewright.learning.classifier import Classifier
+from zonewright.run import Run
 from zonewright.sources.scratch import materialize
-from zonewright.sources.warehouse import Warehouse
+from zonewright.sources.warehouse import DEV, Environment
 
 CONVERSION_CATEGORIES = ("leadsource", "rating", "jobtitlelevel__c", "industry", "region__c")
 SEGMENT_CATEGORIES = ("industry", "region__c", "leadsource")
@@ -34,7 +35,9 @@ def _size_steps() -> dict[str, Column]:
     return {f"size_from_{step}": F.when(employees >= 1, employees >= step) for step in SIZE_STEPS}
 
 
-def lead_conversion_score(spark: SparkSession, data_dir: str, learn_before: datetime = APRIL) -> DataFrame:
+def lead_conversion_score(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, learn_before: datetime = APRIL
+) -> DataFrame:
     """The probability that each newer lead converts, from a stored model of how earlier leads fared.
 
     Features come from a lead's first landed version, because later ones give the outcome away.
@@ -47,7 +50,7 @@ def lead_conversion_score(spark: SparkSession, data_dir: str, learn_before: date
     leads = materialize(ends.select("id", "first.*", "last.*")).withColumns(size)
     is_earlier = F.col("createddate") < instant(learn_before)
 
-    path = Warehouse.scratch(spark).path("{Environment}_models.lead_conversion")
+    path = environment.open(spark).path("{Environment}_models.lead_conversion") + f"/{Run().batch_id}"
     Classifier.fit(leads.where(is_earlier), [*CONVERSION_CATEGORIES, *size], "converted", ["false", "true"]).save(path)
     scored = Classifier.load(path).probability_of(leads.where(~is_earlier), "true", "conversion_score")
     return scored.select("id", "converted", "conversion_score")

@@ -1,4 +1,4 @@
-"""Load schedules, by which jobs replay landed history as the series of loads in which it arrived."""
+"""Loads, and the schedules by which jobs catch up on landed history in the order in which it arrived."""
 
 from __future__ import annotations
 
@@ -16,33 +16,40 @@ from zonewright.run import Run
 
 @dataclass(frozen=True)
 class Load:
-    """A run and the arrival times that it covers. The last has no ``end`` and also takes undated rows."""
+    """A run and the arrival times that it covers. Without an ``end`` it also takes the undated rows."""
 
     run: Run
-    start: datetime | None
-    end: datetime | None
+    start: datetime | None = None
+    end: datetime | None = None
 
-    def seen(self, landing: DataFrame, arrival: str = LOADED_AT) -> DataFrame:
+    def seen(self, landing: DataFrame) -> DataFrame:
         """All rows that had arrived when this load ran."""
-        return landing.where(F.col(arrival) < instant(self.end)) if self.end else landing
+        return landing.where(F.col(LOADED_AT) < instant(self.end)) if self.end else landing
 
-    def delivered(self, landing: DataFrame, arrival: str = LOADED_AT) -> DataFrame:
+    def delivered(self, landing: DataFrame) -> DataFrame:
         """The rows that arrived since the load before."""
-        seen = self.seen(landing, arrival)
-        return seen.where((F.col(arrival) >= instant(self.start)) | F.col(arrival).isNull()) if self.start else seen
+        seen, arrival = self.seen(landing), F.col(LOADED_AT)
+        return seen.where((arrival >= instant(self.start)) | arrival.isNull()) if self.start else seen
 
+    def earlier(self, landing: DataFrame) -> DataFrame:
+        """The rows that the loads before this one delivered."""
+        return landing.where(F.col(LOADED_AT) < instant(self.start)) if self.start else landing.limit(0)
 
-def loads_at(clocks: Sequence[datetime]) -> list[Load]:
+
+def loads_at(clocks: Sequence[datetime]) -> tuple[Load, ...]:
     """Loads ``b1``, ``b2`` and so on at the given times. Together they deliver every row exactly once."""
     bounds = [None, *clocks[:-1], None]
-    return [Load(Run(f"b{place + 1}", clock), *bounds[place : place + 2]) for place, clock in enumerate(clocks)]
+    return tuple(Load(Run(f"b{place + 1}", clock), *bounds[place : place + 2]) for place, clock in enumerate(clocks))
 
 
-FEBRUARY, MARCH, APRIL, MAY, JUNE, JULY = [datetime(2024, month, 1) for month in range(2, 8)]
-MONTH_CLOSES = [FEBRUARY, MARCH, APRIL, MAY, JUNE, JULY]
+# The history that the jobs catch up on by default is the first half of 2024.
+MONTH_CLOSES = tuple(datetime(2024, month, 1) for month in range(2, 8))
+FEBRUARY, MARCH, APRIL, MAY, JUNE, JULY = MONTH_CLOSES
 
 MONTHLY = loads_at(MONTH_CLOSES)
 TWO_MONTHLY = loads_at([MARCH, MAY, JULY])
 QUARTERLY = loads_at([APRIL, JULY])
+JUNE_APART = loads_at([JUNE, JULY])
 ONCE = loads_at([JULY])
-FULL_RUN = ONCE[0].run
+
+SINCE_MAY, SINCE_JUNE = TWO_MONTHLY[-1], JUNE_APART[-1]

@@ -1 +1,6 @@
-"""The continuous forms of the loads."""
+"""The continuous forms of the loads.
+
+Each job streams the files of the raw tables that it has not seen yet, and returns what it has built so far.
+Its progress is kept in the environment's warehouse, so running it there again resumes it. Given an
+``interval`` it keeps running instead.
+"""

@@ -1,8 +1,4 @@
-"""Feeds that watch what arrives.
-
-Each ``start_*`` function runs its feed over the warehouse's inboxes. The job below it replays the raw
-tables through a new feed, and returns what that has built.
-"""
+"""Feeds that watch what arrives."""
 
 from __future__ import annotations
 
@@ -10,15 +6,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from zonewright.functions.times import seconds_between, whole_seconds_between
 from zonewright.jobs.raw import LOADED_AT, UPDATED_AT, RawTables
-from zonewright.jobs.streams.replay import landing_stream, replay
 from zonewright.operators.sessions import activity_cells, sessions_from_cells
-from zonewright.sources.warehouse import Warehouse
+from zonewright.sources.warehouse import DEV, Environment
 from zonewright.streaming.feeds import Feed
-from zonewright.streaming.operators import join_within, publish_updates
+from zonewright.streaming.operators import drop_repeats, join_within, publish_updates
 
 HOURLY_LOAD = "{Environment}_reporting.hourly_lead_load"
 UPDATE_CELLS = "{Environment}_reporting.lead_update_cell"
@@ -29,58 +23,48 @@ BURST_GAP = timedelta(hours=6)
 MIN_BURST_ROWS = 3
 
 
-def start_load_monitor(feed: Feed) -> StreamingQuery:
+def stream_load_monitor(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, interval: str | None = None
+) -> DataFrame:
     """Publish the volume, the late arrivals and the worst delay of leads for each hour of update time."""
-    hours = landing_stream(feed, "lead").groupBy(F.window(UPDATED_AT, "1 hour")).agg(
+    feed = Feed(environment.open(spark), "load_monitor", interval)
+    hours = RawTables(spark, data_dir).landing_stream("lead").groupBy(F.window(UPDATED_AT, "1 hour")).agg(
         F.count("*").alias("row_count"),
         F.count_if("isdeleted").alias("deleted_rows"),
         F.count_if(seconds_between(UPDATED_AT, LOADED_AT) > LATE_AFTER.total_seconds()).alias("late_rows"),
         F.max(whole_seconds_between(UPDATED_AT, LOADED_AT)).alias("max_lag_seconds"),
     )
     windows = hours.selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
-    return publish_updates(feed, windows, HOURLY_LOAD, "window_start")
-
-
-def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly figures of the lead feed after all rows have been streamed."""
-    feed = Feed(Warehouse.scratch(spark), "load_monitor")
-    replay(RawTables(spark, data_dir), ["lead_landing"], feed, start_load_monitor)
+    publish_updates(feed, windows, HOURLY_LOAD, "window_start").awaitTermination()
     return feed.warehouse.read(HOURLY_LOAD)
 
 
-def start_early_activities(feed: Feed) -> StreamingQuery:
+def stream_early_activities(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, interval: str | None = None
+) -> DataFrame:
     """Append each completed activity that happened within a day of its lead's creation, once."""
-    creations = landing_stream(feed, "lead").selectExpr("id AS lead_id", "createddate")
-    completed = landing_stream(feed, "activity").where("status = 'Completed'")
+    raw, feed = RawTables(spark, data_dir), Feed(environment.open(spark), "early_activities", interval)
+    creations = raw.landing_stream("lead").selectExpr("id AS lead_id", "createddate")
+    completed = raw.landing_stream("activity").where("status = 'Completed'")
     touches = completed.selectExpr("whoid AS lead_id", "id AS activity_id", "activitydatetime")
-    sides = [side.dropna().dropDuplicates() for side in (creations, touches)]
+    sides = [drop_repeats(side.dropna()) for side in (creations, touches)]
     pairs = join_within(*sides, "lead_id", "createddate", "activitydatetime", EARLY_WITHIN)
     waited = whole_seconds_between("createddate", "activitydatetime")
-    return feed.append_output(pairs.withColumn("wait_seconds", waited))
-
-
-def stream_early_activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The early activities that joining the lead stream to the activity stream found."""
-    feed = Feed(Warehouse.scratch(spark), "early_activities")
-    replay(RawTables(spark, data_dir), ["lead_landing", "activity_landing"], feed, start_early_activities)
+    feed.append_output(pairs.withColumn("wait_seconds", waited)).awaitTermination()
     return feed.output()
 
 
-def start_update_bursts(feed: Feed) -> StreamingQuery:
-    """Keep the summary of each lead's updates from which :func:`update_bursts` reads."""
-    updates = landing_stream(feed, "lead").select("row_seq", "id", "lastmodifieddate").dropna()
-    cells = activity_cells(updates.dropDuplicates(["row_seq"]), "id", "lastmodifieddate", BURST_GAP)
-    return publish_updates(feed, cells, UPDATE_CELLS, ["id", "cell_start"])
-
+def stream_update_bursts(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, interval: str | None = None
+) -> DataFrame:
+    """Find the runs of updates to one lead with no long pause between them, such as a looping sync causes.
 
-def update_bursts(warehouse: Warehouse) -> DataFrame:
-    """The runs of updates to one lead with no long pause between them, such as a looping sync causes."""
-    sessions = sessions_from_cells(warehouse.read(UPDATE_CELLS), "id", BURST_GAP)
+    The feed stores a summary of each lead's updates by time cell, from which the bursts are read. A late
+    row therefore changes one cell, even if it joins two bursts into one.
+    """
+    feed = Feed(environment.open(spark), "update_bursts", interval)
+    updates = RawTables(spark, data_dir).landing_stream("lead").select("row_seq", "id", "lastmodifieddate")
+    cells = activity_cells(drop_repeats(updates.dropna()), "id", "lastmodifieddate", BURST_GAP)
+    publish_updates(feed, cells, UPDATE_CELLS, ["id", "cell_start"]).awaitTermination()
+    sessions = sessions_from_cells(feed.warehouse.read(UPDATE_CELLS), "id", BURST_GAP)
     return sessions.where(F.col("row_count") >= MIN_BURST_ROWS)
-
-
-def stream_update_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bursts of updates after all lead rows have been streamed."""
-    feed = Feed(Warehouse.scratch(spark), "update_bursts")
-    replay(RawTables(spark, data_dir), ["lead_landing"], feed, start_update_bursts)
-    return update_bursts(feed.warehouse)

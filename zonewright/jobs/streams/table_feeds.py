@@ -1,43 +1,36 @@
-"""Feeds that keep warehouse tables current.
-
-Each ``start_*`` function runs its feed over the warehouse's inboxes. The job below it replays the raw
-tables through a new feed, and returns what that has built.
-"""
+"""Feeds that keep warehouse tables current."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from zonewright.jobs.contacts import CONTACT_ENTITIES, contacts
+from zonewright.jobs.contacts import contacts
 from zonewright.jobs.ingest.extracts import lead_extract_landing
-from zonewright.jobs.mastering.golden_contacts import contact_master
+from zonewright.jobs.mastering.golden_contacts import MASTERED_COLUMNS, contact_master
 from zonewright.jobs.modelling.sales_lead import crm_key
 from zonewright.jobs.raw import UPDATED_AT, VERSION_ORDER, RawTables, latest
-from zonewright.jobs.schedule import TWO_MONTHLY
 from zonewright.jobs.schemas import business_columns
-from zonewright.jobs.streams.replay import inbox, landing_stream, replay
 from zonewright.operators.audit import Audit
 from zonewright.operators.changes import STORED, if_newer, with_stored
+from zonewright.operators.joins import lookup_join
 from zonewright.operators.mapping import SOURCE_RECORD_KEY, surrogate_key
 from zonewright.operators.merging import RECORD_ID
 from zonewright.operators.staging import latest_per_key
 from zonewright.plans.loads import store_changes, upsert_batch
 from zonewright.run import Run
-from zonewright.sources.scratch import materialize
+from zonewright.sources.scratch import materialized
 from zonewright.sources.table import Table
-from zonewright.sources.warehouse import Warehouse
+from zonewright.sources.warehouse import DEV, Environment
 from zonewright.streaming.feeds import Feed
+from zonewright.streaming.operators import drop_repeats
 
 MANIFEST = "{Environment}_landing.lead_extract_manifest"
 CURRENT_LEAD = "{Environment}_conformed.current_lead"
 KEYLESS_LEAD = "{Environment}_landing.lead_keyless"
+CONTACT_CHANGES = "{Environment}_sanitized.contact_change"
 
 CURRENT_LEAD_COLUMNS = ("id", "status", "ownerid", "email", "company", "isdeleted")
-CONTACT_TABLES = [f"{entity}_landing" for entity in CONTACT_ENTITIES.values()]
 
 
 def _update_manifest(manifest: Table, lines: DataFrame, new_lines: DataFrame, run: Run) -> None:
@@ -55,55 +48,51 @@ def _update_manifest(manifest: Table, lines: DataFrame, new_lines: DataFrame, ru
     store_changes(manifest, changes.drop(STORED), "file_name", run)
 
 
-def start_extract_landing(feed: Feed) -> StreamingQuery:
-    """Land each delivered CSV line once, typed or in the quarantine, and keep a manifest of the files."""
+def stream_land_extracts(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, interval: str | None = None
+) -> DataFrame:
+    """Land each delivered CSV line once, typed or in the quarantine, and return the manifest of the files."""
+    warehouse = environment.open(spark)
 
     def land(lines: DataFrame, run: Run) -> None:
-        landing = lead_extract_landing(feed.warehouse)
-        new_lines = landing.new_lines(lines)
-        # The manifest goes first: once the lines are stored, a repeated batch no longer sees them as new.
-        _update_manifest(feed.warehouse.table(MANIFEST), lines, new_lines, run)
-        landing.store(new_lines, run)
-
-    return feed.each_batch(inbox(feed.warehouse, "extract_lines").stream(), land)
+        landing = lead_extract_landing(warehouse)
+        with materialized(landing.new_lines(lines)) as new_lines:
+            # The manifest goes first: once the lines are stored, a repeated batch no longer sees them as new.
+            _update_manifest(warehouse.table(MANIFEST), lines, new_lines, run)
+            landing.store(new_lines, run)
 
+    stream = RawTables(spark, data_dir).stream("extract_lines")
+    Feed(warehouse, "lead_extracts", interval).each_batch(stream, land).awaitTermination()
+    return warehouse.read(MANIFEST)
 
-def stream_land_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of landed and rejected lines after all extracts have been streamed."""
-    feed = Feed(Warehouse.scratch(spark), "lead_extracts")
-    replay(RawTables(spark, data_dir), ["extract_lines"], feed, start_extract_landing, arrival="arrived_at")
-    return feed.warehouse.read(MANIFEST)
 
-
-def start_activity_versions(feed: Feed) -> StreamingQuery:
+def stream_drop_repeats(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, interval: str | None = None
+) -> DataFrame:
     """Pass on each version of an activity once, however often and however much later it is sent again."""
-    rows = landing_stream(feed, "activity")
-    return feed.append_output(rows.select("id", *business_columns(rows.columns), UPDATED_AT).dropDuplicates())
-
-
-def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity versions that the feed passed on."""
-    feed = Feed(Warehouse.scratch(spark), "activity_versions")
-    replay(RawTables(spark, data_dir), ["activity_landing"], feed, start_activity_versions)
+    feed = Feed(environment.open(spark), "activity_versions", interval)
+    rows = RawTables(spark, data_dir).landing_stream("activity")
+    feed.append_output(drop_repeats(rows.select("id", *business_columns(rows.columns), UPDATED_AT))).awaitTermination()
     return feed.output()
 
 
-def start_current_leads(feed: Feed) -> StreamingQuery:
-    """Keep an audited table of each lead's greatest version, and set aside rows without an id."""
-
-    def upsert(leads: DataFrame, run: Run) -> None:
-        feed.warehouse.table(KEYLESS_LEAD).append(leads.where("id IS NULL"), run)
-        batch = latest(leads).select(crm_key().alias("sales_lead_row_id"), *CURRENT_LEAD_COLUMNS, *VERSION_ORDER)
-        upsert_batch(feed.warehouse.table(CURRENT_LEAD), batch, "id", run, Audit(), replace=if_newer(VERSION_ORDER))
+def stream_audited_upsert(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, interval: str | None = None
+) -> DataFrame:
+    """Keep each lead's greatest version, with the micro-batches that first and last wrote it.
 
-    return feed.each_batch(landing_stream(feed, "lead"), upsert)
+    Rows without an id are set aside, with the name of the file that brought them.
+    """
+    warehouse, columns = environment.open(spark), [*CURRENT_LEAD_COLUMNS, *VERSION_ORDER]
 
+    def upsert(leads: DataFrame, run: Run) -> None:
+        warehouse.table(KEYLESS_LEAD).append(leads.where("id IS NULL"), run)
+        batch = latest(leads).select(crm_key().alias("sales_lead_row_id"), *columns)
+        upsert_batch(warehouse.table(CURRENT_LEAD), batch, "id", run, Audit(), replace=if_newer(VERSION_ORDER))
 
-def stream_audited_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current leads after three deliveries, with the micro-batches that first and last wrote each."""
-    feed = Feed(Warehouse.scratch(spark), "current_leads")
-    replay(RawTables(spark, data_dir), ["lead_landing"], feed, start_current_leads, TWO_MONTHLY)
-    return feed.warehouse.read(CURRENT_LEAD).selectExpr(
+    stream = RawTables(spark, data_dir).landing_stream("lead").select(*columns, "input_file_name")
+    Feed(warehouse, "current_leads", interval).each_batch(stream, upsert).awaitTermination()
+    return warehouse.read(CURRENT_LEAD).selectExpr(
         "sales_lead_row_id",
         *CURRENT_LEAD_COLUMNS,
         "row_seq",
@@ -114,42 +103,44 @@ def stream_audited_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def start_contact_changes(feed: Feed, users: DataFrame) -> StreamingQuery:
-    """Append every row of the three systems to one keyed change feed, with its owner's team."""
-    crm_columns = ["status", "ownerid"]
-    rows = contacts(partial(landing_stream, feed), {"sfdc": crm_columns, "legacy": crm_columns})
-    teams = materialize(users.selectExpr("id AS ownerid", "team AS owner_team"))
-    changes = rows.join(teams, "ownerid", "left").selectExpr(
-        *SOURCE_RECORD_KEY,
-        "row_seq",
-        "email_key",
-        "status AS lead_status",
-        "owner_team",
-        f"{UPDATED_AT} AS landing_updated_date_time",
-    )
-    return feed.append_output(surrogate_key(changes, "row_id"))
+def stream_sanitize_sources(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, interval: str | None = None
+) -> DataFrame:
+    """Append every row of the three systems to one keyed change feed, with its owner's team.
 
+    Each micro-batch is joined on its own, so it sees the users of that moment and a hot owner can be split.
+    """
+    raw, warehouse = RawTables(spark, data_dir), environment.open(spark)
 
-def stream_sanitize_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change feed of contacts: one row for each row that any of the three systems delivered."""
-    raw, feed = RawTables(spark, data_dir), Feed(Warehouse.scratch(spark), "contact_changes")
-    replay(raw, CONTACT_TABLES, feed, partial(start_contact_changes, users=raw.latest("user")))
-    return feed.output()
+    def append(rows: DataFrame, run: Run) -> None:
+        teams = raw.latest("user").selectExpr("id AS ownerid", "team AS owner_team")
+        changes = lookup_join(rows, teams, "ownerid").selectExpr(
+            *SOURCE_RECORD_KEY,
+            "row_seq",
+            "email_key",
+            "status AS lead_status",
+            "owner_team",
+            f"{UPDATED_AT} AS landing_updated_date_time",
+        )
+        warehouse.table(CONTACT_CHANGES).append(surrogate_key(changes, "row_id"), run)
+
+    crm_columns = ["status", "ownerid"]
+    stream = contacts(raw.landing_stream, {"sfdc": crm_columns, "legacy": crm_columns})
+    stream = stream.select(*SOURCE_RECORD_KEY, "row_seq", "email_key", UPDATED_AT, *crm_columns)
+    Feed(warehouse, "contact_changes", interval).each_batch(stream, append).awaitTermination()
+    return warehouse.read(CONTACT_CHANGES)
 
 
-def start_golden_contacts(feed: Feed) -> StreamingQuery:
+def stream_golden_records(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, interval: str | None = None
+) -> DataFrame:
     """Keep the golden contacts current, also when a new email moves a record to another contact."""
+    warehouse = environment.open(spark)
 
     def refresh(rows: DataFrame, run: Run) -> None:
-        records = latest_per_key(rows.where(F.col(RECORD_ID).isNotNull()), SOURCE_RECORD_KEY, VERSION_ORDER)
-        contact_master(feed.warehouse).refresh(records, run)
-
-    return feed.each_batch(contacts(partial(landing_stream, feed)), refresh)
-
+        contact_master(warehouse).refresh(latest_per_key(rows, SOURCE_RECORD_KEY, VERSION_ORDER), run)
 
-def stream_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The golden contacts after all rows of the three systems have been streamed."""
-    feed = Feed(Warehouse.scratch(spark), "golden_contacts")
-    replay(RawTables(spark, data_dir), CONTACT_TABLES, feed, start_golden_contacts)
-    master = contact_master(feed.warehouse)
+    stream = contacts(RawTables(spark, data_dir).landing_stream).dropna(subset=RECORD_ID).select(*MASTERED_COLUMNS)
+    Feed(warehouse, "golden_contacts", interval).each_batch(stream, refresh).awaitTermination()
+    master = contact_master(warehouse)
     return master.golden.read().select(master.entity, *master.rules)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,33 +47,45 @@ def agreement(field: str) -> Column:
 
 
 def meeting_keys(records: DataFrame, label: str) -> DataFrame:
-    """A ``key`` for every combination of a record's fields that could single out a person.
+    """A record's ``number`` with a ``key`` for every combination of its fields that could single out a person.
 
     Two records that agree on some fields share the key of just those fields, and so does every other
-    record that agrees with them as far. One stand-in for each key is therefore enough to compare with,
-    and a value that millions of records share costs one comparison for each of them.
+    record that agrees with them as far. One stand-in for each key is therefore enough to compare with:
+    no record is passed over for one that agrees on fewer fields, and a value that millions of records share
+    costs one comparison for each of them.
+
+    The number is a hash of the label, which keeps the many keys small. Should two labels ever share one,
+    that adds a comparison and loses none.
     """
     fields = ("firstname", "lastname", "company", "email", "phone")
     subsets = [("email",), ("phone",), ("soundex(lastname)", "soundex(company)"), FIELDS]
     subsets += [subset for size in range(2, len(fields) + 1) for subset in combinations(fields, size)]
-    keys = [
-        f"if({' AND '.join(f'{part} IS NOT NULL' for part in parts)}, xxhash64({number}, {', '.join(parts)}), NULL)"
-        for number, parts in enumerate(subsets)
-    ]
-    return records.selectExpr(label, f"explode(array({', '.join(keys)})) AS key").where("key IS NOT NULL")
+    hashed = {part: f"_part_{place}" for place, part in enumerate(dict.fromkeys(chain(*subsets)))}
+    parts = [f"nvl2({part}, xxhash64({part}), NULL) AS {name}" for part, name in hashed.items()]
+
+    def key(kind: int, names: Sequence[str]) -> str:
+        all_given = " AND ".join(f"{name} IS NOT NULL" for name in names)
+        return f"if({all_given}, xxhash64({kind}, {', '.join(names)}), NULL)"
+
+    keys = [key(kind, [hashed[part] for part in subset]) for kind, subset in enumerate(subsets)]
+    numbered = records.selectExpr(f"xxhash64({label}) AS number", *parts)
+    return numbered.selectExpr("number", f"explode(array({', '.join(keys)})) AS key").where("key IS NOT NULL")
 
 
-def candidate_pairs(left: DataFrame, right: DataFrame, label: str) -> DataFrame:
-    """Distinct ``(label_a, label_b)``: each left record with the least right record under each of its keys."""
-    stand_ins = meeting_keys(right, label).groupBy("key").agg(F.min(label).alias("label_b"))
-    met = lookup_join(meeting_keys(left, label), stand_ins, "key", "inner")
-    return met.select(F.col(label).alias("label_a"), "label_b").distinct()
+def candidate_pairs(left: DataFrame, right: DataFrame, label: str, min_holders: int = 1) -> DataFrame:
+    """Distinct ``(number_a, number_b)``: each left record with the right stand-in of each of its keys.
+
+    When records are compared among themselves, ``min_holders=2`` skips the keys that pair one with itself.
+    """
+    held = meeting_keys(right, label).groupBy("key")
+    stand_ins = held.agg(F.min("number").alias("number_b"), F.count("*").alias("holders"))
+    met = lookup_join(meeting_keys(left, label), stand_ins.where(F.col("holders") >= min_holders), "key", "inner")
+    return met.select(F.col("number").alias("number_a"), "number_b").distinct()
 
 
 def compare_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame, label: str) -> DataFrame:
-    """Add to each pair of labels the level of agreement on every field."""
-    columns = pairs.columns
+    """For pairs of record numbers: ``label_a``, ``label_b`` and the level of agreement on every field."""
     for side, records in (("a", left), ("b", right)):
-        values = records.select(F.col(label).alias(f"label_{side}"), F.struct(*FIELDS).alias(side))
-        pairs = lookup_join(pairs, values, f"label_{side}", "inner")
-    return pairs.select(*columns, *map(agreement, FIELDS))
+        values = records.select(F.xxhash64(label), label, F.struct(*FIELDS))
+        pairs = lookup_join(pairs, values.toDF(f"number_{side}", f"label_{side}", side), f"number_{side}", "inner")
+    return pairs.select("label_a", "label_b", *map(agreement, FIELDS))

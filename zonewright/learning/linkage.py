@@ -44,9 +44,9 @@ def _level_shares(patterns: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def _chance_pairs(records: DataFrame, label: str, size: int) -> DataFrame:
     """Pairs of unrelated records: those that a hash happens to put together."""
-    buckets = records.groupBy(F.pmod(F.xxhash64(label), F.lit(max(1, size // 2))))
-    pairs = buckets.agg(F.min(label).alias("label_a"), F.max(label).alias("label_b"))
-    return pairs.where("label_a < label_b").select("label_a", "label_b")
+    number = F.xxhash64(label)
+    buckets = records.groupBy(F.pmod(number, F.lit(max(1, size // 2))))
+    return buckets.agg(F.min(number).alias("number_a"), F.max(number).alias("number_b")).where("number_a < number_b")
 
 
 def match_weights(candidates: DataFrame, by_chance: DataFrame, size: int) -> tuple[float, np.ndarray]:
@@ -74,7 +74,7 @@ def link_records(records: DataFrame, label: str, min_probability: float = 0.9) -
     """
     records = materialize(records)
     size = records.count()
-    pairs = candidate_pairs(records, records, label).where("label_a <> label_b")
+    pairs = candidate_pairs(records, records, label, min_holders=2).where("number_a <> number_b")
     compared = materialize(compare_pairs(pairs, records, records, label))
     by_chance = compare_pairs(_chance_pairs(records, label, size), records, records, label)
     prior, weights = match_weights(compared, by_chance, size)

@@ -17,9 +17,10 @@ from pyspark.sql.types import StructType, TimestampNTZType
 from zonewright.errors import BatchKeyError, SchemaError
 from zonewright.functions.names import Names, as_list, quoted
 from zonewright.functions.times import instant
-from zonewright.operators.joins import lookup_join
+from zonewright.operators.quality import listed_where
 
 CHANGE_TYPE = "change_type"
+CHANGED_COLUMNS = "changed_columns"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 # The struct column in which a batch row carries the stored row that has its key.
@@ -103,18 +104,18 @@ def with_stored(batch: DataFrame, target: DataFrame | None, key: Names, columns:
     This is a load's one lookup in its target: it reads the key and the named columns only. A column that
     the target does not have yet is null. A null key matches nothing, so it is an insert.
     """
-    key = as_list(key)
-    if target is None:
-        target = batch.limit(0)
-    present = {name.lower() for name in target.columns}
-    types = dict(batch.dtypes)
+    key, types = as_list(key), dict(batch.dtypes)
+    present = set() if target is None else {name.lower() for name in target.columns}
     fields = [
         quoted(name) if name.lower() in present else f"CAST(NULL AS {types.get(name, 'VOID')}) AS {quoted(name)}"
         for name in dict.fromkeys(columns)
     ]
-    stored = target.selectExpr(*map(quoted, key), f"struct({', '.join(['true AS _found', *fields])}) AS {STORED}")
+    stored = f"struct({', '.join(['true AS _found', *fields])})"
+    if target is None:
+        return batch.selectExpr("*", f"if(false, {stored}, NULL) AS {STORED}", f"'{INSERT}' AS {CHANGE_TYPE}")
+    matched = batch.join(target.selectExpr(*map(quoted, key), f"{stored} AS {STORED}"), key, "left")
     tag = f"if({STORED} IS NULL, '{INSERT}', '{UPDATE}') AS {CHANGE_TYPE}"
-    return lookup_join(batch, stored, key).selectExpr(*map(quoted, batch.columns), STORED, tag)
+    return matched.selectExpr(*map(quoted, batch.columns), STORED, tag)
 
 
 def admitted_rows(
@@ -131,6 +132,25 @@ def tag_inserts_and_updates(batch: DataFrame, target: DataFrame | None, key: Nam
     return with_stored(batch, target, key).drop(STORED)
 
 
+def changes_between(old: DataFrame, new: DataFrame, key: Names) -> DataFrame:
+    """The tagged rows that turn ``old`` into ``new``, both of which have each key once.
+
+    A delete carries the old values. For an update, ``changed_columns`` lists the columns that differ.
+    """
+    key = as_list(key)
+    values = [name for name in new.columns if name not in key]
+    before, after = F.col("_old"), F.col("_new")
+    sides = [rows.select(*key, F.struct(*map(quoted, values))) for rows in (old, new)]
+    both = sides[0].toDF(*key, "_old").join(sides[1].toDF(*key, "_new"), key, "full")
+    change = F.when(before.isNull(), INSERT).when(after.isNull(), DELETE).otherwise(UPDATE)
+    differs = {name: (change == UPDATE) & ~before[name].eqNullSafe(after[name]) for name in values}
+    return both.where(~before.eqNullSafe(after)).select(
+        *[name if name in key else F.coalesce(after, before)[name].alias(name) for name in new.columns],
+        change.alias(CHANGE_TYPE),
+        listed_where(differs).alias(CHANGED_COLUMNS),
+    )
+
+
 def count_changes(changes: DataFrame, key: Names) -> ChangeCounts:
     """Count a tagged batch by change type, and refuse it if any key is null or repeated."""
     key = as_list(key)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +48,16 @@ class Cuts:
         points = [ordered[len(ordered) * number // (count + 1)] for number in range(1, count + 1) if ordered]
         return cls(list(dict.fromkeys(points)), schema)
 
+    @property
+    def heads(self) -> list:
+        """The first value of each cut's position."""
+        return [json.loads(point).get(self.schema.names[0]) for point in self.points]
+
+    def with_repeated_head(self) -> Cuts:
+        """Only the cuts that share their first value with another."""
+        counts = Counter(self.heads)
+        return Cuts([point for point, head in zip(self.points, self.heads) if counts[head] > 1], self.schema)
+
     def stretch_of(self, at: Column) -> Column:
         """The number of cuts at or before a position, found by binary search."""
         if not self.points:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -37,17 +39,21 @@ class Role:
 
 
 def splittable(df: DataFrame) -> DataFrame:
-    """Hide how a join input is partitioned, without moving or merging anything.
+    """Hide how a join's input or output is partitioned, without moving or merging anything.
 
-    Spark splits a hot join key only if both sides come straight from a shuffle. A lookup that was just
-    grouped or ranked by the join key would skip its shuffle, and the hot key would stay in one task.
+    Spark splits a hot join key only if both sides come straight from a shuffle and the next step does not
+    rely on the key staying together. A lookup that was just grouped by the key, or a grouping by the key
+    right after the join, would otherwise keep the hot key in one task.
     """
     return df.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB)
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, on: Names | Column, how: str = "left") -> DataFrame:
-    """An equi-join in which one key may hold any share of the rows of ``df``."""
-    return splittable(df.join(splittable(lookup), on if isinstance(on, Column) else as_list(on), how))
+    """An equi-join in which one key may hold any share of the rows of ``df``.
+
+    Pass the result through :func:`splittable` before grouping it by the same key.
+    """
+    return df.join(splittable(lookup), on if isinstance(on, Column) else as_list(on), how)
 
 
 def theta_join(
@@ -67,7 +73,8 @@ def theta_join(
 
 
 def _joins_on_keys(joined: DataFrame) -> bool:
-    steps = joined._jdf.queryExecution().sparkPlan().toString().splitlines()
+    """Whether Spark found an equality to join on. It is asked without columns, which makes planning quick."""
+    steps = joined.select()._jdf.queryExecution().sparkPlan().toString().splitlines()
     last_join = next((step for step in steps if "Join " in step or "CartesianProduct" in step), "")
     return "NestedLoopJoin" not in last_join and "CartesianProduct" not in last_join
 
@@ -144,12 +151,16 @@ def overlay_existing(
     Columns are overlaid one by one, so an incoming value can end up beside the existing row's system.
     ``prefer`` may name a side for each column. Several existing rows for a key give several rows.
     """
-    known = existing.select(*as_list(key), F.struct(*map(quoted, columns)).alias("_existing"))
+    key = as_list(key)
+    known = existing.select(
+        F.struct(*map(quoted, key)).alias("_existing_key"), F.struct(*map(quoted, columns)).alias("_existing")
+    )
 
     def overlaid(name: str) -> Column:
         sides = {"existing": F.col("_existing")[name], "incoming": F.col(quoted(name))}
         preferred = sides.pop(prefer if isinstance(prefer, str) else prefer[name])
-        return F.coalesce(preferred, *sides.values()).alias(name)
+        return F.coalesce(preferred, *sides.values())
 
-    joined = lookup_join(df, known, key)
-    return joined.select([overlaid(name) if name in columns else F.col(quoted(name)) for name in df.columns])
+    same_key = reduce(and_, [F.col(quoted(name)) == F.col("_existing_key")[name] for name in key])
+    joined = splittable(lookup_join(df, known, same_key))
+    return joined.withColumns({name: overlaid(name) for name in columns}).drop(*known.columns)

@@ -44,16 +44,23 @@ def derived_source(inputs: Mapping[str, DataFrame], query: str, environment: str
     return frames["input_0"].sparkSession.sql(f"WITH {', '.join(named)} SELECT * FROM ({body}\n)", **frames)
 
 
-def filter_source(df: DataFrame, predicate: str | None, environment: str = "", alias: str = "source") -> DataFrame:
+def filter_source(
+    df: DataFrame,
+    predicate: str | None,
+    environment: str = "",
+    alias: str = "source",
+    others: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     """Filter an input by a SQL predicate, or by the clauses that follow ``FROM``. Blank keeps every row.
 
-    Do this before joining: a lookup row that is filtered out then leaves nulls instead of dropping the
-    row that looked for it.
+    Subqueries may read the ``others`` by name. Filter before joining: a lookup row that is filtered out then
+    leaves nulls instead of dropping the row that looked for it.
     """
     if not predicate or not predicate.strip():
         return df
     clauses = predicate if _CLAUSE_START.match(predicate) else f"WHERE {predicate}"
-    return derived_source({alias: df}, f"SELECT * FROM {quoted(alias)} {clauses}", environment)
+    inputs = {**(others if others and "select" in predicate.lower() else {}), alias: df}
+    return derived_source(inputs, f"SELECT * FROM {quoted(alias)} {clauses}", environment)
 
 
 def map_columns(df: DataFrame, mappings: Mapping[str, Mapping[str, str]], system: str) -> DataFrame:

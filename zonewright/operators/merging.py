@@ -8,14 +8,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonewright.functions.names import Names, as_list
+from zonewright.functions.names import as_list
 from zonewright.functions.text import folded
 from zonewright.operators.mapping import SOURCE_RECORD_KEY
 
 SYSTEM, RECORD_ID = SOURCE_RECORD_KEY
 
 
-def merge_group_by(df: DataFrame, keys: Names, rules: Mapping[str, Column]) -> DataFrame:
+def merge_group_by(df: DataFrame, keys: str | Sequence[Column | str], rules: Mapping[str, Column]) -> DataFrame:
     """One row for each combination of the keys, null being a value, with a column for each merge rule.
 
     Every column is decided on its own, so a merged row may mix the values of several records.
@@ -25,11 +25,27 @@ def merge_group_by(df: DataFrame, keys: Names, rules: Mapping[str, Column]) -> D
     return df.groupBy(*as_list(keys)).agg(*[rule.alias(name) for name, rule in rules.items()])
 
 
-def majority_vote(df: DataFrame, key: str, column: str) -> DataFrame:
-    """Each key's most frequent non-null value of a column, and its ``<column>_votes``. Ties go to the least."""
-    tally = df.where(F.col(column).isNotNull()).groupBy(key, column).count()
+def majority_vote(
+    df: DataFrame,
+    key: str,
+    column: str,
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Each key's most frequent non-null value of a column, and its ``<column>_votes``. Ties go to the least.
+
+    Unlike Spark's ``mode``, this never holds a key's values in memory. The named ``sums`` and ``maxima``
+    over all of a key's rows are computed in the same pass.
+    """
+    measures = [(F.sum, *named) for named in (sums or {}).items()]
+    measures += [(F.max, *named) for named in (maxima or {}).items()]
+    tally = df.groupBy(key, column).agg(
+        F.count(column).alias("_votes"), *[merge(value).alias(name) for merge, name, value in measures]
+    )
     return tally.groupBy(key).agg(
-        F.min_by(column, F.struct(-F.col("count"), column)).alias(column), F.max("count").alias(f"{column}_votes")
+        F.min_by(column, F.struct(-F.col("_votes"), column)).alias(column),
+        F.max("_votes").alias(f"{column}_votes"),
+        *[merge(name).alias(name) for merge, name, _ in measures],
     )
 
 

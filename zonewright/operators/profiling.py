@@ -42,6 +42,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
     def measures(name: str) -> str:
         value = quoted(name)
+        # The extremes of hashes, unlike those of text, can be found without sorting.
         hashed = f"nvl2({value}, xxhash64({value}), NULL)"
         common = f"count({value}) AS filled, coalesce(min({hashed}) = max({hashed}), false) AS is_constant"
         if types[name] != "string":

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewright.functions.casts import read_as, spark_type
-from zonewright.operators.mapping import TargetColumn
+from zonewright.operators.mapping import TargetColumn, union_sources
 
 BROKEN_RULES = "broken_rules"
 FAILED_COLUMNS = "failed_columns"
 ORIGINAL_TEXT = "original_text"
+CAST_REPORT = (FAILED_COLUMNS, ORIGINAL_TEXT)
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
@@ -38,16 +39,20 @@ def split_by_rules(df: DataFrame, breaks: Mapping[str, Column]) -> tuple[DataFra
 def cast_with_failures(df: DataFrame, contract: Sequence[TargetColumn]) -> DataFrame:
     """Read text columns as their declared types, making unreadable values null and saying which they were.
 
-    ``failed_columns`` lists them alphabetically and is null for a clean row. ``original_text`` maps the
-    columns to their text as it came. A null is not a failure.
+    ``failed_columns`` lists them alphabetically, and ``original_text`` maps the columns to their text as it
+    came. Both are null for a clean row. A null is not a failure.
     """
-    names = [column.name for column in contract]
-    originals = F.create_map(*[part for name in names for part in (F.lit(name), F.col(name))])
-    typed = df.withColumn(ORIGINAL_TEXT, originals.cast("map<string,string>")).withColumns(
+    texts = {column.name: f"_text_{number}" for number, column in enumerate(contract)}
+    typed = df.withColumns({text: F.col(name) for name, text in texts.items()}).withColumns(
         {column.name: read_as(column.name, spark_type(column.data_type)) for column in contract}
     )
-    failed = {name: F.col(name).isNull() & F.col(ORIGINAL_TEXT)[name].isNotNull() for name in sorted(names)}
-    return typed.withColumn(FAILED_COLUMNS, listed_where(failed))
+    failed = {name: F.col(name).isNull() & F.col(text).isNotNull() for name, text in sorted(texts.items())}
+    originals = F.create_map(*[part for name, text in texts.items() for part in (F.lit(name), F.col(text))])
+    return (
+        typed.withColumn(FAILED_COLUMNS, listed_where(failed))
+        .withColumn(ORIGINAL_TEXT, F.when(F.col(FAILED_COLUMNS).isNotNull(), originals.cast("map<string,string>")))
+        .drop(*texts.values())
+    )
 
 
 def unsafe_keys(df: DataFrame, batch: str, key: str, order: Sequence[str], row_id: str) -> DataFrame:
@@ -73,10 +78,14 @@ def unsafe_keys(df: DataFrame, batch: str, key: str, order: Sequence[str], row_i
     return unsafe.select(batch, key, problem.alias("problem"), "row_count", "distinct_rows")
 
 
-def orphans(df: DataFrame, column: str, known: DataFrame, *measures: Column) -> DataFrame:
-    """The non-null values of a column that the one-column ``known`` lacks, as ``missing_id`` with measures.
+def orphans(df: DataFrame, known: Mapping[str, DataFrame], *measures: Column) -> DataFrame:
+    """The non-null references that name nothing, as ``reference``, ``missing_id`` and the measures.
 
-    The values are grouped first, so one that many rows hold is looked up once.
+    ``known`` maps each referring column to a DataFrame whose one column holds the ids that exist. ``df`` is
+    read once, and its values are grouped first, so one that many rows hold is looked up once.
     """
-    used = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("missing_id")).agg(*measures)
-    return used.join(known.toDF("missing_id").distinct(), "missing_id", "left_anti")
+    pairs = [F.struct(F.lit(column).alias("reference"), F.col(column).alias("missing_id")) for column in known]
+    used = df.select("*", F.inline(F.array(*pairs))).where("missing_id IS NOT NULL")
+    existing = union_sources(ids.toDF("missing_id").withColumn("reference", F.lit(name)) for name, ids in known.items())
+    reference = ["reference", "missing_id"]
+    return used.groupBy(reference).agg(*measures).join(existing.distinct(), reference, "left_anti")

@@ -3,7 +3,8 @@
 Two names that share at least t trigrams also share two among their rarest ``size - t + 2``. So each name
 is filed under the pairs of its rarest trigrams, and only names filed under the same pair meet (Wang, Li
 and Feng, "Can We Beat the Prefix Filtering?", 2012). Common trigrams, such as those of "Ltd", are hardly
-ever filed. No qualifying pair is missed.
+ever filed. Names that meet are told apart inside the join by a 64-bit summary of their trigrams (Sandes,
+Teodoro and Melo, "Bitmap Filter", 2017). Neither step loses a qualifying pair.
 """
 
 from __future__ import annotations
@@ -21,33 +22,55 @@ from zonewright.sources.scratch import materialize
 MAX_PAIRED_SIZE = 100
 
 
-def _rarest_first(names: DataFrame) -> DataFrame:
-    """Each name's trigrams, ordered by how many names have them."""
-    grams = names.select("side", "name", F.explode(trigrams("name")).alias("gram"))
+def _profiles(names: DataFrame) -> DataFrame:
+    """Each name's hashed trigrams from the rarest on, and its ``bits``, of which every trigram flips one.
+
+    Two names therefore differ in at least as many trigrams as bits.
+    """
+    grams = names.select("side", "number", F.explode("trigrams").alias("gram")).withColumn("gram", F.xxhash64("gram"))
     counted = lookup_join(grams, grams.groupBy("gram").count(), "gram", "inner")
-    ordered = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    return materialize(counted.groupBy("side", "name").agg(ordered.alias("grams")))
+    return counted.groupBy("side", "number").agg(
+        F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"),
+        F.expr("bit_xor(shiftleft(1L, int(gram & 63))) AS bits"),
+    )
 
 
-def _signatures(names: DataFrame, threshold: str, in_pairs: str, singly: str) -> DataFrame:
+def _signatures(profiles: DataFrame, threshold: str, in_pairs: str, singly: str) -> DataFrame:
     """What each name is filed under. ``reach`` is the most trigrams it can share if none comes earlier."""
-    sized = names.selectExpr(
-        "name", "grams", "size(grams) AS size", f"int(size(grams) - ceil({threshold} * size(grams))) AS spare"
-    )
+    spare = f"int(size(grams) - ceil({threshold} * size(grams))) AS spare"
+    sized, name = profiles.selectExpr("*", "size(grams) AS size", spare), ("number", "size", "bits")
     pairs = (
         sized.where(f"size > 1 AND ({in_pairs})")
         .selectExpr("*", "explode(sequence(1, least(spare + 1, size - 1))) AS j")
         .selectExpr("*", "explode(sequence(0, j - 1)) AS i")
-        .selectExpr("name", "size", "xxhash64(grams[i], grams[j]) AS signature", "size - j + 1 AS reach")
+        .selectExpr(*name, "xxhash64(grams[i], grams[j]) AS signature", "size - j + 1 AS reach")
     )
     singles = (
         sized.where(singly)
         .selectExpr("*", "explode(sequence(0, spare)) AS i")
-        .selectExpr("name", "size", "xxhash64(grams[i]) AS signature", "size - i AS reach")
+        .selectExpr(*name, "grams[i] AS signature", "size - i AS reach")
     )
     return pairs.unionByName(singles)
 
 
+def _candidates(profiles: DataFrame, threshold: str) -> DataFrame:
+    """The ``left_number`` and ``right_number`` of the names that neither filter can rule out."""
+    # The right name's size decides how a pair meets. A left name is filed for every size that could match.
+    paired = f"{threshold} * size > 1 AND size <= {MAX_PAIRED_SIZE}"
+    rights = _signatures(profiles.where("side = 'right'"), threshold, in_pairs=paired, singly=f"NOT ({paired})")
+    lefts = _signatures(
+        profiles.where("side = 'left'"),
+        threshold,
+        in_pairs=f"{threshold} * size <= {MAX_PAIRED_SIZE}",
+        singly=f"{threshold} * {threshold} * size <= 1 OR size > {threshold} * {MAX_PAIRED_SIZE}",
+    )
+    most_shared = "least(l.reach, r.reach, (l.size + r.size - bit_count(l.bits ^ r.bits)) / 2)"
+    must_share = f"{threshold}D / (1 + {threshold}D) * (l.size + r.size) - 1e-9"
+    could_match = F.expr(f"l.signature = r.signature AND {most_shared} >= {must_share}")
+    met = lefts.alias("l").join(rights.alias("r"), could_match)
+    return met.selectExpr("l.number AS left_number", "r.number AS right_number").distinct()
+
+
 def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Every ``left_name`` and ``right_name`` whose trigram Jaccard ``similarity`` reaches the threshold.
 
@@ -57,31 +80,13 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
         raise ValueError("threshold must be above 0 and at most 1")
     exact = f"{Decimal(str(threshold)):f}"
     names = left.selectExpr("'left'", "*").union(right.selectExpr("'right'", "*")).toDF("side", "name")
-    ordered = _rarest_first(materialize(names))
-    lefts, rights = ordered.where("side = 'left'"), ordered.where("side = 'right'")
-
-    # The right name's size decides how a pair meets. A left name is filed for every size that could match.
-    paired = f"{exact} * size > 1 AND size <= {MAX_PAIRED_SIZE}"
-    filed_right = _signatures(rights, exact, in_pairs=paired, singly=f"NOT ({paired})")
-    filed_left = _signatures(
-        lefts,
-        exact,
-        in_pairs=f"{exact} * size <= {MAX_PAIRED_SIZE}",
-        singly=f"{exact} * {exact} * size <= 1 OR size > {exact} * {MAX_PAIRED_SIZE}",
-    )
-    must_share = f"{exact}D / (1 + {exact}D) * (l.size + r.size) - 1e-9"
-    could_match = f"l.signature = r.signature AND least(l.reach, r.reach) >= {must_share}"
-    candidates = (
-        filed_left.alias("l")
-        .join(filed_right.alias("r"), F.expr(could_match))
-        .selectExpr("l.name AS left_name", "r.name AS right_name")
-        .distinct()
-    )
-    for side, filed in (("left", lefts), ("right", rights)):
-        grams = filed.selectExpr(f"name AS {side}_name", f"grams AS {side}s")
-        candidates = lookup_join(candidates, grams, f"{side}_name", "inner")
+    names = materialize(names.withColumns({"number": F.monotonically_increasing_id(), "trigrams": trigrams("name")}))
+    pairs = _candidates(materialize(_profiles(names)), exact)
+    for side in ("left", "right"):
+        own = names.where(F.col("side") == side).select("number", "name", "trigrams")
+        pairs = lookup_join(pairs, own.toDF(f"{side}_number", f"{side}_name", f"{side}s"), f"{side}_number", "inner")
     return (
-        candidates.withColumn("shared", F.size(F.array_intersect("lefts", "rights")))
+        pairs.withColumn("shared", F.size(F.array_intersect("lefts", "rights")))
         .withColumn("either", F.size("lefts") + F.size("rights") - F.col("shared"))
         .where(f"shared >= {exact} * either")
         .selectExpr("left_name", "right_name", "shared / either AS similarity")

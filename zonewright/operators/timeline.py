@@ -7,7 +7,6 @@ slices before or after it. The results are exactly those of the plain window.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -33,9 +32,11 @@ class Timeline:
     def __init__(self, rows: DataFrame, key: Names, order: Names):
         self._key, self._order = as_list(key), as_list(order)
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        self._key_hash = F.xxhash64(*self._key)
-        self._position = position(self._key_hash, *self._order)
-        self._cuts = Cuts.sample(rows, self._position, slice_rows)
+        key_hash = F.xxhash64(*self._key)
+        self._position = position(key_hash, *self._order)
+        # A key that fewer than two cuts run through is short enough for one task.
+        self._cuts = Cuts.sample(rows, self._position, slice_rows).with_repeated_head()
+        self._is_long = key_hash.isin(sorted(set(self._cuts.heads)))
 
     def with_previous(self, df: DataFrame, name: str, columns: Names) -> DataFrame:
         """Add a struct of the row before, which is null on a key's first row."""
@@ -82,12 +83,10 @@ class Timeline:
         if not self._cuts.points:
             return df.withColumn(name, within(Window.partitionBy(*key).orderBy(*self._order)))
         if _SLICE not in df.columns:
-            df = df.withColumn(_SLICE, self._cuts.stretch_of(self._position))
+            df = df.withColumn(_SLICE, F.when(self._is_long, self._cuts.stretch_of(self._position)).otherwise(0))
 
-        # Only a key that a cut runs through has several slices. Those keys have at most two slices for
-        # each cut, which bounds the broadcast whatever the size of the data.
-        cut_keys = sorted({json.loads(point)["p0"] for point in self._cuts.points})
-        summaries = df.where(self._key_hash.isin(cut_keys)).groupBy(*key, _SLICE).agg(summary.alias("_summary"))
+        # The long keys have at most two slices for each cut, which bounds the broadcast by MAX_CUTS.
+        summaries = df.where(self._is_long).groupBy(*key, _SLICE).agg(summary.alias("_summary"))
         carried = summaries.select(
             position(*key, _SLICE).alias("_into"),
             carry(F.col("_summary"), Window.partitionBy(*key).orderBy(_SLICE)).alias("_carried"),

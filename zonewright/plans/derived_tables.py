@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,18 +12,20 @@ from zonewright.functions.names import Names
 from zonewright.operators.audit import Audit
 from zonewright.operators.changes import (
     CHANGE_TYPE,
+    CHANGED_COLUMNS,
     DELETE,
     STORED,
     UPDATE,
     admitted_rows,
-    apply_changes,
+    changes_between,
     if_changed,
     if_newer,
 )
-from zonewright.operators.joins import lookup_join
+from zonewright.operators.history import History, validity_periods
+from zonewright.operators.joins import lookup_join, splittable
 from zonewright.operators.mapping import union_sources
 from zonewright.operators.merging import merge_group_by
-from zonewright.plans.loads import plan_changes, store_changes
+from zonewright.plans.loads import plan_changes, store_changes, upsert_batch
 from zonewright.run import Run
 from zonewright.sources.scratch import materialize
 from zonewright.sources.table import Table
@@ -50,20 +52,26 @@ class GoldenRecords:
         """
         if self.records.has_taken(run):
             return
-        entity, stored = self.entity, self.records.read_if_exists()
-        moved = materialize(admitted_rows(batch, stored, self.record_key, if_newer(self.order), [entity]))
-        changes = moved.drop(STORED)
-        version, _ = self.records.prepare_upsert(changes, self.record_key)
+        stored = self.records.read_if_exists()
+        moved = admitted_rows(batch, stored, self.record_key, if_newer(self.order), [self.entity])
+        pending = self.records.prepare_upsert(moved, self.record_key, notes=[STORED])
+        members = self.records.read(pending).where(F.col(self.entity).isNotNull())
+        if stored is None:
+            upsert_batch(self.golden, merge_group_by(members, self.entity, self.rules), self.entity, run, Audit())
+        else:
+            store_changes(self.golden, self._merged_again(pending.batch, members, run), self.entity, run)
+        # The records go last: until they are stored, a repeated run finds the same entities touched.
+        self.records.commit(pending, run)
 
+    def _merged_again(self, moved: DataFrame, members: DataFrame, run: Run) -> DataFrame:
+        """The tagged golden records of the entities that the moved records joined or left."""
+        entity = self.entity
         touched = moved.select(F.explode(F.array(entity, F.col(STORED)[entity])).alias(entity)).dropna().distinct()
-        members = apply_changes(stored, changes, self.record_key).where(F.col(entity).isNotNull())
-        merged = merge_group_by(lookup_join(members, touched, entity, "left_semi"), entity, self.rules)
+        merged = merge_group_by(splittable(lookup_join(members, touched, entity, "left_semi")), entity, self.rules)
         outcome = touched.join(merged.withColumn("_has_records", F.lit(True)), entity, "left")
+        change = F.when(F.col("_has_records"), F.col(CHANGE_TYPE)).otherwise(DELETE)
         tagged = plan_changes(self.golden, outcome, entity, run, Audit())
-        tagged = tagged.withColumn(CHANGE_TYPE, F.when(F.col("_has_records"), F.col(CHANGE_TYPE)).otherwise(DELETE))
-        # The records go last: until they are stored, a repeated run finds the same entities touched.
-        store_changes(self.golden, tagged.drop("_has_records"), entity, run)
-        self.records.commit(version, run)
+        return tagged.withColumn(CHANGE_TYPE, change).drop("_has_records")
 
 
 @dataclass(frozen=True)
@@ -86,13 +94,13 @@ class GroupCounts:
         if self.records.has_taken(run):
             return
         placed = [*self.groups, self.counted]
-        moved = materialize(admitted_rows(batch, self.records.read_if_exists(), self.key, if_newer(self.order), placed))
-        version, _ = self.records.prepare_upsert(moved.drop(STORED), self.key)
+        moved = admitted_rows(batch, self.records.read_if_exists(), self.key, if_newer(self.order), placed)
+        pending = self.records.prepare_upsert(moved, self.key, notes=[STORED])
 
         def step(rows: DataFrame, by: int) -> DataFrame:
             return rows.where(F.col(self.counted)).selectExpr(*self.groups, "0L AS before", f"{by}L AS change")
 
-        terms = [step(moved, 1), step(moved.select(f"{STORED}.*"), -1)]
+        terms = [step(pending.batch, 1), step(pending.batch.select(f"{STORED}.*"), -1)]
         if self.records.exists:
             previous = self.totals.read().where(F.col("batch_id") == self.records.batch_ids[-1])
             terms.append(previous.selectExpr(*self.groups, "record_count AS before", "0L AS change"))
@@ -101,7 +109,28 @@ class GroupCounts:
         )
         occupied = summed.where("record_count > 0 OR count_change <> 0")
         self.totals.append(occupied.select(F.lit(run.batch_id).alias("batch_id"), "*"), run)
-        self.records.commit(version, run)
+        self.records.commit(pending, run)
+
+
+def refresh_periods(table: Table, history: History, delivered: DataFrame, tracked: Sequence[str], run: Run) -> None:
+    """Keep a table of validity periods equal to a rebuild, rebuilding only the records that were delivered.
+
+    A late version can split, move or remove old periods, so a record is rebuilt from its whole history.
+    Only the periods that come out differently are written.
+    """
+    if table.has_taken(run):
+        return
+    if not table.exists:
+        table.replace(validity_periods(history, tracked), run)
+        return
+    touched, key = materialize(delivered.select(history.key).distinct()), [history.key, "version_no"]
+
+    def of_touched(rows: DataFrame) -> DataFrame:
+        return splittable(lookup_join(rows, touched, history.key, "left_semi"))
+
+    versions = materialize(of_touched(history.keyed.select(history.key, *history.order, *tracked)))
+    changes = changes_between(of_touched(table.read()), validity_periods(replace(history, rows=versions), tracked), key)
+    store_changes(table, changes.drop(CHANGED_COLUMNS), key, run)
 
 
 @dataclass(frozen=True)
@@ -136,6 +165,7 @@ def repair_lookups(table: Table, key: Names, lookups: Sequence[Lookup], run: Run
     """
     looked_up = [name for lookup in lookups for name in (lookup.name, lookup.found)]
     stored = table.read().withColumn("previous", F.struct(*looked_up)).drop(*looked_up)
-    repaired = materialize(with_lookups(stored, lookups).where(if_changed(looked_up).admits("previous")))
-    table.upsert(repaired.drop("previous").withColumn(CHANGE_TYPE, F.lit(UPDATE)), key, run)
-    return repaired.where(if_changed([lookup.name for lookup in lookups]).admits("previous"))
+    stale = with_lookups(stored, lookups).where(if_changed(looked_up).admits("previous"))
+    pending = table.prepare_upsert(stale.withColumn(CHANGE_TYPE, F.lit(UPDATE)), key, notes=["previous"])
+    table.commit(pending, run)
+    return pending.batch.drop(CHANGE_TYPE).where(if_changed([lookup.name for lookup in lookups]).admits("previous"))

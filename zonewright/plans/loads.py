@@ -36,24 +36,28 @@ from zonewright.operators.changes import (
 )
 from zonewright.operators.mapping import TargetColumn, cast_to_contract, order_by_ordinal, union_sources
 from zonewright.operators.merging import SYSTEM
-from zonewright.operators.quality import FAILED_COLUMNS, ORIGINAL_TEXT, cast_with_failures
+from zonewright.operators.quality import CAST_REPORT, FAILED_COLUMNS, cast_with_failures
+from zonewright.operators.staging import latest_per_key
 from zonewright.run import Run
 from zonewright.session import small_frame
-from zonewright.sources.scratch import materialize
-from zonewright.sources.table import Table
+from zonewright.sources.scratch import materialized
+from zonewright.sources.table import Pending, Table
 
 log = logging.getLogger(__name__)
 
 
 def store_changes(table: Table, changes: DataFrame, key: Names, run: Run) -> ChangeCounts:
-    """Upsert tagged rows that have not been computed yet. Null or repeated keys fail before any write."""
+    """Upsert tagged rows and log what that did. Null or repeated keys fail with the table unchanged."""
     if table.has_taken(run):
         log.info("%s has already taken run %s", table.path, run.batch_id)
         return ChangeCounts()
-    # A first load reads its rows whole only once, so it needs no intermediate copy.
-    counts = table.upsert(materialize(changes) if table.exists else changes, key, run)
-    log.info("run %s on %s: %s", run.batch_id, table.path, counts)
-    return counts
+    return _commit(table, table.prepare_upsert(changes, key), run)
+
+
+def _commit(table: Table, pending: Pending, run: Run) -> ChangeCounts:
+    table.commit(pending, run)
+    log.info("run %s on %s: %s", run.batch_id, table.path, pending.counts)
+    return pending.counts
 
 
 def plan_changes(
@@ -100,11 +104,9 @@ def typed_rows(source: DataFrame, spec: IncrementalSpec) -> DataFrame:
     return cast_to_contract(cast_with_failures(order_by_ordinal(source, spec.contract), from_text), typed)
 
 
-def _store_typed(rows: DataFrame, key: str, unreadable: Table, run: Run) -> DataFrame:
-    """Log the values that could not be read, and return the rows without the report."""
+def _log_unreadable(rows: DataFrame, key: str, unreadable: Table, run: Run) -> None:
     failures = rows.where(F.col(FAILED_COLUMNS).isNotNull())
-    unreadable.append(failures.select(F.lit(run.batch_id).alias("batch_id"), key, FAILED_COLUMNS, ORIGINAL_TEXT), run)
-    return rows.drop(FAILED_COLUMNS, ORIGINAL_TEXT)
+    unreadable.append(failures.select(F.lit(run.batch_id).alias("batch_id"), key, *CAST_REPORT), run)
 
 
 def incremental_model(
@@ -120,14 +122,18 @@ def incremental_model(
     target = table.read_if_exists()
     mark = stored_mark(target, spec.mark)
     batch = typed_rows(above_mark(source(mark) if callable(source) else source, spec.mark, mark), spec)
-    changes = materialize(tag_inserts_and_updates(batch, target, spec.key))
-    return table.upsert(_store_typed(changes, spec.key, unreadable, run), spec.key, run)
+    pending = table.prepare_upsert(tag_inserts_and_updates(batch, target, spec.key), spec.key, notes=CAST_REPORT)
+    _log_unreadable(pending.batch, spec.key, unreadable, run)
+    return _commit(table, pending, run)
 
 
 def full_refresh(source: DataFrame, table: Table, unreadable: Table, spec: IncrementalSpec, run: Run) -> None:
     """Rebuild an incremental model from its whole source, which also brings in what the mark skipped."""
-    if not table.has_taken(run):
-        table.replace(_store_typed(materialize(typed_rows(source, spec)), spec.key, unreadable, run), run)
+    if table.has_taken(run):
+        return
+    pending = table.prepare_replace(typed_rows(source, spec), notes=CAST_REPORT)
+    _log_unreadable(pending.batch, spec.key, unreadable, run)
+    table.commit(pending, run)
 
 
 def load_typed(
@@ -137,43 +143,45 @@ def load_typed(
 
     If ``strict``, a single unreadable value fails the load before either table is written.
     """
-    typed = materialize(cast_with_failures(rows, contract))
-    failing = typed.where(F.col(FAILED_COLUMNS).isNotNull())
-    if strict and (example := failing.select(FAILED_COLUMNS).first()):
-        raise UnreadableValueError(f"{failing.count()} rows have unreadable values, for example in {example[0]}")
-    rejected.replace(failing)
-    clean.replace(typed.where(F.col(FAILED_COLUMNS).isNull()).drop(FAILED_COLUMNS, ORIGINAL_TEXT))
+    with materialized(cast_with_failures(rows, contract)) as typed:
+        failing = typed.where(F.col(FAILED_COLUMNS).isNotNull())
+        if strict and (example := failing.select(FAILED_COLUMNS).first()):
+            raise UnreadableValueError(f"{failing.count()} rows have unreadable values, for example in {example[0]}")
+        rejected.replace(failing)
+        clean.replace(typed.where(F.col(FAILED_COLUMNS).isNull()).drop(*CAST_REPORT))
 
 
 def load_by_source_marks(
-    table: Table, run_log: Table, offers: Mapping[str, DataFrame], key: Names, mark: str, run: Run
+    table: Table, run_log: Table, versions: Mapping[str, DataFrame], key: Names, order: Names, run: Run
 ) -> None:
     """Load several systems into one table, each above its own high-water mark, and log what each did.
 
-    ``offers`` holds every system's current rows. The table is keyed by ``source_system_name`` and ``key``.
+    Each system offers the greatest of its ``versions`` of every key, by an ``order`` that starts with the
+    mark's column. The table is keyed by ``source_system_name`` and ``key``.
     """
     if table.has_taken(run):
         return
-    key = [SYSTEM, *as_list(key)]
-    offers = {system: rows.withColumn(SYSTEM, F.lit(system)) for system, rows in offers.items()}
-    target = table.read() if table.exists else next(iter(offers.values())).limit(0)
-    per_system = target.where(F.col(SYSTEM).isin(list(offers))).groupBy(SYSTEM)
+    key, mark = [SYSTEM, *as_list(key)], as_list(order)[0]
+    landed = {system: rows.withColumn(SYSTEM, F.lit(system)).dropna(subset=key) for system, rows in versions.items()}
+    target = table.read() if table.exists else next(iter(landed.values())).limit(0)
+    per_system = target.where(F.col(SYSTEM).isin(list(landed))).groupBy(SYSTEM)
     stored = per_system.agg(F.max(mark).alias("mark_before"), F.count("*").alias("rows_before"))
-    before = {system: (system, None, 0) for system in offers} | {row[SYSTEM]: row for row in stored.collect()}
+    before = {system: (system, None, 0) for system in landed} | {row[SYSTEM]: row for row in stored.collect()}
 
-    batch = union_sources(above_mark(offers[system], mark, newest) for system, newest, _ in before.values())
-    changes = materialize(tag_inserts_and_updates(batch, target, key))
-    version, _ = table.prepare_upsert(changes, key)
-    figures = _run_figures(small_frame(table.spark, list(before.values()), stored.schema), offers, changes, mark)
+    # The mark ranks versions first, so cutting at it before choosing the latest leaves the same rows.
+    new_rows = union_sources(above_mark(landed[system], mark, newest) for system, newest, _ in before.values())
+    pending = table.prepare_upsert(tag_inserts_and_updates(latest_per_key(new_rows, key, order), target, key), key)
+    offered = union_sources(landed.values()).select(key).distinct()
+    figures = _run_figures(small_frame(table.spark, list(before.values()), stored.schema), offered, pending.batch, mark)
     run_log.append(figures.select(F.lit(run.batch_id).alias("batch_id"), "*"), run)
-    table.commit(version, run)
+    _commit(table, pending, run)
 
 
-def _run_figures(before: DataFrame, offers: Mapping[str, DataFrame], changes: DataFrame, mark: str) -> DataFrame:
+def _run_figures(before: DataFrame, offered: DataFrame, changes: DataFrame, mark: str) -> DataFrame:
     """For each system: its mark before and after a run, and what became of the rows that it offered."""
     facts = [
         before,
-        *[rows.selectExpr(SYSTEM, "true AS is_offered") for rows in offers.values()],
+        offered.selectExpr(SYSTEM, "true AS is_offered"),
         changes.select(SYSTEM, CHANGE_TYPE, F.col(mark).alias("loaded_mark")),
     ]
     inserted = F.count_if(F.col(CHANGE_TYPE) == INSERT)
@@ -198,22 +206,22 @@ def load_with_deletes(
     """
     if live.has_taken(run):
         return
-    history = {"inserted_batch_id": F.lit(None).cast("string"), "times_inserted": F.lit(None).cast("int")}
-    offered = batch.withColumns({**history, "_deleted": F.coalesce(is_deleted, F.lit(False))})
-    with_deletion = with_stored(offered, deletions.read_if_exists(), key, [*order, "times_inserted"])
-    with_deletion = with_deletion.withColumnRenamed(STORED, "_deletion").drop(CHANGE_TYPE)
-    newer = materialize(admitted_rows(with_deletion, live.read_if_exists(), key, if_newer(order), list(history)))
-
-    after_deletion = if_newer(order).admits("_deletion")
+    # A resumed run meets its own deletions again, so a version that equals the remembered one is let through.
+    not_older = ReplaceRule(order, lambda offered, remembered: offered >= remembered)
+    after_deletion = admitted_rows(batch, deletions.read_if_exists(), key, not_older, ["times_inserted"])
+    after_deletion = after_deletion.withColumnRenamed(STORED, "_deletion").drop(CHANGE_TYPE)
+    carried = ["inserted_batch_id", "times_inserted"]
+    newest = admitted_rows(after_deletion, live.read_if_exists(), key, if_newer(order), carried)
+
+    change = F.when(is_deleted, DELETE).otherwise(F.col(CHANGE_TYPE))
     times_so_far = F.coalesce(F.col(STORED)["times_inserted"], F.col("_deletion")["times_inserted"], F.lit(0))
-    deleted = newer.where(F.col("_deleted") & after_deletion)
-    deletions.upsert(deleted.select(key, *order, times_so_far.alias("times_inserted"), CHANGE_TYPE), key, run)
-
-    is_live = F.col(STORED).isNotNull()
-    changes = newer.where(F.when(F.col("_deleted"), is_live).otherwise(after_deletion)).select(
+    changes = newest.select(
         *batch.columns,
         F.coalesce(F.col(STORED)["inserted_batch_id"], F.lit(run.batch_id)).alias("inserted_batch_id"),
-        (times_so_far + (~is_live).cast("int")).alias("times_inserted"),
-        F.when(F.col("_deleted"), DELETE).otherwise(F.col(CHANGE_TYPE)).alias(CHANGE_TYPE),
+        (times_so_far + (change == INSERT).cast("int")).alias("times_inserted"),
+        change.alias(CHANGE_TYPE),
     )
-    live.upsert(changes, key, run)
+    pending = live.prepare_upsert(changes, key)
+    deleted = pending.batch.where(F.col(CHANGE_TYPE) == DELETE)
+    deletions.upsert(deleted.select(key, *order, "times_inserted", F.lit(UPDATE).alias(CHANGE_TYPE)), key, run)
+    _commit(live, pending, run)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewright.functions.merge_rules import merge_max, merge_min, merge_precedence
@@ -23,10 +23,12 @@ from zonewright.operators.mapping import (
 )
 from zonewright.operators.merging import merge_group_by
 from zonewright.operators.staging import latest_per_key, staging_select, stamp_lineage
-from zonewright.plans.spec import GROUP_BY, MAX, MIN, THIS, Branch, Input, ModelSpec
+from zonewright.plans.spec import GROUP_BY, MAX, MIN, THIS, Branch, ModelSpec
 from zonewright.run import Run
 from zonewright.session import small_frame
 
+_PLAIN_RULES = {MAX: merge_max, MIN: merge_min}
+
 
 @dataclass(frozen=True)
 class StagingSpec:
@@ -52,24 +54,22 @@ def model_relations(
 ) -> dict[str, DataFrame]:
     """The filtered inputs and the relations derived from them, by lower-case alias.
 
-    ``tables`` holds a DataFrame for each table name, spelt as in the spec.
+    ``tables`` holds a DataFrame for each table name, spelt as in the spec. Filters and derived relations
+    may read the inputs before them, and the model's own stored rows as ``this``.
     """
-
-    def read(source: Input) -> DataFrame:
-        rows = target if source.table == THIS else tables[source.table]
-        if rows is None:
-            rows = small_frame(SparkSession.active(), [], spec.declared_schema())
+    spark = next(iter(tables.values())).sparkSession
+    relations = {THIS: small_frame(spark, [], spec.declared_schema()) if target is None else target}
+    for source in spec.inputs:
+        rows = relations[THIS] if source.table == THIS else tables[source.table]
         if source.mark:
             rows = incremental_filter(rows, target, source.mark, source.stored_mark)
-        return filter_source(rows, source.filter, environment, source.alias)
-
-    inputs = {source.alias.lower(): read(source) for source in spec.inputs}
+        alias = source.alias.lower()
+        relations[alias] = filter_source(rows, source.filter, environment, alias, relations)
     definitions = "\n, ".join(text.strip().rstrip(",") for text in spec.derived)
-    derived = {
-        name: derived_source(inputs, f"WITH {definitions}\nSELECT * FROM {name}", environment)
+    return relations | {
+        name: derived_source(relations, f"WITH {definitions}\nSELECT * FROM {name}", environment)
         for name in spec.derived_names
     }
-    return inputs | derived
 
 
 def joined_branch(branch: Branch, relations: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,61 +81,55 @@ def joined_branch(branch: Branch, relations: Mapping[str, DataFrame]) -> DataFra
 
 
 def mapped_branch(spec: ModelSpec, branch: Branch, relations: Mapping[str, DataFrame]) -> DataFrame:
-    """A branch in the model's columns and types.
-
-    The cast follows the merge, because text and numbers order differently, and precedes the union, which
-    would otherwise have to find one type for what the systems deliver.
-    """
+    """A branch in the model's columns, still in the types that its expressions give."""
     joined = joined_branch(branch, relations)
     if spec.merges:
         rows = _merged(spec, branch, joined, relations.get(f"{branch.relation.lower()}_existing"))
     else:
         rows = map_columns(joined, {column.name: column.expressions for column in spec.columns}, branch.system)
-    return cast_to_contract(fill_unmapped(rows, spec.contract), spec.contract)
+    return fill_unmapped(rows, spec.contract)
 
 
 def _merged(spec: ModelSpec, branch: Branch, joined: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Group a branch by its merge rules. Only precedence rules see the ``existing`` rows laid over it."""
-    keys: list[str] = []
-    plain: list[Column] = []
-    overlaid: dict[str, str] = {}
+    keys: list[Column] = []
     rules: dict[str, Column] = {}
+    slots: dict[str, str] = {}
 
     def slot(sql: str) -> str:
-        return overlaid.setdefault(sql, f"_overlaid_{len(overlaid)}")
+        return slots.setdefault(sql, f"_overlaid_{len(slots)}")
 
     for column in spec.columns:
         rule, sql = column.rule(), column.expressions.get(branch.system)
         if rule == GROUP_BY:
-            keys.append(column.name)
-            plain.append(F.expr(sql or "NULL").alias(column.name))
-        elif not sql:
-            continue
-        elif rule is None:
-            rules[column.name] = F.expr(sql)
-        elif rule in (MAX, MIN):
-            plain.append(F.expr(sql).alias(column.name))
-            rules[column.name] = merge_max(column.name) if rule == MAX else merge_min(column.name)
-        else:
+            keys.append(F.expr(sql or "NULL").alias(column.name))
+        elif sql and isinstance(rule, list):
             tiers = [replace(tier, comparison_column=slot(tier.comparison_column)) for tier in rule]
             rules[column.name] = merge_precedence(slot(sql), tiers)
+        elif sql:
+            rules[column.name] = _PLAIN_RULES[rule](F.expr(sql)) if rule else F.expr(sql)
 
-    slots = [F.expr(sql).alias(name) for sql, name in overlaid.items()]
+    compared = [F.expr(sql).alias(name) for sql, name in slots.items()]
     if existing is None or not slots:
-        return merge_group_by(joined.select(*plain, *slots), keys, rules)
+        return merge_group_by(joined.select("*", *compared), keys, rules)
     entity = F.col(f"{branch.relation}.{spec.key}").alias("_entity")
-    known = existing.alias(branch.relation).select(entity, *slots)
-    rows = overlay_existing(joined.select(entity, *plain, *slots), known, "_entity", list(overlaid.values()))
+    known = existing.alias(branch.relation).select(entity, *compared)
+    rows = overlay_existing(joined.select("*", entity, *compared), known, "_entity", list(slots.values()))
     return merge_group_by(rows, keys, rules)
 
 
 def model_rows(
     spec: ModelSpec, tables: Mapping[str, DataFrame], target: DataFrame | None = None, environment: str = "dev"
 ) -> DataFrame:
-    """A model's business rows: its branches mapped, stacked and keyed."""
+    """A model's business rows: its branches mapped, cast, stacked and keyed.
+
+    The cast follows the merge, because text and numbers order differently, and precedes the union, which
+    would otherwise have to find one type for what the systems deliver.
+    """
     spec.validate()
     relations = model_relations(spec, tables, target, environment)
-    rows = union_sources(mapped_branch(spec, branch, relations) for branch in spec.branches)
+    branches = [mapped_branch(spec, branch, relations) for branch in spec.branches]
+    rows = union_sources(cast_to_contract(branch, spec.contract) for branch in branches)
     return surrogate_key(rows, spec.key) if spec.generates_key else rows
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from zonewright.errors import LoadError, MissingTableError, SpecError
 from zonewright.operators.changes import CHANGE_TYPE
 from zonewright.plans.loads import store_changes
-from zonewright.plans.models import build_model
+from zonewright.plans.models import build_model, model_relations
 from zonewright.plans.spec import INCREMENTAL, VIEW, ModelSpec
 from zonewright.run import Run
 from zonewright.sources.warehouse import Warehouse
@@ -54,12 +55,14 @@ def run_model(warehouse: Warehouse, spec: ModelSpec, run: Run) -> DataFrame:
 
     table = warehouse.table(spec.name)
     if spec.stored_as == VIEW:
+        rows = batch(None).drop(CHANGE_TYPE)
         warehouse.define(spec.name, lambda: batch(None).drop(CHANGE_TYPE))
-    elif spec.stored_as == INCREMENTAL:
+        return rows
+    if spec.stored_as == INCREMENTAL:
         store_changes(table, batch(table.read_if_exists()), spec.key, run)
     else:
         table.replace(batch(table.read_if_exists()).drop(CHANGE_TYPE), run)
-    return warehouse.read(spec.name)
+    return table.read()
 
 
 def run_with_upstream(warehouse: Warehouse, specs: Sequence[ModelSpec], model: str, run: Run) -> DataFrame:
@@ -94,6 +97,25 @@ def run_models(warehouse: Warehouse, specs: Sequence[ModelSpec], run: Run) -> li
     return outcomes
 
 
+def dry_run(
+    warehouse: Warehouse, specs: Sequence[ModelSpec], model: str | None = None
+) -> list[tuple[ModelSpec, dict[str, DataFrame]]]:
+    """Define all models, or one and those that it reads, as views on the warehouse object. Nothing is stored.
+
+    Returns the models that can be built, each with its relations. The faults of the others are logged.
+    """
+    buildable = []
+    for spec in _in_build_order(specs, [model] if model else [spec.name for spec in specs]):
+        try:
+            run_model(warehouse, replace(spec, materialization=VIEW), Run())
+        except LoadError as error:
+            log.warning("%s is left out: %s", spec.name, error)
+            continue
+        tables = {name: warehouse.read(name) for name in spec.table_names}
+        buildable.append((spec, model_relations(spec, tables, None, warehouse.environment)))
+    return buildable
+
+
 def _attempt(warehouse: Warehouse, spec: ModelSpec, run: Run) -> Outcome:
     try:
         rows = run_model(warehouse, spec, run).count()

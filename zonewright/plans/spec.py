@@ -82,7 +82,8 @@ class ColumnMapping:
     """A target column, with the expression of each system that supplies it.
 
     ``merge_rule`` counts in the conformed zone only. It is ``group by``, ``max``, ``min``, or a JSON list of
-    tiers with ``precedence``, ``comparison_column``, ``comparison_value`` and optionally ``operator``.
+    tiers with ``precedence``, ``comparison_column``, ``comparison_value`` and optionally ``operator``. In a
+    merged model, the expression of a column without a rule must be a constant or an aggregate of its own.
     """
 
     target: str
@@ -224,8 +225,8 @@ class ModelSpec:
     def _source_faults(self) -> Iterator[str]:
         if self.stored_as not in (TABLE, INCREMENTAL, VIEW):
             yield f"unknown materialization {self.materialization!r}"
-        if not self.branches:
-            yield "there is no source branch"
+        if not self.branches or not self.table_names:
+            yield "there is no source branch that reads a table"
         aliases = [source.alias.lower() for source in dict.fromkeys(self.inputs)]
         for alias in repeated_names(aliases + self.derived_names):
             yield f"alias {alias} has conflicting definitions"

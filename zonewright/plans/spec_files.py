@@ -1,18 +1,41 @@
-"""Reading mapping specs from YAML or JSON files, one model to a file."""
+"""Reading mapping specs from YAML, JSON or workbook files, one model to a file."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from pathlib import Path
 
+import pandas as pd
 import yaml
 
+from zonewright.errors import SpecError
 from zonewright.plans.spec import ModelSpec
+from zonewright.plans.spec_tables import SheetRow, sheet_row, spec_from_rows
 
-SPEC_SUFFIXES = (".yaml", ".yml", ".json")
+SPEC_SUFFIXES = (".yaml", ".yml", ".json", ".xlsx")
+
+# The sheets of a mapping workbook, and the headings in them that the spec tables call by another name.
+SHEETS = ("Model", "Table Setup", "Column Mappings")
+HEADINGS = {"Model Primary Key Name": "primary_key_name", "Materialized": "materialization"}
+
+
+def spec_from_workbook(sheets: Mapping[str, pd.DataFrame], name: str = "workbook") -> ModelSpec:
+    """The spec in a workbook's three sheets, whose headings are the spec tables' columns written as words."""
+    if missing := [sheet for sheet in SHEETS if sheet not in sheets or sheets[sheet].empty]:
+        raise SpecError(name, [f"sheet {sheet} is missing or empty" for sheet in missing])
+
+    def rows(sheet: str) -> list[SheetRow]:
+        cells = sheets[sheet].rename(columns=HEADINGS).to_dict("records")
+        return [row for row in map(sheet_row, cells) if any(row.values())]
+
+    headers, sources, columns = map(rows, SHEETS)
+    return spec_from_rows(headers[0], sources, columns)
 
 
 def read_spec_file(path: Path) -> ModelSpec:
-    """The spec in a file, whose fields are those of :class:`ModelSpec`."""
+    """The spec in a file. YAML and JSON have the fields of :class:`ModelSpec`; a workbook needs ``openpyxl``."""
+    if path.name.endswith(".xlsx"):
+        return spec_from_workbook(pd.read_excel(path, sheet_name=None, dtype=str, keep_default_na=False), path.name)
     return ModelSpec.from_dict(yaml.safe_load(path.read_text(encoding="utf-8")))
 
 

@@ -7,12 +7,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import Any
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from zonewright.errors import LookupTooLargeError
+from zonewright.functions.names import clean_name
 from zonewright.plans.spec import Branch, ColumnMapping, Input, Join, ModelSpec
 
 MAX_SHEET_ROWS = 1_000_000
@@ -27,19 +29,23 @@ def read_specs(models: DataFrame, sources: DataFrame, columns: DataFrame) -> lis
     sources_of = _grouped(sorted(_rows(sources), key=lambda row: row["setup_row"]), "model_name")
     columns_of = _grouped(sorted(_rows(columns), key=lambda row: row["mapping_row"]), "model_name")
     headers = {row["model_name"].lower(): row for row in _rows(models)}
-    return [_model(header, sources_of[name], columns_of[name]) for name, header in headers.items()]
+    return [spec_from_rows(header, sources_of[name], columns_of[name]) for name, header in headers.items()]
+
+
+def sheet_row(cells: Mapping[str, Any]) -> SheetRow:
+    """A row by cleaned column name, with text stripped and blank or absent cells as empty text."""
+
+    def cell(value: Any) -> Any:
+        return "" if pd.isna(value) else value.strip() if isinstance(value, str) else value
+
+    return defaultdict(str, {clean_name(name.strip()): cell(value) for name, value in cells.items()})
 
 
 def _rows(sheet: DataFrame) -> list[SheetRow]:
-    """A sheet's rows, with text stripped and blank cells as empty text."""
     rows = sheet.limit(MAX_SHEET_ROWS + 1).collect()
     if len(rows) > MAX_SHEET_ROWS:
         raise LookupTooLargeError(f"a spec sheet may have {MAX_SHEET_ROWS} rows at most")
-
-    def cell(value: Any) -> Any:
-        return "" if value is None else value.strip() if isinstance(value, str) else value
-
-    return [defaultdict(str, {name.lower(): cell(value) for name, value in row.asDict().items()}) for row in rows]
+    return [sheet_row(row.asDict()) for row in rows]
 
 
 def _grouped(rows: list[SheetRow], column: str) -> dict[str, list[SheetRow]]:
@@ -49,14 +55,15 @@ def _grouped(rows: list[SheetRow], column: str) -> dict[str, list[SheetRow]]:
     return groups
 
 
-def _model(header: SheetRow, sources: list[SheetRow], columns: list[SheetRow]) -> ModelSpec:
+def spec_from_rows(header: SheetRow, sources: list[SheetRow], columns: list[SheetRow]) -> ModelSpec:
+    """One model's spec from its rows of the three sheets, in sheet order."""
     branches = [_branch(rows) for rows in _grouped(sources, "source_system_alias").values()]
     mappings = [
         ColumnMapping(
             row["target_column"],
-            row["ordinal_position"],
+            int(row["ordinal_position"]),
             row["data_type"],
-            {branch.system: sql for branch in branches if (sql := row[branch.system.lower()])},
+            {branch.system: sql for branch in branches if (sql := row[clean_name(branch.system)])},
             row["merge_rule"] or None,
         )
         for row in columns

@@ -35,16 +35,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Use ``value`` for a setting inside the block, unless the user has chosen one."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use the given values inside the block, for those settings that the user has not chosen."""
+    unchosen = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in unchosen.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        for name in unchosen:
+            spark.conf.unset(name)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:

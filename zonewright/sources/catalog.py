@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -12,22 +13,27 @@ from zonewright.operators.changes import CHANGE_TYPE, DELETE
 from zonewright.sources.table import Table
 
 
-def _folder_query(table: Table, schema: StructType, folders: Sequence[str]) -> str:
-    """A query over folders of a table. Columns that were added after they were written are null."""
-    source = "range(0)"
-    present: set[str] = set()
-    if folders:
-        path = quoted(f"{table.data_path}/{{{','.join(folders)}}}")
-        source = f"parquet.{path} WITH (basePath {sql_text(table.data_path)}, mergeSchema 'true')"
-        present = {name.lower() for name in table.spark.sql(f"SELECT * FROM {source}").columns}
+def _select(schema: StructType, source: str, present: Sequence[str] = ()) -> str:
+    """A query for the schema's columns. Those that were added after the source was written are null."""
+    names = {name.lower() for name in present}
     columns = [
-        f"CAST({quoted(field.name) if field.name.lower() in present else 'NULL'} "
+        f"CAST({quoted(field.name) if field.name.lower() in names else 'NULL'} "
         f"AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
         for field in schema
     ]
     return f"SELECT {', '.join(columns)} FROM {source}"
 
 
+def _folder_query(table: Table, schema: StructType, folders: Sequence[str]) -> str:
+    """A query over folders of a table. The files of one write are alike, so Spark opens one to plan it."""
+    selects = []
+    for _, written_together in groupby(sorted(folders), key=lambda folder: folder.partition("/")[0]):
+        path = quoted(f"{table.data_path}/{{{','.join(written_together)}}}")
+        source = f"parquet.{path} WITH (basePath {sql_text(table.data_path)})"
+        selects.append(_select(schema, source, table.spark.sql(f"SELECT * FROM {source}").columns))
+    return " UNION ALL ".join(selects) or _select(schema, "range(0)")
+
+
 def table_query(table: Table) -> str:
     """SQL that gives the rows of a table's current version."""
     version = table.version

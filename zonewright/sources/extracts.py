@@ -14,7 +14,7 @@ from zonewright.functions.names import clean_header
 from zonewright.functions.times import day_of
 from zonewright.operators.joins import lookup_join
 from zonewright.run import Run
-from zonewright.sources.scratch import materialize
+from zonewright.sources.scratch import materialize, materialized
 from zonewright.sources.table import Table
 
 # A delivered line. Line 1 is its file's header, and rows with the same file and number are copies.
@@ -68,7 +68,8 @@ class ExtractLanding:
 
     def land(self, lines: DataFrame, run: Run | None = None) -> None:
         """Land the lines that are not stored yet."""
-        self.store(self.new_lines(lines), run)
+        with materialized(self.new_lines(lines)) as parsed:
+            self.store(parsed, run)
 
     def new_lines(self, lines: DataFrame) -> DataFrame:
         """The parsed data lines that neither table holds.
@@ -84,10 +85,10 @@ class ExtractLanding:
             for table, file_name in stored:
                 known = table.read().where(on_those_days).select(file_name, "line_no").toDF(*LINE_KEY)
                 lines = lines.join(known, LINE_KEY, "left_anti")
-        return materialize(parse_by_position(lines, self.declared))
+        return parse_by_position(lines, self.declared)
 
     def store(self, parsed: DataFrame, run: Run | None = None) -> None:
-        """Append the result of :meth:`new_lines`."""
+        """Append the result of :meth:`new_lines`, which is read once for each table."""
         dated = parsed.withColumns(_load_day("arrived_at"))
         self.rejected.append(dated.where("reason IS NOT NULL").drop("record"), run)
         accepted = dated.where("reason IS NULL").selectExpr(
@@ -127,8 +128,8 @@ def land_by_header(lines: DataFrame, landed: Table, rejected: Table) -> None:
     split = lookup_join(lines, headers, "file_name").withColumn("fields", csv_fields("body"))
     judged = split.withColumn("reason", reason)
     record = F.when(F.col("reason").isNull(), F.map_from_arrays("names", "fields"))
-    parsed = materialize(judged.select(*lines.columns, "reason", record.alias("record")))
-    rejected.replace(parsed.where("reason IS NOT NULL").drop("record"))
     names = _header_columns(headers)
     columns = [F.col("record")[name].alias(f"field-{name}" if name in LINE_KEY else name) for name in names]
-    landed.replace(parsed.where("reason IS NULL AND line_no <> 1").select(*LINE_KEY, *columns))
+    with materialized(judged.select(*lines.columns, "reason", record.alias("record"))) as parsed:
+        rejected.replace(parsed.where("reason IS NOT NULL").drop("record"))
+        landed.replace(parsed.where("reason IS NULL AND line_no <> 1").select(*LINE_KEY, *columns))

@@ -12,8 +12,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._own_names: set[str] = set()
+        self._hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
@@ -48,8 +48,20 @@ class Folder:
         return not self.holds(name) and self._files.rename(draft, self._child(name))
 
     def new_temporary(self, prefix: str) -> str:
-        """Create a uniquely named subfolder that is removed again when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
+        """Create a subfolder that is removed again when the application ends, and return its unique name."""
+        name = self.new_name(f"{prefix}-")
         self._files.mkdirs(self._child(name))
         self._files.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
+        return name
+
+    def new_name(self, prefix: str) -> str:
+        """A name for a subfolder that nobody else uses."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._own_names.add(name)
+        return name
+
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that this object has named. Any other name raises ``KeyError``."""
+        self._own_names.remove(name)
+        self._files.cancelDeleteOnExit(self._child(name))
+        self._files.delete(self._child(name), True)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ from zonewright.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STEP_PREFIX = "zonewright-step"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one is given a temporary folder."""
@@ -25,12 +29,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame once and go on from the stored copy.
+    """Compute a DataFrame once and go on from the stored copy, which lasts as long as the application.
 
     This cuts lineage as ``checkpoint()`` does. Being Parquet, the copy can also be read column by column,
     and Spark knows its real size when it decides whether to broadcast it.
     """
-    spark = df.sparkSession
-    path = Folder(spark, shared_folder(spark)).new_temporary("zonewright-step") + "/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    shared = Folder(df.sparkSession, shared_folder(df.sparkSession))
+    return _stored_in(df, f"{shared.path}/{shared.new_temporary(_STEP_PREFIX)}")
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for one block only, so that a feed which runs for months piles up no copies."""
+    shared = Folder(df.sparkSession, shared_folder(df.sparkSession))
+    name = shared.new_temporary(_STEP_PREFIX)
+    try:
+        yield _stored_in(df, f"{shared.path}/{name}")
+    finally:
+        shared.remove(name)
+
+
+def _stored_in(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")

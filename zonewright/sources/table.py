@@ -1,27 +1,27 @@
 """A stored Parquet table that a load changes completely or not at all.
 
-Spark can neither merge into Parquet nor overwrite what it is reading. So a load writes its rows to a new
-folder and then repoints the table, by publishing a small file that lists the folders now in force::
+Spark can neither merge into Parquet nor overwrite what it is reading. So a load stages its rows in a new
+folder, checks them there, and then repoints the table by publishing a small file that lists the folders
+now in force::
 
     <table>/data/_write=<id>/[<column>=<value>/...]/part-*.parquet
     <table>/versions/<number>.json
 
-A load that stops early leaves only a folder that nothing points to. Nothing is overwritten or deleted.
+A load that stops early leaves only a folder that nothing points to. Published rows are never overwritten.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import json
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonewright.errors import ConcurrentLoadError, MissingTableError, SchemaError
+from zonewright.errors import BatchKeyError, ConcurrentLoadError, MissingTableError, SchemaError
 from zonewright.functions.names import Names, as_list, quoted
 from zonewright.operators.changes import (
     CHANGE_TYPE,
@@ -32,12 +32,13 @@ from zonewright.operators.changes import (
     widened_schema,
 )
 from zonewright.run import Run
-from zonewright.session import default_setting, small_frame
+from zonewright.session import default_settings, small_frame
 from zonewright.sources.folders import Folder
 
 # Changes to an unpartitioned table wait beside it until they reach this share of its rows.
 MAX_RECENT_SHARE = 0.1
 
+_WRITE_PREFIX = "_write=w"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -45,20 +46,32 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Version:
     """One state of a table. ``recent`` is a folder of changes, by ``key``, that override ``folders``."""
 
-    number: int
     schema: dict
     partition_by: list[str]
     folders: list[str]
     recent: str | None = None
     key: list[str] = dataclasses.field(default_factory=list)
+    number: int = 0
     batches: dict[str, str] = dataclasses.field(default_factory=dict)
 
 
+@dataclasses.dataclass(frozen=True)
+class Pending:
+    """A load that is staged but not committed. ``batch`` reads its rows from the staged files."""
+
+    version: Version
+    batch: DataFrame
+    counts: ChangeCounts = ChangeCounts()
+
+
 class Table:
     """A table as it stood when it was opened, plus what has been written through this object since.
 
     All reads of one load therefore see the same state. A table takes one writer at a time: a load that
     another has overtaken fails instead of losing that one's rows.
+
+    A load that spans several tables uses ``prepare_*`` on its main one, writes the others from the pending
+    batch, and commits last. ``notes`` names columns that the batch carries for that purpose only.
     """
 
     def __init__(
@@ -72,6 +85,7 @@ class Table:
         self.path = path
         self.data_path = f"{path}/data"
         self._on_commit = on_commit
+        self._data = Folder(spark, self.data_path)
         self._versions = Folder(spark, f"{path}/versions")
         self.version = self._newest_version()
         self.partition_by = as_list(partition_by) or (self.version.partition_by if self.version else [])
@@ -84,9 +98,7 @@ class Table:
     @property
     def schema(self) -> StructType:
         """The table's columns and types."""
-        if not self.exists:
-            raise MissingTableError(f"nothing is stored at {self.path}")
-        return StructType.fromJson(self.version.schema)
+        return StructType.fromJson(self._current().schema)
 
     @property
     def batch_ids(self) -> list[str]:
@@ -97,10 +109,11 @@ class Table:
         """Whether this run has already finished here."""
         return run is not None and run.batch_id in self.batch_ids
 
-    def read(self) -> DataFrame:
-        """The table's rows. Later loads do not change the returned DataFrame."""
-        rows = self._scan(self.schema, self.version.folders)
-        return apply_changes(rows, self._recent(), self.version.key) if self.version.recent else rows
+    def read(self, pending: Pending | None = None) -> DataFrame:
+        """The table's rows, now or as they will be after a pending load. Later loads do not change them."""
+        version = pending.version if pending else self._current()
+        rows = self._scan(StructType.fromJson(version.schema), version.folders)
+        return apply_changes(rows, self._recent(version), version.key) if version.recent else rows
 
     def read_if_exists(self) -> DataFrame | None:
         """The table's rows, or None before its first load."""
@@ -109,12 +122,16 @@ class Table:
     def replace(self, rows: DataFrame, run: Run | None = None) -> None:
         """Store these rows in place of whatever the table held."""
         if not self.has_taken(run):
-            self.commit(self._next(rows.schema, self._write(rows)), run)
+            self._publish(self._version(rows.schema, self._write(rows)), run)
 
     def append(self, rows: DataFrame, run: Run | None = None) -> None:
         """Add rows, and any new columns that they bring."""
-        if not self.has_taken(run):
-            self.commit(self._next(self._widened(rows), self._folders() + self._write(rows)), run)
+        if self.has_taken(run):
+            return
+        schema = self._widened(rows)
+        # Waiting changes would override the new rows too, so they are folded in first.
+        stored = self._write(self.read()) if self.exists and self.version.recent else self._folders()
+        self._publish(self._version(schema, stored + self._write(rows)), run)
 
     def replace_partitions(self, rows: DataFrame, where: Column, run: Run | None = None) -> None:
         """Replace the partitions that meet a condition on the partition columns, leaving all others alone.
@@ -124,56 +141,41 @@ class Table:
         if self.has_taken(run):
             return
         schema = self._widened(rows)
-        replaced = self._folders_of(self.read().select(self.partition_by).where(where)) if self.exists else set()
-        self.commit(self._next(schema, self._folders(without=replaced) + self._write(rows.where(where))), run)
+        replaced = self._folders_of(self.read().select(self.partition_by).where(where)) if self.exists else []
+        self._publish(self._version(schema, self._folders(without=replaced) + self._write(rows.where(where))), run)
 
     def upsert(self, changes: DataFrame, key: Names, run: Run | None = None) -> ChangeCounts:
-        """Apply rows tagged as inserts, updates and deletes. ``changes`` is read more than once."""
+        """Apply rows tagged as inserts, updates and deletes. Null or repeated keys are refused."""
         if self.has_taken(run):
             return ChangeCounts()
-        version, counts = self.prepare_upsert(changes, key)
-        self.commit(version, run)
-        return counts
+        pending = self.prepare_upsert(changes, key)
+        self.commit(pending, run)
+        return pending.counts
+
+    def prepare_replace(self, rows: DataFrame, notes: Sequence[str] = ()) -> Pending:
+        """Stage :meth:`replace` without showing it to anyone."""
+        staged = self._write(rows)
+        return Pending(self._version(rows.drop(*notes).schema, staged), self._scan(rows.schema, staged))
 
-    def prepare_upsert(self, changes: DataFrame, key: Names) -> tuple[Version, ChangeCounts]:
-        """Check and write an upsert without showing it to anyone. :meth:`commit` finishes it.
+    def prepare_upsert(self, changes: DataFrame, key: Names, notes: Sequence[str] = ()) -> Pending:
+        """Stage :meth:`upsert` without showing it to anyone. The batch is computed once.
 
-        A partitioned table rewrites only the partitions that gain or lose a row. Any other table is
-        rewritten only once enough changes have gathered, so a small batch costs a small write.
+        Its keys are checked before any stored row is rewritten, and a refused batch leaves nothing behind.
         """
-        key = as_list(key)
-        schema = self._widened(changes.drop(CHANGE_TYPE))
-        counts = count_changes(changes, key)
-        if not self.exists:
-            return self._next(schema, self._write(apply_changes(None, changes, key))), counts
-        if self.partition_by:
-            leaving = self.read().join(changes, key, "left_semi").select(self.partition_by)
-            rewritten = self._folders_of(leaving.union(changes.select(self.partition_by)))
-        else:
-            waiting = counts.total
-            if self.version.recent:
-                if key != self.version.key:
-                    raise SchemaError(f"{self.path} is keyed by {self.version.key}, not {key}")
-                waiting += self._recent().count()
-                changes = incremental_upsert(self._recent(), changes, key)
-            if waiting <= MAX_RECENT_SHARE * self._scan(schema, self._folders()).count():
-                return self._next(schema, self._folders(), recent=self._write(changes)[0], key=key), counts
-            rewritten = set(self._folders())
-        merged = apply_changes(self._scan(schema, sorted(rewritten)), changes, key)
-        return self._next(schema, self._folders(without=rewritten) + self._write(merged)), counts
-
-    def commit(self, version: Version, run: Run | None = None) -> None:
-        """Repoint the table and record the run as finished, both in one step."""
-        batches = dict(self.version.batches) if self.exists else {}
-        if run:
-            batches.pop(run.stream, None)
-            batches[run.stream or run.batch_id] = run.batch_id
-        version = dataclasses.replace(version, batches=batches)
-        if not self._versions.publish_text(f"{version.number}.json", json.dumps(dataclasses.asdict(version))):
-            raise ConcurrentLoadError(f"another load has changed {self.path}; run this one again")
-        self.version = version
-        if self._on_commit:
-            self._on_commit(self)
+        key, schema = as_list(key), self._widened(changes.drop(CHANGE_TYPE, *notes))
+        folder = self._data.new_name(_WRITE_PREFIX)
+        staged = self._write(changes, folder)
+        batch = self._scan(changes.schema, staged)
+        try:
+            counts = count_changes(batch, key)
+        except BatchKeyError:
+            self._data.remove(folder)
+            raise
+        return Pending(self._merge(schema, batch.drop(*notes), staged, counts, key), batch, counts)
+
+    def commit(self, pending: Pending, run: Run | None = None) -> None:
+        """Show a pending load to readers and record its run as finished, both in one step."""
+        self._publish(pending.version, run)
 
     def compact(self) -> None:
         """Rewrite the table in one go, which folds in waiting changes and the small files of many appends."""
@@ -182,8 +184,46 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The written folders that the current version does not need, for a retention job to remove."""
         used = {folder.partition("/")[0] for folder in self._folders()} | {self.exists and self.version.recent}
-        written = Folder(self.spark, self.data_path).find("*")
-        return [f"{self.data_path}/{folder}" for folder in written if folder not in used]
+        return [f"{self.data_path}/{folder}" for folder in self._data.find("*") if folder not in used]
+
+    def _merge(
+        self, schema: StructType, changes: DataFrame, staged: list[str], counts: ChangeCounts, key: list[str]
+    ) -> Version:
+        """The version in which staged changes apply, rewriting as few stored rows as the layout allows.
+
+        A partitioned table rewrites the partitions that lose a row. Any other table is rewritten only once
+        enough changes have gathered, so a small batch costs a small write.
+        """
+        waiting, rewritten = counts.total, self._folders()
+        if self.exists and self.version.recent:
+            if key != self.version.key:
+                raise SchemaError(f"{self.path} is keyed by {self.version.key}, not {key}")
+            earlier = self._recent(self.version)
+            changes, waiting, staged = incremental_upsert(earlier, changes, key), waiting + earlier.count(), []
+        if rewritten and self.partition_by:
+            rewritten = self._folders_of(self.read().join(changes, key, "left_semi").select(self.partition_by))
+        elif rewritten and waiting <= MAX_RECENT_SHARE * self._scan(schema, rewritten).count():
+            return self._version(schema, rewritten, recent=(staged or self._write(changes))[0], key=key)
+
+        stored = self._scan(schema, rewritten)
+        if staged and not counts.deleted:
+            # The staged files hold nothing but rows of the new version, so they are not written again.
+            written = staged + (self._write(stored.join(changes, key, "left_anti")) if rewritten else [])
+        else:
+            written = self._write(apply_changes(stored, changes, key))
+        return self._version(schema, self._folders(without=rewritten) + written)
+
+    def _publish(self, version: Version, run: Run | None) -> None:
+        number, batches = (self.version.number + 1, dict(self.version.batches)) if self.exists else (1, {})
+        if run:
+            batches.pop(run.stream, None)
+            batches[run.stream or run.batch_id] = run.batch_id
+        version = dataclasses.replace(version, number=number, batches=batches)
+        if not self._versions.publish_text(f"{number}.json", json.dumps(dataclasses.asdict(version))):
+            raise ConcurrentLoadError(f"another load has changed {self.path}; run this one again")
+        self.version = version
+        if self._on_commit:
+            self._on_commit(self)
 
     def _newest_version(self) -> Version | None:
         # Versions are numbered without gaps, so a few probes find the last of however many there are.
@@ -193,9 +233,13 @@ class Table:
             number, step = (number + step, step * 2) if found else (number, step // 2)
         return Version(**json.loads(self._versions.read_text(f"{number}.json"))) if number else None
 
-    def _next(self, schema: StructType, folders: list[str], **recent_changes) -> Version:
-        number = self.version.number + 1 if self.exists else 1
-        return Version(number, schema.jsonValue(), self.partition_by, folders, **recent_changes)
+    def _current(self) -> Version:
+        if not self.exists:
+            raise MissingTableError(f"nothing is stored at {self.path}")
+        return self.version
+
+    def _version(self, schema: StructType, folders: list[str], **recent_changes) -> Version:
+        return Version(schema.jsonValue(), self.partition_by, folders, **recent_changes)
 
     def _widened(self, rows: DataFrame) -> StructType:
         if not self.exists:
@@ -204,21 +248,22 @@ class Table:
             raise SchemaError(f"{self.path} must be replaced whole to be partitioned by {self.partition_by}")
         return widened_schema(self.schema, rows.schema)
 
-    def _folders(self, without: set[str] = frozenset()) -> list[str]:
-        return [folder for folder in self.version.folders if folder not in without] if self.exists else []
+    def _folders(self, without: Collection[str] = ()) -> list[str]:
+        left_out = set(without)
+        return [folder for folder in self.version.folders if folder not in left_out] if self.exists else []
 
-    def _folders_of(self, partitions: DataFrame) -> set[str]:
-        """The stored folders of the given partition values."""
+    def _folders_of(self, partitions: DataFrame) -> list[str]:
+        """The folders of some stored rows, given as their partition values. There is a value for each at most."""
         texts = partitions.distinct().select([F.col(name).cast("string") for name in self.partition_by])
         wanted = {tuple(text or _NULL_PARTITION for text in row) for row in texts.collect()}
-        return {
+        return [
             folder
             for folder in self._folders()
             if tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[1:]) in wanted
-        }
+        ]
 
-    def _recent(self) -> DataFrame:
-        return self._scan(self.schema.add(CHANGE_TYPE, "string"), [self.version.recent])
+    def _recent(self, version: Version) -> DataFrame:
+        return self._scan(StructType.fromJson(version.schema).add(CHANGE_TYPE, "string"), [version.recent])
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -226,19 +271,19 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.data_path)
         # One listing task for each core, rather than for each folder.
         cores = str(self.spark.sparkContext.defaultParallelism)
-        with default_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
             rows = reader.parquet(*[f"{self.data_path}/{folder}" for folder in folders])
         return rows.selectExpr(*map(quoted, schema.names))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, folder: str | None = None) -> list[str]:
         """Write rows to a new folder, and return its partition folders."""
-        folder = f"_write=w{uuid.uuid4().hex}"
+        folder = folder or self._data.new_name(_WRITE_PREFIX)
         if not self.partition_by:
             rows.write.parquet(f"{self.data_path}/{folder}")
             return [folder]
         # Rebalancing gives a small partition one file and splits a hot one. Opening files is most of the
         # work of writing small partitions, so those stay spread over the cores.
-        with default_setting(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+        with default_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
             balanced = rows.hint("rebalance", *self.partition_by)
             balanced.write.partitionBy(*self.partition_by).parquet(f"{self.data_path}/{folder}")
-        return Folder(self.spark, self.data_path).find(folder + "/*=*" * len(self.partition_by))
+        return self._data.find(folder + "/*=*" * len(self.partition_by))

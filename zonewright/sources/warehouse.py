@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,3 +100,21 @@ class Warehouse:
 
     def _publish(self, name: str, query: str) -> None:
         replace_view(self.spark, self.catalog_name(name), query, self.root)
+
+
+@dataclass(frozen=True)
+class Environment:
+    """Where a job stores its tables: what ``{Environment}`` stands for, and the warehouse's folder.
+
+    Without a ``root`` the job is a trial run, and starts from a new warehouse in the cluster's shared folder.
+    """
+
+    name: str = "dev"
+    root: str | None = None
+
+    def open(self, spark: SparkSession) -> Warehouse:
+        """The environment's warehouse."""
+        return Warehouse(spark, self.root, self.name) if self.root else Warehouse.scratch(spark, self.name)
+
+
+DEV, PROD = Environment("dev"), Environment("prod")

@@ -10,35 +10,31 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from zonewright.run import Run
-from zonewright.session import default_setting
+from zonewright.session import default_settings
 from zonewright.sources.warehouse import Warehouse
 
-# State that no watermark expires has to live on disk rather than on the heap.
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+MAX_BATCH_BYTES_SETTING = "spark.zonewright.maxBatchBytes"
+DEFAULT_MAX_BATCH_BYTES = 64 << 30
 
+# No watermark expires this state. It therefore lives on disk, and a batch uploads only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-@dataclass(frozen=True)
-class Inbox:
-    """A folder into which Parquet files of a declared schema are delivered.
-
-    ``max_batch_bytes`` splits a backlog into micro-batches, which also bounds how much of one key a task
-    can be handed at once.
-    """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    max_batch_bytes: int = 16 << 30
+def file_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a Parquet file, or of every file that is or will be in a folder, in a declared schema.
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Drop rows into the inbox as new files."""
-        rows.select(self.schema.names).write.mode("append").parquet(self.path)
-
-    def stream(self) -> DataFrame:
-        """The rows of every file that is or will be in the inbox."""
-        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", self.max_batch_bytes)
-        return reader.parquet(self.path)
+    A backlog is worked off in micro-batches of ``spark.zonewright.maxBatchBytes``.
+    """
+    max_bytes = spark.conf.get(MAX_BATCH_BYTES_SETTING, str(DEFAULT_MAX_BATCH_BYTES))
+    # Spark streams only folders and patterns, and a pattern may match a single file.
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(f"{folder}{slash}{{{name}}}")
 
 
 @dataclass(frozen=True)
@@ -56,7 +52,10 @@ class Feed:
     def each_batch(
         self, stream: DataFrame, load: Callable[[DataFrame, Run], object], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``load`` for every micro-batch. A repeated batch gets the same run name, so tables skip it."""
+        """Call ``load`` for every micro-batch. A repeated batch gets the same run name, so tables skip it.
+
+        Spark does not prune columns on behalf of ``load``, so give the stream only those that it needs.
+        """
 
         def as_run(batch: DataFrame, epoch: int) -> None:
             load(batch, Run(f"{self.name}-{epoch}", stream=self.name))
@@ -77,5 +76,8 @@ class Feed:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        with default_setting(self.warehouse.spark, _STATE_STORE_SETTING, _ROCKSDB):
+        spark = self.warehouse.spark
+        # A feed keeps the number of state partitions that it first starts with, by default one for each core.
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with default_settings(spark, _STATE_SETTINGS | partitions):
             return writer.option("checkpointLocation", f"{self._path}/progress").start()

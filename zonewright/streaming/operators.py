@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,27 +14,46 @@ from zonewright.functions.names import Names
 from zonewright.functions.times import instant, seconds_between, whole_seconds_between
 from zonewright.plans.loads import upsert_batch
 from zonewright.run import Run
-from zonewright.sources.scratch import materialize
 from zonewright.streaming.feeds import Feed
 
 
+def drop_repeats(stream: DataFrame) -> DataFrame:
+    """Pass on each distinct row once, however much later it comes again. Null equals null.
+
+    Streaming ``dropDuplicates`` sends every copy of a row to one task. So each task first drops the copies
+    within its own Arrow batches, and a row that floods the stream is shuffled once for each of those.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates()
+
+
 def publish_updates(feed: Feed, aggregates: DataFrame, table: str, key: Names) -> StreamingQuery:
     """Keep a stored table equal to a streaming aggregation, by upserting the groups that each batch changes."""
 
     def upsert(updated: DataFrame, run: Run) -> None:
-        # Spark stores a batch's state only if the batch is read, so even a repeated one is read once.
-        upsert_batch(feed.warehouse.table(table), materialize(updated), key, run)
+        stored = feed.warehouse.table(table)
+        if stored.has_taken(run):
+            # Spark keeps a batch's state only if the batch is read, so even a repeated one has to be.
+            updated.write.format("noop").mode("append").save()
+        else:
+            upsert_batch(stored, updated, key, run)
 
     return feed.each_batch(aggregates, upsert, output_mode="update")
 
 
 def join_within(
-    starts: DataFrame, events: DataFrame, key: str, start: str, at: str, within: timedelta, salts: int = 4
+    starts: DataFrame, events: DataFrame, key: str, start: str, at: str, within: timedelta, salts: int = 1
 ) -> DataFrame:
     """Pair each start with its key's events from that time to ``within`` later, both ends included.
 
-    Either stream may be ahead by any amount. State is kept by key, stretch of time and salt, so a busy
-    key is spread over many tasks, and a start meets only the events near it.
+    Either stream may be ahead by any amount. State is kept by key and stretch of time, so a busy key is
+    split over many tasks and a start meets only the events near it. ``salts`` splits each stretch further,
+    for keys that are hot within a single one, at the price of keeping every start that many times.
     """
     seconds = within.total_seconds()
 
