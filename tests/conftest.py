@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests.raw_data import write_odd_tables
 from zonewright import Warehouse, build_session
 from zonewright.session import small_frame
 
@@ -32,6 +33,11 @@ def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tiny_data, tmp_path_factory):
+    return write_odd_tables(tiny_data, tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Build a DataFrame from a schema and rows."""

@@ -44,9 +44,9 @@ def _ordered(table):
     return sorted(rows, key=lambda row: [repr(value) for value in row if not isinstance(value, float)])
 
 
-def assert_equals_sql(df, sql, data_dir):
-    """The same columns, types and rows, with doubles equal to nine digits."""
-    actual, expected = df.toArrow(), database(data_dir).sql(sql).to_arrow_table()
+def assert_equals_sql(actual, sql, data_dir):
+    """An Arrow table has the columns, types and rows of a query's result, with doubles equal to nine digits."""
+    expected = database(data_dir).sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

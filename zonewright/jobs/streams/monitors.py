@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from zonewright.functions.times import seconds_between, whole_seconds_between
 from zonewright.jobs.raw import LOADED_AT, UPDATED_AT, RawTables
+from zonewright.operators.joins import Span
 from zonewright.operators.sessions import activity_cells, sessions_from_cells
 from zonewright.sources.warehouse import DEV, Environment
 from zonewright.streaming.feeds import Feed
-from zonewright.streaming.operators import drop_repeats, join_within, publish_updates
+from zonewright.streaming.operators import drop_repeats, publish_pairs, publish_updates
 
 HOURLY_LOAD = "{Environment}_reporting.hourly_lead_load"
+EARLY_ACTIVITIES = "{Environment}_reporting.early_activity"
 UPDATE_CELLS = "{Environment}_reporting.lead_update_cell"
 
 LATE_AFTER = timedelta(hours=24)
-EARLY_WITHIN = timedelta(hours=24)
+FIRST_DAY = Span("lead_id", start="createddate", at="activitydatetime", length=timedelta(hours=24))
 BURST_GAP = timedelta(hours=6)
 MIN_BURST_ROWS = 3
 
@@ -47,11 +49,9 @@ def stream_early_activities(
     creations = raw.landing_stream("lead").selectExpr("id AS lead_id", "createddate")
     completed = raw.landing_stream("activity").where("status = 'Completed'")
     touches = completed.selectExpr("whoid AS lead_id", "id AS activity_id", "activitydatetime")
-    sides = [drop_repeats(side.dropna()) for side in (creations, touches)]
-    pairs = join_within(*sides, "lead_id", "createddate", "activitydatetime", EARLY_WITHIN)
+    publish_pairs(feed, creations.dropna(), touches.dropna(), FIRST_DAY, EARLY_ACTIVITIES).awaitTermination()
     waited = whole_seconds_between("createddate", "activitydatetime")
-    feed.append_output(pairs.withColumn("wait_seconds", waited)).awaitTermination()
-    return feed.output()
+    return feed.warehouse.read(EARLY_ACTIVITIES).withColumn("wait_seconds", waited)
 
 
 def stream_update_bursts(

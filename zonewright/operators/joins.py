@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import reduce
 from operator import and_
 from typing import Literal
@@ -19,6 +20,7 @@ from pyspark.sql.types import ArrayType
 from zonewright.errors import LookupTooLargeError
 from zonewright.functions.keys import EXACT_JSON
 from zonewright.functions.names import Names, as_list, quoted
+from zonewright.functions.times import instant, seconds_between, whole_seconds_between
 from zonewright.operators.cuts import Cuts, position
 
 Side = Literal["existing", "incoming"]
@@ -38,6 +40,16 @@ class Role:
     how: str = "left"
 
 
+@dataclass(frozen=True)
+class Span:
+    """The stretch from a row's ``start`` to ``length`` later, in which events of its ``key`` happen ``at``."""
+
+    key: str
+    start: str
+    at: str
+    length: timedelta
+
+
 def splittable(df: DataFrame) -> DataFrame:
     """Hide how a join's input or output is partitioned, without moving or merging anything.
 
@@ -126,6 +138,23 @@ def range_join(
     return joined.drop("_cell", "_range_cell", *renamed.values())
 
 
+def join_within(starts: DataFrame, events: DataFrame, span: Span) -> DataFrame:
+    """Pair each start with the events within its span, both ends included.
+
+    Time is cut into cells of the span's length, and a start is filed under its own cell and the next.
+    A busy key is thereby split, and a start meets only the events near it.
+    """
+    seconds = span.length.total_seconds()
+
+    def cell(time: str) -> Column:
+        return F.floor(whole_seconds_between(instant(date.min), time) / seconds)
+
+    waiting = starts.dropna(subset=span.start)
+    waiting = waiting.withColumn("_cell", F.explode(F.array(cell(span.start), cell(span.start) + 1)))
+    pairs = waiting.join(events.withColumn("_cell", cell(span.at)), [span.key, "_cell"])
+    return pairs.where(seconds_between(span.start, span.at).between(0, seconds)).drop("_cell")
+
+
 def pair_with_each(df: DataFrame, dimension: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:
     """Repeat every row once for each row of a small dimension, as a report's grid needs.
 

@@ -59,7 +59,7 @@ class GoldenRecords:
         if stored is None:
             upsert_batch(self.golden, merge_group_by(members, self.entity, self.rules), self.entity, run, Audit())
         else:
-            store_changes(self.golden, self._merged_again(pending.batch, members, run), self.entity, run)
+            store_changes(self.golden, self._merged_again(pending.batch(), members, run), self.entity, run)
         # The records go last: until they are stored, a repeated run finds the same entities touched.
         self.records.commit(pending, run)
 
@@ -100,7 +100,7 @@ class GroupCounts:
         def step(rows: DataFrame, by: int) -> DataFrame:
             return rows.where(F.col(self.counted)).selectExpr(*self.groups, "0L AS before", f"{by}L AS change")
 
-        terms = [step(pending.batch, 1), step(pending.batch.select(f"{STORED}.*"), -1)]
+        terms = [step(pending.batch(), 1), step(pending.batch().select(f"{STORED}.*"), -1)]
         if self.records.exists:
             previous = self.totals.read().where(F.col("batch_id") == self.records.batch_ids[-1])
             terms.append(previous.selectExpr(*self.groups, "record_count AS before", "0L AS change"))
@@ -168,4 +168,4 @@ def repair_lookups(table: Table, key: Names, lookups: Sequence[Lookup], run: Run
     stale = with_lookups(stored, lookups).where(if_changed(looked_up).admits("previous"))
     pending = table.prepare_upsert(stale.withColumn(CHANGE_TYPE, F.lit(UPDATE)), key, notes=["previous"])
     table.commit(pending, run)
-    return pending.batch.drop(CHANGE_TYPE).where(if_changed([lookup.name for lookup in lookups]).admits("previous"))
+    return pending.batch().drop(CHANGE_TYPE).where(if_changed([lookup.name for lookup in lookups]).admits("previous"))

@@ -32,7 +32,6 @@ from zonewright.operators.changes import (
     if_newer,
     stored_mark,
     tag_inserts_and_updates,
-    with_stored,
 )
 from zonewright.operators.mapping import TargetColumn, cast_to_contract, order_by_ordinal, union_sources
 from zonewright.operators.merging import SYSTEM
@@ -123,7 +122,7 @@ def incremental_model(
     mark = stored_mark(target, spec.mark)
     batch = typed_rows(above_mark(source(mark) if callable(source) else source, spec.mark, mark), spec)
     pending = table.prepare_upsert(tag_inserts_and_updates(batch, target, spec.key), spec.key, notes=CAST_REPORT)
-    _log_unreadable(pending.batch, spec.key, unreadable, run)
+    _log_unreadable(pending.batch(), spec.key, unreadable, run)
     return _commit(table, pending, run)
 
 
@@ -132,7 +131,7 @@ def full_refresh(source: DataFrame, table: Table, unreadable: Table, spec: Incre
     if table.has_taken(run):
         return
     pending = table.prepare_replace(typed_rows(source, spec), notes=CAST_REPORT)
-    _log_unreadable(pending.batch, spec.key, unreadable, run)
+    _log_unreadable(pending.batch(), spec.key, unreadable, run)
     table.commit(pending, run)
 
 
@@ -172,7 +171,8 @@ def load_by_source_marks(
     new_rows = union_sources(above_mark(landed[system], mark, newest) for system, newest, _ in before.values())
     pending = table.prepare_upsert(tag_inserts_and_updates(latest_per_key(new_rows, key, order), target, key), key)
     offered = union_sources(landed.values()).select(key).distinct()
-    figures = _run_figures(small_frame(table.spark, list(before.values()), stored.schema), offered, pending.batch, mark)
+    marks = small_frame(table.spark, list(before.values()), stored.schema)
+    figures = _run_figures(marks, offered, pending.batch(), mark)
     run_log.append(figures.select(F.lit(run.batch_id).alias("batch_id"), "*"), run)
     _commit(table, pending, run)
 
@@ -222,6 +222,6 @@ def load_with_deletes(
         change.alias(CHANGE_TYPE),
     )
     pending = live.prepare_upsert(changes, key)
-    deleted = pending.batch.where(F.col(CHANGE_TYPE) == DELETE)
+    deleted = pending.batch().where(F.col(CHANGE_TYPE) == DELETE)
     deletions.upsert(deleted.select(key, *order, "times_inserted", F.lit(UPDATE).alias(CHANGE_TYPE)), key, run)
     _commit(live, pending, run)

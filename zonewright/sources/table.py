@@ -15,6 +15,7 @@ from __future__ import annotations
 import dataclasses
 import json
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,10 +58,10 @@ class Version:
 
 @dataclasses.dataclass(frozen=True)
 class Pending:
-    """A load that is staged but not committed. ``batch`` reads its rows from the staged files."""
+    """A load that is staged but not committed. ``batch()`` reads its rows from the staged files."""
 
     version: Version
-    batch: DataFrame
+    batch: Callable[[], DataFrame]
     counts: ChangeCounts = ChangeCounts()
 
 
@@ -122,16 +123,12 @@ class Table:
     def replace(self, rows: DataFrame, run: Run | None = None) -> None:
         """Store these rows in place of whatever the table held."""
         if not self.has_taken(run):
-            self._publish(self._version(rows.schema, self._write(rows)), run)
+            self.commit(self.prepare_replace(rows), run)
 
     def append(self, rows: DataFrame, run: Run | None = None) -> None:
         """Add rows, and any new columns that they bring."""
-        if self.has_taken(run):
-            return
-        schema = self._widened(rows)
-        # Waiting changes would override the new rows too, so they are folded in first.
-        stored = self._write(self.read()) if self.exists and self.version.recent else self._folders()
-        self._publish(self._version(schema, stored + self._write(rows)), run)
+        if not self.has_taken(run):
+            self.commit(self.prepare_append(rows), run)
 
     def replace_partitions(self, rows: DataFrame, where: Column, run: Run | None = None) -> None:
         """Replace the partitions that meet a condition on the partition columns, leaving all others alone.
@@ -140,7 +137,7 @@ class Table:
         """
         if self.has_taken(run):
             return
-        schema = self._widened(rows)
+        schema = self._widened(rows.schema)
         replaced = self._folders_of(self.read().select(self.partition_by).where(where)) if self.exists else []
         self._publish(self._version(schema, self._folders(without=replaced) + self._write(rows.where(where))), run)
 
@@ -155,14 +152,22 @@ class Table:
     def prepare_replace(self, rows: DataFrame, notes: Sequence[str] = ()) -> Pending:
         """Stage :meth:`replace` without showing it to anyone."""
         staged = self._write(rows)
-        return Pending(self._version(rows.drop(*notes).schema, staged), self._scan(rows.schema, staged))
+        return Pending(self._version(_without(rows.schema, notes), staged), partial(self._scan, rows.schema, staged))
+
+    def prepare_append(self, rows: DataFrame) -> Pending:
+        """Stage :meth:`append` without showing it to anyone."""
+        schema = self._widened(rows.schema)
+        # Waiting changes would override the new rows too, so they are folded in first.
+        stored = self._write(self.read()) if self.exists and self.version.recent else self._folders()
+        staged = self._write(rows)
+        return Pending(self._version(schema, stored + staged), partial(self._scan, rows.schema, staged))
 
     def prepare_upsert(self, changes: DataFrame, key: Names, notes: Sequence[str] = ()) -> Pending:
         """Stage :meth:`upsert` without showing it to anyone. The batch is computed once.
 
         Its keys are checked before any stored row is rewritten, and a refused batch leaves nothing behind.
         """
-        key, schema = as_list(key), self._widened(changes.drop(CHANGE_TYPE, *notes))
+        key, schema = as_list(key), self._widened(_without(changes.schema, [CHANGE_TYPE, *notes]))
         folder = self._data.new_name(_WRITE_PREFIX)
         staged = self._write(changes, folder)
         batch = self._scan(changes.schema, staged)
@@ -171,7 +176,7 @@ class Table:
         except BatchKeyError:
             self._data.remove(folder)
             raise
-        return Pending(self._merge(schema, batch.drop(*notes), staged, counts, key), batch, counts)
+        return Pending(self._merge(schema, batch.drop(*notes), staged, counts, key), lambda: batch, counts)
 
     def commit(self, pending: Pending, run: Run | None = None) -> None:
         """Show a pending load to readers and record its run as finished, both in one step."""
@@ -241,12 +246,12 @@ class Table:
     def _version(self, schema: StructType, folders: list[str], **recent_changes) -> Version:
         return Version(schema.jsonValue(), self.partition_by, folders, **recent_changes)
 
-    def _widened(self, rows: DataFrame) -> StructType:
+    def _widened(self, batch: StructType) -> StructType:
         if not self.exists:
-            return rows.schema
+            return batch
         if self.partition_by != self.version.partition_by:
             raise SchemaError(f"{self.path} must be replaced whole to be partitioned by {self.partition_by}")
-        return widened_schema(self.schema, rows.schema)
+        return widened_schema(self.schema, batch)
 
     def _folders(self, without: Collection[str] = ()) -> list[str]:
         left_out = set(without)
@@ -287,3 +292,7 @@ class Table:
             balanced = rows.hint("rebalance", *self.partition_by)
             balanced.write.partitionBy(*self.partition_by).parquet(f"{self.data_path}/{folder}")
         return self._data.find(folder + "/*=*" * len(self.partition_by))
+
+
+def _without(schema: StructType, names: Collection[str]) -> StructType:
+    return StructType([field for field in schema if field.name not in names])

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date, timedelta
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonewright.functions.names import Names
-from zonewright.functions.times import instant, seconds_between, whole_seconds_between
+from zonewright.functions.times import month_of
+from zonewright.operators.joins import Span, join_within
 from zonewright.plans.loads import upsert_batch
 from zonewright.run import Run
+from zonewright.sources.table import Table
 from zonewright.streaming.feeds import Feed
 
 
@@ -32,36 +33,50 @@ def drop_repeats(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thinned, stream.schema).dropDuplicates()
 
 
+def _is_repeated(batch: DataFrame, table: Table, run: Run) -> bool:
+    """Whether the table has taken this batch. It is read even then, because only that makes Spark keep its state."""
+    if table.has_taken(run):
+        batch.write.format("noop").mode("append").save()
+    return table.has_taken(run)
+
+
 def publish_updates(feed: Feed, aggregates: DataFrame, table: str, key: Names) -> StreamingQuery:
     """Keep a stored table equal to a streaming aggregation, by upserting the groups that each batch changes."""
 
     def upsert(updated: DataFrame, run: Run) -> None:
         stored = feed.warehouse.table(table)
-        if stored.has_taken(run):
-            # Spark keeps a batch's state only if the batch is read, so even a repeated one has to be.
-            updated.write.format("noop").mode("append").save()
-        else:
+        if not _is_repeated(updated, stored, run):
             upsert_batch(stored, updated, key, run)
 
     return feed.each_batch(aggregates, upsert, output_mode="update")
 
 
-def join_within(
-    starts: DataFrame, events: DataFrame, key: str, start: str, at: str, within: timedelta, salts: int = 1
-) -> DataFrame:
-    """Pair each start with its key's events from that time to ``within`` later, both ends included.
+def publish_pairs(feed: Feed, starts: DataFrame, events: DataFrame, span: Span, table: str) -> StreamingQuery:
+    """Append to a table, once, each pair of a distinct start and a distinct event within its span.
 
-    Either stream may be ahead by any amount. State is kept by key and stretch of time, so a busy key is
-    split over many tasks and a start meets only the events near it. ``salts`` splits each stretch further,
-    for keys that are hot within a single one, at the price of keeping every start that many times.
+    Either stream may be ahead by any amount, so no row can ever be forgotten. The rows are therefore kept
+    in ``<table>_seen`` rather than in join state, and a micro-batch reads only the months that it can reach.
     """
-    seconds = within.total_seconds()
-
-    def stretch(time: str) -> Column:
-        return F.floor(whole_seconds_between(instant(date.min), time) / seconds)
+    time = F.coalesce(span.start, span.at)
+
+    def pairs(with_starts: DataFrame, with_events: DataFrame) -> DataFrame:
+        return join_within(with_starts.select(starts.columns), with_events.select(events.columns), span)
+
+    def extend(rows: DataFrame, run: Run) -> None:
+        seen = feed.warehouse.table(f"{table}_seen", partition_by="month")
+        if _is_repeated(rows, seen, run):
+            return
+        pending = seen.prepare_append(rows.withColumn("month", month_of(time)))
+        new = pending.batch()
+        if seen.exists:
+            reach = F.sequence(month_of(time - span.length), month_of(time + span.length), F.expr("INTERVAL 1 MONTH"))
+            months = [row[0] for row in new.select(F.explode(reach)).distinct().collect()]
+            earlier = seen.read().where(F.col("month").isin(months))
+            found = pairs(new, earlier.unionByName(new)).unionByName(pairs(earlier, new))
+        else:
+            found = pairs(new, new)
+        feed.warehouse.table(table).append(found, run)
+        seen.commit(pending, run)
 
-    waiting = starts.withColumn("_stretch", F.explode(F.array(stretch(start), stretch(start) + 1)))
-    waiting = waiting.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    arriving = events.withColumns({"_stretch": stretch(at), "_salt": F.pmod(F.hash(*events.columns), F.lit(salts))})
-    pairs = waiting.join(arriving, [key, "_stretch", "_salt"])
-    return pairs.where(seconds_between(start, at).between(0, seconds)).drop("_stretch", "_salt")
+    both = starts.unionByName(events, allowMissingColumns=True).where(time.isNotNull())
+    return feed.each_batch(drop_repeats(both), extend)
