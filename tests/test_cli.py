@@ -8,6 +8,7 @@ from tests.support import assert_equals_sql
 from zonewright import Warehouse
 from zonewright.cli import main
 from zonewright.jobs.loading.upserts import apply_lead_deletes
+from zonewright.jobs.modelling.spec_models import sanitized_accounts
 from zonewright.jobs.plain_sql import plain_sql
 
 
@@ -36,6 +37,7 @@ def test_a_job_takes_its_own_parameters_and_no_others(spark, tiny_data, tmp_path
     assert {row.partner_rank for row in spark.read.parquet(str(tmp_path / "top")).collect()} == {1}
     assert main([*command, "--interval", "1 minute"]) == 1
     assert main(["job", "cast_legacy_leads", "--data", tiny_data, "--set", "strict=true"]) == 1
+    assert main(["job", "replace_lead_landing", "--data", tiny_data, "--set", "columns=id long"]) == 1
 
 
 def test_a_folder_of_specs_is_run_in_dependency_order(tiny_data, place, capsys):
@@ -45,6 +47,16 @@ def test_a_folder_of_specs_is_run_in_dependency_order(tiny_data, place, capsys):
     assert outcomes == [[name, "built"] for name in ("all_firms", "firm_conversions", "golden_firm")]
 
 
+def test_a_model_from_stored_staging_equals_one_from_landing(spark, tiny_data, place):
+    for load in (["--until", "2024-04-01"], ["--since", "2024-04-01"]):
+        assert main(["job", "refresh_staging", "--data", tiny_data, *place, *load]) == 0
+    assert main(["models", "--data", tiny_data, "--model", "all_accounts", "--stored-staging", *place]) == 0
+    assert main(["table", "all_accounts", "--publish", *place]) == 0
+    columns = "account_row_id, account_name, parent_name"
+    expected = f"SELECT {columns} FROM ({plain_sql(sanitized_accounts)})"
+    assert_equals_sql(spark.sql(f"SELECT {columns} FROM qa.all_accounts").toArrow(), expected, tiny_data)
+
+
 def test_a_broken_model_gives_a_failing_exit_status(tiny_data, place, caplog):
     assert main(["models", "--data", tiny_data, "--model", "team_roster", *place]) == 1
     assert "unknown join type 'LOOKUP'" in caplog.text

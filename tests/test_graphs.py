@@ -2,11 +2,13 @@
 
 import random
 from fractions import Fraction
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
+from zonewright.operators import clusters
 from zonewright.operators.clusters import assign_entities, entity_changes, links_by_shared_value
 from zonewright.operators.hierarchies import ancestors, chain_ends
 from zonewright.operators.similarity import similar_names
@@ -60,12 +62,20 @@ def test_clusters_are_the_connected_records(frame):
     links = list(zip(labels[:200], labels[1:201]))
     links += [(labels[300], label) for label in labels[300:500]]
     links += [tuple(draw.choices(labels[500:], k=2)) for _ in range(200)] * 2
-    clusters = {label: {label} for label in labels}
+    groups = {label: {label} for label in labels}
     for one, other in links:
-        joined = clusters[one] | clusters[other]
-        clusters.update(dict.fromkeys(joined, joined))
+        joined = groups[one] | groups[other]
+        groups.update(dict.fromkeys(joined, joined))
     resolved = assign_entities(frame("label int", *zip(labels)), "label", frame("a int, b int", *links))
-    assert_rows(resolved, *[(label, min(cluster), len(cluster)) for label, cluster in clusters.items()])
+    assert_rows(resolved, *[(label, min(group), len(group)) for label, group in groups.items()])
+
+
+def test_a_hub_is_merged_in_one_pass(spark):
+    labels = spark.range(5_000).toDF("label")
+    with mock.patch.object(clusters, "_leaders", wraps=clusters._leaders) as passes:
+        resolved = assign_entities(labels, "label", labels.selectExpr("label AS a", "label % 5 AS b"))
+    assert_rows(resolved.select("entity_id", "entity_size").distinct(), *[(hub, 1_000) for hub in range(5)])
+    assert passes.call_count == 1
 
 
 def test_records_that_share_a_value_are_linked_through_one_of_them(frame):

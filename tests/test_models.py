@@ -165,6 +165,23 @@ def test_a_filter_can_read_what_the_model_has_stored(warehouse, sources):
     assert_rows(rows.select("source_system_record_id", "sanitized_record_version"), ("1", 1), ("2", 1), ("x", 2))
 
 
+@pytest.mark.parametrize(
+    "new_only",
+    [
+        {"filter": "id > 0", "mark": "name", "stored_mark": "party_name"},
+        {"filter": "id > 0 AND name > (SELECT coalesce(max(party_name), '') FROM this)"},
+    ],
+    ids=["by_mark", "by_filter"],
+)
+def test_a_full_refresh_brings_in_what_a_mark_skipped(warehouse, sources, new_only):
+    party = spec(PARTY, ["inputs", 0], {**PARTY["inputs"][0], **new_only})
+    run_model(warehouse, party, Run())
+    sources("dev_staging.customer", (1, "Acme", 1, None), (3, "Able", 1, None), (4, "Zest", 1, None))
+    names = ["ACME", "Core", "ZEST"]
+    assert_rows(run_model(warehouse, party, Run()).select("party_name"), *zip([*names, "BOLT"]))
+    assert_rows(run_model(warehouse, party, Run(), full_refresh=True).select("party_name"), *zip([*names, "ABLE"]))
+
+
 @pytest.mark.parametrize(
     ("base", "path", "value", "fault"),
     [

@@ -22,6 +22,7 @@ from zonewright.operators.mapping import (
 )
 from zonewright.operators.staging import latest_per_key
 from zonewright.plans.models import StagingSpec, staging_model
+from zonewright.sources.scratch import materialize
 
 ORDER = ["updated", "loaded"]
 
@@ -78,6 +79,15 @@ def test_a_staging_model_drops_keyless_rows_and_records_lineage(landed):
     assert_rows(staged.where("id = 'L2'"), ("L2", "Qualified", day(2), day(3), "crm", "leads", "L2", day(2)))
 
 
+def test_a_very_wide_table_is_staged_in_one_shuffle_and_read_only_as_far_as_it_is_used(spark):
+    columns = [f"c{number}" for number in range(462)]
+    rows = spark.range(30).selectExpr("id % 10 AS k", "id AS at", *[f"string(id) AS {name}" for name in columns])
+    staged = staging_model(materialize(rows), StagingSpec("crm", "leads", "k", ["at"], columns))
+    assert len(staged.columns) == 468 and plan(staged).count("Exchange") == 1
+    assert sorted(row["c461"] for row in staged.collect()) == [str(number) for number in range(20, 30)]
+    assert "ReadSchema: struct<k:bigint,at:bigint,c7:string>" in plan(staged.select("c7"))
+
+
 @pytest.mark.parametrize(
     ("predicate", "kept"),
     [

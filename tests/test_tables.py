@@ -2,7 +2,9 @@
 
 import random
 from datetime import date
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,8 +16,9 @@ from zonewright import Run, Warehouse
 from zonewright.errors import BatchKeyError, ConcurrentLoadError, LoadError, MissingTableError, SchemaError
 from zonewright.operators.changes import ChangeCounts
 from zonewright.plans.loads import upsert_batch
-from zonewright.sources.landing import landing_table
-from zonewright.sources.scratch import shared_folder
+from zonewright.sources.folders import Folder
+from zonewright.sources.landing import landing_table, with_custom_fields
+from zonewright.sources.scratch import materialized, shared_folder
 
 CHANGES = "k long, v string, change_type string"
 
@@ -166,6 +169,24 @@ def test_a_landing_table_sets_aside_what_is_too_long_and_forgets_earlier_content
     assert_rows(landing_table(warehouse, name, declared).read())
 
 
+def test_custom_fields_extend_a_declaration_only_with_allowed_types(spark):
+    declared, delivered = StructType.fromDDL("flag varchar(1)"), StructType.fromDDL("extra double, flag string")
+    assert with_custom_fields(declared, delivered, ["double"]) == StructType.fromDDL("extra double, flag varchar(1)")
+    with pytest.raises(SchemaError, match="extra may not be double"):
+        with_custom_fields(declared, delivered, ["string"])
+
+
+def test_a_block_removes_its_own_copy_and_nothing_else_can_be_removed(spark, tmp_path):
+    with materialized(spark.range(3)) as rows:
+        file = Path(urlparse(rows.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists()
+    (tmp_path / "given").mkdir()
+    with pytest.raises(KeyError):
+        Folder(spark, str(tmp_path)).remove("given")
+    assert (tmp_path / "given").exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
     cluster.conf = {}

@@ -32,13 +32,14 @@ def _run(args: argparse.Namespace) -> Run:
 
 
 def _models(spark: SparkSession, args: argparse.Namespace) -> bool:
-    raw = RawTables(spark, args.data)
-    warehouse = raw.attach_to(Warehouse(spark, args.warehouse, args.environment))
+    raw, warehouse = RawTables(spark, args.data), Warehouse(spark, args.warehouse, args.environment)
+    if not args.stored_staging:
+        raw.attach_to(warehouse)
     specs = read_spec_folder(args.specs) if args.specs else mapping_specs(raw)
     if args.model:
-        run_with_upstream(warehouse, specs, args.model, _run(args))
+        run_with_upstream(warehouse, specs, args.model, _run(args), args.full_refresh)
         return True
-    outcomes = run_models(warehouse, specs, _run(args))
+    outcomes = run_models(warehouse, specs, _run(args), args.full_refresh)
     for outcome in outcomes:
         print(outcome.model_name, outcome.status, outcome.row_count, outcome.message, sep="\t")
     return all(outcome.status == BUILT for outcome in outcomes)
@@ -51,7 +52,8 @@ def _job_options(job: Job, args: argparse.Namespace) -> dict[str, Any]:
     if args.warehouse or args.environment:
         default = parameters["environment"].default if "environment" in parameters else Environment()
         options["environment"] = Environment(args.environment or default.name, args.warehouse)
-    if args.batch_id or args.since or args.until:
+    # A lasting warehouse never gets a job's catch-up schedule, which would replay old batches over new rows.
+    if args.batch_id or args.since or args.until or (args.warehouse and "loads" in parameters):
         load = Load(_run(args), args.since, args.until)
         options.update({"load": load} if "load" in parameters else {"loads": [load]})
     if args.interval:
@@ -72,9 +74,12 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _table(spark: SparkSession, args: argparse.Namespace) -> bool:
-    table = Warehouse(spark, args.warehouse, args.environment).table(args.name)
+    warehouse = Warehouse(spark, args.warehouse, args.environment)
+    table = warehouse.table(args.name)
     if args.compact:
         table.compact()
+    if args.publish:
+        warehouse.publish(args.name)
     print("columns", table.schema.simpleString(), sep="\t")
     print("runs", *table.batch_ids, sep="\t")
     for folder in table.unused_folders():
@@ -101,6 +106,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_place(models, required=True)
     models.add_argument("--model", help="run only this model and those that it reads")
     models.add_argument("--specs", type=Path, help="folder of YAML, JSON or workbook specs, instead of the spec tables")
+    models.add_argument("--stored-staging", action="store_true", help="read what the job refresh_staging keeps")
+    models.add_argument("--full-refresh", action="store_true", help="build the models as on a first run")
     models.set_defaults(command=_models)
 
     job = commands.add_parser(
@@ -124,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("name", help="a model's name, or schema.table")
     _add_place(table, required=True)
     table.add_argument("--compact", action="store_true", help="first rewrite it into few files")
+    table.add_argument("--publish", action="store_true", help="show it in Spark's catalog from now on")
     table.set_defaults(command=_table)
     return parser
 

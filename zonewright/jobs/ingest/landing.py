@@ -6,14 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zonewright.functions.times import day_of
 from zonewright.jobs.raw import LOADED_AT, UPDATED_AT, RawTables
-from zonewright.jobs.schemas import business_columns, declared_schema
+from zonewright.jobs.schemas import CUSTOM_FIELD_TYPES, business_columns, declared_schema
 from zonewright.operators.history import compact
 from zonewright.run import Run
 from zonewright.sources.extracts import LOAD_DAY
-from zonewright.sources.landing import landing_table, with_delivered_columns
+from zonewright.sources.landing import landing_table, with_custom_fields
 from zonewright.sources.table import Table
 from zonewright.sources.warehouse import DEV, Environment
 
@@ -21,11 +22,21 @@ from zonewright.sources.warehouse import DEV, Environment
 BOOKKEEPING_COLUMNS = ("lastmodifieddate", "lastmodifiedbyid", "systemmodstamp", "lastactivitydate")
 
 
-def replace_lead_landing(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
-    """Create or replace an environment's wide lead landing table, and report what each load day holds."""
+def replace_lead_landing(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, columns: str | None = None
+) -> DataFrame:
+    """Create or replace an environment's wide lead landing table, and report what each load day holds.
+
+    The table has the declared lead columns and the delivery's custom fields, or exactly the ``columns``
+    given as DDL. Rows with text beyond a declared length are set aside.
+    """
     warehouse, name = environment.open(spark), "{Environment}_landing.lead"
     delivered = RawTables(spark, data_dir).as_delivered("lead_landing")
-    landing_table(warehouse, name, with_delivered_columns(declared_schema("lead_landing"), delivered.schema), delivered)
+    if columns:
+        declared = StructType.fromDDL(columns)
+    else:
+        declared = with_custom_fields(declared_schema("lead_landing"), delivered.schema, CUSTOM_FIELD_TYPES)
+    landing_table(warehouse, name, declared, delivered)
     return warehouse.read(name).groupBy(*LOAD_DAY).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("id").alias("id_count"),

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
-from zonewright.jobs.raw import ORIGINS, UPDATED_AT, VERSION_ORDER, RawTables
+from zonewright.jobs.raw import ORIGINS, UPDATED_AT, VERSION_ORDER, RawTables, staging_name
+from zonewright.jobs.schedule import JUNE_APART, Load
+from zonewright.jobs.schemas import ENTITIES
+from zonewright.operators.audit import Audit
+from zonewright.operators.changes import if_newer
 from zonewright.operators.mapping import TargetColumn
 from zonewright.operators.quality import ORIGINAL_TEXT
 from zonewright.operators.staging import latest_per_key, staging_select, stamp_lineage
-from zonewright.plans.loads import load_typed
-from zonewright.plans.models import StagingSpec, staging_model
+from zonewright.plans.loads import load_typed, upsert_batch
+from zonewright.session import small_frame
 from zonewright.sources.warehouse import DEV, Environment
 
-STAGED_LEAD_COLUMNS = ("id", "isdeleted", "company", "country", "status", "annualrevenue", "ownerid", "createddate")
+CORE_LEAD_COLUMNS = ("id", "isdeleted", "company", "country", "status", "annualrevenue", "ownerid", "createddate")
 
 # The types that the text columns of the legacy CRM stand for.
 LEGACY_TYPES = (
@@ -32,8 +39,8 @@ def landed_accounts(spark: SparkSession, data_dir: str, environment: Environment
 
 
 def narrowed_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed lead row, with just the columns that staging keeps."""
-    return staging_select(RawTables(spark, data_dir).landing("lead", all_columns=True), STAGED_LEAD_COLUMNS)
+    """Every landed lead row, with just the core columns of the wide table."""
+    return staging_select(RawTables(spark, data_dir).landing("lead", all_columns=True), CORE_LEAD_COLUMNS)
 
 
 def prospects_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +55,25 @@ def latest_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lead staging model: the chosen columns of each lead's newest version, with its lineage."""
-    spec = StagingSpec(*ORIGINS["lead"], key="id", order=VERSION_ORDER, columns=STAGED_LEAD_COLUMNS)
-    return staging_model(RawTables(spark, data_dir).landing("lead"), spec)
+    """The lead staging model: every landed column of each lead's newest version, with its lineage."""
+    return RawTables(spark, data_dir).staged("lead", all_columns=True)
+
+
+def refresh_staging(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = JUNE_APART
+) -> DataFrame:
+    """Keep the staging models as stored tables, each load merging in only the rows that it delivered.
+
+    Models that read these tables need not rank the whole landed history on every run. Returns how many
+    records each load inserted and updated in each of them.
+    """
+    raw, warehouse, report = RawTables(spark, data_dir), environment.open(spark), []
+    for load, entity in product(loads, ENTITIES):
+        table = warehouse.table(staging_name(entity))
+        batch = raw.narrowed(load.delivered).staged(entity, all_columns=True)
+        counts = upsert_batch(table, batch, "id", load.run, Audit("staging"), replace=if_newer(VERSION_ORDER))
+        report.append((load.run.batch_id, entity, counts.inserted, counts.updated))
+    return small_frame(spark, report, "batch_id string, entity string, inserted long, updated long")
 
 
 def cast_legacy_leads(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewright.functions.keys import hash_key
-from zonewright.jobs.raw import UPDATED_AT, RawTables
+from zonewright.jobs.raw import UPDATED_AT, RawTables, staging_name
 from zonewright.jobs.schedule import TWO_MONTHLY, Load
 from zonewright.operators.changes import ChangeCounts, above_mark
 from zonewright.operators.joins import lookup_join
@@ -129,7 +129,7 @@ def map_leads(leads: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFr
 
 
 def _mapped_from_staging(warehouse: Warehouse) -> DataFrame:
-    return map_leads(*[warehouse.read(f"{{Environment}}_staging.{entity}") for entity in ("lead", "user", "account")])
+    return map_leads(*[warehouse.read(staging_name(entity)) for entity in ("lead", "user", "account")])
 
 
 def _conformed_tables(warehouse: Warehouse) -> tuple[Table, Table]:

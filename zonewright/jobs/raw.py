@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,11 @@ def latest(landing: DataFrame) -> DataFrame:
     return latest_per_key(landing.where("id IS NOT NULL"), "id", VERSION_ORDER)
 
 
+def staging_name(entity: str) -> str:
+    """The name by which models read an entity's current records."""
+    return f"{{Environment}}_staging.{entity}"
+
+
 def is_live() -> Column:
     """True unless a record is flagged as deleted. Apply it to current versions only."""
     return F.expr("isdeleted IS NOT TRUE")
@@ -115,10 +120,13 @@ class RawTables:
         )
 
     def attach_to(self, warehouse: Warehouse, all_columns: bool = True) -> Warehouse:
-        """Make each entity readable as ``{Environment}_landing.<entity>`` and ``{Environment}_staging.<entity>``."""
+        """Make each entity readable as ``{Environment}_landing.<entity>`` and ``{Environment}_staging.<entity>``.
+
+        Files are listed when a name is first read, so all the models of a run see the same deliveries.
+        """
         for entity in ENTITIES:
-            warehouse.define(f"{{Environment}}_landing.{entity}", partial(self.landing, entity, all_columns))
-            warehouse.define(f"{{Environment}}_staging.{entity}", partial(self.staged, entity, all_columns))
+            warehouse.define(f"{{Environment}}_landing.{entity}", cache(partial(self.landing, entity, all_columns)))
+            warehouse.define(staging_name(entity), cache(partial(self.staged, entity, all_columns)))
         return warehouse
 
     def _path(self, name: str) -> str:

@@ -14,8 +14,11 @@ _LOAD_COLUMNS = """
     load_datetime timestamp_ntz, sfk_record_create_dt timestamp_ntz, sfk_record_update_dt timestamp_ntz,
     input_file_name string, is_active varchar(1), row_seq long"""
 
-# The business columns of each landing table. Leads come with over a hundred custom fields besides these;
-# no job reads those by name, so they are taken as delivered.
+# Leads come with over a hundred custom fields, which the CRM's users add to and no job reads by name.
+# They are declared by this rule: any further column is one, provided that it has one of these types.
+CUSTOM_FIELD_TYPES = ("string", "boolean", "timestamp_ntz", "decimal(38,0)", "decimal(38,16)")
+
+# The business columns that each landing table must have.
 _LANDING_COLUMNS = {
     "lead": """
         id string, isdeleted boolean, masterrecordid string, bf_leadid__c string,

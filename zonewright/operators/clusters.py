@@ -23,19 +23,26 @@ def links_by_shared_value(records: DataFrame, label: str, values: Sequence[Colum
     return lookup_join(held, hubs.where("holders > 1"), ["kind", "value"], "inner").where("a <> b").select("a", "b")
 
 
-def _distinct_links(links: DataFrame) -> DataFrame:
-    return materialize(links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """For each linked ``node``, a ``leader``: its best-ranked neighbour or that one's, whichever ranks better.
+
+    All the nodes around a hub choose between the same two, so a star of any size merges in one pass.
+    """
 
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("rank"), F.col(node).alias("label"))
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked ``node``, a nearby ``leader`` that many of its neighbours choose too."""
+    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    choices = both_ways.groupBy("node").agg(F.min(ranked("neighbour"))["label"].alias("choice"))
+    onward = lookup_join(choices, choices.toDF("choice", "next_choice"), "choice")
+    return onward.select("node", F.least(ranked("choice"), ranked("next_choice"))["label"].alias("leader"))
 
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("label"))
 
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best"))
-    choices = offers.groupBy("node").agg(F.min("best")["label"].alias("choice"))
-    return materialize(lookup_join(choices, choices.toDF("choice", "leader"), "choice").select("node", "leader"))
+def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct links that remain once every node is replaced by its leader."""
+    for end in ("a", "b"):
+        links = lookup_join(links, leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+    return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _component_roots(links: DataFrame) -> DataFrame:
@@ -45,14 +52,11 @@ def _component_roots(links: DataFrame) -> DataFrame:
     whatever its shape or labels (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
     Contractions", 2018). No step gathers a node's neighbours, so a hub of any size is harmless.
     """
-    links = _distinct_links(links)
+    links = materialize(links.where("a <> b").select("a", "b"))
     passes = []
     while not links.isEmpty():
-        leaders = _leaders(links, seed=len(passes))
-        passes.append(leaders)
-        for end in ("a", "b"):
-            links = lookup_join(links, leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
-        links = _distinct_links(links)
+        passes.append(materialize(_leaders(links, seed=len(passes))))
+        links = materialize(_contracted(links, passes[-1]))
     roots = passes.pop() if passes else links.toDF("node", "leader")
     for leaders in reversed(passes):
         followed = lookup_join(leaders, roots.toDF("leader", "root"), "leader")

@@ -37,12 +37,12 @@ class Outcome(NamedTuple):
 OUTCOME_SCHEMA = "model_name string, table_zone string, status string, row_count long, message string"
 
 
-def run_model(warehouse: Warehouse, spec: ModelSpec, run: Run) -> DataFrame:
+def run_model(warehouse: Warehouse, spec: ModelSpec, run: Run, full_refresh: bool = False) -> DataFrame:
     """Build one model from the tables that it names, store it under its own name, and return its rows.
 
     A ``table`` is replaced whole, an ``incremental`` model is upserted by its key, and a ``view`` stores
-    nothing and is computed by whoever reads it. A faulty spec, or SQL in it that Spark cannot resolve,
-    raises :class:`SpecError` before anything is written.
+    nothing and is computed by whoever reads it. A ``full_refresh`` ignores the stored rows and replaces them.
+    A faulty spec, or SQL in it that Spark cannot resolve, raises :class:`SpecError` before anything is written.
     """
     spec.validate()
 
@@ -58,24 +58,28 @@ def run_model(warehouse: Warehouse, spec: ModelSpec, run: Run) -> DataFrame:
         rows = batch(None).drop(CHANGE_TYPE)
         warehouse.define(spec.name, lambda: batch(None).drop(CHANGE_TYPE))
         return rows
-    if spec.stored_as == INCREMENTAL:
+    if full_refresh:
+        table.replace(batch(None).drop(CHANGE_TYPE), run)
+    elif spec.stored_as == INCREMENTAL:
         store_changes(table, batch(table.read_if_exists()), spec.key, run)
     else:
         table.replace(batch(table.read_if_exists()).drop(CHANGE_TYPE), run)
     return table.read()
 
 
-def run_with_upstream(warehouse: Warehouse, specs: Sequence[ModelSpec], model: str, run: Run) -> DataFrame:
+def run_with_upstream(
+    warehouse: Warehouse, specs: Sequence[ModelSpec], model: str, run: Run, full_refresh: bool = False
+) -> DataFrame:
     """Run the models that ``model`` reads and then the model itself. The first error stops the run."""
     needed = _in_build_order(specs, [model])
     for spec in needed:
         spec.validate()
     for spec in needed[:-1]:
-        run_model(warehouse, spec, run)
-    return run_model(warehouse, needed[-1], run)
+        run_model(warehouse, spec, run, full_refresh)
+    return run_model(warehouse, needed[-1], run, full_refresh)
 
 
-def run_models(warehouse: Warehouse, specs: Sequence[ModelSpec], run: Run) -> list[Outcome]:
+def run_models(warehouse: Warehouse, specs: Sequence[ModelSpec], run: Run, full_refresh: bool = False) -> list[Outcome]:
     """Run every model after those that it reads, carrying on past broken ones.
 
     A model that fails leaves its table as it was, and the models that read it are skipped. Repeating the
@@ -88,7 +92,7 @@ def run_models(warehouse: Warehouse, specs: Sequence[ModelSpec], run: Run) -> li
         if missing:
             outcome = Outcome(spec.name, spec.zone, SKIPPED, message=f"{', '.join(missing)} was not built")
         else:
-            outcome = _attempt(warehouse, spec, run)
+            outcome = _attempt(warehouse, spec, run, full_refresh)
         if outcome.status == BUILT:
             unbuilt.remove(spec.name.lower())
         else:
@@ -116,9 +120,9 @@ def dry_run(
     return buildable
 
 
-def _attempt(warehouse: Warehouse, spec: ModelSpec, run: Run) -> Outcome:
+def _attempt(warehouse: Warehouse, spec: ModelSpec, run: Run, full_refresh: bool) -> Outcome:
     try:
-        rows = run_model(warehouse, spec, run).count()
+        rows = run_model(warehouse, spec, run, full_refresh).count()
     except (LoadError, PySparkException, Py4JJavaError) as error:
         return Outcome(spec.name, spec.zone, FAILED, message=_summary(error))
     return Outcome(spec.name, spec.zone, BUILT, rows, f"stored as {spec.stored_as}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VarcharType
@@ -28,10 +30,16 @@ def stored_schema(declared: StructType) -> StructType:
     return StructType([_as_stored(field) for field in declared])
 
 
-def with_delivered_columns(declared: StructType, delivered: StructType) -> StructType:
-    """Extend a declaration by the further columns of a delivery that agrees with it, in delivered order."""
+def with_custom_fields(declared: StructType, delivered: StructType, allowed_types: Collection[str]) -> StructType:
+    """Extend a declaration by the further columns of a delivery that agrees with it, in delivered order.
+
+    A further column must have one of the allowed types.
+    """
     check_schema(delivered, declared)
     fields = {field.name.lower(): field for field in declared}
+    custom = {field.name: field.dataType.simpleString() for field in delivered if field.name.lower() not in fields}
+    if faults := [f"{name} may not be {kind}" for name, kind in custom.items() if kind not in allowed_types]:
+        raise SchemaError("; ".join(faults))
     return StructType([fields.get(field.name.lower(), field) for field in delivered])
 
 

@@ -90,12 +90,16 @@ class Warehouse:
                 return self.spark.table(candidate)
         raise MissingTableError(f"there is no table, model or view called {resolved}")
 
+    def publish(self, table: str) -> None:
+        """Show a stored table in Spark's catalog, where it follows all later loads."""
+        self._publish(table, table_query(self.table(table)))
+
     def publish_view(
         self, name: str, table: str, columns: Sequence[str], renames: Mapping[str, str] | None = None
     ) -> None:
         """Create or replace a catalog view of a stored table. It holds no rows and shows later loads."""
         shown = [f"{quoted(column)} AS {quoted((renames or {}).get(column, column))}" for column in columns]
-        self._publish(table, table_query(self.table(table)))
+        self.publish(table)
         self._publish(name, f"SELECT {', '.join(shown)} FROM {self.catalog_name(table)}")
 
     def _publish(self, name: str, query: str) -> None:
