@@ -8,13 +8,15 @@ from hashlib import md5
 import pandas as pd
 import pytest
 
-from tests.support import assert_rows, day, plan
+from tests.support import assert_rows, bag, day, plan
 from zonewright import ModelSpec, Run, run_model, run_models, run_with_upstream
 from zonewright.errors import BatchKeyError, MissingTableError, SpecError
 from zonewright.jobs.modelling.spec_models import run_all_models
 from zonewright.operators.changes import changes_between
-from zonewright.operators.mapping import union_sources
+from zonewright.operators.mapping import derived_source, union_sources
+from zonewright.operators.timeline import SLICE_ROWS_SETTING
 from zonewright.plans.models import build_model
+from zonewright.plans.relations import derived_relations
 from zonewright.plans.runner import dry_run
 from zonewright.plans.spec import Input, Join
 from zonewright.plans.spec_files import read_spec_folder, spec_from_workbook
@@ -210,6 +212,25 @@ def test_a_faulty_spec_is_explained_and_writes_nothing(warehouse, sources, base,
     assert not warehouse.table(base["name"]).exists
 
 
+def test_a_numbering_relation_gives_the_rows_of_its_sql_with_a_hot_key_in_slices(spark, configure):
+    configure({SLICE_ROWS_SETTING: "20"})
+    rows = spark.range(600).selectExpr("id", "nullif(greatest(id % 9, 5), 5) AS who", "nullif(id % 7, 0) AS at")
+    query = "select a.*, ROW_NUMBER() over (partition by a.who\n order by at, a.id) as n from a"
+    numbered = derived_relations(f"Numbered as ({query}),", {"a": rows}, "dev")["numbered"]
+    as_written = derived_source({"a": rows}, query)
+    assert (numbered.dtypes, bag(numbered)) == (as_written.dtypes, bag(as_written))
+    assert "_slice" in plan(numbered)
+
+
+def test_a_definition_may_hold_several_relations_nested_queries_and_comments(spark):
+    definition = """-- first (of two
+        one AS (WITH x AS (SELECT id FROM a), y AS (SELECT id, '), z AS (' AS text FROM x) SELECT * FROM y),
+        /* last, */ two AS (SELECT *, row_number() OVER (PARTITION BY text ORDER BY id DESC) AS n FROM one)"""
+    derived = derived_relations(definition, {"a": spark.range(2)}, "dev")
+    assert list(derived) == ["one", "two"]
+    assert_rows(derived["two"].select("id", "n"), (1, 1), (0, 2))
+
+
 def test_a_model_that_fails_while_running_stops_only_those_that_read_it(warehouse, sources):
     failing = spec(PARTY, ["inputs", 0, "filter"], None)
     reading_itself = spec({**COUNTRY, "name": "loop"}, ["inputs", 0, "table"], "loop")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonewright.jobs.raw import RawTables
 from zonewright.jobs.schedule import ONCE, QUARTERLY, Load
 from zonewright.operators.changes import CHANGE_TYPE
-from zonewright.plans.models import build_model, model_rows
+from zonewright.plans.models import build_model
 from zonewright.plans.spec import ModelSpec
 from zonewright.plans.spec_files import read_spec_file
 from zonewright.sources.scratch import materialize
@@ -42,7 +42,7 @@ def golden_firm_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, upstream, spec = RawTables(spark, data_dir), _spec("all_firms"), _spec("golden_firm")
 
     def batch(load: Load, target: DataFrame | None) -> DataFrame:
-        firms = model_rows(upstream, _staged(upstream, raw.narrowed(load.seen)))
+        firms = build_model(upstream, _staged(upstream, raw.narrowed(load.seen)), None, load.run)
         return build_model(spec, {upstream.name: firms}, target, load.run)
 
     first, second = QUARTERLY

@@ -31,6 +31,7 @@ KEYLESS_LEAD = "{Environment}_landing.lead_keyless"
 CONTACT_CHANGES = "{Environment}_sanitized.contact_change"
 
 CURRENT_LEAD_COLUMNS = ("id", "status", "ownerid", "email", "company", "isdeleted")
+STREAMED_LEAD_COLUMNS = (*CURRENT_LEAD_COLUMNS, *VERSION_ORDER, "input_file_name")
 
 
 def _update_manifest(manifest: Table, lines: DataFrame, new_lines: DataFrame, run: Run) -> None:
@@ -83,14 +84,14 @@ def stream_audited_upsert(
 
     Rows without an id are set aside, with the name of the file that brought them.
     """
-    warehouse, columns = environment.open(spark), [*CURRENT_LEAD_COLUMNS, *VERSION_ORDER]
+    warehouse = environment.open(spark)
 
     def upsert(leads: DataFrame, run: Run) -> None:
         warehouse.table(KEYLESS_LEAD).append(leads.where("id IS NULL"), run)
-        batch = latest(leads).select(crm_key().alias("sales_lead_row_id"), *columns)
+        batch = latest(leads).select(crm_key().alias("sales_lead_row_id"), "*")
         upsert_batch(warehouse.table(CURRENT_LEAD), batch, "id", run, Audit(), replace=if_newer(VERSION_ORDER))
 
-    stream = RawTables(spark, data_dir).landing_stream("lead").select(*columns, "input_file_name")
+    stream = RawTables(spark, data_dir).landing_stream("lead").select(*STREAMED_LEAD_COLUMNS)
     Feed(warehouse, "current_leads", interval).each_batch(stream, upsert).awaitTermination()
     return warehouse.read(CURRENT_LEAD).selectExpr(
         "sales_lead_row_id",

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 from zonewright.errors import LookupTooLargeError
 from zonewright.functions.keys import EXACT_JSON
 from zonewright.functions.names import Names, as_list, quoted
-from zonewright.functions.times import instant, seconds_between, whole_seconds_between
+from zonewright.functions.times import instant, whole_seconds_between
 from zonewright.operators.cuts import Cuts, position
 
 Side = Literal["existing", "incoming"]
@@ -144,15 +144,14 @@ def join_within(starts: DataFrame, events: DataFrame, span: Span) -> DataFrame:
     Time is cut into cells of the span's length, and a start is filed under its own cell and the next.
     A busy key is thereby split, and a start meets only the events near it.
     """
-    seconds = span.length.total_seconds()
 
     def cell(time: str) -> Column:
-        return F.floor(whole_seconds_between(instant(date.min), time) / seconds)
+        return F.floor(whole_seconds_between(instant(date.min), time) / span.length.total_seconds())
 
     waiting = starts.dropna(subset=span.start)
     waiting = waiting.withColumn("_cell", F.explode(F.array(cell(span.start), cell(span.start) + 1)))
     pairs = waiting.join(events.withColumn("_cell", cell(span.at)), [span.key, "_cell"])
-    return pairs.where(seconds_between(span.start, span.at).between(0, seconds)).drop("_cell")
+    return pairs.where(F.col(span.at).between(F.col(span.start), F.col(span.start) + span.length)).drop("_cell")
 
 
 def pair_with_each(df: DataFrame, dimension: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +18,6 @@ ORIGINAL_TEXT = "original_text"
 CAST_REPORT = (FAILED_COLUMNS, ORIGINAL_TEXT)
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """An array of the names whose condition is true, in the given order."""
-    names = F.array(*[F.when(condition, name) for name, condition in conditions.items()])
-    return F.array_compact(names.cast("array<string>"))
-
-
 def listed_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, joined by commas. Null if there is none."""
     return F.nullif(F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()]), F.lit(""))
@@ -32,8 +28,9 @@ def split_by_rules(df: DataFrame, breaks: Mapping[str, Column]) -> tuple[DataFra
 
     ``breaks`` maps a rule's name to the condition under which a row breaks it. A null condition passes.
     """
-    broken = names_where(breaks)
-    return df.where(F.size(broken) == 0), df.where(F.size(broken) > 0).withColumn(BROKEN_RULES, broken)
+    breaks_any = reduce(or_, breaks.values(), F.lit(False)).eqNullSafe(True)
+    names = F.array(*[F.when(condition, name) for name, condition in breaks.items()]).cast("array<string>")
+    return df.where(~breaks_any), df.where(breaks_any).withColumn(BROKEN_RULES, F.array_compact(names))
 
 
 def cast_with_failures(df: DataFrame, contract: Sequence[TargetColumn]) -> DataFrame:

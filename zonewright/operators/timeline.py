@@ -12,8 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from zonewright.functions.names import Names, as_list
+from zonewright.functions.names import Names, as_list, quoted
 from zonewright.operators.cuts import Cuts, position
+from zonewright.sources.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.zonewright.sliceRows"
 DEFAULT_SLICE_ROWS = 25_000
@@ -99,6 +100,14 @@ class Timeline:
         )
 
 
+def number_rows(df: DataFrame, key: Names, order: Names, name: str) -> DataFrame:
+    """Add ``row_number()`` by key and ascending order, however many rows a key has."""
+    placed = df.select("*", position(*as_list(key)).alias("_key"), position(*as_list(order)).alias("_order"))
+    placed = materialize(placed)
+    numbered = Timeline(placed, "_key", "_order").with_running_sum(placed, "_number", F.lit(1))
+    return numbered.select(*map(quoted, df.columns), F.col("_number").cast("int").alias(name))
+
+
 def _last_before(summary: Column, slices: WindowSpec) -> Column:
     return F.last(summary, ignorenulls=True).over(slices.rowsBetween(Window.unboundedPreceding, -1))
 

@@ -9,13 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewright.functions.merge_rules import merge_max, merge_min, merge_precedence
-from zonewright.operators.changes import CHANGE_TYPE, STORED, incremental_filter, with_stored
+from zonewright.operators.changes import CHANGE_TYPE, with_stored
 from zonewright.operators.joins import overlay_existing, theta_join
 from zonewright.operators.mapping import (
     cast_to_contract,
-    derived_source,
     fill_unmapped,
-    filter_source,
     map_columns,
     order_by_ordinal,
     surrogate_key,
@@ -23,9 +21,9 @@ from zonewright.operators.mapping import (
 )
 from zonewright.operators.merging import merge_group_by
 from zonewright.operators.staging import latest_per_key, staging_select, stamp_lineage
-from zonewright.plans.spec import GROUP_BY, MAX, MIN, THIS, Branch, ModelSpec
+from zonewright.plans.relations import model_relations
+from zonewright.plans.spec import GROUP_BY, MAX, MIN, Branch, ModelSpec
 from zonewright.run import Run
-from zonewright.session import small_frame
 
 _PLAIN_RULES = {MAX: merge_max, MIN: merge_min}
 
@@ -49,29 +47,6 @@ def staging_model(landing: DataFrame, spec: StagingSpec) -> DataFrame:
     return stamp_lineage(latest_per_key(rows, spec.key, spec.order), spec.system, spec.table, spec.key, spec.order[0])
 
 
-def model_relations(
-    spec: ModelSpec, tables: Mapping[str, DataFrame], target: DataFrame | None, environment: str
-) -> dict[str, DataFrame]:
-    """The filtered inputs and the relations derived from them, by lower-case alias.
-
-    ``tables`` holds a DataFrame for each table name, spelt as in the spec. Filters and derived relations
-    may read the inputs before them, and the model's own stored rows as ``this``.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    relations = {THIS: small_frame(spark, [], spec.declared_schema()) if target is None else target}
-    for source in spec.inputs:
-        rows = relations[THIS] if source.table == THIS else tables[source.table]
-        if source.mark:
-            rows = incremental_filter(rows, target, source.mark, source.stored_mark)
-        alias = source.alias.lower()
-        relations[alias] = filter_source(rows, source.filter, environment, alias, relations)
-    definitions = "\n, ".join(text.strip().rstrip(",") for text in spec.derived)
-    return relations | {
-        name: derived_source(relations, f"WITH {definitions}\nSELECT * FROM {name}", environment)
-        for name in spec.derived_names
-    }
-
-
 def joined_branch(branch: Branch, relations: Mapping[str, DataFrame]) -> DataFrame:
     """A branch's driving relation with its joins, every table still going by its alias."""
     rows = relations[branch.relation.lower()].alias(branch.relation)
@@ -118,27 +93,25 @@ def _merged(spec: ModelSpec, branch: Branch, joined: DataFrame, existing: DataFr
     return merge_group_by(rows, keys, rules)
 
 
-def model_rows(
-    spec: ModelSpec, tables: Mapping[str, DataFrame], target: DataFrame | None = None, environment: str = "dev"
-) -> DataFrame:
-    """A model's business rows: its branches mapped, cast, stacked and keyed.
+def model_batch(spec: ModelSpec, relations: Mapping[str, DataFrame], target: DataFrame | None, run: Run) -> DataFrame:
+    """A model's branches mapped, cast, stacked, keyed, audited against ``target``, ordered and tagged.
 
     The cast follows the merge, because text and numbers order differently, and precedes the union, which
     would otherwise have to find one type for what the systems deliver.
     """
-    spec.validate()
-    relations = model_relations(spec, tables, target, environment)
     branches = [mapped_branch(spec, branch, relations) for branch in spec.branches]
     rows = union_sources(cast_to_contract(branch, spec.contract) for branch in branches)
-    return surrogate_key(rows, spec.key) if spec.generates_key else rows
+    if spec.generates_key:
+        rows = surrogate_key(rows, spec.key)
+    audit = spec.audit
+    audited = with_stored(rows, target, spec.key, audit.carried).withColumns(audit.columns(run))
+    ordered = order_by_ordinal(audited, spec.contract + audit.contract, spec.key if spec.generates_key else None)
+    return staging_select(audited, [*ordered.columns, CHANGE_TYPE])
 
 
 def build_model(
     spec: ModelSpec, tables: Mapping[str, DataFrame], target: DataFrame | None, run: Run, environment: str = "dev"
 ) -> DataFrame:
-    """The batch of a sanitized, conformed or plain model: audited against ``target``, ordered and tagged."""
-    audit = spec.audit
-    rows = with_stored(model_rows(spec, tables, target, environment), target, spec.key, audit.carried)
-    audited = rows.withColumns(audit.columns(run)).drop(STORED)
-    ordered = order_by_ordinal(audited, spec.contract + audit.contract, spec.key if spec.generates_key else None)
-    return staging_select(audited, [*ordered.columns, CHANGE_TYPE])
+    """The batch of a sanitized, conformed or plain model, from a DataFrame for each table that it names."""
+    spec.validate()
+    return model_batch(spec, model_relations(spec, tables, target, environment), target, run)

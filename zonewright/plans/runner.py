@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 from zonewright.errors import LoadError, MissingTableError, SpecError
 from zonewright.operators.changes import CHANGE_TYPE
 from zonewright.plans.loads import store_changes
-from zonewright.plans.models import build_model, model_relations
+from zonewright.plans.models import build_model, model_batch
+from zonewright.plans.relations import model_relations
 from zonewright.plans.spec import INCREMENTAL, VIEW, ModelSpec
 from zonewright.run import Run
 from zonewright.sources.warehouse import Warehouse
@@ -44,21 +46,19 @@ def run_model(warehouse: Warehouse, spec: ModelSpec, run: Run, full_refresh: boo
     nothing and is computed by whoever reads it. A ``full_refresh`` ignores the stored rows and replaces them.
     A faulty spec, or SQL in it that Spark cannot resolve, raises :class:`SpecError` before anything is written.
     """
-    spec.validate()
 
     def batch(target: DataFrame | None) -> DataFrame:
-        try:
-            tables = {name: warehouse.read(name) for name in spec.table_names}
-            return build_model(spec, tables, target, run, warehouse.environment)
-        except (AnalysisException, MissingTableError) as error:
-            raise SpecError(spec.name, [_summary(error)]) from error
+        with _faults_of(spec):
+            return build_model(spec, _tables(warehouse, spec), target, run, warehouse.environment)
 
     table = warehouse.table(spec.name)
     if spec.stored_as == VIEW:
         rows = batch(None).drop(CHANGE_TYPE)
         warehouse.define(spec.name, lambda: batch(None).drop(CHANGE_TYPE))
         return rows
-    if full_refresh:
+    if table.has_taken(run):
+        log.info("%s has already taken run %s", spec.name, run.batch_id)
+    elif full_refresh:
         table.replace(batch(None).drop(CHANGE_TYPE), run)
     elif spec.stored_as == INCREMENTAL:
         store_changes(table, batch(table.read_if_exists()), spec.key, run)
@@ -111,15 +111,31 @@ def dry_run(
     buildable = []
     for spec in _in_build_order(specs, [model] if model else [spec.name for spec in specs]):
         try:
-            run_model(warehouse, replace(spec, materialization=VIEW), Run())
+            with _faults_of(spec):
+                relations = model_relations(spec, _tables(warehouse, spec), None, warehouse.environment)
+                batch = model_batch(spec, relations, None, Run())
         except LoadError as error:
             log.warning("%s is left out: %s", spec.name, error)
             continue
-        tables = {name: warehouse.read(name) for name in spec.table_names}
-        buildable.append((spec, model_relations(spec, tables, None, warehouse.environment)))
+        warehouse.define(spec.name, partial(batch.drop, CHANGE_TYPE))
+        buildable.append((spec, relations))
     return buildable
 
 
+def _tables(warehouse: Warehouse, spec: ModelSpec) -> dict[str, DataFrame]:
+    return {name: warehouse.read(name) for name in spec.table_names}
+
+
+@contextmanager
+def _faults_of(spec: ModelSpec) -> Iterator[None]:
+    """Validate a spec, and report the names and SQL that the block cannot resolve as further faults of it."""
+    spec.validate()
+    try:
+        yield
+    except (AnalysisException, MissingTableError) as error:
+        raise SpecError(spec.name, [_summary(error)]) from error
+
+
 def _attempt(warehouse: Warehouse, spec: ModelSpec, run: Run, full_refresh: bool) -> Outcome:
     try:
         rows = run_model(warehouse, spec, run, full_refresh).count()

@@ -30,13 +30,22 @@ THIS = "this"
 # The accepted spellings of a join type, and what Spark calls them.
 JOIN_TYPES = {"join": "inner", "inner join": "inner", "left join": "left", "left outer join": "left"}
 
-_DERIVED_NAME = re.compile(r"(?:\A|\)\s*,)\s*(\w+)\s+AS\s*\(", re.IGNORECASE)
+_COMMENT_OR_TEXT = re.compile(r"--[^\n]*|/\*.*?\*/|'(?:\\.|[^'\\])*'", re.DOTALL)
+_INNERMOST_BRACKETS = re.compile(r"\([^()]*\)")
 
 
 def _keyword(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def defined_names(definition: str) -> list[str]:
+    """The lower-case names in a comma list of ``name AS (SELECT ...)``, without those of nested queries."""
+    outline = _COMMENT_OR_TEXT.sub(" ", definition)
+    while (flatter := _INNERMOST_BRACKETS.sub(" ", outline)) != outline:
+        outline = flatter
+    return [part.split()[0].lower() for part in outline.split(",") if part.strip()]
+
+
 @dataclass(frozen=True)
 class Input:
     """A table or model under an alias. Its filter applies before any join, in every branch that uses it.
@@ -201,7 +210,7 @@ class ModelSpec:
     @property
     def derived_names(self) -> list[str]:
         """The names that ``derived`` defines, in lower case."""
-        return [name.lower() for text in self.derived for name in _DERIVED_NAME.findall(text)]
+        return [name for definition in self.derived for name in defined_names(definition)]
 
     def declared_schema(self) -> StructType:
         """The columns that the model promises, as far as they can be told even from a faulty spec."""

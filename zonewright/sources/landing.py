@@ -76,7 +76,8 @@ def landing_table(
         if MAX_LENGTH in field.metadata
     }
     accepted, rejected = split_by_rules(rows.to(schema), too_long)
-    warehouse.table(f"{name}_rejected").replace(rejected)
+    # Asking reads only the limited columns, and usually saves a second scan of all the others.
+    warehouse.table(f"{name}_rejected").replace(rejected.limit(0) if rejected.isEmpty() else rejected)
     table = warehouse.table(name, partition_by)
     table.replace(accepted)
     return table
