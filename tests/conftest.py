@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # Tests run each piece of generated code once, so the optimizing compiler would only cost time.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets two attempts, as it would get several on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -10,11 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# What the library's own writes run with in any session that has not chosen otherwise.
+WRITE_SETTINGS = {
+    # Split a hot join key even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # For wider rows a fused stage is one huge method, which is slow to compile and no faster to run.
+    "spark.sql.codegen.maxFields": "48",
+}
+
 RECOMMENDED_SETTINGS = {
+    **WRITE_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every column expression makes wide plans slow to build.

@@ -3,8 +3,21 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from zonewright.session import WRITE_SETTINGS, default_settings
+
+# Opening files is most of the work of writing small partitions, so those stay spread over the cores.
+_PARTITIONED_WRITE_SETTINGS = {**WRITE_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
+
+def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write Parquet to a folder that does not exist yet. A small partition gets one file, and a hot one is split."""
+    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+    with default_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if partition_by else WRITE_SETTINGS):
+        balanced.write.partitionBy(*partition_by).parquet(path)
 
 
 class Folder:

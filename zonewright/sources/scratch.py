@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewright.errors import LoadError
-from zonewright.sources.folders import Folder
+from zonewright.sources.folders import Folder, write_new
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,5 +50,5 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def _stored_in(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(f"{folder}/rows")
+    write_new(df, f"{folder}/rows")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")

@@ -34,7 +34,7 @@ from zonewright.operators.changes import (
 )
 from zonewright.run import Run
 from zonewright.session import default_settings, small_frame
-from zonewright.sources.folders import Folder
+from zonewright.sources.folders import Folder, write_new
 
 # Changes to an unpartitioned table wait beside it until they reach this share of its rows.
 MAX_RECENT_SHARE = 0.1
@@ -199,6 +199,8 @@ class Table:
         A partitioned table rewrites the partitions that lose a row. Any other table is rewritten only once
         enough changes have gathered, so a small batch costs a small write.
         """
+        if self.exists and not counts.total:
+            return dataclasses.replace(self.version, schema=schema.jsonValue())
         waiting, rewritten = counts.total, self._folders()
         if self.exists and self.version.recent:
             if key != self.version.key:
@@ -283,14 +285,7 @@ class Table:
     def _write(self, rows: DataFrame, folder: str | None = None) -> list[str]:
         """Write rows to a new folder, and return its partition folders."""
         folder = folder or self._data.new_name(_WRITE_PREFIX)
-        if not self.partition_by:
-            rows.write.parquet(f"{self.data_path}/{folder}")
-            return [folder]
-        # Rebalancing gives a small partition one file and splits a hot one. Opening files is most of the
-        # work of writing small partitions, so those stay spread over the cores.
-        with default_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-            balanced = rows.hint("rebalance", *self.partition_by)
-            balanced.write.partitionBy(*self.partition_by).parquet(f"{self.data_path}/{folder}")
+        write_new(rows, f"{self.data_path}/{folder}", self.partition_by)
         return self._data.find(folder + "/*=*" * len(self.partition_by))
 
 
