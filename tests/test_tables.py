@@ -11,13 +11,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_rows, bag
+from tests.support import assert_rows, bag, plan
 from zonewright import Run, Warehouse
 from zonewright.errors import BatchKeyError, ConcurrentLoadError, LoadError, MissingTableError, SchemaError
+from zonewright.operators.audit import Audit
 from zonewright.operators.changes import ChangeCounts
-from zonewright.plans.loads import upsert_batch
+from zonewright.plans.loads import plan_changes, upsert_batch
 from zonewright.sources.folders import Folder
 from zonewright.sources.landing import landing_table, with_custom_fields
+from zonewright.sources.layout import BUCKETS_SETTING
 from zonewright.sources.scratch import materialized, shared_folder
 
 CHANGES = "k long, v string, change_type string"
@@ -110,6 +112,36 @@ def test_waiting_changes_survive_an_append_and_a_compaction(large_table, frame):
     assert bag(large_table.read()) == before
 
 
+def test_a_bucketed_table_is_never_shuffled_by_a_load_or_a_reader(spark, warehouse, frame, configure):
+    configure({BUCKETS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables_before = spark.catalog.listTables()
+    for first, last in [(0, 100), (50, 150), (149, 152)]:
+        upsert_batch(warehouse.table("t"), spark.range(first, last).toDF("k"), "k", Run(), Audit())
+    table = warehouse.table("t")
+    assert table.version.recent and len(table.version.folders) == 2
+    assert "Exchange" not in plan(table.read())
+    assert plan(plan_changes(table, frame("k long", (1,)), "k", Run(), Audit())).count("Exchange") == 1
+    versions = [(k, 2 if 50 <= k < 100 or k == 149 else 1) for k in range(152)]
+    assert_rows(table.read().select("k", "record_version"), *versions)
+    assert spark.catalog.listTables() == tables_before
+
+
+@pytest.mark.parametrize(("partition_by", "buckets"), [((), 0), ("v", 0), ((), 4)], ids=["plain", "by_v", "bucketed"])
+def test_any_series_of_large_small_and_empty_batches_equals_a_dictionary(
+    spark, warehouse, frame, configure, partition_by, buckets
+):
+    configure({BUCKETS_SETTING: str(buckets), "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    draw, expected, keys = random.Random(2), {}, range(300)
+    for size, kinds in [(0, "u"), (200, "uud"), (90, "u"), (5, "u"), (0, "u"), (5, "ud"), (150, "ud")]:
+        tags = [{"u": "update", "d": "delete"}[kind] for kind in kinds]
+        rows = [(k, draw.choice(["a", "b", None]), draw.choice(tags)) for k in draw.sample(keys, size)]
+        warehouse.table("t", partition_by).upsert(frame(CHANGES, *rows), "k")
+        expected |= {k: v for k, v, _ in rows}
+        expected = {k: v for k, v in expected.items() if (k, v, "delete") not in rows}
+        joined = warehouse.read("t").join(spark.range(len(keys)).toDF("k"), "k", "left")
+        assert_rows(joined, *expected.items())
+
+
 def test_a_partitioned_upsert_moves_rows_and_rewrites_only_what_it_touches(warehouse, frame):
     table = warehouse.table("t", partition_by="v")
     table.replace(frame("k long, v string", (1, "a/b=c"), (2, None), (3, "still"), (4, "x {y}*")))

@@ -9,8 +9,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
-from operator import and_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -189,6 +187,6 @@ def overlay_existing(
         preferred = sides.pop(prefer if isinstance(prefer, str) else prefer[name])
         return F.coalesce(preferred, *sides.values())
 
-    same_key = reduce(and_, [F.col(quoted(name)) == F.col("_existing_key")[name] for name in key])
-    joined = splittable(lookup_join(df, known, same_key))
+    same_key = [F.col(quoted(name)) == F.col("_existing_key")[name] for name in key]
+    joined = splittable(df.join(splittable(known), same_key, "left"))
     return joined.withColumns({name: overlaid(name) for name in columns}).drop(*known.columns)

@@ -120,10 +120,11 @@ def refresh_periods(table: Table, history: History, delivered: DataFrame, tracke
     """
     if table.has_taken(run):
         return
+    key = [history.key, "version_no"]
     if not table.exists:
-        table.replace(validity_periods(history, tracked), run)
+        table.replace(validity_periods(history, tracked), run, key)
         return
-    touched, key = materialize(delivered.select(history.key).distinct()), [history.key, "version_no"]
+    touched = materialize(delivered.select(history.key).distinct())
 
     def of_touched(rows: DataFrame) -> DataFrame:
         return splittable(lookup_join(rows, touched, history.key, "left_semi"))

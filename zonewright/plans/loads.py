@@ -1,8 +1,8 @@
 """Ways of bringing a stored table up to date from a batch.
 
-Every function can be repeated with the same run after a stop at any point: tables that have taken the run
-ignore it, and where there are several tables they are written in an order that makes the rest come out
-the same.
+Every function can be repeated with the same run and batch after a stop at any point: tables that have taken
+the run ignore it, and where there are several tables they are written in an order that makes the rest come
+out the same.
 """
 
 from __future__ import annotations
@@ -130,7 +130,7 @@ def full_refresh(source: DataFrame, table: Table, unreadable: Table, spec: Incre
     """Rebuild an incremental model from its whole source, which also brings in what the mark skipped."""
     if table.has_taken(run):
         return
-    pending = table.prepare_replace(typed_rows(source, spec), notes=CAST_REPORT)
+    pending = table.prepare_replace(typed_rows(source, spec), spec.key, notes=CAST_REPORT)
     _log_unreadable(pending.batch(), spec.key, unreadable, run)
     table.commit(pending, run)
 

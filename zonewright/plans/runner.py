@@ -59,7 +59,7 @@ def run_model(warehouse: Warehouse, spec: ModelSpec, run: Run, full_refresh: boo
     if table.has_taken(run):
         log.info("%s has already taken run %s", spec.name, run.batch_id)
     elif full_refresh:
-        table.replace(batch(None).drop(CHANGE_TYPE), run)
+        table.replace(batch(None).drop(CHANGE_TYPE), run, spec.key if spec.stored_as == INCREMENTAL else ())
     elif spec.stored_as == INCREMENTAL:
         store_changes(table, batch(table.read_if_exists()), spec.key, run)
     else:

@@ -3,31 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-from zonewright.session import WRITE_SETTINGS, default_settings
-
-# Opening files is most of the work of writing small partitions, so those stay spread over the cores.
-_PARTITIONED_WRITE_SETTINGS = {**WRITE_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
-
-def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet to a folder that does not exist yet. A small partition gets one file, and a hot one is split."""
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    with default_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if partition_by else WRITE_SETTINGS):
-        balanced.write.partitionBy(*partition_by).parquet(path)
+from pyspark.sql import SparkSession
 
 
 class Folder:
     """A folder on HDFS, an object store or local disk. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._own_names: set[str] = set()
         self._hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        location = self._hadoop_path(path)
+        self._files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        # The catalog would look for a relative path somewhere else than a reader does.
+        self.path = self._files.makeQualified(location).toString()
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -9,7 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewright.errors import LoadError
-from zonewright.sources.folders import Folder, write_new
+from zonewright.sources.folders import Folder
+from zonewright.sources.layout import Layout
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,5 +51,5 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def _stored_in(df: DataFrame, folder: str) -> DataFrame:
-    write_new(df, f"{folder}/rows")
+    Layout().write(df, f"{folder}/rows")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")

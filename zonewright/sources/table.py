@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonewright.errors import BatchKeyError, ConcurrentLoadError, MissingTableError, SchemaError
-from zonewright.functions.names import Names, as_list, quoted
+from zonewright.functions.names import Names, as_list
 from zonewright.operators.changes import (
     CHANGE_TYPE,
     ChangeCounts,
@@ -33,8 +33,8 @@ from zonewright.operators.changes import (
     widened_schema,
 )
 from zonewright.run import Run
-from zonewright.session import default_settings, small_frame
-from zonewright.sources.folders import Folder, write_new
+from zonewright.sources.folders import Folder
+from zonewright.sources.layout import Layout
 
 # Changes to an unpartitioned table wait beside it until they reach this share of its rows.
 MAX_RECENT_SHARE = 0.1
@@ -48,7 +48,7 @@ class Version:
     """One state of a table. ``recent`` is a folder of changes, by ``key``, that override ``folders``."""
 
     schema: dict
-    partition_by: list[str]
+    layout: dict
     folders: list[str]
     recent: str | None = None
     key: list[str] = dataclasses.field(default_factory=list)
@@ -84,12 +84,13 @@ class Table:
     ):
         self.spark = spark
         self.path = path
-        self.data_path = f"{path}/data"
         self._on_commit = on_commit
-        self._data = Folder(spark, self.data_path)
+        self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
+        self.data_path = self._data.path
         self.version = self._newest_version()
-        self.partition_by = as_list(partition_by) or (self.version.partition_by if self.version else [])
+        keeps_layout = self.exists and not partition_by
+        self.layout = Layout(**self.version.layout) if keeps_layout else Layout(as_list(partition_by))
 
     @property
     def exists(self) -> bool:
@@ -113,17 +114,18 @@ class Table:
     def read(self, pending: Pending | None = None) -> DataFrame:
         """The table's rows, now or as they will be after a pending load. Later loads do not change them."""
         version = pending.version if pending else self._current()
-        rows = self._scan(StructType.fromJson(version.schema), version.folders)
+        schema = StructType.fromJson(version.schema)
+        rows = Layout(**version.layout).read(self.spark, schema, self.data_path, version.folders)
         return apply_changes(rows, self._recent(version), version.key) if version.recent else rows
 
     def read_if_exists(self) -> DataFrame | None:
         """The table's rows, or None before its first load."""
         return self.read() if self.exists else None
 
-    def replace(self, rows: DataFrame, run: Run | None = None) -> None:
-        """Store these rows in place of whatever the table held."""
+    def replace(self, rows: DataFrame, run: Run | None = None, key: Names = ()) -> None:
+        """Store these rows in place of whatever the table held, laid out for later loads by ``key`` if any."""
         if not self.has_taken(run):
-            self.commit(self.prepare_replace(rows), run)
+            self.commit(self.prepare_replace(rows, key), run)
 
     def append(self, rows: DataFrame, run: Run | None = None) -> None:
         """Add rows, and any new columns that they bring."""
@@ -138,7 +140,7 @@ class Table:
         if self.has_taken(run):
             return
         schema = self._widened(rows.schema)
-        replaced = self._folders_of(self.read().select(self.partition_by).where(where)) if self.exists else []
+        replaced = self._folders_of(self.read().select(self.layout.partition_by).where(where)) if self.exists else []
         self._publish(self._version(schema, self._folders(without=replaced) + self._write(rows.where(where))), run)
 
     def upsert(self, changes: DataFrame, key: Names, run: Run | None = None) -> ChangeCounts:
@@ -149,8 +151,9 @@ class Table:
         self.commit(pending, run)
         return pending.counts
 
-    def prepare_replace(self, rows: DataFrame, notes: Sequence[str] = ()) -> Pending:
+    def prepare_replace(self, rows: DataFrame, key: Names = (), notes: Sequence[str] = ()) -> Pending:
         """Stage :meth:`replace` without showing it to anyone."""
+        self._lay_out_for(key)
         staged = self._write(rows)
         return Pending(self._version(_without(rows.schema, notes), staged), partial(self._scan, rows.schema, staged))
 
@@ -168,6 +171,8 @@ class Table:
         Its keys are checked before any stored row is rewritten, and a refused batch leaves nothing behind.
         """
         key, schema = as_list(key), self._widened(_without(changes.schema, [CHANGE_TYPE, *notes]))
+        if not self.exists:
+            self._lay_out_for(key)
         folder = self._data.new_name(_WRITE_PREFIX)
         staged = self._write(changes, folder)
         batch = self._scan(changes.schema, staged)
@@ -207,8 +212,8 @@ class Table:
                 raise SchemaError(f"{self.path} is keyed by {self.version.key}, not {key}")
             earlier = self._recent(self.version)
             changes, waiting, staged = incremental_upsert(earlier, changes, key), waiting + earlier.count(), []
-        if rewritten and self.partition_by:
-            rewritten = self._folders_of(self.read().join(changes, key, "left_semi").select(self.partition_by))
+        if rewritten and self.layout.partition_by:
+            rewritten = self._folders_of(self.read().join(changes, key, "left_semi"))
         elif rewritten and waiting <= MAX_RECENT_SHARE * self._scan(schema, rewritten).count():
             return self._version(schema, rewritten, recent=(staged or self._write(changes))[0], key=key)
 
@@ -245,23 +250,27 @@ class Table:
             raise MissingTableError(f"nothing is stored at {self.path}")
         return self.version
 
+    def _lay_out_for(self, key: Names) -> None:
+        if key and not self.layout.partition_by:
+            self.layout = Layout.for_key(self.spark, as_list(key), self.layout.buckets)
+
     def _version(self, schema: StructType, folders: list[str], **recent_changes) -> Version:
-        return Version(schema.jsonValue(), self.partition_by, folders, **recent_changes)
+        return Version(schema.jsonValue(), dataclasses.asdict(self.layout), folders, **recent_changes)
 
     def _widened(self, batch: StructType) -> StructType:
         if not self.exists:
             return batch
-        if self.partition_by != self.version.partition_by:
-            raise SchemaError(f"{self.path} must be replaced whole to be partitioned by {self.partition_by}")
+        if self.layout != Layout(**self.version.layout):
+            raise SchemaError(f"{self.path} must be replaced whole to get {self.layout}")
         return widened_schema(self.schema, batch)
 
     def _folders(self, without: Collection[str] = ()) -> list[str]:
         left_out = set(without)
         return [folder for folder in self.version.folders if folder not in left_out] if self.exists else []
 
-    def _folders_of(self, partitions: DataFrame) -> list[str]:
-        """The folders of some stored rows, given as their partition values. There is a value for each at most."""
-        texts = partitions.distinct().select([F.col(name).cast("string") for name in self.partition_by])
+    def _folders_of(self, stored: DataFrame) -> list[str]:
+        """The partition folders of some stored rows. Only one row for each partition is collected."""
+        texts = stored.select([F.col(name).cast("string") for name in self.layout.partition_by]).distinct()
         wanted = {tuple(text or _NULL_PARTITION for text in row) for row in texts.collect()}
         return [
             folder
@@ -273,20 +282,13 @@ class Table:
         return self._scan(StructType.fromJson(version.schema).add(CHANGE_TYPE, "string"), [version.recent])
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.data_path)
-        # One listing task for each core, rather than for each folder.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-            rows = reader.parquet(*[f"{self.data_path}/{folder}" for folder in folders])
-        return rows.selectExpr(*map(quoted, schema.names))
+        return self.layout.read(self.spark, schema, self.data_path, folders)
 
     def _write(self, rows: DataFrame, folder: str | None = None) -> list[str]:
         """Write rows to a new folder, and return its partition folders."""
         folder = folder or self._data.new_name(_WRITE_PREFIX)
-        write_new(rows, f"{self.data_path}/{folder}", self.partition_by)
-        return self._data.find(folder + "/*=*" * len(self.partition_by))
+        self.layout.write(rows, f"{self.data_path}/{folder}")
+        return self._data.find(folder + "/*=*" * len(self.layout.partition_by))
 
 
 def _without(schema: StructType, names: Collection[str]) -> StructType:
