@@ -85,6 +85,13 @@ def test_distinct_leads_by_day_week_and_four_weeks(spark, odd_data, leads):
     assert report == {day: [count, within(day, 1), within(day, 7), within(day, 28)] for day, count in counts.items()}
 
 
+def test_a_table_without_rows_has_estimates_of_zero(frame):
+    rows, values = frame("a string"), {"a": F.col("a")}
+    assert_rows(distinct_profile(rows), ("a", 0, 0))
+    assert_rows(frequent_values(rows, ["a"], 0.01))
+    assert_rows(value_overlap(rows, values, rows, values), ("a", "a", 0.0))
+
+
 def test_estimates_hold_for_far_more_values_than_a_sketch_has_room_for(spark):
     rows = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, '', string(id)) AS text", "string(NULL) AS nothing")
     profile = dict(distinct_profile(rows).select("column_name", "approx_distinct").collect())

@@ -8,10 +8,12 @@ from hashlib import md5
 import pandas as pd
 import pytest
 
-from tests.support import assert_rows, bag, day, plan
+from tests.support import assert_rows, bag, database, day, plan
 from zonewright import ModelSpec, Run, run_model, run_models, run_with_upstream
 from zonewright.errors import BatchKeyError, MissingTableError, SpecError
-from zonewright.jobs.modelling.spec_models import run_all_models
+from zonewright.jobs.modelling.dry_runs import spec_column_report, spec_join_report
+from zonewright.jobs.modelling.spec_models import run_all_models, run_plain_model
+from zonewright.jobs.plain_sql import plain_sql
 from zonewright.operators.changes import changes_between
 from zonewright.operators.mapping import derived_source, union_sources
 from zonewright.operators.timeline import SLICE_ROWS_SETTING
@@ -21,6 +23,7 @@ from zonewright.plans.runner import dry_run
 from zonewright.plans.spec import Input, Join
 from zonewright.plans.spec_files import read_spec_folder, spec_from_workbook
 from zonewright.plans.spec_reports import column_reports, join_reports
+from zonewright.sources.warehouse import PROD
 
 PARTY = {
     "name": "Party",
@@ -277,6 +280,15 @@ def test_a_dry_run_counts_what_joins_and_casts_would_do(warehouse, sources):
     assert not warehouse.table("party").exists
 
 
+def test_the_dry_runs_of_the_spec_tables_foretell_the_built_model(spark, odd_data):
+    built = f"SELECT count(*), count(team) FROM ({plain_sql(run_plain_model)})"
+    ((rows, teams),) = database(odd_data).sql(built).fetchall()
+    joins = spec_join_report(spark, odd_data, PROD).where("model_name = 'lead_touch'")
+    assert_rows(joins.select("join_alias", "extra_rows", "rows_out"), ("l", 0, rows), ("u", 0, rows))
+    columns = spec_column_report(spark, odd_data, PROD).where("model_name = 'lead_touch' AND column_name = 'team'")
+    assert_rows(columns.select("row_count", "filled_rows", "uncastable_rows"), (rows, teams, 0))
+
+
 def test_two_builds_differ_by_inserts_updates_and_deletes(frame):
     schema = "a string, k int, b string"
     old = frame(schema, (None, 1, None), ("x", 2, None), ("x", 3, "y"))

@@ -46,7 +46,10 @@ def replace_lead_landing(
 
 
 def replace_activity_landing(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
-    """Create or replace the activity landing table, partitioned by load month, and return its rows."""
+    """Create or replace the activity landing table, partitioned by load month, and return its rows.
+
+    Nothing that the table held before survives, so running it twice gives the same table.
+    """
     warehouse, name = environment.open(spark), "{Environment}_landing.activity"
     rows = RawTables(spark, data_dir).as_delivered("activity_landing")
     return landing_table(warehouse, name, declared_schema("activity_landing"), rows, LOAD_DAY[:2]).read()

@@ -59,7 +59,11 @@ def load_legacy_leads(
 
 
 def leads_missed_by_mark(spark: SparkSession, data_dir: str, loads: Sequence[Load] = TWO_MONTHLY) -> DataFrame:
-    """The leads that loads by a strict high-water mark leave missing or stale, compared with a full refresh."""
+    """The leads that loads by a strict high-water mark leave missing or stale, compared with a full refresh.
+
+    The loads are replayed in a table of their own. A lead is missed if its latest version is undated, or arrived
+    when the mark had already passed it. A long list is the reason to use a lookback.
+    """
     landing = RawTables(spark, data_dir).landing("lead")
     columns = ["id", "status", UPDATED_AT, "row_seq"]
     table = Warehouse.scratch(spark).table("lead_by_mark")
@@ -85,7 +89,11 @@ def load_with_lookback(
     loads: Sequence[Load] = TWO_MONTHLY,
     lookback_days: float = 7,
 ) -> DataFrame:
-    """Load leads with an overlap behind the mark, which catches most late rows and rewrites no stored one."""
+    """Load leads with an overlap behind the mark, which catches most late rows and rewrites no stored one.
+
+    A row in the overlap is written only if it is not the stored one, so ``record_version`` rises once for each
+    version that was loaded. Undated rows are taken on the first run only.
+    """
     landing = RawTables(spark, data_dir).landing("lead")
     columns, lookback = ["id", "status", "ownerid", "row_seq", MARK], timedelta(days=lookback_days)
     table = environment.open(spark).table("{Environment}_conformed.lead_status")
@@ -99,7 +107,11 @@ def load_with_lookback(
 def per_source_run_log(
     spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = TWO_MONTHLY
 ) -> DataFrame:
-    """Load three systems into one table, each by its own mark, and return the log of what each run did."""
+    """Load three systems into one table, each by its own mark, and return the log of what each run did.
+
+    With a shared mark, a fast system would make the loads skip a slow one's rows. The log has a row for each run
+    and system, in which ``offered`` is the sum of ``inserted``, ``updated`` and ``skipped``.
+    """
     raw, warehouse = RawTables(spark, data_dir), environment.open(spark)
     table = warehouse.table("{Environment}_sanitized.source_contact")
     run_log = warehouse.table("{Environment}_sanitized.source_contact_run_log")

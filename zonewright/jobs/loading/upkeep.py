@@ -43,7 +43,11 @@ def repair_stale_lookups(spark: SparkSession, data_dir: str, environment: Enviro
 def maintain_owner_totals(
     spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = TWO_MONTHLY
 ) -> DataFrame:
-    """The live leads of each owner and status after every load, kept up from the leads that the load changed."""
+    """The live leads of each owner and status after every load, kept up from the leads that the load changed.
+
+    One row for each load, owner and status that had leads before or after it, with the change in their number. A
+    lead that moves leaves its old group; a deleted one only leaves.
+    """
     landing, warehouse = RawTables(spark, data_dir).landing("lead"), environment.open(spark)
     counts = GroupCounts(
         records=warehouse.table("{Environment}_reporting.lead_owner"),

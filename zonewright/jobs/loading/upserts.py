@@ -32,7 +32,11 @@ FIRST_HELD_UP = [TWO_MONTHLY[place] for place in (1, 0, 2)]
 
 
 def tag_batch_rows(spark: SparkSession, data_dir: str, load: Load = SINCE_MAY) -> DataFrame:
-    """Label each lead that a load delivered as an insert or an update against the leads known before it."""
+    """Label each lead that a load delivered as an insert or an update against the leads known before it.
+
+    Consumers of the change feed get every row of the batch, changed or not, with the status that it replaces. A
+    row without an id matches nothing and is an insert. Nothing is stored.
+    """
     landing = RawTables(spark, data_dir).landing("lead")
     batch = latest_per_key(load.delivered(landing), "id", VERSION_ORDER).selectExpr("id", "status", LANDING_UPDATED)
     tagged = with_stored(batch, latest(load.earlier(landing)), "id", ["status"])
@@ -105,7 +109,10 @@ def upsert_newer_wins(
 def load_changed_rows_only(
     spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = MONTHLY
 ) -> DataFrame:
-    """Load leads, writing one only if a tracked value changed, so that its version counts real changes."""
+    """Load leads, writing one only if a tracked value changed, so that its version counts real changes.
+
+    Values compare exactly, and null equals only null. The tracked columns always equal those of a full load.
+    """
     landing = RawTables(spark, data_dir).landing("lead")
     table = environment.open(spark).table("{Environment}_conformed.tracked_lead")
     for load in loads:
@@ -117,7 +124,11 @@ def load_changed_rows_only(
 def apply_lead_deletes(
     spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = TWO_MONTHLY
 ) -> DataFrame:
-    """Keep a table of live leads: deletes remove rows, restores bring them back, and late old versions do not."""
+    """Keep a table of live leads: deletes remove rows, restores bring them back, and late old versions do not.
+
+    Deletions are remembered in a table of their own. Each lead shows the load that last inserted it, and how
+    often that has happened.
+    """
     landing, warehouse = RawTables(spark, data_dir).landing("lead"), environment.open(spark)
     live = warehouse.table("{Environment}_conformed.live_lead")
     deletions = warehouse.table("{Environment}_conformed.lead_deletion")

@@ -47,7 +47,11 @@ def contact_master(warehouse: Warehouse) -> GoldenRecords:
 def refresh_touched_golden_records(
     spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = JUNE_APART
 ) -> DataFrame:
-    """Keep the golden contacts current, each load merging again only those with a changed source record."""
+    """Keep the golden contacts current, each load merging again only those with a changed source record.
+
+    A record whose email changes touches both its old and its new contact, and a contact left without records is
+    deleted. The values always equal those of a full rebuild.
+    """
     raw, master = RawTables(spark, data_dir), contact_master(environment.open(spark))
     for load in loads:
         master.refresh(contacts(raw.narrowed(load.delivered).latest).select(*MASTERED_COLUMNS), load.run)
@@ -55,13 +59,21 @@ def refresh_touched_golden_records(
 
 
 def golden_record_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which source record supplied each golden attribute, and how many values competed for it."""
+    """Which source record supplied each golden attribute, and how many values competed for it.
+
+    One row for each email and attribute that has a value. It lets a data steward trace a doubtful value to the
+    record that needs correcting.
+    """
     precedence = {"lastname": CRM_FIRST, "company": ("legacy", "sfdc"), "phone": MARKETING_FIRST}
     return provenance(_records_with_email(spark, data_dir), "email_key", precedence)
 
 
 def survive_by_recency_and_vote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge contacts without trusting any system: the newest phone and the most frequent country survive."""
+    """Merge contacts without trusting any system: the newest phone and the most frequent country survive.
+
+    One row for each email. Blank values and older versions of a record do not compete. Ties go to the greatest
+    phone and the least country, so the result is repeatable.
+    """
     records = _records_with_email(spark, data_dir).withColumns(
         {"phone": null_if_empty(F.trim("phone")), "country": null_if_empty(F.upper(F.trim("country")))}
     )
@@ -77,7 +89,11 @@ def survive_by_recency_and_vote(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def merge_opt_outs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The email suppression list: any current opt-out in a live system wins, and the rest need correcting."""
+    """The email suppression list: any current opt-out in a live system wins, and the rest need correcting.
+
+    One row for each email that has an opt-out, with what each system says (null if nothing) and the number of its
+    records that do not show the opt-out yet.
+    """
     flags = {"sfdc": [F.col("hasoptedoutofemail").alias("crm")], "marketing": [F.col("opted_out").alias("marketing")]}
     records = contacts(RawTables(spark, data_dir).latest, flags)
     rules = {
@@ -91,7 +107,11 @@ def merge_opt_outs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each pair of systems disagrees on each attribute of the same contact."""
+    """How often each pair of systems disagrees on each attribute of the same contact.
+
+    A difference in case or outer spaces is counted apart from a real conflict. The attributes with many conflicts
+    are those for which the order of precedence matters.
+    """
     return system_conflicts(_records_with_email(spark, data_dir), "email_key", COMPARED_ATTRIBUTES, SYSTEMS)
 
 

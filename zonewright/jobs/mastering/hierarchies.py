@@ -29,7 +29,11 @@ def manager_chain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_merged_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lead that finally survived each lead's merges, so that references can be pointed at it."""
+    """The lead that finally survived each lead's merges, so that references can be pointed at it.
+
+    The ``outcome`` is ``unmerged``, ``merged``, ``dangling`` if the chain ends at a lead that names an unknown
+    one, or ``cycle``, for which there is no survivor.
+    """
     outcome = (
         F.when(F.col("last").isNull(), "cycle")
         .when(F.col("dangling"), "dangling")
@@ -41,7 +45,11 @@ def resolve_merged_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_ancestor_bridge(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
-    """Store the bridge from each account to itself and all its ancestors, for rolling up company families."""
+    """Store the bridge from each account to itself and all its ancestors, for rolling up company families.
+
+    ``distance`` is the least number of parent steps. An account has one ultimate parent, or none if its chain
+    runs into a cycle.
+    """
     accounts = RawTables(spark, data_dir).latest("account")
     names = accounts.selectExpr("id AS ancestor", "name AS ancestor_name")
     bridge = lookup_join(ancestors(accounts, "id", "parentid"), names, "ancestor").selectExpr(

@@ -39,7 +39,11 @@ def _shared_details(records: DataFrame) -> DataFrame:
 
 
 def source_key_crosswalk(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
-    """Store the warehouse key of every source record that was ever landed, and flag keys that collide."""
+    """Store the warehouse key of every source record that was ever landed, and flag keys that collide.
+
+    A key is a hash, so this table is the way back from it to the source record. A system's rows without an id
+    share one row.
+    """
     records = contacts(RawTables(spark, data_dir).landing).groupBy(SYSTEM, RECORD_ID).agg(
         hash_key(SYSTEM, RECORD_ID).alias("row_id"),
         F.count("*").alias("landed_rows"),
@@ -52,7 +56,11 @@ def source_key_crosswalk(spark: SparkSession, data_dir: str, environment: Enviro
 
 
 def identity_clusters(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
-    """Store each record's person, found through any chain of shared emails, shared phones and references."""
+    """Store each record's person, found through any chain of shared emails, shared phones and references.
+
+    A person is called like the least of their records, such as ``legacy:123``, whatever the order of the input.
+    Placeholder emails, phones of under seven digits and references to unknown records link nothing.
+    """
     references = {
         "sfdc": [_label(F.lit("legacy"), "bf_leadid__c").alias("refers_to")],
         "marketing": [_label(F.lit("sfdc"), "crm_lead_id").alias("refers_to")],
@@ -67,7 +75,11 @@ def identity_clusters(spark: SparkSession, data_dir: str, environment: Environme
 
 
 def golden_record_by_cluster(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
-    """Cluster contacts by shared emails and phones, and store one golden record for each cluster."""
+    """Cluster contacts by shared emails and phones, and store one golden record for each cluster.
+
+    Unlike a merge by email alone, this follows a person across changed addresses. The crosswalk from each record
+    to its cluster is stored too.
+    """
     trust = {"lastname": CRM_FIRST, "email": CRM_FIRST, "company": CRM_FIRST, "phone": MARKETING_FIRST}
     records = _linkable(contacts(RawTables(spark, data_dir).latest), SYSTEM, RECORD_ID, *trust)
     warehouse = environment.open(spark)
@@ -84,7 +96,10 @@ def golden_record_by_cluster(spark: SparkSession, data_dir: str, environment: En
 
 
 def entity_id_changes(spark: SparkSession, data_dir: str, load: Load = SINCE_MAY) -> DataFrame:
-    """How persons merged, split or appeared with a load, so that downstream keys can follow them."""
+    """How persons merged, split or appeared with a load, so that downstream keys can follow them.
+
+    One row for each old and new person that share records. Records that the load brought have no old person.
+    """
     raw, known = RawTables(spark, data_dir), {"old": load.earlier, "new": load.seen}
     states = union_sources(
         contacts(raw.narrowed(rows).latest).withColumn("state", F.lit(state)) for state, rows in known.items()

@@ -51,7 +51,11 @@ def match_leads_to_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_migrated_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which legacy leads reached the new CRM unchanged, changed, twice or not at all, and which links are dead."""
+    """Which legacy leads reached the new CRM unchanged, changed, twice or not at all, and which links are dead.
+
+    One row for each pair of a legacy lead and a lead that names it, and for each that has no partner. Case and
+    outer spaces are no difference. ``copies`` above 1 means that it was migrated more than once.
+    """
     raw = RawTables(spark, data_dir)
     values = F.struct(*[folded(name).alias(name) for name in MIGRATED_COLUMNS])
     legacy = raw.latest("legacy_lead").select(F.col("id").alias("legacy_id"), values.alias("old"))
@@ -75,7 +79,11 @@ def reconcile_migrated_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_company_match(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
-    """Every company name on leads with every account name that it resembles, and how many records have each."""
+    """Every company name on leads with every account name that it resembles, and how many records have each.
+
+    Names are compared as lower-case words, by the share of trigrams that they have in common, which tolerates
+    typos and different legal forms. Every pair that reaches the threshold is found.
+    """
     raw = RawTables(spark, data_dir)
 
     def counted(entity: str, column: str, side: str) -> DataFrame:
@@ -90,7 +98,11 @@ def fuzzy_company_match(spark: SparkSession, data_dir: str, threshold: float = 0
 
 
 def learned_lead_matching(spark: SparkSession, data_dir: str, learn_before: datetime = APRIL) -> DataFrame:
-    """Learn from the migration links of earlier leads, and find the legacy record of each newer lead."""
+    """Learn from the migration links of earlier leads, and find the legacy record of each newer lead.
+
+    One row for each newer lead, with nulls if no legacy record is plausible. Only names and contact details are
+    compared; a newer lead's own link is never read.
+    """
     raw = RawTables(spark, data_dir)
     is_newer = F.col("createddate") >= instant(learn_before)
     leads = raw.latest("lead").select(

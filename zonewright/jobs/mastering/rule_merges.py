@@ -54,7 +54,11 @@ def prospects_with_crm_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_within_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for each company and country in each CRM. A company that both know gives two rows."""
+    """One row for each company and country in each CRM. A company that both know gives two rows.
+
+    Each system is merged before the two are stacked, as the branches of a conformed model are. Rules skip nulls,
+    and a column that a system does not supply is null.
+    """
     raw = RawTables(spark, data_dir)
 
     def branch(system: str, entity: str, duns_number: str, region: Column) -> DataFrame:
@@ -77,7 +81,11 @@ def merge_within_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def precedence_with_operators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each lead's activities by tiers that name their own aggregate and comparison column."""
+    """Merge each lead's activities by tiers that name their own aggregate and comparison column.
+
+    Each column takes its first tier that has a result. A count of 0 is a result, so ``meeting_count`` never falls
+    through to the calls.
+    """
     meetings_then_calls = ("Meeting", "Call")
     greatest_meeting = Tier("activity_type", "Meeting", "max")
     rules = {

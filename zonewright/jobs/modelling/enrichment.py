@@ -108,7 +108,11 @@ def lead_user_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convert_revenue_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lead's revenue in dollars, at every rate that was valid when the lead was created."""
+    """Each lead's revenue in dollars, at every rate that was valid when the lead was created.
+
+    Overlapping rate periods give a lead several rows, and a gap gives it one without a rate, so that both faults
+    of the rate table show. Revenue that cannot be read as a number is null.
+    """
     raw = RawTables(spark, data_dir)
     revenue = read_number("annualrevenue", digits=18).alias("annual_revenue")
     leads = raw.latest("lead").select("id", "currencyisocode", "createddate", revenue)
@@ -123,14 +127,20 @@ def _banded(leads: DataFrame, bands: DataFrame, how: str) -> DataFrame:
 
 
 def band_leads_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lead with every size band that its number of employees falls in, or with none."""
+    """Each lead with every size band that its number of employees falls in, or with none.
+
+    A band includes its lower limit and excludes its upper one. Overlapping bands give a lead several rows.
+    """
     raw = RawTables(spark, data_dir)
     banded = _banded(raw.latest("lead").select("id", "numberofemployees"), raw.table("size_bands"), "left")
     return banded.select("id", "numberofemployees", "band_id", "band_name")
 
 
 def partner_band_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leads that each partner brought in each size band, including the bands where it brought none."""
+    """The leads that each partner brought in each size band, including the bands where it brought none.
+
+    One row for each live partner account and band, so that a coverage report shows its gaps as zeros.
+    """
     raw, cell = RawTables(spark, data_dir), ["account_id", "band_id"]
     bands = raw.table("size_bands")
     partners = raw.latest("account").where(is_live() & (F.col("account_type") == "Partner"))
@@ -142,7 +152,11 @@ def partner_band_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lead_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much completed contact each lead had, its last touch, and how long it waited for the first."""
+    """How much completed contact each lead had, its last touch, and how long it waited for the first.
+
+    One row for each lead, with zero counts if it had no touch. A touch is a completed, dated activity; one from
+    before the lead was created is no response.
+    """
     raw = RawTables(spark, data_dir)
     leads = raw.latest("lead").selectExpr("id AS whoid", "createddate")
     touches = raw.latest("activity").where("status = 'Completed' AND activitydatetime IS NOT NULL")

@@ -161,7 +161,11 @@ def refresh_all_layers(warehouse: Warehouse, raw: RawTables, run: Run) -> None:
 
 
 def map_sales_lead(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
-    """Every lead in the 38 columns of the sales lead, with users and accounts resolved to warehouse keys."""
+    """Every lead in the 38 columns of the sales lead, with users and accounts resolved to warehouse keys.
+
+    One row for each lead, from its latest version, deleted or not. A reference to an unknown user or account
+    keeps its source id and gets a null key. Amounts are still text here; the conformed load casts them.
+    """
     return define_layers(environment.open(spark), RawTables(spark, data_dir)).read(MAPPED)
 
 
@@ -179,7 +183,11 @@ def load_sales_lead(
 
 
 def landing_to_curated_view(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
-    """Rebuild every layer of an environment from landing, and return the business view of sales leads."""
+    """Rebuild every layer of an environment from landing, and return the business view of sales leads.
+
+    This is the full refresh: unlike the incremental load it also takes in late rows. Whatever was stored before,
+    and wherever an earlier attempt stopped, the result is the same.
+    """
     warehouse = environment.open(spark)
     refresh_all_layers(warehouse, RawTables(spark, data_dir), Run())
     return warehouse.read(CURATED)

@@ -44,21 +44,32 @@ def run_spec_model(raw: RawTables, model: str, environment: Environment, loads:
 def run_sanitized_model(
     spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = QUARTERLY
 ) -> DataFrame:
-    """Load the leads of three systems into one keyed and audited table."""
+    """Load the leads of three systems into one keyed and audited table.
+
+    Runs the spec's model ``all_leads``. Every load upserts all the rows that it sees and deletes none, so the
+    version counts writes and not changes.
+    """
     return run_spec_model(RawTables(spark, data_dir), "all_leads", environment, loads)
 
 
 def run_conformed_model(
     spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = ONCE
 ) -> DataFrame:
-    """Store one golden contact for each email address, merged from the sanitized leads by the spec's rules."""
+    """Store one golden contact for each email address, merged from the sanitized leads by the spec's rules.
+
+    Runs the spec's model ``golden_contact`` after ``all_leads``. Each column is decided on its own, so one
+    contact may mix the values of several systems.
+    """
     return run_spec_model(RawTables(spark, data_dir), "golden_contact", environment, loads)
 
 
 def run_plain_model(
     spark: SparkSession, data_dir: str, environment: Environment = PROD, loads: Sequence[Load] = ONCE
 ) -> DataFrame:
-    """Store the numbered touches of each lead. Outside ``dev`` the spec's filter leaves out deleted leads."""
+    """Store the numbered touches of each lead. Outside ``dev`` the spec's filter leaves out deleted leads.
+
+    Runs the spec's model ``lead_touch``, which has a natural key, merges nothing and is replaced whole.
+    """
     return run_spec_model(RawTables(spark, data_dir), "lead_touch", environment, loads)
 
 
@@ -70,7 +81,11 @@ def sanitized_accounts(
 
 
 def run_all_models(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
-    """Run every model of the spec, carrying on past broken ones, and report what became of each."""
+    """Run every model of the spec, carrying on past broken ones, and report what became of each.
+
+    A model is ``built``, ``failed`` with the reason in ``message``, or ``skipped`` because one that it reads was
+    not built. Only built models write anything, so one bad cell does not hold up the whole warehouse.
+    """
     raw = RawTables(spark, data_dir)
     outcomes = run_models(raw.attach_to(environment.open(spark)), mapping_specs(raw), Run())
     return small_frame(spark, outcomes, OUTCOME_SCHEMA)

@@ -39,7 +39,11 @@ def _calendar(rows: DataFrame) -> DataFrame:
 
 
 def daily_load_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landing table's daily volume and mark, with the days without loads and the rows that came too late."""
+    """Each landing table's daily volume and mark, with the days without loads and the rows that came too late.
+
+    ``behind_mark_rows`` are those that a daily load by high-water mark would have skipped. ``volume_ratio``
+    compares a day with the mean of the seven before it.
+    """
     day = ["table_name", "load_day"]
     rows = RawTables(spark, data_dir).deliveries().withColumn("load_day", day_of(LOADED_AT)).dropna(subset=LOADED_AT)
     calendar = materialize(_calendar(rows))
@@ -50,7 +54,11 @@ def daily_load_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the seconds from update to arrival, by table and month, for sizing a load's lookback."""
+    """Percentiles of the seconds from update to arrival, by table and month, for sizing a load's lookback.
+
+    The count and the longest delay are exact, and the percentiles are estimates. Clocks that disagree can make a
+    delay negative.
+    """
     lags = RawTables(spark, data_dir).deliveries().withColumn("lag", whole_seconds_between(UPDATED_AT, LOADED_AT))
     percentiles = F.percentile_approx("lag", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
     return lags.where("lag IS NOT NULL").groupBy("table_name", month_of(LOADED_AT).alias("load_month")).agg(
@@ -61,7 +69,11 @@ def approx_load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_distinct_leads(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
-    """About how many different leads were loaded in a day, a week and four weeks, from stored daily sketches."""
+    """About how many different leads were loaded in a day, a week and four weeks, from stored daily sketches.
+
+    Distinct counts of days cannot be added up, but their sketches can be merged, so no span reads the leads
+    again.
+    """
     leads = RawTables(spark, data_dir).landing("lead").withColumn("load_day", day_of(LOADED_AT))
     table = environment.open(spark).table("{Environment}_reporting.daily_lead_sketch")
     table.replace(daily_sketches(leads, "load_day", "id"))

@@ -46,7 +46,10 @@ def lead_rules() -> dict[str, Column]:
 
 
 def lead_rule_violations(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
-    """Publish the leads that pass every rule, quarantine the others, and list each rule that a lead breaks."""
+    """Publish the leads that pass every rule, quarantine the others, and list each rule that a lead breaks.
+
+    Only latest versions are tested, against :func:`lead_rules`. A lead that breaks nothing is not listed.
+    """
     warehouse = environment.open(spark)
     quarantine = warehouse.table("{Environment}_staging.lead_rejected")
     with materialized(RawTables(spark, data_dir).latest("lead")) as leads:
@@ -57,13 +60,21 @@ def lead_rule_violations(spark: SparkSession, data_dir: str, environment: Enviro
 
 
 def check_batch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that would make an upsert of a delivered lead file unsafe: null, repeated or in several versions."""
+    """The ids that would make an upsert of a delivered lead file unsafe: null, repeated or in several versions.
+
+    One row for each file and unsafe id. The ``problem`` is ``null_key``, ``repeated_row``, ``several_versions``,
+    or ``tied_versions`` if update and load time cannot tell which is the newest.
+    """
     leads = RawTables(spark, data_dir).landing("lead")
     return unsafe_keys(leads, "input_file_name", "id", [UPDATED_AT, LOADED_AT], "row_seq")
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The references in current records that name no record, which a join would silently drop or blank."""
+    """The references in current records that name no record, which a join would silently drop or blank.
+
+    One row for each referring column and missing id, with the records that hold it and when the first of them was
+    loaded. Ids compare exactly, and a null reference is no orphan.
+    """
     raw = RawTables(spark, data_dir)
 
     def orphans_of(entity: str) -> DataFrame:
@@ -77,7 +88,11 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every landed row on its way to staging: as a copy, keyless, superseded or current."""
+    """Account for every landed row on its way to staging: as a copy, keyless, superseded or current.
+
+    One row for each landing table, even an empty one. The four kinds add up to its landed rows, so a row that
+    staging lost for another reason would show.
+    """
     records = RawTables(spark, data_dir).deliveries().groupBy("table_name", "id").agg(
         F.count("*").alias("landed"), F.count_distinct("row_seq").alias("versions"), F.max(UPDATED_AT).alias("newest")
     )

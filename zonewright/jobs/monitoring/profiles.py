@@ -26,22 +26,36 @@ def _wide_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_lead_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which landed lead columns are filled, constant, blank or padded, and how long their values get."""
+    """Which landed lead columns are filled, constant, blank or padded, and how long their values get.
+
+    One row for each column, over all landed rows. Blanks, padding and length are given for text columns only.
+    """
     return profile_columns(_wide_leads(spark, data_dir).drop("row_seq"))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct values each landed lead column has, which shows key candidates and code lists."""
+    """About how many distinct values each landed lead column has, which shows key candidates and code lists.
+
+    The count of non-null values is exact, and the estimate has a standard error below 1%.
+    """
     return distinct_profile(_wide_leads(spark, data_dir).drop("row_seq"))
 
 
 def hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that dominate key and match columns: looping records, default owners and placeholders."""
+    """The values that dominate key and match columns: looping records, default owners and placeholders.
+
+    Such values skew joins and merge strangers. Every value that 1% of the landed rows hold is reported, and none
+    that fewer than 0.5% hold.
+    """
     return frequent_values(RawTables(spark, data_dir).landing("lead"), KEY_AND_MATCH_COLUMNS, HOT_SHARE)
 
 
 def column_value_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how much the values of legacy and current lead columns overlap, to suggest and check mappings."""
+    """About how much the values of legacy and current lead columns overlap, to suggest and check mappings.
+
+    One row for each pair of candidate columns. The ``overlap`` is the shared distinct values divided by those in
+    either, ignoring case, outer spaces and blanks.
+    """
     raw = RawTables(spark, data_dir)
     legacy_values = {name: match_key(name) for name in LEGACY_CANDIDATES}
     lead_values = {name: match_key(name) for name in LEAD_CANDIDATES}
@@ -50,7 +64,11 @@ def column_value_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diff_staged_snapshots(spark: SparkSession, data_dir: str, load: Load = SINCE_JUNE) -> DataFrame:
-    """What a load changed in the leads that were already staged, column by column."""
+    """What a load changed in the leads that were already staged, column by column.
+
+    For each business column: the leads whose value stayed, became null, became filled or changed. A column that
+    is suddenly blanked points to a broken extract.
+    """
     landing = _wide_leads(spark, data_dir)
     staged, batch = latest(load.earlier(landing)), latest(load.delivered(landing))
     return column_changes(staged, batch, "id", VERSION_ORDER, business_columns(landing.columns))

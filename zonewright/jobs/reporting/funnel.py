@@ -31,7 +31,11 @@ def _counts() -> list[Column]:
 
 
 def funnel_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each creation month and lead source: how many leads reached each milestone, and the conversion rate."""
+    """For each creation month and lead source: how many leads reached each milestone, and the conversion rate.
+
+    Every live lead counts once, by its latest version. A milestone is reached if it has a date, in whatever
+    order.
+    """
     return _live_leads(spark, data_dir).groupBy(month_of("createddate").alias("cohort_month"), "lead_source").agg(
         F.count("*").alias("lead_count"),
         *[F.count(MILESTONES[name]).alias(f"{name}_count") for name in ("mal", "mql", "sal")],
@@ -41,7 +45,10 @@ def funnel_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours that leads take from one milestone to the next in each region: mean, median and 90th percentile."""
+    """The hours that leads take from one milestone to the next in each region: mean, median and 90th percentile.
+
+    A lead counts for a step if it has both dates, in the right order. The percentiles are exact.
+    """
     steps = {
         f"{start}_to_{end}": seconds_between(MILESTONES[start], MILESTONES[end]).cast("double") / SECONDS_PER_HOUR
         for start, end in pairwise(MILESTONES)
@@ -72,7 +79,10 @@ def segment_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_channel_partners(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The channel partners with the most converted leads in each region."""
+    """The channel partners with the most converted leads in each region.
+
+    Ties go to the partner with more leads and then to the least id. An unknown partner stays, without a name.
+    """
     leads = _live_leads(spark, data_dir).where("channel_partner IS NOT NULL")
     partners = leads.groupBy("region", "channel_partner").agg(*_counts())
     best_first = [F.desc("converted_count"), F.desc("lead_count"), "channel_partner"]

@@ -22,7 +22,11 @@ PERIOD_COLUMNS = ("status", "ownerid", "isdeleted")
 
 
 def lead_validity_periods(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
-    """Store the slowly changing history of each lead's status, owner and delete flag."""
+    """Store the slowly changing history of each lead's status, owner and delete flag.
+
+    A period runs from ``valid_from`` up to ``valid_to``, which is null for the current one. Late rows take their
+    place by update time, and a value that comes back starts a new period.
+    """
     table = environment.open(spark).table(LEAD_HISTORY)
     table.replace(validity_periods(RawTables(spark, data_dir).history("lead"), PERIOD_COLUMNS))
     return table.read()
@@ -63,7 +67,11 @@ def month_end_snapshots(
 
 
 def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit trail of leads: which field changed from what to what, when and by whom."""
+    """An audit trail of leads: which field changed from what to what, when and by whom.
+
+    One row for each version and field that differs from the version before. A lead's first version and repeated
+    rows give none.
+    """
     fields = ["status", "ownerid", "email", "company", "annualrevenue"]
     return field_changes(RawTables(spark, data_dir).history("lead"), fields, ["lastmodifiedbyid"]).selectExpr(
         "id",
@@ -77,7 +85,11 @@ def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_lead_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each activity with the version of its lead that was in force when the activity happened."""
+    """Each activity with the version of its lead that was in force when the activity happened.
+
+    This credits an activity to the status and owner of its time, rather than today's. The lead columns are null
+    if the lead is unknown or has no version that early.
+    """
     raw = RawTables(spark, data_dir)
     activities = raw.latest("activity").selectExpr("id AS activity_id", "whoid", "activitydatetime")
     columns = ["row_seq", "status", "ownerid", UPDATED_AT]
@@ -91,13 +103,21 @@ def activity_lead_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_known_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage leads so that a version which blanks a contact field does not erase it."""
+    """Stage leads so that a version which blanks a contact field does not erase it.
+
+    One row for each lead, which may mix versions. ``restored_count`` says how many fields plain staging would
+    have lost.
+    """
     fields = ["email", "phone", "company", "country", "annualrevenue"]
     return last_known(RawTables(spark, data_dir).history("lead"), fields)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moves between lead statuses, with the time spent in a status before each move."""
+    """The moves between lead statuses, with the time spent in a status before each move.
+
+    Statuses are compared without case and outer spaces. Versions without a status or an update time are ignored,
+    and a lead's current stay is no move yet.
+    """
     history = RawTables(spark, data_dir).history("lead")
     with_status = history.rows.withColumn("status", match_key("status")).where("status IS NOT NULL")
     dwell = seconds_between("entered_at", "left_at")

@@ -28,7 +28,10 @@ MIN_BURST_ROWS = 3
 def stream_load_monitor(
     spark: SparkSession, data_dir: str, environment: Environment = DEV, interval: str | None = None
 ) -> DataFrame:
-    """Publish the volume, the late arrivals and the worst delay of leads for each hour of update time."""
+    """Publish the volume, the late arrivals and the worst delay of leads for each hour of update time.
+
+    Every dated row counts, however late it comes: a late row updates the hour that was published before.
+    """
     feed = Feed(environment.open(spark), "load_monitor", interval)
     hours = RawTables(spark, data_dir).landing_stream("lead").groupBy(F.window(UPDATED_AT, "1 hour")).agg(
         F.count("*").alias("row_count"),
@@ -44,7 +47,10 @@ def stream_load_monitor(
 def stream_early_activities(
     spark: SparkSession, data_dir: str, environment: Environment = DEV, interval: str | None = None
 ) -> DataFrame:
-    """Append each completed activity that happened within a day of its lead's creation, once."""
+    """Append each completed activity that happened within a day of its lead's creation, once.
+
+    Either the lead or the activity may arrive first, with any delay. Later versions retract nothing.
+    """
     raw, feed = RawTables(spark, data_dir), Feed(environment.open(spark), "early_activities", interval)
     creations = raw.landing_stream("lead").selectExpr("id AS lead_id", "createddate")
     completed = raw.landing_stream("activity").where("status = 'Completed'")

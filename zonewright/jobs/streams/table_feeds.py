@@ -52,7 +52,11 @@ def _update_manifest(manifest: Table, lines: DataFrame, new_lines: DataFrame, ru
 def stream_land_extracts(
     spark: SparkSession, data_dir: str, environment: Environment = DEV, interval: str | None = None
 ) -> DataFrame:
-    """Land each delivered CSV line once, typed or in the quarantine, and return the manifest of the files."""
+    """Land each delivered CSV line once, typed or in the quarantine, and return the manifest of the files.
+
+    The manifest has every file's landed and rejected lines and its first arrival, even if its lines came in
+    different micro-batches.
+    """
     warehouse = environment.open(spark)
 
     def land(lines: DataFrame, run: Run) -> None:
@@ -70,7 +74,11 @@ def stream_land_extracts(
 def stream_drop_repeats(
     spark: SparkSession, data_dir: str, environment: Environment = DEV, interval: str | None = None
 ) -> DataFrame:
-    """Pass on each version of an activity once, however often and however much later it is sent again."""
+    """Pass on each version of an activity once, however often and however much later it is sent again.
+
+    Rows are the same version if they agree in the business columns and the update time, whichever file or load
+    brought them.
+    """
     feed = Feed(environment.open(spark), "activity_versions", interval)
     rows = RawTables(spark, data_dir).landing_stream("activity")
     feed.append_output(drop_repeats(rows.select("id", *business_columns(rows.columns), UPDATED_AT))).awaitTermination()
@@ -135,7 +143,11 @@ def stream_sanitize_sources(
 def stream_golden_records(
     spark: SparkSession, data_dir: str, environment: Environment = DEV, interval: str | None = None
 ) -> DataFrame:
-    """Keep the golden contacts current, also when a new email moves a record to another contact."""
+    """Keep the golden contacts current, also when a new email moves a record to another contact.
+
+    Each micro-batch merges again only the contacts that it touches. A version that is older than the stored one
+    changes nothing.
+    """
     warehouse = environment.open(spark)
 
     def refresh(rows: DataFrame, run: Run) -> None:

@@ -1,4 +1,7 @@
-"""Estimates from summaries of fixed size, which each task builds on its own. No value is shuffled."""
+"""Estimates from summaries of fixed size, which each task builds on its own. No value is shuffled.
+
+The summaries of a whole table are merged in two steps, so that no task has to read those of all the others.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +13,17 @@ from pyspark.sql import functions as F
 
 from zonewright.functions.names import quoted, sql_text
 from zonewright.operators.profiling import per_column
+from zonewright.session import small_frame
 
 # Sketches have 2^14 slots, which gives a standard error below 1%.
 LOG_SKETCH_SIZE = 14
+FIRST_MERGES = 512
+
+_COUNTS_SCHEMA = "column_name string, non_null_count long"
+
+
+def _first_merge() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(FIRST_MERGES))
 
 
 def distinct_profile(df: DataFrame) -> DataFrame:
@@ -22,9 +33,14 @@ def distinct_profile(df: DataFrame) -> DataFrame:
         value = quoted(name)
         # The sketch takes only a few types and skips empty text, so it is given hashes.
         sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {LOG_SKETCH_SIZE})"
-        return f"count({value}) AS non_null_count, hll_sketch_estimate({sketch}) AS approx_distinct"
+        return f"count({value}) AS non_null_count, {sketch} AS sketch"
 
-    return per_column(df, df.columns, measures).drop("row_count")
+    parts = per_column(df, df.columns, measures, _first_merge())
+    every_column = small_frame(df.sparkSession, [(name, 0) for name in df.columns], _COUNTS_SCHEMA)
+    return parts.unionByName(every_column, allowMissingColumns=True).groupBy("column_name").agg(
+        F.sum("non_null_count").alias("non_null_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("approx_distinct"),
+    )
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
@@ -33,11 +49,16 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     ``approx_rows`` is off by less than a tenth of ``min_share`` of ``total_rows``.
     """
     most_values = math.ceil(2 / min_share)
+    tracked = 20 * most_values
 
     def measures(name: str) -> str:
-        return f"approx_top_k(string({quoted(name)}), {most_values}, {20 * most_values}) AS top"
+        return f"approx_top_k_accumulate(string({quoted(name)}), {tracked}) AS sketch"
 
-    found = per_column(df, columns, measures).select("column_name", "row_count", F.inline("top"))
+    merged = per_column(df, columns, measures, _first_merge()).groupBy("column_name").agg(
+        F.sum("row_count").alias("row_count"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_values}) AS top"),
+    )
+    found = merged.select("column_name", "row_count", F.inline("top"))
     return found.where(F.col("item").isNotNull() & (F.col("count") >= min_share * F.col("row_count"))).selectExpr(
         "column_name", "item AS hot_value", "count AS approx_rows", "row_count AS total_rows"
     )
@@ -72,7 +93,8 @@ def value_overlap(
 
     def sketched(df: DataFrame, values: Mapping[str, Column], side: str) -> DataFrame:
         sketches = [F.theta_sketch_agg(value, LOG_SKETCH_SIZE) for value in values.values()]
-        return df.agg(F.array(*sketches).alias(side))
+        merged = [F.theta_union_agg(F.col(side)[place], LOG_SKETCH_SIZE) for place in range(len(values))]
+        return df.groupBy(_first_merge()).agg(F.array(*sketches).alias(side)).agg(F.array(*merged).alias(side))
 
     sides = sketched(left, left_values, "lefts").unionByName(sketched(right, right_values, "rights"), True)
     both = sides.selectExpr("any_value(lefts, true) AS lefts", "any_value(rights, true) AS rights")
