@@ -20,19 +20,13 @@ from zonewright.sources.scratch import materialize
 COLUMNS_PER_SCAN = 13
 
 
-def per_column(df: DataFrame, columns: Sequence[str], measures: Callable[[str], str], *by: Column) -> DataFrame:
-    """Aggregate many columns of a stored table: a row for each, with ``column_name``, ``row_count`` and measures.
+def in_narrow_scans(df: DataFrame, scan: Callable[[Sequence[str]], DataFrame]) -> DataFrame:
+    """Stack what ``scan`` makes of a stored table's columns, which it is given a few at a time, like types together.
 
-    ``measures`` turns a column's name into a comma list of named SQL aggregates. The columns are taken a few
-    at a time, like types together. A columnar file is still read only once, and each scan stays narrow enough
-    for Spark to compile, which hundreds of aggregates at once are not. With ``by``, each group has its own rows.
+    A columnar file is still read only once, and each scan stays narrow enough for Spark to compile, which
+    hundreds of expressions at once are not.
     """
-    by_type = sorted(columns, key=dict(df.dtypes).get)
-
-    def scan(names: Sequence[str]) -> DataFrame:
-        rows = [f"struct({sql_text(name)} AS column_name, count(*) AS row_count, {measures(name)})" for name in names]
-        return df.groupBy(*by).agg(F.expr(f"array({', '.join(rows)}) AS rows")).selectExpr("inline(rows)")
-
+    by_type = sorted(df.columns, key=dict(df.dtypes).get)
     return union_sources(scan(by_type[at : at + COLUMNS_PER_SCAN]) for at in range(0, len(by_type), COLUMNS_PER_SCAN))
 
 
@@ -52,7 +46,11 @@ def profile_columns(df: DataFrame) -> DataFrame:
             count_if(trim({value}) NOT IN ('', {value})) AS padded_count,
             max(length({value})) AS max_length"""
 
-    return per_column(df, df.columns, measures).selectExpr(
+    def scan(names: Sequence[str]) -> DataFrame:
+        rows = [f"struct({sql_text(name)} AS column_name, count(*) AS row_count, {measures(name)})" for name in names]
+        return df.selectExpr(f"array({', '.join(rows)}) AS rows").selectExpr("inline(rows)")
+
+    return in_narrow_scans(df, scan).selectExpr(
         "column_name",
         "row_count",
         "row_count - filled AS null_count",

@@ -12,15 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewright.functions.names import quoted, sql_text
-from zonewright.operators.profiling import per_column
+from zonewright.operators.profiling import in_narrow_scans
 from zonewright.session import small_frame
 
 # Sketches have 2^14 slots, which gives a standard error below 1%.
 LOG_SKETCH_SIZE = 14
 FIRST_MERGES = 512
 
-_COUNTS_SCHEMA = "column_name string, non_null_count long"
-
 
 def _first_merge() -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(FIRST_MERGES))
@@ -29,17 +27,18 @@ def _first_merge() -> Column:
 def distinct_profile(df: DataFrame) -> DataFrame:
     """For each column: the exact ``non_null_count`` and the estimated number of distinct values."""
 
-    def measures(name: str) -> str:
-        value = quoted(name)
+    def hashes(names: Sequence[str]) -> DataFrame:
         # The sketch takes only a few types and skips empty text, so it is given hashes.
-        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {LOG_SKETCH_SIZE})"
-        return f"count({value}) AS non_null_count, {sketch} AS sketch"
+        cells = [f"{sql_text(name)}, nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL)" for name in names]
+        return df.selectExpr(f"stack({len(names)}, {', '.join(cells)}) AS (column_name, hash)").dropna()
 
-    parts = per_column(df, df.columns, measures, _first_merge())
-    every_column = small_frame(df.sparkSession, [(name, 0) for name in df.columns], _COUNTS_SCHEMA)
+    parts = in_narrow_scans(df, hashes).groupBy("column_name", _first_merge()).agg(
+        F.count("*").alias("filled"), F.hll_sketch_agg("hash", LOG_SKETCH_SIZE).alias("sketch")
+    )
+    every_column = small_frame(df.sparkSession, [(name, 0) for name in df.columns], "column_name string, filled long")
     return parts.unionByName(every_column, allowMissingColumns=True).groupBy("column_name").agg(
-        F.sum("non_null_count").alias("non_null_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("approx_distinct"),
+        F.sum("filled").alias("non_null_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", allowDifferentLgConfigK=True)).alias("approx_distinct"),
     )
 
 
@@ -50,11 +49,11 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     """
     most_values = math.ceil(2 / min_share)
     tracked = 20 * most_values
-
-    def measures(name: str) -> str:
-        return f"approx_top_k_accumulate(string({quoted(name)}), {tracked}) AS sketch"
-
-    merged = per_column(df, columns, measures, _first_merge()).groupBy("column_name").agg(
+    texts = df.select([F.col(quoted(name)).cast("string") for name in columns])
+    parts = texts.unpivot([], None, "column_name", "value").groupBy("column_name", _first_merge()).agg(
+        F.count("*").alias("row_count"), F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch")
+    )
+    merged = parts.groupBy("column_name").agg(
         F.sum("row_count").alias("row_count"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_values}) AS top"),
     )
