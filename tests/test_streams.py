@@ -13,7 +13,7 @@ from zonewright.jobs.streams import monitors, table_feeds
 from zonewright.operators.joins import Span
 from zonewright.operators.sessions import activity_cells, sessions_from_cells
 from zonewright.streaming.feeds import MAX_BATCH_BYTES_SETTING, Feed, file_stream
-from zonewright.streaming.operators import publish_pairs
+from zonewright.streaming.operators import publish_pairs, publish_updates
 
 # The feeds that write tables, with the number of tables that each of their batches commits to.
 TABLE_FEEDS = {
@@ -99,6 +99,21 @@ def test_either_side_of_a_pair_may_come_first_also_across_months(spark, warehous
     assert_rows(warehouse.read("pairs"), ("a", close, close), ("a", close, last), ("b", close, last))
 
 
+def test_a_feed_with_an_interval_keeps_taking_new_files(spark, warehouse, tmp_path):
+    rows = spark.range(3)
+    counts = file_stream(spark, str(tmp_path), rows.schema).groupBy("id").count()
+    query = publish_updates(Feed(warehouse, "counts", "1 second"), counts, "counts", "id")
+    try:
+        for delivered in (1, 2):
+            rows.coalesce(1).write.mode("append").parquet(str(tmp_path))
+            # A trigger that had listed the folder just before the write ends the first wait too early.
+            for _ in range(2):
+                query.processAllAvailable()
+            assert_rows(warehouse.read("counts"), *[(key, delivered) for key in range(3)])
+    finally:
+        query.stop()
+
+
 def test_a_pause_of_exactly_the_gap_starts_a_session(frame):
     start, gap, tick = datetime(1969, 12, 31, 20), timedelta(hours=6), timedelta(microseconds=1)
     times = [start, start + gap - tick, start + 2 * gap - tick, start + 2 * gap, None]

@@ -180,6 +180,16 @@ def test_a_view_stores_no_rows_and_shows_later_loads(spark, warehouse, large_tab
     assert_rows(spark.sql(f"SELECT k, value FROM {name} WHERE k < 3"), (1, "new"), (2, "old"))
 
 
+def test_a_partitioned_table_is_published_whatever_its_values_look_like(spark, warehouse, frame):
+    table = warehouse.table("t", partition_by="v")
+    rows = [(1, "007"), (2, "08"), (3, None)]
+    table.replace(frame("k long, v string", *rows))
+    warehouse.publish("t")
+    later = [(4, "a,b"), (5, "x {y}*")]
+    table.append(frame("k long, v string", *later))
+    assert_rows(spark.table(warehouse.catalog_name("t")), *rows, *later)
+
+
 def test_environments_do_not_share_tables(spark, warehouse, table):
     assert warehouse.read("DEV.T").count() == 2
     with pytest.raises(MissingTableError, match=r"prod\.t"):

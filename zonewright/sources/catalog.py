@@ -2,36 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import groupby
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from zonewright.functions.names import quoted, sql_text
 from zonewright.operators.changes import CHANGE_TYPE, DELETE
-from zonewright.sources.table import Table
+from zonewright.sources.table import Table, partition_values
 
 
-def _select(schema: StructType, source: str, present: Sequence[str] = ()) -> str:
-    """A query for the schema's columns. Those that were added after the source was written are null."""
-    names = {name.lower() for name in present}
+def _select(schema: StructType, source: str, values: Mapping[str, str]) -> str:
+    """A query for the schema's columns, from SQL values by lower-case name. A column without one is null."""
     columns = [
-        f"CAST({quoted(field.name) if field.name.lower() in names else 'NULL'} "
-        f"AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+        f"CAST({values.get(field.name.lower(), 'NULL')} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
         for field in schema
     ]
     return f"SELECT {', '.join(columns)} FROM {source}"
 
 
+def _select_alike(table: Table, schema: StructType, folders: Sequence[str]) -> str:
+    """A query over folders of one write, whose files have the same columns."""
+    pattern = folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}"
+    source = f"parquet.{quoted(f'{table.data_path}/{pattern}')} WITH (basePath {sql_text(table.data_path)})"
+    values = {name.lower(): quoted(name) for name in table.spark.sql(f"SELECT * FROM {source}").columns}
+    if len(folders) == 1:
+        for name, text in zip(table.layout.partition_by, partition_values(folders[0])):
+            values[name.lower()] = "NULL" if text is None else sql_text(text)
+    return _select(schema, source, values)
+
+
 def _folder_query(table: Table, schema: StructType, folders: Sequence[str]) -> str:
-    """A query over folders of a table. The files of one write are alike, so Spark opens one to plan it."""
-    selects = []
-    for _, written_together in groupby(sorted(folders), key=lambda folder: folder.partition("/")[0]):
-        path = quoted(f"{table.data_path}/{{{','.join(written_together)}}}")
-        source = f"parquet.{path} WITH (basePath {sql_text(table.data_path)})"
-        selects.append(_select(schema, source, table.spark.sql(f"SELECT * FROM {source}").columns))
-    return " UNION ALL ".join(selects) or _select(schema, "range(0)")
+    # From a folder's name Spark would take the text 007 for a number, so text partitions are named one by one.
+    by_text = any(isinstance(schema[name].dataType, StringType) for name in table.layout.partition_by)
+    groups = groupby(sorted(folders), key=lambda folder: folder if by_text else folder.partition("/")[0])
+    selects = [_select_alike(table, schema, list(alike)) for _, alike in groups]
+    return " UNION ALL ".join(selects) or _select(schema, "range(0)", {})
 
 
 def table_query(table: Table) -> str:

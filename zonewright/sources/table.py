@@ -271,12 +271,8 @@ class Table:
     def _folders_of(self, stored: DataFrame) -> list[str]:
         """The partition folders of some stored rows. Only one row for each partition is collected."""
         texts = stored.select([F.col(name).cast("string") for name in self.layout.partition_by]).distinct()
-        wanted = {tuple(text or _NULL_PARTITION for text in row) for row in texts.collect()}
-        return [
-            folder
-            for folder in self._folders()
-            if tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[1:]) in wanted
-        ]
+        wanted = {tuple(row) for row in texts.collect()}
+        return [folder for folder in self._folders() if partition_values(folder) in wanted]
 
     def _recent(self, version: Version) -> DataFrame:
         return self._scan(StructType.fromJson(version.schema).add(CHANGE_TYPE, "string"), [version.recent])
@@ -291,5 +287,11 @@ class Table:
         return self._data.find(folder + "/*=*" * len(self.layout.partition_by))
 
 
+def partition_values(folder: str) -> tuple[str | None, ...]:
+    """The values, as text, that the rows in one of a table's folders have in its partition columns."""
+    texts = [unquote(level.partition("=")[2]) for level in folder.split("/")[1:]]
+    return tuple(None if text == _NULL_PARTITION else text for text in texts)
+
+
 def _without(schema: StructType, names: Collection[str]) -> StructType:
     return StructType([field for field in schema if field.name not in names])
