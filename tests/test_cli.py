@@ -40,6 +40,14 @@ def test_a_job_takes_its_own_parameters_and_no_others(spark, tiny_data, tmp_path
     assert main(["job", "replace_lead_landing", "--data", tiny_data, "--set", "columns=id long"]) == 1
 
 
+def test_a_later_backfill_keeps_an_earlier_one(spark, tiny_data, tmp_path, place):
+    for month in (2, 4):
+        days = ["--set", f"first_day=2024-0{month}-01", "--set", f"last_day=2024-0{month}-20"]
+        assert main(["job", "backfill_load_days", "--data", tiny_data, *place, *days, "--batch-id", "fix"]) == 0
+    stored = Warehouse(spark, str(tmp_path), "qa").read("qa_landing.activity_by_day")
+    assert {row.load_day.month for row in stored.where("batch_id = 'fix'").collect()} == {2, 4}
+
+
 def test_a_folder_of_specs_is_run_in_dependency_order(tiny_data, place, capsys):
     specs = str(resources.files("zonewright.jobs.modelling"))
     assert main(["models", "--data", tiny_data, "--specs", specs, *place]) == 0

@@ -66,6 +66,10 @@ def test_timestamps_must_be_real_and_are_cut_to_microseconds(evaluate):
         ("NUMBER", "decimal(38,0)"),
         ("NUMBER(38, 16)", "decimal(38,16)"),
         ("TIMESTAMP_NTZ(9)", "timestamp_ntz"),
+        ("timestamp", "timestamp_ntz"),
+        ("TIMESTAMP_TZ(3)", "timestamp"),
+        ("FLOAT", "double"),
+        ("double precision", "double"),
         ("INTEGER", "int"),
         ("array<date>", "array<date>"),
     ],

@@ -11,6 +11,7 @@ import pytest
 from tests.support import assert_rows, bag, database, day, plan
 from zonewright import ModelSpec, Run, run_model, run_models, run_with_upstream
 from zonewright.errors import BatchKeyError, MissingTableError, SpecError
+from zonewright.functions.merge_rules import merge_precedence
 from zonewright.jobs.modelling.dry_runs import spec_column_report, spec_join_report
 from zonewright.jobs.modelling.spec_models import run_all_models, run_plain_model
 from zonewright.jobs.plain_sql import plain_sql
@@ -20,7 +21,7 @@ from zonewright.operators.timeline import SLICE_ROWS_SETTING
 from zonewright.plans.models import build_model
 from zonewright.plans.relations import derived_relations
 from zonewright.plans.runner import dry_run
-from zonewright.plans.spec import Input, Join
+from zonewright.plans.spec import ColumnMapping, Input, Join
 from zonewright.plans.spec_files import read_spec_folder, spec_from_workbook
 from zonewright.plans.spec_reports import column_reports, join_reports
 from zonewright.sources.warehouse import PROD
@@ -153,6 +154,16 @@ def test_a_conformed_model_groups_by_expressions_and_applies_each_kind_of_rule(w
     assert_rows(rows.select(rows.columns[:4]), ("peru", "Core", 3, 2))
 
 
+def test_a_tier_compares_with_a_column_of_any_type(frame):
+    rows = frame("code string, rank int, flag boolean, v int", ("x", 1, True, 10), ("1", 2, False, 20))
+
+    def merged(column, value):
+        rule = json.dumps([{"precedence": 1, "comparison_column": column, "comparison_value": value}])
+        return merge_precedence("v", ColumnMapping("v", 1, "INTEGER", merge_rule=rule).rule())
+
+    assert_rows(rows.agg(merged("code", 1), merged("rank", 1), merged("flag", False)), (20, 10, 20))
+
+
 def test_existing_rows_are_laid_over_precedence_rules_only(warehouse, frame, sources):
     known = [("Peru", "crm", "Old", Decimal(99)), ("Chad", "crm", "Other", None)]
     schema = "country string, source_system_name string, party_name string, balance_ decimal(38,1)"

@@ -52,8 +52,10 @@ def _job_options(job: Job, args: argparse.Namespace) -> dict[str, Any]:
     if args.warehouse or args.environment:
         default = parameters["environment"].default if "environment" in parameters else Environment()
         options["environment"] = Environment(args.environment or default.name, args.warehouse)
-    # A lasting warehouse never gets a job's catch-up schedule, which would replay old batches over new rows.
-    if args.batch_id or args.since or args.until or (args.warehouse and "loads" in parameters):
+    if args.batch_id and "batch_id" in parameters:
+        options["batch_id"] = args.batch_id
+    elif args.batch_id or args.since or args.until or (args.warehouse and "loads" in parameters):
+        # A lasting warehouse never gets a job's catch-up schedule, which would replay old batches over new rows.
         load = Load(_run(args), args.since, args.until)
         options.update({"load": load} if "load" in parameters else {"loads": [load]})
     if args.interval:

@@ -7,7 +7,15 @@ import re
 from pyspark.errors import ParseException
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DecimalType, StringType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from zonewright.errors import SchemaError
 from zonewright.functions.names import as_column
@@ -21,19 +29,24 @@ FALSE_WORDS = ("f", "false", "n", "no", "0")
 NUMBER_TEXT = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 TIMESTAMP_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,9})?)?\z"
 
-_TYPE_NAME = re.compile(r"(\w+)\s*(?:\(\s*(\d+)\s*(?:,\s*(\d+)\s*)?\))?")
+# Warehouse type names that Spark lacks or takes for something else. A length after them is ignored.
+_WAREHOUSE_TYPES = {
+    **dict.fromkeys(["VARCHAR", "CHAR", "TEXT"], StringType()),
+    **dict.fromkeys(["FLOAT", "REAL", "DOUBLE PRECISION"], DoubleType()),
+    **dict.fromkeys(["TIMESTAMP", "TIMESTAMP_NTZ", "DATETIME"], TimestampNTZType()),
+    **dict.fromkeys(["TIMESTAMP_LTZ", "TIMESTAMP_TZ"], TimestampType()),
+}
+_TYPE_NAME = re.compile(r"(\w+(?: \w+)?)\s*(?:\(\s*(\d+)\s*(?:,\s*(\d+)\s*)?\))?")
 
 
 def spark_type(declared: str) -> DataType:
     """The Spark type of a declared one: ``VARCHAR``, ``NUMBER(p,s)``, ``TIMESTAMP_NTZ(9)`` or Spark's own."""
     parts = _TYPE_NAME.fullmatch(declared.strip().upper())
     name, precision, scale = parts.groups() if parts else (None, None, None)
-    if name in ("VARCHAR", "CHAR", "TEXT"):
-        return StringType()
     if name in ("NUMBER", "NUMERIC", "DECIMAL"):
         return DecimalType(int(precision or MAX_DIGITS), int(scale or 0))
-    if name in ("TIMESTAMP_NTZ", "DATETIME"):
-        return TimestampNTZType()
+    if name in _WAREHOUSE_TYPES:
+        return _WAREHOUSE_TYPES[name]
     try:
         return DataType.fromDDL(f"value {declared}")["value"].dataType
     except ParseException as error:

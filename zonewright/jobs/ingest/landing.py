@@ -12,7 +12,6 @@ from zonewright.functions.times import day_of
 from zonewright.jobs.raw import LOADED_AT, UPDATED_AT, RawTables
 from zonewright.jobs.schemas import CUSTOM_FIELD_TYPES, business_columns, declared_schema
 from zonewright.operators.history import compact
-from zonewright.run import Run
 from zonewright.sources.extracts import LOAD_DAY
 from zonewright.sources.landing import landing_table, with_custom_fields
 from zonewright.sources.table import Table
@@ -55,14 +54,14 @@ def replace_activity_landing(spark: SparkSession, data_dir: str, environment: En
     return landing_table(warehouse, name, declared_schema("activity_landing"), rows, LOAD_DAY[:2]).read()
 
 
-def _as_loaded(activities: DataFrame, run: Run) -> DataFrame:
-    return activities.withColumns({"load_day": day_of(LOADED_AT), "batch_id": F.lit(run.batch_id)})
+def _as_loaded(activities: DataFrame, batch_id: str) -> DataFrame:
+    return activities.withColumns({"load_day": day_of(LOADED_AT), "batch_id": F.lit(batch_id)})
 
 
-def reload_days(table: Table, activities: DataFrame, first_day: date, last_day: date, run: Run) -> None:
-    """Replace a range of load days by their rows without copies and without null ids."""
+def reload_days(table: Table, activities: DataFrame, first_day: date, last_day: date, batch_id: str) -> None:
+    """Replace a range of load days by their rows without copies and without null ids. It is safe to repeat."""
     corrected = activities.where("id IS NOT NULL").distinct()
-    table.replace_partitions(_as_loaded(corrected, run), F.col("load_day").between(first_day, last_day), run)
+    table.replace_partitions(_as_loaded(corrected, batch_id), F.col("load_day").between(first_day, last_day))
 
 
 def backfill_load_days(
@@ -77,10 +76,11 @@ def backfill_load_days(
 
     An environment that does not have the table yet first gets all activities as they came, as run ``b1``.
     """
-    activities, first_run = RawTables(spark, data_dir).landing("activity"), Run("b1")
+    activities = RawTables(spark, data_dir).landing("activity")
     table = environment.open(spark).table("{Environment}_landing.activity_by_day", "load_day")
-    table.replace(_as_loaded(activities, first_run), first_run)
-    reload_days(table, activities, first_day, last_day, Run(batch_id))
+    if not table.exists:
+        table.replace(_as_loaded(activities, "b1"))
+    reload_days(table, activities, first_day, last_day, batch_id)
     return table.read().groupBy("load_day", "batch_id").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("id").alias("id_count"),

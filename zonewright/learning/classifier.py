@@ -41,7 +41,7 @@ class Classifier:
 
         # A trace of every label keeps the fit defined when the rows show only one of them.
         traces = small_frame(rows.sparkSession, [(name, 0.01) for name in labels], "_label string, _rows double")
-        training = patterns.unionByName(traces, allowMissingColumns=True)
+        training = patterns.unionByName(traces.coalesce(1), allowMissingColumns=True)
         training = training.withColumn("label", F.array_position(F.lit(labels), F.col("_label")) - 1)
         penalty = _PRIOR_ROWS / (1 + sum(sizes.values()))
         stages = [

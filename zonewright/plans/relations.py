@@ -46,7 +46,7 @@ def model_relations(
 
 def derived_relations(definition: str, relations: Mapping[str, DataFrame], environment: str) -> dict[str, DataFrame]:
     """The relations that a comma list of ``name AS (SELECT ...)`` defines."""
-    definition = definition.strip().rstrip(",")
+    definition = definition.strip().strip(",").strip()
     derived = {
         name: derived_source(relations, f"WITH {definition}\nSELECT * FROM {name}", environment)
         for name in defined_names(definition)

@@ -107,7 +107,10 @@ class ColumnMapping:
         return clean_name(self.target)
 
     def rule(self) -> str | list[Tier] | None:
-        """The merge rule as a keyword or as tiers, or None if it is blank. An invalid one raises ValueError."""
+        """The merge rule as a keyword or as tiers, or None if it is blank. An invalid one raises ValueError.
+
+        A tier's value is taken as text, which Spark reads as the type of the column that it is compared with.
+        """
         keyword = _keyword(self.merge_rule)
         if keyword in ("", GROUP_BY, MAX, MIN):
             return keyword or None
@@ -117,7 +120,7 @@ class ColumnMapping:
             tiers = [
                 Tier(
                     item["comparison_column"].strip(),
-                    item["comparison_value"],
+                    str(item["comparison_value"]),
                     (item.get("operator") or MAX).strip(),
                     float(item["precedence"]),
                 )
