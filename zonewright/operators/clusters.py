@@ -45,7 +45,7 @@ def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame) -> DataFrame:
     """For each linked ``node``, one ``leader`` that its whole component shares.
 
     Each pass merges neighbourhoods around leaders drawn by hash, so the graph shrinks by a constant factor
@@ -69,7 +69,7 @@ def assign_entities(records: DataFrame, label: str, links: DataFrame) -> DataFra
 
     Labels must be unique, and both ends of every link ``(a, b)`` must be labels of ``records``.
     """
-    roots = materialize(_component_roots(links))
+    roots = materialize(component_roots(links))
     entities = roots.groupBy("leader").agg(F.min("node").alias("entity_id"), F.count("*").alias("entity_size"))
     members = lookup_join(roots, entities, "leader").select(F.col("node").alias(label), "entity_id", "entity_size")
     return records.join(members, label, "left").withColumns(

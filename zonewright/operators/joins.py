@@ -58,6 +58,11 @@ def splittable(df: DataFrame) -> DataFrame:
     return df.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB)
 
 
+def broadcast_if_small(stored: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it has at most ``max_rows``. Larger ones are shuffled."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def lookup_join(df: DataFrame, lookup: DataFrame, on: Names | Column, how: str = "left") -> DataFrame:
     """An equi-join in which one key may hold any share of the rows of ``df``.
 
