@@ -2,8 +2,8 @@
 
 Each template is indexed under the words of its first key phrase that are rarest in the corpus, with their offsets.
 Wherever a text has such a word, each of the word's postings votes for the place at which its template would
-start. Places on which several postings agree are then verified: all key phrases must stand there, at their
-offsets give or take a few words. A text is scanned within its own row, so nothing is shuffled.
+start. Places on which several postings agree are then verified: the first key phrase must stand exactly there, and
+the others within a few words of their offsets. A text is scanned within its own row, so nothing is shuffled.
 
 Words are the runs of ASCII letters and digits and of all other than ASCII characters, in lower case.
 """
@@ -121,15 +121,16 @@ class LicenceIndex:
     def _matches(self, words: Column) -> Column:
         templates = _constant([self._described(template) for template in self.templates], _TEMPLATES_TYPE)
 
-        def stands_near(phrase: Column, place: Column) -> Column:
-            def stands_at(at: Column) -> Column:
-                return F.when(at >= 0, F.slice(words, at + 1, F.size(phrase)) == phrase).otherwise(False)
+        def stands_at(phrase: Column, place: Column) -> Column:
+            return F.when(place >= 0, F.slice(words, place + 1, F.size(phrase)) == phrase).otherwise(False)
 
-            return F.exists(F.sequence(place - self.slack, place + self.slack), stands_at)
+        def stands_near(phrase: Column, place: Column) -> Column:
+            return F.exists(F.sequence(place - self.slack, place + self.slack), lambda at: stands_at(phrase, at))
 
         def is_verified(found: Column) -> Column:
-            phrases = templates[found["template"]]["key_phrases"]
-            return F.forall(phrases, lambda phrase: stands_near(phrase["words"], found["start"] + phrase["offset"]))
+            start, phrases = found["start"], templates[found["template"]]["key_phrases"]
+            all_near = F.forall(phrases, lambda phrase: stands_near(phrase["words"], start + phrase["offset"]))
+            return stands_at(phrases[0]["words"], start + phrases[0]["offset"]) & all_near
 
         def match(found: Column) -> Column:
             template = templates[found["template"]]
