@@ -5,13 +5,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, plan
-from zonewright.errors import LookupTooLargeError
+from tests.support import assert_rows, bag, plan
+from zonewright.operators.conditions import Range, has_equality, range_in
 from zonewright.operators.joins import (
     Role,
     inner_join,
     left_join,
     lookup_join,
+    optional_lookup,
     pair_with_each,
     range_join,
     role_playing_join,
@@ -42,13 +43,42 @@ def test_an_inner_join_drops_unmatched_rows(leads, active_users):
     assert_rows(inner_join(leads, active_users, "o", "l.owner = o.id").select("l.id"), ("L1",))
 
 
-def test_a_join_without_an_equality_needs_a_small_lookup(spark):
-    rows, lookup = spark.range(3).alias("a"), spark.range(3)
-    assert_rows(theta_join(rows, lookup, "b", "a.id < b.id", "left"), (0, 1), (0, 2), (1, 2), (2, None))
-    assert theta_join(rows, lookup, "b", "a.id = b.id", max_rows=2).count() == 3
-    for condition in ("a.id < b.id", "a.id = 1 AND b.id = 2", "a.id = b.id OR a.id = b.id + 1"):
-        with pytest.raises(LookupTooLargeError):
-            theta_join(rows, lookup, "b", condition, max_rows=2)
+@pytest.mark.parametrize(
+    ("condition", "is_equality", "bounds"),
+    [
+        ("lower(a.x) = B.x AND (a.y = 1 OR b.y = 2)", True, None),
+        ("b.x <=> CASE WHEN a.y > 1 AND a.z = 'or (' THEN a.x END", True, None),
+        ("a.x = b.x OR a.y = b.y", False, None),
+        ("a.x = 1 AND b.x = 2 AND a.x != b.y AND NOT a.y = b.y AND a.x + b.x = b.y", False, None),
+        ("a.v BETWEEN b.low AND b.high AND b.ok", False, Range("a.v", "b.low", "b.high")),
+        ("b.low <= a.v and (b.high IS NULL OR a.v < b.high)", False, Range("a.v", "b.low", "b.high")),
+        ("a.v NOT BETWEEN b.low AND b.high", False, None),
+        ("NOT a.v BETWEEN b.low AND b.high", False, None),
+        ("a.v >= b.low AND a.w < b.high", False, None),
+    ],
+)
+def test_equalities_and_ranges_are_recognised(condition, is_equality, bounds):
+    assert (has_equality(condition, "b"), range_in(condition, "b")) == (is_equality, bounds)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("condition", ["a.id < b.id", "a.id = b.id OR a.id = b.top", "a.id BETWEEN b.id AND b.top"])
+def test_any_condition_gives_the_same_rows_on_both_sides_of_the_broadcast_size(spark, configure, condition, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(12).selectExpr("nullif(id, 0) AS id").alias("a")
+    lookup = spark.range(6).selectExpr("nullif(id, 1) AS id", "nullif(id * 2 - 1, 5) AS top")
+    expected = bag(rows.join(lookup.alias("b"), F.expr(condition), how))
+    small, large = (theta_join(rows, lookup, "b", condition, how, max_bytes) for max_bytes in (1000, 1))
+    assert bag(small) == bag(large.select("a.id", "b.id", "b.top")) == expected
+    assert "Broadcast" not in plan(large) and "Cartesian" not in plan(large)
+
+
+def test_rows_without_a_reference_are_spread_over_the_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(4000).selectExpr("id", "if(id < 10, id, NULL) AS k")
+    joined = optional_lookup(rows, spark.range(6).selectExpr("nullif(id, 0) AS k", "id AS found"), "k", "id")
+    assert (joined.count(), joined.where("found = id").count(), joined.where("found >= 0").count()) == (4000, 5, 5)
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 800
 
 
 @pytest.mark.parametrize(
@@ -91,11 +121,8 @@ def test_a_range_join_equals_comparing_every_pair(frame, configure, range_count)
     assert "NestedLoop" not in plan(joined)
 
 
-def test_pairing_with_a_dimension_joins_nothing_and_checks_its_size(spark, frame):
+@pytest.mark.parametrize("max_bytes", [1, 1000])
+def test_a_dimension_of_any_size_is_paired_with_every_row(spark, frame, max_bytes):
     dimension = frame("name string", ("a",), (None,))
-    grid = pair_with_each(spark.range(2), dimension)
-    assert_rows(grid, (0, "a"), (0, None), (1, "a"), (1, None))
-    assert "Join" not in plan(grid)
-    assert_rows(pair_with_each(spark.range(2), dimension.limit(0)))
-    with pytest.raises(LookupTooLargeError):
-        pair_with_each(spark.range(2), dimension, max_rows=1)
+    assert_rows(pair_with_each(spark.range(2), dimension, max_bytes), (0, "a"), (0, None), (1, "a"), (1, None))
+    assert_rows(pair_with_each(spark.range(2), dimension.limit(0), max_bytes))

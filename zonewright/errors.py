@@ -29,10 +29,6 @@ class UnreadableValueError(LoadError):
     """A strict cast met text that it cannot read."""
 
 
-class LookupTooLargeError(LoadError):
-    """A lookup that has to reach every task is larger than its limit."""
-
-
 class MissingTableError(LoadError):
     """A name stands for no table, model or view."""
 

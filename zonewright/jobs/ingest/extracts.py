@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from zonewright.jobs.raw import RawTables
 from zonewright.operators.mapping import TargetColumn, fill_unmapped
-from zonewright.sources.extracts import LINE_KEY, LOAD_DAY, ExtractLanding, land_by_header
+from zonewright.sources.extracts import LINE_KEY, LOAD_DAY, MAX_HEADER_COLUMNS, ExtractLanding, land_by_header
 from zonewright.sources.warehouse import DEV, Environment, Warehouse
 
 # The fields with which every line of a lead extract starts.
@@ -37,14 +37,17 @@ def land_lead_extracts(spark: SparkSession, data_dir: str, environment: Environm
     return landing.landed.read()
 
 
-def land_drifting_extracts(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
+def land_drifting_extracts(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, max_columns: int = MAX_HEADER_COLUMNS
+) -> DataFrame:
     """Land the extracts as text by their own headers, whose spelling, order and width drift over time.
 
-    Returns the main fields of every accepted line. A field that a file lacks is null.
+    Returns the main fields of every accepted line. A field that a file lacks is null. ``max_columns`` guards
+    against files without a header, each of whose first values would become a column.
     """
     warehouse = environment.open(spark)
     landed = warehouse.table("{Environment}_landing.lead_text")
     rejected = warehouse.table("{Environment}_landing.lead_text_rejected")
-    land_by_header(RawTables(spark, data_dir).table("extract_lines"), landed, rejected)
+    land_by_header(RawTables(spark, data_dir).table("extract_lines"), landed, rejected, max_columns)
     reported = [TargetColumn(name, "VARCHAR") for name in REPORTED_HEADERS]
     return fill_unmapped(landed.read(), reported).select(*LINE_KEY, *REPORTED_HEADERS)

@@ -12,17 +12,20 @@ from zonewright.jobs.raw import RawTables
 from zonewright.jobs.schedule import ONCE, QUARTERLY, Load
 from zonewright.plans.runner import OUTCOME_SCHEMA, run_models, run_with_upstream
 from zonewright.plans.spec import ModelSpec
-from zonewright.plans.spec_tables import read_specs
+from zonewright.plans.spec_tables import MAX_SHEET_ROWS, read_specs
 from zonewright.run import Run
 from zonewright.session import small_frame
 from zonewright.sources.warehouse import DEV, PROD, Environment
 
 log = logging.getLogger(__name__)
 
+MAX_SHEET_ROWS_SETTING = "spark.zonewright.maxSheetRows"
 
-def mapping_specs(raw: RawTables) -> list[ModelSpec]:
-    """The specs in the tables ``spec_models``, ``spec_sources`` and ``spec_columns``."""
-    return read_specs(*[raw.as_delivered(f"spec_{sheet}") for sheet in ("models", "sources", "columns")])
+
+def mapping_specs(raw: RawTables, tables: str = "spec") -> list[ModelSpec]:
+    """The specs in ``<tables>_models``, ``<tables>_sources`` and ``<tables>_columns``."""
+    sheets = [raw.as_delivered(f"{tables}_{sheet}") for sheet in ("models", "sources", "columns")]
+    return read_specs(*sheets, int(raw.spark.conf.get(MAX_SHEET_ROWS_SETTING, str(MAX_SHEET_ROWS))))
 
 
 def run_spec_model(raw: RawTables, model: str, environment: Environment, loads: Sequence[Load]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zonewright.functions.times import instant
 from zonewright.jobs.raw import VERSION_ORDER, RawTables
 from zonewright.jobs.schedule import APRIL
-from zonewright.learning.classifier import Classifier
+from zonewright.learning.classifier import MAX_LABELS, Classifier
 from zonewright.run import Run
 from zonewright.sources.scratch import materialize
 from zonewright.sources.warehouse import DEV, Environment
@@ -56,8 +56,13 @@ def lead_conversion_score(
     return scored.select("id", "converted", "conversion_score")
 
 
-def impute_lead_segment(spark: SparkSession, data_dir: str, learn_before: datetime = APRIL) -> DataFrame:
-    """Propose a business segment for every lead but the earlier, segmented ones that the model learns from."""
+def impute_lead_segment(
+    spark: SparkSession, data_dir: str, learn_before: datetime = APRIL, max_segments: int = MAX_LABELS
+) -> DataFrame:
+    """Propose a business segment for every lead but the earlier, segmented ones that the model learns from.
+
+    More than ``max_segments`` different segments are taken for free text, and fail the job.
+    """
     size = _size_steps()
     teaches = (F.col("createddate") < instant(learn_before)) & F.col("leadersegment__c").isNotNull()
     leads = RawTables(spark, data_dir).latest("lead").select(
@@ -68,6 +73,6 @@ def impute_lead_segment(spark: SparkSession, data_dir: str, learn_before: dateti
         *SEGMENT_CATEGORIES,
     )
     leads = materialize(leads).withColumns(size)
-    model = Classifier.fit(leads.where("teaches"), [*SEGMENT_CATEGORIES, *size], "known_segment")
+    model = Classifier.fit(leads.where("teaches"), [*SEGMENT_CATEGORIES, *size], "known_segment", (), max_segments)
     predicted = model.predict(leads.where("NOT teaches"))
     return predicted.selectExpr("id", "known_segment", "predicted AS predicted_segment", "confidence")

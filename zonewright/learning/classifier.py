@@ -30,14 +30,24 @@ class Classifier:
     model: PipelineModel
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], label: str, labels: Sequence[str] = ()) -> Classifier:
-        """Learn a label, read as text, from the rows that have one. ``labels`` are known beforehand."""
+    def fit(
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        label: str,
+        labels: Sequence[str] = (),
+        max_labels: int = MAX_LABELS,
+    ) -> Classifier:
+        """Learn a label, read as text, from the rows that have one. ``labels`` are known beforehand.
+
+        The model has weights for each label, so more than ``max_labels`` of them are refused.
+        """
         labelled = rows.select(*features, F.col(label).cast("string").alias("_label")).where("_label IS NOT NULL")
         patterns = materialize(labelled.groupBy(*features, "_label").agg(F.count("*").cast("double").alias("_rows")))
-        sizes = dict(patterns.groupBy("_label").sum("_rows").limit(MAX_LABELS + 1).collect())
+        sizes = dict(patterns.groupBy("_label").sum("_rows").limit(max_labels + 1).collect())
         labels = sorted({*labels, *sizes})
-        if not 0 < len(labels) <= MAX_LABELS:
-            raise LoadError(f"{label} must have from 1 to {MAX_LABELS} values in the training rows")
+        if not 0 < len(labels) <= max_labels:
+            raise LoadError(f"{label} must have from 1 to {max_labels} values in the training rows")
 
         # A trace of every label keeps the fit defined when the rows show only one of them.
         traces = small_frame(rows.sparkSession, [(name, 0.01) for name in labels], "_label string, _rows double")

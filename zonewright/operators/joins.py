@@ -13,18 +13,16 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from zonewright.errors import LookupTooLargeError
-from zonewright.functions.keys import EXACT_JSON
 from zonewright.functions.names import Names, as_list, quoted
 from zonewright.functions.times import instant, whole_seconds_between
+from zonewright.operators.conditions import Range, has_equality, range_in
 from zonewright.operators.cuts import Cuts, position
 
 Side = Literal["existing", "incoming"]
 
-# The most rows of a lookup that every row of another table may be compared or paired with.
-MAX_DIMENSION_ROWS = 10_000
+# A lookup that every row must be compared with is broadcast up to this size, and shuffled beyond it.
+MAX_BROADCAST_BYTES = 16 << 20
 
 _MORE_PARTITIONS_THAN_ANY_JOB = 1 << 24
 
@@ -71,27 +69,41 @@ def lookup_join(df: DataFrame, lookup: DataFrame, on: Names | Column, how: str =
     return df.join(splittable(lookup), on if isinstance(on, Column) else as_list(on), how)
 
 
+def optional_lookup(df: DataFrame, lookup: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """A left :func:`lookup_join` on a reference that many rows lack.
+
+    Those rows can match nothing, so they are dealt out by the column ``spread_by`` instead of meeting in one task.
+    """
+    is_absent = F.col(on).isNull()
+    rows = df.withColumn("_spread", F.when(is_absent, F.hash(spread_by)).otherwise(0))
+    return lookup_join(rows, lookup.withColumn("_spread", is_absent.cast("int")), [on, "_spread"]).drop("_spread")
+
+
 def theta_join(
-    df: DataFrame, lookup: DataFrame, alias: str, on: str, how: str = "inner", max_rows: int = MAX_DIMENSION_ROWS
+    df: DataFrame, lookup: DataFrame, alias: str, on: str, how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Join a lookup, called ``alias``, on any SQL condition. Several matches give several rows.
+    """Join a lookup of any size, called ``alias``, on any SQL condition. Several matches give several rows.
 
-    A condition without an equality between the sides compares every row with the whole lookup, so then
-    the lookup must be within ``max_rows``. :func:`range_join` matches ranges without that limit.
+    An equality or a range between the sides becomes an equi-join. For any other condition each row is compared
+    with the whole lookup, which is broadcast up to ``max_bytes``. A larger one is shuffled to each of the tasks
+    that share the rows of ``df``, where it can spill to disk.
     """
-    joined = df.join(splittable(lookup).alias(alias), F.expr(on), how)
-    if _joins_on_keys(joined):
-        return splittable(joined)
-    if lookup.limit(max_rows + 1).count() > max_rows:
-        raise LookupTooLargeError(f"{alias} has more than {max_rows} rows, so joining it needs an equality: {on}")
-    return df.join(F.broadcast(lookup.alias(alias)), F.expr(on), how)
+    condition, named = F.expr(on), splittable(lookup).alias(alias)
+    if has_equality(on, alias):
+        return splittable(df.join(named, condition, how))
+    if bounds := range_in(on, alias):
+        cell, cells = _range_cells(df, named, bounds)
+    elif lookup.agg(F.sum(F.octet_length(_as_text())) > max_bytes).first()[0]:
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        cell, cells = F.pmod(F.hash(_as_text()), F.lit(tasks)), F.sequence(F.lit(0), F.lit(tasks - 1))
+    else:
+        return df.join(F.broadcast(named), condition, how)
+    rows, listed = df.select("*", cell.alias("_cell")), named.select("*", F.explode(cells).alias("_listed_in"))
+    return splittable(rows.join(listed, F.expr("_cell = _listed_in") & condition, how).drop("_cell", "_listed_in"))
 
 
-def _joins_on_keys(joined: DataFrame) -> bool:
-    """Whether Spark found an equality to join on. It is asked without columns, which makes planning quick."""
-    steps = joined.select()._jdf.queryExecution().sparkPlan().toString().splitlines()
-    last_join = next((step for step in steps if "Join " in step or "CartesianProduct" in step), "")
-    return "NestedLoopJoin" not in last_join and "CartesianProduct" not in last_join
+def _as_text() -> Column:
+    return F.struct("*").cast("string")
 
 
 def inner_join(df: DataFrame, lookup: DataFrame, alias: str, on: str) -> DataFrame:
@@ -111,6 +123,19 @@ def role_playing_join(df: DataFrame, lookup: DataFrame, roles: Sequence[Role]) -
     return df
 
 
+def _range_cells(df: DataFrame, ranges: DataFrame, bounds: Range) -> tuple[Column, Column]:
+    """Cut the axis into cells at the ranges' lower bounds: the cell of a value, and the cells of a range."""
+    value, lower, upper = map(F.expr, bounds)
+    axis = df.select(value).union(ranges.select(lower)).union(ranges.select(upper)).schema[0].dataType
+    cuts = Cuts.sample(ranges, position(lower.cast(axis)), rows_between=1)
+
+    def cell(point: Column) -> Column:
+        return cuts.stretch_of(position(point.cast(axis)))
+
+    last_cell = F.when(upper.isNull(), len(cuts.points)).otherwise(cell(upper))
+    return cell(value), F.when(upper.isNull() | (lower <= upper), F.sequence(cell(lower), last_cell))
+
+
 def range_join(
     df: DataFrame, ranges: DataFrame, value: str, lower: str, upper: str, keys: Names = (), how: str = "left"
 ) -> DataFrame:
@@ -119,25 +144,14 @@ def range_join(
     The axis is cut into cells at the ranges' lower bounds. A value lies in one cell and a range is listed
     under each cell that it covers, which makes this an equi-join for any number of ranges.
     """
-    keys = as_list(keys)
-    axis = df.select(value).union(ranges.select(lower)).union(ranges.select(upper)).schema[0].dataType
-
-    def at(column: str) -> Column:
-        return position(F.col(column).cast(axis))
-
-    cuts = Cuts.sample(ranges, at(lower), rows_between=1)
-    last_cell = F.when(F.col(upper).isNull(), len(cuts.points)).otherwise(cuts.stretch_of(at(upper)))
-    renamed = {key: f"_range_{key}" for key in keys}
-    covered = (
-        ranges.where(F.col(upper).isNull() | (F.col(lower) < F.col(upper)))
-        .withColumn("_range_cell", F.explode(F.sequence(cuts.stretch_of(at(lower)), last_cell)))
-        .withColumnsRenamed(renamed)
-    )
+    cell, cells = _range_cells(df, ranges, Range(value, lower, upper))
+    renamed = {key: f"_range_{key}" for key in as_list(keys)}
+    covered = ranges.withColumn("_range_cell", F.explode(cells)).withColumnsRenamed(renamed)
     matches = (F.col("_cell") == F.col("_range_cell")) & (F.col(value) >= F.col(lower))
     matches &= F.col(upper).isNull() | (F.col(value) < F.col(upper))
     for key, range_key in renamed.items():
         matches &= F.col(key) == F.col(range_key)
-    joined = lookup_join(df.withColumn("_cell", cuts.stretch_of(at(value))), covered, matches, how)
+    joined = lookup_join(df.withColumn("_cell", cell), covered, matches, how)
     return joined.drop("_cell", "_range_cell", *renamed.values())
 
 
@@ -157,17 +171,12 @@ def join_within(starts: DataFrame, events: DataFrame, span: Span) -> DataFrame:
     return pairs.where(F.col(span.at).between(F.col(span.start), F.col(span.start) + span.length)).drop("_cell")
 
 
-def pair_with_each(df: DataFrame, dimension: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:
-    """Repeat every row once for each row of a small dimension, as a report's grid needs.
+def pair_with_each(df: DataFrame, dimension: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Repeat every row once for each row of a dimension, as a report's grid needs.
 
-    The dimension is checked against ``max_rows`` and unfolded in place, so nothing is joined or shuffled
-    and the result grows in step with ``df``. Pairing two large tables is refused.
+    The dimension is broadcast up to ``max_bytes``, and shuffled beyond that.
     """
-    rows = dimension.limit(max_rows + 1).select(F.to_json(F.struct("*"), EXACT_JSON)).collect()
-    if len(rows) > max_rows:
-        raise LookupTooLargeError(f"a dimension that is paired with every row may have {max_rows} rows at most")
-    members = F.from_json(F.lit(f"[{','.join(row[0] for row in rows)}]"), ArrayType(dimension.schema), EXACT_JSON)
-    return df.select("*", F.inline(members))
+    return theta_join(df, dimension, "dimension", "true", max_bytes=max_bytes)
 
 
 def overlay_existing(

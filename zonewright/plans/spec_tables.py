@@ -13,7 +13,7 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from zonewright.errors import LookupTooLargeError
+from zonewright.errors import LoadError
 from zonewright.functions.names import clean_name
 from zonewright.plans.spec import Branch, ColumnMapping, Input, Join, ModelSpec
 
@@ -24,11 +24,13 @@ _JOIN_CELLS = ("joined_table_name", "common_table_alias", "joined_table_alias",
 SheetRow = dict[str, Any]
 
 
-def read_specs(models: DataFrame, sources: DataFrame, columns: DataFrame) -> list[ModelSpec]:
-    """The specs in the sheets, faulty ones included."""
-    sources_of = _grouped(sorted(_rows(sources), key=lambda row: row["setup_row"]), "model_name")
-    columns_of = _grouped(sorted(_rows(columns), key=lambda row: row["mapping_row"]), "model_name")
-    headers = {row["model_name"].lower(): row for row in _rows(models)}
+def read_specs(
+    models: DataFrame, sources: DataFrame, columns: DataFrame, max_rows: int = MAX_SHEET_ROWS
+) -> list[ModelSpec]:
+    """The specs in the sheets, faulty ones included. A table of more than ``max_rows`` is refused as no sheet."""
+    sources_of = _grouped(sorted(_rows(sources, max_rows), key=lambda row: row["setup_row"]), "model_name")
+    columns_of = _grouped(sorted(_rows(columns, max_rows), key=lambda row: row["mapping_row"]), "model_name")
+    headers = {row["model_name"].lower(): row for row in _rows(models, max_rows)}
     return [spec_from_rows(header, sources_of[name], columns_of[name]) for name, header in headers.items()]
 
 
@@ -41,10 +43,10 @@ def sheet_row(cells: Mapping[str, Any]) -> SheetRow:
     return defaultdict(str, {clean_name(name.strip()): cell(value) for name, value in cells.items()})
 
 
-def _rows(sheet: DataFrame) -> list[SheetRow]:
-    rows = sheet.limit(MAX_SHEET_ROWS + 1).collect()
-    if len(rows) > MAX_SHEET_ROWS:
-        raise LookupTooLargeError(f"a spec sheet may have {MAX_SHEET_ROWS} rows at most")
+def _rows(sheet: DataFrame, max_rows: int) -> list[SheetRow]:
+    rows = sheet.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise LoadError(f"a spec sheet may have {max_rows} rows at most")
     return [sheet_row(row.asDict()) for row in rows]
 
 

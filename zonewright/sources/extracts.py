@@ -104,20 +104,21 @@ def _headers(lines: DataFrame) -> DataFrame:
     return materialize(headers.withColumn("collide", F.size(F.array_distinct("names")) < F.size("names")))
 
 
-def _header_columns(headers: DataFrame) -> list[str]:
+def _header_columns(headers: DataFrame, max_columns: int) -> list[str]:
     """Every name of an accepted header, ordered by the earliest place at which it stands."""
     placed = headers.where("NOT collide").select(F.posexplode("names").alias("place", "name")).where("name <> ''")
-    names = placed.groupBy("name").min("place").orderBy("min(place)", "name").limit(MAX_HEADER_COLUMNS + 1).collect()
-    if len(names) > MAX_HEADER_COLUMNS:
-        raise SchemaError(f"the headers name more than {MAX_HEADER_COLUMNS} columns; do some files lack a header?")
+    names = placed.groupBy("name").min("place").orderBy("min(place)", "name").limit(max_columns + 1).collect()
+    if len(names) > max_columns:
+        raise SchemaError(f"the headers name more than {max_columns} columns; do some files lack a header?")
     return [row["name"] for row in names]
 
 
-def land_by_header(lines: DataFrame, landed: Table, rejected: Table) -> None:
+def land_by_header(lines: DataFrame, landed: Table, rejected: Table, max_columns: int = MAX_HEADER_COLUMNS) -> None:
     """Replace ``landed`` by the lines of files whose headers drift, as text columns matched by cleaned name.
 
     The table has every column of any accepted header. A field that is itself called ``file_name`` or
     ``line_no`` is stored as ``field-file_name`` or ``field-line_no``, which no header can clean to.
+    More than ``max_columns`` names are taken for files without a header, and fail the load.
     """
     lines = lines.distinct()
     headers = _headers(lines)
@@ -128,7 +129,7 @@ def land_by_header(lines: DataFrame, landed: Table, rejected: Table) -> None:
     split = lookup_join(lines, headers, "file_name").withColumn("fields", csv_fields("body"))
     judged = split.withColumn("reason", reason)
     record = F.when(F.col("reason").isNull(), F.map_from_arrays("names", "fields"))
-    names = _header_columns(headers)
+    names = _header_columns(headers, max_columns)
     columns = [F.col("record")[name].alias(f"field-{name}" if name in LINE_KEY else name) for name in names]
     with materialized(judged.select(*lines.columns, "reason", record.alias("record"))) as parsed:
         rejected.replace(parsed.where("reason IS NOT NULL").drop("record"))
