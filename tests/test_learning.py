@@ -17,7 +17,7 @@ from zonewright.jobs.raw import RawTables
 from zonewright.jobs.reporting.predictions import impute_lead_segment, lead_conversion_score
 from zonewright.jobs.schedule import APRIL
 from zonewright.learning.classifier import Classifier
-from zonewright.learning.comparison import FIELDS, candidate_pairs, comparable
+from zonewright.learning.comparison import FIELDS, candidate_pairs, comparable, compare_pairs
 from zonewright.learning.linkage import link_records
 from zonewright.learning.reliability import propose_precedence
 from zonewright.plans.spec import ColumnMapping
@@ -125,7 +125,23 @@ def test_unlabelled_linkage_keeps_colleagues_apart(frame):
 def test_a_value_that_everyone_shares_costs_each_record_few_comparisons(frame):
     shared = ("firm", "same@made-up.example", None, None)
     records = frame(PERSON, *[(str(n), f"f{n}", f"l{n}", *shared) for n in range(500)])
-    assert candidate_pairs(records, records, "label").count() <= 2 * 500
+    assert candidate_pairs(records, records).count() <= 2 * 500
+
+
+@pytest.mark.parametrize("colleagues", [10, 50, 2000])
+def test_colleagues_of_one_surname_all_meet_their_misspelt_selves(frame, colleagues):
+    draw = random.Random(colleagues)
+    names = ["".join(draw.choices(ascii_lowercase, k=7)) for _ in range(colleagues)]
+    typos = [lambda name: name[1:], lambda name: f"{name[:3]}#{name[4:]}", lambda name: name[1::-1] + name[2:]]
+
+    def people(spellings):
+        rows = [(name, own, "smith", "firm", f"{own}@made-up.example", None, None) for name, own in zip(names, spellings)]
+        return frame(PERSON, *rows)
+
+    left, right = people([draw.choice(typos)(name) for name in names]), people(names)
+    compared = compare_pairs(candidate_pairs(left, right), left, right, "label").collect()
+    assert {row.label_a for row in compared if row.label_a == row.label_b} == set(names)
+    assert len(compared) <= 10 * colleagues
 
 
 def test_the_more_reliable_system_is_proposed_first(frame):

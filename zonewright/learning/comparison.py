@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from zonewright.functions.text import folded, null_if_empty, phone_key, words_only
 from zonewright.operators.joins import lookup_join
+from zonewright.sources.scratch import materialize
 
 FIELDS = ("firstname", "lastname", "company", "email", "phone", "country")
 
@@ -21,6 +22,20 @@ LEGAL_FORMS = ("co", "corp", "gmbh", "group", "inc", "limited", "llc", "ltd", "p
 
 _MAX_TYPOS = 2
 _CHARACTERS_PER_TYPO = 5
+_SPELLING_LENGTH = 40
+
+# A block of more different records than this is divided before its records are compared.
+BLOCK_SIZE = 16
+
+# The fields that can single out a person, and the combinations of them by which records meet.
+_TELLING_FIELDS = ("firstname", "lastname", "company", "email", "phone")
+_BLOCKINGS = [
+    ("email",),
+    ("phone",),
+    ("soundex(lastname)", "soundex(company)"),
+    FIELDS,
+    *[subset for size in range(2, len(_TELLING_FIELDS) + 1) for subset in combinations(_TELLING_FIELDS, size)],
+]
 
 
 def comparable(records: DataFrame, placeholders: Sequence[str] = ()) -> DataFrame:
@@ -46,46 +61,83 @@ def agreement(field: str) -> Column:
     return level.alias(field)
 
 
-def meeting_keys(records: DataFrame, label: str) -> DataFrame:
-    """A record's ``number`` with a ``key`` for every combination of its fields that could single out a person.
+def profile_number() -> Column:
+    """A number that records share if they are equal in every field, and so compare alike with any other."""
+    return F.xxhash64(F.to_json(F.struct(*FIELDS)))
 
-    Two records that agree on some fields share the key of just those fields, and so does every other
-    record that agrees with them as far. One stand-in for each key is therefore enough to compare with:
-    no record is passed over for one that agrees on fewer fields, and a value that millions of records share
-    costs one comparison for each of them.
 
-    The number is a hash of the label, which keeps the many keys small. Should two labels ever share one,
-    that adds a comparison and loses none.
-    """
-    fields = ("firstname", "lastname", "company", "email", "phone")
-    subsets = [("email",), ("phone",), ("soundex(lastname)", "soundex(company)"), FIELDS]
-    subsets += [subset for size in range(2, len(fields) + 1) for subset in combinations(fields, size)]
-    hashed = {part: f"_part_{place}" for place, part in enumerate(dict.fromkeys(chain(*subsets)))}
+def meeting_keys(profiles: DataFrame) -> DataFrame:
+    """Each profile with the ``kind`` and ``key`` of every combination of fields that could single out a person."""
+    hashed = {part: f"_part_{place}" for place, part in enumerate(dict.fromkeys(chain(*_BLOCKINGS)))}
     parts = [f"nvl2({part}, xxhash64({part}), NULL) AS {name}" for part, name in hashed.items()]
 
     def key(kind: int, names: Sequence[str]) -> str:
         all_given = " AND ".join(f"{name} IS NOT NULL" for name in names)
         return f"if({all_given}, xxhash64({kind}, {', '.join(names)}), NULL)"
 
-    keys = [key(kind, [hashed[part] for part in subset]) for kind, subset in enumerate(subsets)]
-    numbered = records.selectExpr(f"xxhash64({label}) AS number", *parts)
-    return numbered.selectExpr("number", f"explode(array({', '.join(keys)})) AS key").where("key IS NOT NULL")
+    keys = [key(kind, [hashed[part] for part in subset]) for kind, subset in enumerate(_BLOCKINGS)]
+    keyed = profiles.selectExpr("number", *parts)
+    return keyed.selectExpr("number", f"posexplode(array({', '.join(keys)})) AS (kind, key)").where("key IS NOT NULL")
+
+
+def _spellings(field: str) -> Column:
+    """Hashes that a value shares with its initial, and with any value that one typo or swap sets apart from it."""
+    head, size = F.left(field, F.lit(_SPELLING_LENGTH + 1)), F.lit(_SPELLING_LENGTH)
+    places = F.sequence(F.lit(1), F.length(head))
+    shortened = F.transform(places, lambda place: F.overlay(head, F.lit(""), place, 1))
+    whole = F.array(F.left(head, size), F.left(head, F.lit(1)))
+    spellings = F.when(F.length(head) >= _CHARACTERS_PER_TYPO, F.concat(whole, shortened)).otherwise(whole)
+    return F.transform(F.array_distinct(F.array_compact(spellings)), lambda text: F.xxhash64(F.lit(field), text))
+
+
+def _divided(keys: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Finer keys: each block once for every spelling of each field that its records need not agree on."""
+    spelt = profiles.select("number", *[_spellings(field).alias(field) for field in _TELLING_FIELDS])
+    free = []
+    for field in _TELLING_FIELDS:
+        kinds = [kind for kind, subset in enumerate(_BLOCKINGS) if field not in subset]
+        free.append(F.when(F.col("kind").isin(kinds), F.col(field)).otherwise(F.array()))
+    finer = keys.join(spelt, "number").select("number", "key", F.explode(F.concat(*free)).alias("spelling"))
+    return finer.select("number", F.xxhash64("key", "spelling").alias("key"))
 
 
-def candidate_pairs(left: DataFrame, right: DataFrame, label: str, min_holders: int = 1) -> DataFrame:
-    """Distinct ``(number_a, number_b)``: each left record with the right stand-in of each of its keys.
+def _crowded(keys: DataFrame, block_size: int) -> DataFrame:
+    sizes = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("number").alias("first"))
+    return materialize(sizes.where(F.col("size") > block_size).drop("size"))
 
-    When records are compared among themselves, ``min_holders=2`` skips the keys that pair one with itself.
+
+def _pairs_within(left: DataFrame, right: DataFrame, crowded: DataFrame) -> DataFrame:
+    few = lookup_join(right, crowded, "key", "left_anti").select("key", F.col("number").alias("number_b"))
+    return lookup_join(left, few, "key", "inner").select(F.col("number").alias("number_a"), "number_b")
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The distinct :func:`profile_number` pairs ``(number_a, number_b)`` that are worth comparing.
+
+    A left record is paired with every right one that it shares a key with, if at most ``block_size`` different
+    right records have that key. A more crowded block singles out nobody, so it is divided by the spellings of the
+    remaining fields, and all pairs of its rare spellings are compared. Two records thus meet whenever they share
+    anything rare, even with typos in it, and the work stays in proportion to the number of records.
+
+    Each record of a crowded block also meets the block's first, which connects one person's countless variants.
     """
-    held = meeting_keys(right, label).groupBy("key")
-    stand_ins = held.agg(F.min("number").alias("number_b"), F.count("*").alias("holders"))
-    met = lookup_join(meeting_keys(left, label), stand_ins.where(F.col("holders") >= min_holders), "key", "inner")
-    return met.select(F.col("number").alias("number_a"), "number_b").distinct()
+    profiles = [side.select(profile_number().alias("number"), *FIELDS).distinct() for side in (left, right)]
+    keys = [meeting_keys(side) for side in profiles]
+    crowded = _crowded(keys[1], block_size)
+    in_crowds = [lookup_join(side, crowded, "key", "inner") for side in keys]
+    finer = [_divided(*side) for side in zip(in_crowds, profiles)]
+    pairs = _pairs_within(*keys, crowded).union(_pairs_within(*finer, _crowded(finer[1], block_size)))
+    return pairs.union(in_crowds[0].select("number", "first")).distinct()
 
 
 def compare_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame, label: str) -> DataFrame:
-    """For pairs of record numbers: ``label_a``, ``label_b`` and the level of agreement on every field."""
-    for side, records in (("a", left), ("b", right)):
-        values = records.select(F.xxhash64(label), label, F.struct(*FIELDS))
-        pairs = lookup_join(pairs, values.toDF(f"number_{side}", f"label_{side}", side), f"number_{side}", "inner")
+    """For pairs of profile numbers: ``label_a``, ``label_b`` and the level of agreement on every field.
+
+    Of right records that are equal in every field, that with the least label stands for all.
+    """
+    number, values = profile_number(), F.struct(*FIELDS)
+    firsts = right.groupBy(*FIELDS).agg(F.min(label).alias(label))
+    for side, records in (("b", firsts), ("a", left)):
+        own = records.select(number, label, values).toDF(f"number_{side}", f"label_{side}", side)
+        pairs = lookup_join(pairs, own, f"number_{side}", "inner")
     return pairs.select("label_a", "label_b", *map(agreement, FIELDS))

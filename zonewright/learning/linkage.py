@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewright.learning.classifier import Classifier
-from zonewright.learning.comparison import FIELDS, LEVELS, candidate_pairs, compare_pairs
+from zonewright.learning.comparison import FIELDS, LEVELS, candidate_pairs, compare_pairs, profile_number
 from zonewright.operators.clusters import assign_entities
 from zonewright.sources.scratch import materialize
 
@@ -20,7 +20,7 @@ def best_matches(left: DataFrame, right: DataFrame, label: str, known: DataFrame
     Both sides are in comparable form. ``known`` has two columns: a left label and its true right label.
     The result has ``label_a``, ``label_b`` and ``match_score``; ties go to the least right label.
     """
-    compared = materialize(compare_pairs(candidate_pairs(left, right, label), left, right, label))
+    compared = materialize(compare_pairs(candidate_pairs(left, right), left, right, label))
     examples = compared.join(known.toDF("label_a", "truth"), "label_a").selectExpr("*", "label_b = truth AS is_match")
     model = Classifier.fit(examples, FIELDS, "is_match", labels=["false", "true"])
     plausible = model.probability_of(compared, "true", "score").where(F.col("score") >= min_score)
@@ -42,9 +42,9 @@ def _level_shares(patterns: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return counts / counts.sum(axis=1, keepdims=True)
 
 
-def _chance_pairs(records: DataFrame, label: str, size: int) -> DataFrame:
+def _chance_pairs(records: DataFrame, size: int) -> DataFrame:
     """Pairs of unrelated records: those that a hash happens to put together."""
-    number = F.xxhash64(label)
+    number = profile_number()
     buckets = records.groupBy(F.pmod(number, F.lit(max(1, size // 2))))
     return buckets.agg(F.min(number).alias("number_a"), F.max(number).alias("number_b")).where("number_a < number_b")
 
@@ -74,9 +74,10 @@ def link_records(records: DataFrame, label: str, min_probability: float = 0.9) -
     """
     records = materialize(records)
     size = records.count()
-    pairs = candidate_pairs(records, records, label, min_holders=2).where("number_a <> number_b")
-    compared = materialize(compare_pairs(pairs, records, records, label))
-    by_chance = compare_pairs(_chance_pairs(records, label, size), records, records, label)
+    ends = F.greatest("number_a", "number_b").alias("number_a"), F.least("number_a", "number_b").alias("number_b")
+    pairs = candidate_pairs(records, records).select(*ends).distinct()
+    compared = materialize(compare_pairs(pairs, records, records, label).where("label_a <> label_b"))
+    by_chance = compare_pairs(_chance_pairs(records, size), records, records, label)
     prior, weights = match_weights(compared, by_chance, size)
 
     log_odds = F.lit(prior)
@@ -84,6 +85,6 @@ def link_records(records: DataFrame, label: str, min_probability: float = 0.9) -
         log_odds += F.coalesce(F.map_from_arrays(F.lit(list(LEVELS)), F.lit(by_level))[F.col(field)], F.lit(0.0))
     scored = compared.withColumn("p", 1 / (1 + F.exp(-log_odds))).selectExpr("label_a AS a", "label_b AS b", "p")
     links = scored.where(F.col("p") >= min_probability)
-    ends = links.select(F.explode(F.array("a", "b")).alias(label), "p")
-    strongest = ends.groupBy(label).agg(F.max("p").alias("match_probability"))
+    linked = links.select(F.explode(F.array("a", "b")).alias(label), "p")
+    strongest = linked.groupBy(label).agg(F.max("p").alias("match_probability"))
     return assign_entities(records, label, links).join(strongest, label, "left")
