@@ -100,8 +100,8 @@ def test_every_kind_of_change_between_two_clusterings(frame):
     )
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
-def test_similar_names_are_all_found(frame, threshold):
+@pytest.mark.parametrize(("threshold", "tile_names"), [(0.3, 1000), (0.7, 1000), (0.7, 3), (1.0, 1000)])
+def test_similar_names_are_all_found_in_tiles_of_any_size(frame, threshold, tile_names):
     # The names and their typos are made up for the test.
     draw = random.Random(7)
     lengths = [2, 3, 4, 5, 6, 8, 12, 20, 40, 90, 110, 160] * 5
@@ -114,5 +114,6 @@ def test_similar_names_are_all_found(frame, threshold):
         return Fraction(len(one & other), len(one | other) or 1)
 
     pairs = [(left, right, similarity(left, right)) for left in lefts for right in rights]
-    found = similar_names(*[frame("name string", (None,), *zip(names)) for names in (lefts, rights)], threshold)
+    sides = [frame("name string", (None,), *zip(names)) for names in (lefts, rights)]
+    found = similar_names(*sides, threshold, tile_names)
     assert_rows(found, *[(*names, float(share)) for *names, share in pairs if share >= Fraction(str(threshold))])

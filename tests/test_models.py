@@ -17,7 +17,6 @@ from zonewright.jobs.modelling.spec_models import run_all_models, run_plain_mode
 from zonewright.jobs.plain_sql import plain_sql
 from zonewright.operators.changes import changes_between
 from zonewright.operators.mapping import derived_source, union_sources
-from zonewright.operators.timeline import SLICE_ROWS_SETTING
 from zonewright.plans.models import build_model
 from zonewright.plans.relations import derived_relations
 from zonewright.plans.runner import dry_run
@@ -226,22 +225,31 @@ def test_a_faulty_spec_is_explained_and_writes_nothing(warehouse, sources, base,
     assert not warehouse.table(base["name"]).exists
 
 
-def test_a_numbering_relation_gives_the_rows_of_its_sql_with_a_hot_key_in_slices(spark, configure):
-    configure({SLICE_ROWS_SETTING: "20"})
+@pytest.mark.parametrize(
+    "ending",
+    [
+        "at, a.id) as n from a",
+        "at ASC, a.id ASC) n FROM a",
+        "at DESC, id) AS n FROM a",
+        "at desc nulls first, id desc) n FROM a AS a",
+    ],
+)
+def test_a_numbering_relation_gives_the_rows_of_its_sql_with_a_hot_key_in_slices(spark, configure, caplog, ending):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(600).selectExpr("id", "nullif(greatest(id % 9, 5), 5) AS who", "nullif(id % 7, 0) AS at")
-    query = "select a.*, ROW_NUMBER() over (partition by a.who\n order by at, a.id) as n from a"
+    query = f"select a.*, ROW_NUMBER() over (partition by a.who\n order by {ending}"
     numbered = derived_relations(f"Numbered as ({query}),", {"a": rows}, "dev")["numbered"]
     as_written = derived_source({"a": rows}, query)
     assert (numbered.dtypes, bag(numbered)) == (as_written.dtypes, bag(as_written))
-    assert "_slice" in plan(numbered)
+    assert "windowspecdefinition(_range" in plan(numbered) and "window" not in caplog.text
 
 
-def test_a_definition_may_hold_several_relations_nested_queries_and_comments(spark):
+def test_a_definition_may_hold_several_relations_nested_queries_and_comments(spark, caplog):
     definition = """-- first (of two
         one AS (WITH x AS (SELECT id FROM a), y AS (SELECT id, '), z AS (' AS text FROM x) SELECT * FROM y),
         /* last, */ two AS (SELECT *, row_number() OVER (PARTITION BY text ORDER BY id DESC) AS n FROM one)"""
     derived = derived_relations(definition, {"a": spark.range(2)}, "dev")
-    assert list(derived) == ["one", "two"]
+    assert list(derived) == ["one", "two"] and "has a window that runs as written" in caplog.text
     assert_rows(derived["two"].select("id", "n"), (1, 1), (0, 2))
 
 

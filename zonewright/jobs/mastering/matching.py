@@ -14,7 +14,7 @@ from zonewright.jobs.raw import RawTables, is_live
 from zonewright.jobs.schedule import APRIL
 from zonewright.learning.comparison import FIELDS, comparable
 from zonewright.learning.linkage import best_matches
-from zonewright.operators.joins import lookup_join
+from zonewright.operators.joins import lookup_join, optional_lookup
 from zonewright.operators.quality import listed_where
 from zonewright.operators.similarity import similar_names
 from zonewright.sources.scratch import materialize
@@ -45,7 +45,8 @@ def match_leads_to_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("id").alias("account_id"),
             F.min_by("ownerid", "id").alias("account_owner"),
         )
-        leads = lookup_join(leads, accounts.groupBy(match_key(column).alias(rule)).agg(found.alias(f"by_{rule}")), rule)
+        by_value = accounts.groupBy(match_key(column).alias(rule)).agg(found.alias(f"by_{rule}"))
+        leads = optional_lookup(leads, by_value, rule, spread_by="id")
     best = F.coalesce(*[f"by_{rule}" for rule in ACCOUNT_RULES])
     return leads.select("id", best.alias("best")).select("id", "best.*").fillna(0, "candidate_count")
 

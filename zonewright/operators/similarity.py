@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewright.functions.text import trigrams
-from zonewright.operators.joins import lookup_join
+from zonewright.operators.joins import broadcast_if_small, lookup_join
 from zonewright.sources.scratch import materialize
 
 # Beyond this many trigrams a name has too many pairs, and is filed under single trigrams instead.
 MAX_PAIRED_SIZE = 100
+# The names that are filed under one signature meet in tiles of about so many from each side.
+TILE_NAMES = 1000
+
+_MAX_BROADCAST_SIGNATURES = 1_000_000
 
 
 def _profiles(names: DataFrame) -> DataFrame:
@@ -53,7 +57,26 @@ def _signatures(profiles: DataFrame, threshold: str, in_pairs: str, singly: str)
     return pairs.unionByName(singles)
 
 
-def _candidates(profiles: DataFrame, threshold: str) -> DataFrame:
+def _in_tiles(lefts: DataFrame, rights: DataFrame, tile_names: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the ``tile`` in which they meet. A pair of names meets in one tile for each signature.
+
+    Each side of a heavy signature is dealt into groups, and a name goes to the tile of every opposite group.
+    """
+    filed = lefts.selectExpr("signature", "true AS is_left").union(rights.selectExpr("signature", "false"))
+    groups = {"left": F.count_if("is_left"), "right": F.count_if(~F.col("is_left"))}
+    counts = filed.groupBy("signature").agg(*[F.ceil(n / tile_names).alias(side) for side, n in groups.items()])
+    heavy = broadcast_if_small(materialize(counts.where("left * right > 1")), _MAX_BROADCAST_SIGNATURES)
+
+    def dealt(names: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup_join(names, heavy, "signature").fillna(1, [own, other])
+        placed = sized.withColumn(own, F.pmod(F.xxhash64("number"), own))
+        placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return placed.select(*names.columns, (F.shiftleft("left", 32) + F.col("right")).alias("tile"))
+
+    return dealt(lefts, "left", "right"), dealt(rights, "right", "left")
+
+
+def _candidates(profiles: DataFrame, threshold: str, tile_names: int) -> DataFrame:
     """The ``left_number`` and ``right_number`` of the names that neither filter can rule out."""
     # The right name's size decides how a pair meets. A left name is filed for every size that could match.
     paired = f"{threshold} * size > 1 AND size <= {MAX_PAIRED_SIZE}"
@@ -66,22 +89,24 @@ def _candidates(profiles: DataFrame, threshold: str) -> DataFrame:
     )
     most_shared = "least(l.reach, r.reach, (l.size + r.size - bit_count(l.bits ^ r.bits)) / 2)"
     must_share = f"{threshold}D / (1 + {threshold}D) * (l.size + r.size) - 1e-9"
-    could_match = F.expr(f"l.signature = r.signature AND {most_shared} >= {must_share}")
+    could_match = F.expr(f"l.signature = r.signature AND l.tile = r.tile AND {most_shared} >= {must_share}")
+    lefts, rights = _in_tiles(lefts, rights, tile_names)
     met = lefts.alias("l").join(rights.alias("r"), could_match)
     return met.selectExpr("l.number AS left_number", "r.number AS right_number").distinct()
 
 
-def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+def similar_names(left: DataFrame, right: DataFrame, threshold: float, tile_names: int = TILE_NAMES) -> DataFrame:
     """Every ``left_name`` and ``right_name`` whose trigram Jaccard ``similarity`` reaches the threshold.
 
     Both inputs have one column of distinct names. Names shorter than three characters match nothing.
+    ``tile_names`` only divides the work.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     exact = f"{Decimal(str(threshold)):f}"
     names = left.selectExpr("'left'", "*").union(right.selectExpr("'right'", "*")).toDF("side", "name")
     names = materialize(names.withColumns({"number": F.monotonically_increasing_id(), "trigrams": trigrams("name")}))
-    pairs = _candidates(materialize(_profiles(names)), exact)
+    pairs = _candidates(materialize(_profiles(names)), exact, tile_names)
     for side in ("left", "right"):
         own = names.where(F.col("side") == side).select("number", "name", "trigrams")
         pairs = lookup_join(pairs, own.toDF(f"{side}_number", f"{side}_name", f"{side}s"), f"{side}_number", "inner")

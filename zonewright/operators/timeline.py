@@ -7,7 +7,7 @@ slices before or after it. The results are exactly those of the plain window.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -100,12 +100,23 @@ class Timeline:
         )
 
 
-def number_rows(df: DataFrame, key: Names, order: Names, name: str) -> DataFrame:
-    """Add ``row_number()`` by key and ascending order, however many rows a key has."""
-    placed = df.select("*", position(*as_list(key)).alias("_key"), position(*as_list(order)).alias("_order"))
-    placed = materialize(placed)
-    numbered = Timeline(placed, "_key", "_order").with_running_sum(placed, "_number", F.lit(1))
-    return numbered.select(*map(quoted, df.columns), F.col("_number").cast("int").alias(name))
+def number_rows(df: DataFrame, key: Names, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add ``row_number()`` by key and any sort order, however many rows a key has.
+
+    The rows are sorted in ranges, which cut through long keys, and numbered within each range. Only a range's
+    first key can have begun in earlier ones, so one count for each range completes the numbers.
+    """
+    keyed = df.select("*", position(*as_list(key)).alias("_key"))
+    ranged = keyed.repartitionByRange("_key", *order).sortWithinPartitions("_key", *order)
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(ranged.withColumns(places))
+    ends = placed.groupBy("_range").agg(F.array_distinct(F.array(F.min("_key"), F.max("_key"))).alias("keys"))
+    at_ends = placed.join(F.broadcast(ends.select("_range", F.explode("keys").alias("_key"))), ["_range", "_key"])
+    earlier = _sum_before(F.col("count"), Window.partitionBy("_key").orderBy("_range"))
+    carried = at_ends.groupBy("_range", "_key").count().select("_range", "_key", earlier.alias("_earlier"))
+    within = F.row_number().over(Window.partitionBy("_range", "_key").orderBy("_place"))
+    numbered = placed.withColumn("_within", within).join(F.broadcast(carried), ["_range", "_key"], "left")
+    return numbered.select(*map(quoted, df.columns), F.expr("int(_within + coalesce(_earlier, 0))").alias(name))
 
 
 def _last_before(summary: Column, slices: WindowSpec) -> Column:

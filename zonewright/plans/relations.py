@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from zonewright.operators.changes import incremental_filter
 from zonewright.operators.mapping import derived_source, filter_source
@@ -13,12 +15,15 @@ from zonewright.operators.timeline import number_rows
 from zonewright.plans.spec import THIS, ModelSpec, defined_names
 from zonewright.session import small_frame
 
-_COLUMNS = r"[\w.]+(?:\s*,\s*[\w.]+)*"
-# A relation that only numbers each key's rows, oldest first. As SQL, it would sort a hot key in one task.
+log = logging.getLogger(__name__)
+
+_SORT_TERM = r"([\w.]+)(?:\s+(ASC|DESC))?(?:\s+NULLS\s+(FIRST|LAST))?"
+# A relation that only numbers each key's rows. As SQL, it would sort a hot key in one task.
 _NUMBERING = re.compile(
-    rf"""\w+ \s+ AS \s* \( \s* SELECT \s+ (?:\w+\.)?\* \s* , \s* row_number\(\) \s* OVER \s*
-    \( \s* PARTITION \s+ BY \s+ (?P<key>{_COLUMNS}) \s+ ORDER \s+ BY \s+ (?P<order>{_COLUMNS}) \s* \)
-    \s* AS \s+ (?P<number>\w+) \s+ FROM \s+ (?P<source>\w+) \s* \)""",
+    rf"""\w+ \s+ AS \s* \( \s* SELECT \s+ (?:\w+\.)?\* \s* , \s* row_number \s* \( \s* \) \s* OVER \s*
+    \( \s* PARTITION \s+ BY \s+ (?P<key>[\w.]+(?:\s*,\s*[\w.]+)*)
+    \s+ ORDER \s+ BY \s+ (?P<order>{_SORT_TERM}(?:\s*,\s*{_SORT_TERM})*) \s* \)
+    \s* (?:AS\s+)? (?P<number>\w+) \s+ FROM \s+ (?P<source>\w+) (?:\s+(?:AS\s+)?(?P<alias>\w+))? \s* \)""",
     re.IGNORECASE | re.VERBOSE,
 )
 
@@ -53,8 +58,16 @@ def derived_relations(definition: str, relations: Mapping[str, DataFrame], envir
     }
     numbering = _NUMBERING.fullmatch(definition)
     if not numbering or numbering["source"].lower() not in relations:
+        if re.search(r"\)\s*(?:\w+\s+NULLS\s+)?OVER\b", definition, re.IGNORECASE):
+            log.warning("%s has a window that runs as written, with each key in one task", ", ".join(derived))
         return derived
     # Spark has accepted the SQL by now. The same rows are made in a way that splits long keys.
-    source = relations[numbering["source"].lower()].alias(numbering["source"])
-    key, order = [re.split(r"\s*,\s*", numbering[part]) for part in ("key", "order")]
+    source = relations[numbering["source"].lower()].alias(numbering["alias"] or numbering["source"])
+    order = [_sort_column(*term) for term in re.findall(_SORT_TERM, numbering["order"], re.IGNORECASE)]
+    key = re.split(r"\s*,\s*", numbering["key"])
     return dict.fromkeys(derived, number_rows(source, key, order, numbering["number"]))
+
+
+def _sort_column(column: str, direction: str, nulls: str) -> Column:
+    sort = f"{direction or 'asc'}{f'_nulls_{nulls}' if nulls else ''}".lower()
+    return getattr(F.col(column), sort)()

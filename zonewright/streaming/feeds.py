@@ -42,7 +42,8 @@ class Feed:
     """A named streaming job whose progress is kept in the warehouse, so that starting it again resumes it.
 
     With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it works off what
-    has been delivered and ends.
+    has been delivered and ends. Its state stays in as many partitions as ``spark.sql.shuffle.partitions`` names
+    at its first start, whatever executors are present then, so choose that number for the size it will reach.
     """
 
     warehouse: Warehouse
@@ -76,8 +77,5 @@ class Feed:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        spark = self.warehouse.spark
-        # A feed keeps the number of state partitions that it first starts with, by default one for each core.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with default_settings(spark, _STATE_SETTINGS | partitions):
+        with default_settings(self.warehouse.spark, _STATE_SETTINGS):
             return writer.option("checkpointLocation", f"{self._path}/progress").start()
