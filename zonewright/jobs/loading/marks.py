@@ -12,7 +12,14 @@ from zonewright.jobs.contacts import CONTACT_ENTITIES
 from zonewright.jobs.raw import UPDATED_AT, VERSION_ORDER, RawTables, latest
 from zonewright.jobs.schedule import QUARTERLY, TWO_MONTHLY, Load
 from zonewright.operators.audit import Audit
-from zonewright.operators.changes import STORED, admitted_rows, high_water_mark, if_changed, incremental_filter
+from zonewright.operators.changes import (
+    STORED,
+    LatestVersions,
+    admitted_rows,
+    high_water_mark,
+    if_changed,
+    incremental_filter,
+)
 from zonewright.operators.mapping import TargetColumn
 from zonewright.plans.loads import IncrementalSpec, incremental_model, load_by_source_marks, upsert_batch
 from zonewright.sources.warehouse import DEV, Environment, Warehouse
@@ -54,7 +61,8 @@ def load_legacy_leads(
     unreadable = warehouse.table("{Environment}_conformed.legacy_lead_unreadable")
     landing = RawTables(spark, data_dir).landing("legacy_lead")
     for load in loads:
-        incremental_model(latest(load.seen(landing)), table, unreadable, LEGACY_LEAD, load.run)
+        source = LatestVersions(load.seen(landing), latest, UPDATED_AT)
+        incremental_model(source, table, unreadable, LEGACY_LEAD, load.run)
     return table.read()
 
 

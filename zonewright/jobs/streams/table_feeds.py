@@ -45,7 +45,7 @@ def _update_manifest(manifest: Table, lines: DataFrame, new_lines: DataFrame, ru
     stored = F.col(STORED)
     totals = {name: F.col(name) + F.coalesce(stored[name], F.lit(0)) for name in ("landed_lines", "rejected_lines")}
     totals["first_arrived_at"] = F.least("first_arrived_at", stored["first_arrived_at"])
-    changes = with_stored(files, manifest.read_if_exists(), "file_name", list(totals)).withColumns(totals)
+    changes = with_stored(files, manifest.read_for(files, "file_name"), "file_name", list(totals)).withColumns(totals)
     store_changes(manifest, changes.drop(STORED), "file_name", run)
 
 

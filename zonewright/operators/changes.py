@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -64,6 +65,32 @@ def if_changed(columns: Sequence[str]) -> ReplaceRule:
     return ReplaceRule(columns, lambda offered, stored: ~offered.eqNullSafe(stored))
 
 
+@dataclass(frozen=True)
+class LatestVersions:
+    """What ``stage`` makes of the latest of each record's ``versions``, which rank by ``updated_at`` first.
+
+    A cut at a mark of that column leaves the same records before the ranking as after it. So it is made first,
+    and a load neither reads nor ranks old versions.
+    """
+
+    versions: DataFrame
+    stage: Callable[[DataFrame], DataFrame]
+    updated_at: str
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The result for all versions."""
+        return self.stage(self.versions)
+
+
+Source = DataFrame | LatestVersions
+
+
+def all_rows(source: Source) -> DataFrame:
+    """A source without any cut."""
+    return source.rows if isinstance(source, LatestVersions) else source
+
+
 def high_water_mark(target: DataFrame, column: str, by: Names = ()) -> DataFrame:
     """The greatest stored value of a column, as ``high_water_mark``: of the table, or of each group."""
     return target.groupBy(*as_list(by)).agg(F.max(column).alias("high_water_mark"))
@@ -74,8 +101,11 @@ def stored_mark(target: DataFrame | None, column: str) -> Any:
     return None if target is None else high_water_mark(target, column).first()[0]
 
 
-def above_mark(df: DataFrame, column: str, mark: Any) -> DataFrame:
+def above_mark(source: Source, column: str, mark: Any) -> DataFrame:
     """The rows strictly above a mark, or all rows without one. The filter reaches the file scan."""
+    if isinstance(source, LatestVersions) and column.lower() == source.updated_at.lower():
+        return source.stage(above_mark(source.versions, column, mark))
+    df = all_rows(source)
     if mark is None:
         return df
     is_ntz = isinstance(df.select(column).schema[0].dataType, TimestampNTZType)

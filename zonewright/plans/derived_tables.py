@@ -28,7 +28,7 @@ from zonewright.operators.merging import merge_group_by
 from zonewright.plans.loads import plan_changes, store_changes, upsert_batch
 from zonewright.run import Run
 from zonewright.sources.scratch import materialize
-from zonewright.sources.table import Table
+from zonewright.sources.table import MAX_BROADCAST_KEYS, Pending, Table
 
 
 @dataclass(frozen=True)
@@ -52,22 +52,24 @@ class GoldenRecords:
         """
         if self.records.has_taken(run):
             return
-        stored = self.records.read_if_exists()
+        stored = self.records.read_for(batch, self.record_key)
         moved = admitted_rows(batch, stored, self.record_key, if_newer(self.order), [self.entity])
         pending = self.records.prepare_upsert(moved, self.record_key, notes=[STORED])
         members = self.records.read(pending).where(F.col(self.entity).isNotNull())
         if stored is None:
             upsert_batch(self.golden, merge_group_by(members, self.entity, self.rules), self.entity, run, Audit())
         else:
-            store_changes(self.golden, self._merged_again(pending.batch(), members, run), self.entity, run)
+            store_changes(self.golden, self._merged_again(pending, members, run), self.entity, run)
         # The records go last: until they are stored, a repeated run finds the same entities touched.
         self.records.commit(pending, run)
 
-    def _merged_again(self, moved: DataFrame, members: DataFrame, run: Run) -> DataFrame:
+    def _merged_again(self, moved: Pending, members: DataFrame, run: Run) -> DataFrame:
         """The tagged golden records of the entities that the moved records joined or left."""
         entity = self.entity
-        touched = moved.select(F.explode(F.array(entity, F.col(STORED)[entity])).alias(entity)).dropna().distinct()
-        merged = merge_group_by(splittable(lookup_join(members, touched, entity, "left_semi")), entity, self.rules)
+        named = moved.batch().select(F.explode(F.array(entity, F.col(STORED)[entity])).alias(entity))
+        touched = named.dropna().distinct()
+        wanted = F.broadcast(touched) if 2 * moved.counts.total <= MAX_BROADCAST_KEYS else splittable(touched)
+        merged = merge_group_by(splittable(members.join(wanted, entity, "left_semi")), entity, self.rules)
         outcome = touched.join(merged.withColumn("_has_records", F.lit(True)), entity, "left")
         change = F.when(F.col("_has_records"), F.col(CHANGE_TYPE)).otherwise(DELETE)
         tagged = plan_changes(self.golden, outcome, entity, run, Audit())
@@ -94,7 +96,7 @@ class GroupCounts:
         if self.records.has_taken(run):
             return
         placed = [*self.groups, self.counted]
-        moved = admitted_rows(batch, self.records.read_if_exists(), self.key, if_newer(self.order), placed)
+        moved = admitted_rows(batch, self.records.read_for(batch, self.key), self.key, if_newer(self.order), placed)
         pending = self.records.prepare_upsert(moved, self.key, notes=[STORED])
 
         def step(rows: DataFrame, by: int) -> DataFrame:

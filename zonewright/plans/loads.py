@@ -27,10 +27,10 @@ from zonewright.operators.changes import (
     UPDATE,
     ChangeCounts,
     ReplaceRule,
+    Source,
     above_mark,
     admitted_rows,
     if_newer,
-    stored_mark,
     tag_inserts_and_updates,
 )
 from zonewright.operators.mapping import TargetColumn, cast_to_contract, order_by_ordinal, union_sources
@@ -68,7 +68,7 @@ def plan_changes(
     replace: ReplaceRule | None = None,
 ) -> DataFrame:
     """The rows of a batch that would be written, tagged and audited, from one lookup in the table."""
-    rows = admitted_rows(batch, table.read_if_exists(), key, replace, audit.carried if audit else ())
+    rows = admitted_rows(batch, table.read_for(batch, key), key, replace, audit.carried if audit else ())
     return (rows.withColumns(audit.columns(run)) if audit else rows).drop(STORED)
 
 
@@ -109,7 +109,7 @@ def _log_unreadable(rows: DataFrame, key: str, unreadable: Table, run: Run) -> N
 
 
 def incremental_model(
-    source: DataFrame | Callable[[Any], DataFrame], table: Table, unreadable: Table, spec: IncrementalSpec, run: Run
+    source: Source | Callable[[Any], DataFrame], table: Table, unreadable: Table, spec: IncrementalSpec, run: Run
 ) -> ChangeCounts:
     """Cast, tag and upsert the source rows above the table's high-water mark.
 
@@ -118,10 +118,10 @@ def incremental_model(
     """
     if table.has_taken(run):
         return ChangeCounts()
-    target = table.read_if_exists()
-    mark = stored_mark(target, spec.mark)
+    mark = table.mark(spec.mark)
     batch = typed_rows(above_mark(source(mark) if callable(source) else source, spec.mark, mark), spec)
-    pending = table.prepare_upsert(tag_inserts_and_updates(batch, target, spec.key), spec.key, notes=CAST_REPORT)
+    changes = tag_inserts_and_updates(batch, table.read_for(batch, spec.key), spec.key)
+    pending = table.prepare_upsert(changes, spec.key, notes=CAST_REPORT).with_mark(spec.mark)
     _log_unreadable(pending.batch(), spec.key, unreadable, run)
     return _commit(table, pending, run)
 
@@ -130,7 +130,7 @@ def full_refresh(source: DataFrame, table: Table, unreadable: Table, spec: Incre
     """Rebuild an incremental model from its whole source, which also brings in what the mark skipped."""
     if table.has_taken(run):
         return
-    pending = table.prepare_replace(typed_rows(source, spec), spec.key, notes=CAST_REPORT)
+    pending = table.prepare_replace(typed_rows(source, spec), spec.key, notes=CAST_REPORT).with_mark(spec.mark)
     _log_unreadable(pending.batch(), spec.key, unreadable, run)
     table.commit(pending, run)
 
@@ -208,10 +208,10 @@ def load_with_deletes(
         return
     # A resumed run meets its own deletions again, so a version that equals the remembered one is let through.
     not_older = ReplaceRule(order, lambda offered, remembered: offered >= remembered)
-    after_deletion = admitted_rows(batch, deletions.read_if_exists(), key, not_older, ["times_inserted"])
+    after_deletion = admitted_rows(batch, deletions.read_for(batch, key), key, not_older, ["times_inserted"])
     after_deletion = after_deletion.withColumnRenamed(STORED, "_deletion").drop(CHANGE_TYPE)
     carried = ["inserted_batch_id", "times_inserted"]
-    newest = admitted_rows(after_deletion, live.read_if_exists(), key, if_newer(order), carried)
+    newest = admitted_rows(after_deletion, live.read_for(batch, key), key, if_newer(order), carried)
 
     change = F.when(is_deleted, DELETE).otherwise(F.col(CHANGE_TYPE))
     times_so_far = F.coalesce(F.col(STORED)["times_inserted"], F.col("_deletion")["times_inserted"], F.lit(0))

@@ -31,6 +31,13 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._child(name))
 
+    def last_number(self, suffix: str) -> int:
+        """The last of the files that are numbered from 1 without gaps, or 0. A few probes find it among any number."""
+        number, step = 0, 1
+        while step:
+            number, step = (number + step, step * 2) if self.holds(f"{number + step}{suffix}") else (number, step // 2)
+        return number
+
     def read_text(self, name: str) -> str:
         """The contents of a small text file."""
         stream = self._files.open(self._child(name))
@@ -62,6 +69,10 @@ class Folder:
         self._own_names.add(name)
         return name
 
+    def owns(self, name: str) -> bool:
+        """Whether this object has named a subfolder, and may therefore remove it."""
+        return name in self._own_names
+
     def remove(self, name: str) -> None:
         """Remove a subfolder that this object has named. Any other name raises ``KeyError``."""
         self._own_names.remove(name)

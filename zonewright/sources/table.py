@@ -15,7 +15,9 @@ from __future__ import annotations
 import dataclasses
 import json
 from collections.abc import Callable, Collection, Sequence
+from datetime import date, datetime
 from functools import partial
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,10 +28,12 @@ from zonewright.errors import BatchKeyError, ConcurrentLoadError, MissingTableEr
 from zonewright.functions.names import Names, as_list
 from zonewright.operators.changes import (
     CHANGE_TYPE,
+    INSERT,
     ChangeCounts,
     apply_changes,
     count_changes,
     incremental_upsert,
+    stored_mark,
     widened_schema,
 )
 from zonewright.run import Run
@@ -39,13 +43,24 @@ from zonewright.sources.layout import Layout
 # Changes to an unpartitioned table wait beside it until they reach this share of its rows.
 MAX_RECENT_SHARE = 0.1
 
+# A table of more rows is cut down to the keys of a batch, if those are few enough to be broadcast.
+SMALL_TABLE_ROWS = 50_000
+MAX_BROADCAST_KEYS = 1_000_000
+
+# How a recorded mark of each type is read from its text.
+_MARK_READERS = {"timestamp_ntz": datetime.fromisoformat, "date": date.fromisoformat, "bigint": int, "int": int}
+
 _WRITE_PREFIX = "_write=w"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclasses.dataclass(frozen=True)
 class Version:
-    """One state of a table. ``recent`` is a folder of changes, by ``key``, that override ``folders``."""
+    """One state of a table. ``recent`` is a folder of changes, by ``key``, that override ``folders``.
+
+    Loads record what they know anyway, so that the next need not scan for it: about how many ``rows`` the folders
+    hold, how many changes are ``waiting`` in ``recent``, and as ``marks`` the greatest values of columns.
+    """
 
     schema: dict
     layout: dict
@@ -54,6 +69,9 @@ class Version:
     key: list[str] = dataclasses.field(default_factory=list)
     number: int = 0
     batches: dict[str, str] = dataclasses.field(default_factory=dict)
+    rows: int | None = None
+    waiting: int = 0
+    marks: dict[str, str] = dataclasses.field(default_factory=dict)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -64,6 +82,13 @@ class Pending:
     batch: Callable[[], DataFrame]
     counts: ChangeCounts = ChangeCounts()
 
+    def with_mark(self, column: str) -> Pending:
+        """Record the batch's greatest value of a column as the table's. No other row may have a greater one."""
+        mark = stored_mark(self.batch(), column) if self.counts.total else None
+        if mark is None:
+            return self
+        return dataclasses.replace(self, version=dataclasses.replace(self.version, marks={column: str(mark)}))
+
 
 class Table:
     """A table as it stood when it was opened, plus what has been written through this object since.
@@ -122,8 +147,31 @@ class Table:
         """The table's rows, or None before its first load."""
         return self.read() if self.exists else None
 
+    def read_for(self, batch: DataFrame, key: Names) -> DataFrame | None:
+        """:meth:`read_if_exists` for looking up a batch: rows whose key the batch lacks may be left out.
+
+        A small batch's keys are broadcast to the scan of a large table, so that the lookup shuffles only the
+        rows that it finds. A bucketed table is not shuffled in any case.
+        """
+        if not self.exists or self.layout.buckets or self._stored_rows() <= SMALL_TABLE_ROWS:
+            return self.read_if_exists()
+        keys = batch.select(*as_list(key))
+        if keys.count() > MAX_BROADCAST_KEYS:
+            return self.read()
+        return self.read().join(F.broadcast(keys), as_list(key), "left_semi")
+
+    def mark(self, column: str) -> Any:
+        """The greatest value of a column, without a scan if the last load recorded it. None without rows."""
+        if self.exists and column in self.version.marks:
+            if read_mark := _MARK_READERS.get(self.schema[column].dataType.simpleString()):
+                return read_mark(self.version.marks[column])
+        return stored_mark(self.read_if_exists(), column)
+
     def replace(self, rows: DataFrame, run: Run | None = None, key: Names = ()) -> None:
-        """Store these rows in place of whatever the table held, laid out for later loads by ``key`` if any."""
+        """Store these rows in place of whatever the table held.
+
+        With a ``key`` they are laid out for later loads by it, and null or repeated keys are refused.
+        """
         if not self.has_taken(run):
             self.commit(self.prepare_replace(rows, key), run)
 
@@ -154,8 +202,9 @@ class Table:
     def prepare_replace(self, rows: DataFrame, key: Names = (), notes: Sequence[str] = ()) -> Pending:
         """Stage :meth:`replace` without showing it to anyone."""
         self._lay_out_for(key)
-        staged = self._write(rows)
-        return Pending(self._version(_without(rows.schema, notes), staged), partial(self._scan, rows.schema, staged))
+        staged, counts = self._write_keyed(rows, key) if key else (self._write(rows), ChangeCounts())
+        version = self._version(_without(rows.schema, notes), staged, rows=counts.total if key else None)
+        return Pending(version, partial(self._scan, rows.schema, staged), counts)
 
     def prepare_append(self, rows: DataFrame) -> Pending:
         """Stage :meth:`append` without showing it to anyone."""
@@ -173,14 +222,8 @@ class Table:
         key, schema = as_list(key), self._widened(_without(changes.schema, [CHANGE_TYPE, *notes]))
         if not self.exists:
             self._lay_out_for(key)
-        folder = self._data.new_name(_WRITE_PREFIX)
-        staged = self._write(changes, folder)
+        staged, counts = self._write_keyed(changes, key)
         batch = self._scan(changes.schema, staged)
-        try:
-            counts = count_changes(batch, key)
-        except BatchKeyError:
-            self._data.remove(folder)
-            raise
         return Pending(self._merge(schema, batch.drop(*notes), staged, counts, key), lambda: batch, counts)
 
     def commit(self, pending: Pending, run: Run | None = None) -> None:
@@ -196,6 +239,34 @@ class Table:
         used = {folder.partition("/")[0] for folder in self._folders()} | {self.exists and self.version.recent}
         return [f"{self.data_path}/{folder}" for folder in self._data.find("*") if folder not in used]
 
+    def purge(self) -> list[str]:
+        """Remove the unused folders that were written through this object, and return those that remain.
+
+        Readers of earlier versions lose their files, so this is for rows that must not be kept.
+        """
+        for folder in self.unused_folders():
+            if self._data.owns(name := folder.rpartition("/")[2]):
+                self._data.remove(name)
+        return self.unused_folders()
+
+    def _write_keyed(self, rows: DataFrame, key: Names) -> tuple[list[str], ChangeCounts]:
+        """Write rows and count them by change type. If a key is null or repeated they are removed again."""
+        folder = self._data.new_name(_WRITE_PREFIX)
+        staged = self._write(rows, folder)
+        written = self._scan(rows.schema, staged)
+        tagged = written if CHANGE_TYPE in rows.columns else written.withColumn(CHANGE_TYPE, F.lit(INSERT))
+        try:
+            return staged, count_changes(tagged, key)
+        except BatchKeyError:
+            self._data.remove(folder)
+            raise
+
+    def _stored_rows(self) -> int:
+        """About how many rows the folders hold. It only ever chooses between plans."""
+        if self.exists and self.version.rows is None:
+            self.version = dataclasses.replace(self.version, rows=self._scan(self.schema, self._folders()).count())
+        return self.version.rows if self.exists else 0
+
     def _merge(
         self, schema: StructType, changes: DataFrame, staged: list[str], counts: ChangeCounts, key: list[str]
     ) -> Version:
@@ -210,12 +281,13 @@ class Table:
         if self.exists and self.version.recent:
             if key != self.version.key:
                 raise SchemaError(f"{self.path} is keyed by {self.version.key}, not {key}")
-            earlier = self._recent(self.version)
-            changes, waiting, staged = incremental_upsert(earlier, changes, key), waiting + earlier.count(), []
+            changes, staged = incremental_upsert(self._recent(self.version), changes, key), []
+            waiting += self.version.waiting
         if rewritten and self.layout.partition_by:
             rewritten = self._folders_of(self.read().join(changes, key, "left_semi"))
-        elif rewritten and waiting <= MAX_RECENT_SHARE * self._scan(schema, rewritten).count():
-            return self._version(schema, rewritten, recent=(staged or self._write(changes))[0], key=key)
+        elif rewritten and waiting <= MAX_RECENT_SHARE * self._stored_rows():
+            recent = (staged or self._write(changes))[0]
+            return self._version(schema, rewritten, recent=recent, key=key, rows=self._stored_rows(), waiting=waiting)
 
         stored = self._scan(schema, rewritten)
         if staged and not counts.deleted:
@@ -223,7 +295,10 @@ class Table:
             written = staged + (self._write(stored.join(changes, key, "left_anti")) if rewritten else [])
         else:
             written = self._write(apply_changes(stored, changes, key))
-        return self._version(schema, self._folders(without=rewritten) + written)
+        # What waiting changes added is not recorded, so the next load counts the rows again from the files' footers.
+        added = counts.inserted - counts.deleted if self.exists else counts.total
+        rows = max(counts.updated, self._stored_rows() + added) if staged else None
+        return self._version(schema, self._folders(without=rewritten) + written, rows=rows)
 
     def _publish(self, version: Version, run: Run | None) -> None:
         number, batches = (self.version.number + 1, dict(self.version.batches)) if self.exists else (1, {})
@@ -238,11 +313,7 @@ class Table:
             self._on_commit(self)
 
     def _newest_version(self) -> Version | None:
-        # Versions are numbered without gaps, so a few probes find the last of however many there are.
-        number, step = 0, 1
-        while step:
-            found = self._versions.holds(f"{number + step}.json")
-            number, step = (number + step, step * 2) if found else (number, step // 2)
+        number = self._versions.last_number(".json")
         return Version(**json.loads(self._versions.read_text(f"{number}.json"))) if number else None
 
     def _current(self) -> Version:
@@ -254,8 +325,8 @@ class Table:
         if key and not self.layout.partition_by:
             self.layout = Layout.for_key(self.spark, as_list(key), self.layout.buckets)
 
-    def _version(self, schema: StructType, folders: list[str], **recent_changes) -> Version:
-        return Version(schema.jsonValue(), dataclasses.asdict(self.layout), folders, **recent_changes)
+    def _version(self, schema: StructType, folders: list[str], **state) -> Version:
+        return Version(schema.jsonValue(), dataclasses.asdict(self.layout), folders, **state)
 
     def _widened(self, batch: StructType) -> StructType:
         if not self.exists:
