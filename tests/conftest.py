@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.raw_data import write_odd_tables
+from tests.raw_data import write_given_rows, write_odd_tables
 from zonewright import Warehouse, build_session
 from zonewright.session import small_frame
 
@@ -39,6 +39,12 @@ def odd_data(tiny_data, tmp_path_factory):
     return write_odd_tables(tiny_data, tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def landed(tiny_data, tmp_path_factory):
+    """Build a folder of raw tables from a few rows for some entities."""
+    return lambda **rows: write_given_rows(tiny_data, tmp_path_factory.mktemp("landed"), rows)
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Build a DataFrame from a schema and rows."""

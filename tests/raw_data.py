@@ -10,7 +10,8 @@ from zonewright.jobs.schemas import ENTITIES
 
 LANDING_TABLES = [f"{entity}_landing" for entity in ENTITIES]
 GROWING_TABLES = [*LANDING_TABLES, "extract_lines"]
-FIXED_TABLES = ["currency_rates", "size_bands", "spec_models", "spec_sources", "spec_columns"]
+SPEC_TABLES = [f"{spec}_{sheet}" for spec in ("spec", "firm_spec") for sheet in ("models", "sources", "columns")]
+FIXED_TABLES = ["currency_rates", "size_bands", *SPEC_TABLES]
 
 HOT_LEAD = "the looping lead"
 
@@ -36,6 +37,20 @@ def write_tables(source, target, change):
     return str(target)
 
 
+def write_given_rows(source, target, rows_by_entity):
+    """Write landing tables of just the given rows, numbered by ``row_seq``. Columns that a row lacks are null.
+
+    ``at`` stands for the update time and ``loaded`` for the time of arrival.
+    """
+    names = {"at": "sfk_record_update_dt", "loaded": "load_datetime"}
+
+    def given(table, _):
+        rows = enumerate(rows_by_entity.get(table.removesuffix("_landing"), []))
+        return [{"row_seq": n} | {names.get(column, column): row[column] for column in row} for n, row in rows]
+
+    return write_tables(source, target, given)
+
+
 def write_odd_tables(source, target):
     """Copy the raw tables with hot keys, nulls and blanks in every column that may have them, and repeated rows."""
     draw = random.Random(0)

@@ -135,8 +135,8 @@ def test_colleagues_of_one_surname_all_meet_their_misspelt_selves(frame, colleag
     typos = [lambda name: name[1:], lambda name: f"{name[:3]}#{name[4:]}", lambda name: name[1::-1] + name[2:]]
 
     def people(spellings):
-        rows = [(name, own, "smith", "firm", f"{own}@made-up.example", None, None) for name, own in zip(names, spellings)]
-        return frame(PERSON, *rows)
+        rows = [(own, "smith", "firm", f"{own}@made-up.example", None, None) for own in spellings]
+        return frame(PERSON, *[(name, *row) for name, row in zip(names, rows)])
 
     left, right = people([draw.choice(typos)(name) for name in names]), people(names)
     compared = compare_pairs(candidate_pairs(left, right), left, right, "label").collect()

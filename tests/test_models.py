@@ -4,17 +4,28 @@ import copy
 import json
 from decimal import Decimal
 from hashlib import md5
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from tests.support import assert_rows, bag, database, day, plan
-from zonewright import ModelSpec, Run, run_model, run_models, run_with_upstream
+from zonewright import Environment, ModelSpec, Run, run_model, run_models, run_with_upstream
+from zonewright.cli import main
 from zonewright.errors import BatchKeyError, MissingTableError, SpecError
 from zonewright.functions.merge_rules import merge_precedence
 from zonewright.jobs.modelling.dry_runs import spec_column_report, spec_join_report
-from zonewright.jobs.modelling.spec_models import run_all_models, run_plain_model
+from zonewright.jobs.modelling.firms import sanitized_firm_batch
+from zonewright.jobs.modelling.spec_models import (
+    mapping_specs,
+    run_all_models,
+    run_plain_model,
+    run_sanitized_model,
+    run_spec_model,
+)
 from zonewright.jobs.plain_sql import plain_sql
+from zonewright.jobs.raw import RawTables
+from zonewright.jobs.schedule import ONCE
 from zonewright.operators.changes import changes_between
 from zonewright.operators.mapping import derived_source, union_sources
 from zonewright.plans.models import build_model
@@ -58,6 +69,8 @@ PARTY = {
     ],
 }
 
+SYSTEMS = ("crm", "erp")
+
 ERP_THEN_CRM = [
     {"precedence": 2, "comparison_column": "source_system_name", "comparison_value": "crm"},
     {"precedence": 1, "comparison_column": "source_system_name", "comparison_value": "erp", "operator": "min"},
@@ -134,11 +147,65 @@ def test_a_model_needs_no_python_and_reads_its_target_once(warehouse, sources):
     assert "Python" not in steps
 
 
-def test_a_view_model_stores_nothing_and_follows_its_inputs(warehouse, sources):
-    run_model(warehouse, spec(PARTY, ["materialization"], "view"), Run())
-    sources("dev_staging.customer")
-    assert not warehouse.table("party").exists
-    assert warehouse.read("party").count() == 1
+def test_a_view_model_stores_no_rows_and_shows_later_loads_to_a_later_job(warehouse, sources):
+    view = spec(COUNTRY, ["materialization"], "view")
+    run_with_upstream(warehouse, [view, spec(PARTY)], "country", Run())
+    sources("dev_staging.customer", (3, "Echo", 1, None))
+    run_model(warehouse, spec(PARTY), Run())
+    assert not warehouse.table("country").exists
+    assert_rows(warehouse.reopened().read("country"), ("peru", "Core", 3, 3))
+    run_model(warehouse, spec(COUNTRY), Run())
+    assert "conformed_record_version" in warehouse.reopened().read("country").columns
+
+
+def test_a_table_with_a_repeated_key_does_not_grow_from_run_to_run(warehouse, sources):
+    run_model(warehouse, spec(PARTY), Run())
+    twice = spec(COUNTRY, ["branches"], COUNTRY["branches"] * 2)
+    for version in range(1, 5):
+        rows = run_model(warehouse, twice, Run()).select("country", "conformed_record_version")
+        assert_rows(rows, *[("peru", version)] * 2)
+
+
+def test_a_full_refresh_refuses_repeated_keys_and_leaves_the_table(warehouse, sources):
+    before = bag(run_model(warehouse, spec(PARTY), Run()))
+    sources("nation", (1, "Peru"), (1, "Perú"))
+    with pytest.raises(BatchKeyError):
+        run_model(warehouse, spec(PARTY), Run(), full_refresh=True)
+    assert bag(warehouse.read("party")) == before
+
+
+def test_a_model_joins_any_number_of_ranges(spark, warehouse, sources):
+    warehouse.define("nation", lambda: spark.range(10_001).selectExpr("id", "string(id) AS name"))
+    ranged = spec(PARTY, ["branches", 0, "joins", 0, "condition"], "c.nation >= n.id AND c.nation < n.id + 1")
+    rows = run_model(warehouse, ranged, Run()).select("party_name", "country")
+    assert_rows(rows, ("ACME", "1"), ("BOLT", None), ("Core", "1"), ("Dune", "7"))
+
+
+def test_one_systems_mark_does_not_skip_the_rows_of_another(warehouse, sources):
+    marks = [{"column": "name", "stored_as": "party_name", "filter": f"source_system_name = '{s}'"} for s in SYSTEMS]
+    party = spec(PARTY, ["branches"], [branch | {"mark": mark} for branch, mark in zip(PARTY["branches"], marks)])
+    run_model(warehouse, party, Run())
+    sources("dev_staging.customer", (1, "ACME 2", 1, None), (3, "BOX", 1, None))
+    rows = run_model(warehouse, party, Run()).select("party_name", "sanitized_record_version")
+    assert_rows(rows, ("ACME", 1), ("BOLT", 1), ("BOX", 1), ("Core", 1))
+
+
+def test_the_marks_of_a_model_reach_the_scans_of_its_landing_tables(spark, tiny_data, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    assert plan(sanitized_firm_batch(spark, tiny_data)).count("GreaterThan(sfk_record_update_dt") == 2
+
+
+def test_a_missing_table_fails_the_job_but_an_invalid_spec_gives_no_rows(spark, warehouse, sources, landed):
+    with pytest.raises(MissingTableError, match=r"no table, model or view called dev\.nowhere"):
+        run_model(warehouse, spec(PARTY, ["inputs", 2, "table"], "nowhere"), Run())
+    raw = RawTables(spark, landed())
+    assert run_spec_model(raw, mapping_specs(raw), "team_roster", PROD, ONCE).isEmpty()
+    with pytest.raises(SpecError):
+        run_spec_model(raw, mapping_specs(raw), "team_roster", Environment(strict=True), ONCE)
+    Path(raw.folder, "prospect_landing.parquet").unlink()
+    with pytest.raises(MissingTableError, match="prospect_landing"):
+        run_sanitized_model(spark, raw.folder)
+    assert main(["job", "run_sanitized_model", "--data", raw.folder]) == 1
 
 
 def test_a_join_that_multiplies_rows_is_refused_by_the_key(warehouse, sources):
@@ -183,13 +250,13 @@ def test_a_filter_can_read_what_the_model_has_stored(warehouse, sources):
 @pytest.mark.parametrize(
     "new_only",
     [
-        {"filter": "id > 0", "mark": "name", "stored_mark": "party_name"},
-        {"filter": "id > 0 AND name > (SELECT coalesce(max(party_name), '') FROM this)"},
+        (["branches", 0, "mark"], {"column": "name", "stored_as": "party_name"}),
+        (["inputs", 0, "filter"], "id > 0 AND name > (SELECT coalesce(max(party_name), '') FROM this)"),
     ],
     ids=["by_mark", "by_filter"],
 )
 def test_a_full_refresh_brings_in_what_a_mark_skipped(warehouse, sources, new_only):
-    party = spec(PARTY, ["inputs", 0], {**PARTY["inputs"][0], **new_only})
+    party = spec(PARTY, *new_only)
     run_model(warehouse, party, Run())
     sources("dev_staging.customer", (1, "Acme", 1, None), (3, "Able", 1, None), (4, "Zest", 1, None))
     names = ["ACME", "Core", "ZEST"]
@@ -205,7 +272,6 @@ def test_a_full_refresh_brings_in_what_a_mark_skipped(warehouse, sources, new_on
         (PARTY, ["branches", 0, "joins", 0, "relation"], "lands", "'lands' is neither an input"),
         (PARTY, ["branches", 1, "system"], "web", "no column is mapped for system web"),
         (PARTY, ["inputs", 2, "alias"], "C", "alias c has conflicting definitions"),
-        (PARTY, ["inputs", 2, "table"], "nowhere", "no table, model or view called dev.nowhere"),
         (PARTY, ["columns", 4, "target"], "party-name", "several columns are called party_name"),
         (PARTY, ["columns", 1, "target"], "id", "the key needs a column source_system_record_id"),
         (PARTY, ["columns", 2, "data_type"], "MONEY", "column balance_: unknown data type"),
@@ -329,6 +395,15 @@ def test_specs_are_read_from_a_folder(tmp_path):
         spec(PARTY, ["colour"], "red")
 
 
+@pytest.mark.parametrize("text", ["name: [unclosed", "- a list", "name: x", json.dumps(PARTY | {"zone": 5})])
+def test_a_folder_is_run_past_an_unreadable_file(warehouse, sources, tmp_path, text):
+    (tmp_path / "broken.yaml").write_text(text)
+    (tmp_path / "party.json").write_text(json.dumps(PARTY | {"materialization": "view"}))
+    broken, party = run_models(warehouse, read_spec_folder(tmp_path), Run())
+    assert (broken.model_name, broken.status, party.status) == ("broken", "failed", "built")
+    assert "broken.yaml" in broken.message
+
+
 def test_a_workbook_is_read_by_its_headings():
     model = {"Model Name": "m", "Table Zone": "mart", "Model Primary Key Name": "Id", "Materialized": "table"}
     branch = {"Source System Alias": "b", "Source System": "Big CRM", "Primary Table Name": "t"}

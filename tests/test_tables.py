@@ -18,8 +18,8 @@ from zonewright.operators.audit import Audit
 from zonewright.operators.changes import ChangeCounts
 from zonewright.plans.loads import plan_changes, upsert_batch
 from zonewright.sources.folders import Folder
-from zonewright.sources.landing import landing_table, with_custom_fields
-from zonewright.sources.layout import BUCKETS_SETTING
+from zonewright.sources.landing import landing_table
+from zonewright.sources.layout import BUCKETS_SETTING, Layout
 from zonewright.sources.scratch import materialized, shared_folder
 
 CHANGES = "k long, v string, change_type string"
@@ -211,11 +211,23 @@ def test_a_landing_table_sets_aside_what_is_too_long_and_forgets_earlier_content
     assert_rows(landing_table(warehouse, name, declared).read())
 
 
-def test_custom_fields_extend_a_declaration_only_with_allowed_types(spark):
-    declared, delivered = StructType.fromDDL("flag varchar(1)"), StructType.fromDDL("extra double, flag string")
-    assert with_custom_fields(declared, delivered, ["double"]) == StructType.fromDDL("extra double, flag varchar(1)")
-    with pytest.raises(SchemaError, match="extra may not be double"):
-        with_custom_fields(declared, delivered, ["string"])
+def test_a_small_batch_does_not_shuffle_a_large_table(spark, warehouse, frame, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = warehouse.table("t")
+    upsert_batch(table, spark.range(60_000).toDF("k"), "k", Run(), Audit())
+    changes = plan_changes(table, frame("k long", (1,), (-1,)), "k", Run(), Audit())
+    below_last_shuffle = plan(changes).partition("FileScan")[0].rpartition("Exchange hashpartitioning")[2]
+    assert "BroadcastHashJoin" in below_last_shuffle and "LeftSemi" in below_last_shuffle
+    assert_rows(changes.select("k", "record_version"), (1, 2), (-1, 1))
+
+
+def test_a_recorded_mark_and_size_need_no_scan_until_another_kind_of_write(warehouse, frame):
+    table = warehouse.table("t")
+    table.commit(table.prepare_upsert(frame(CHANGES, (5, "a", "insert"), (7, "b", "insert")), "k").with_mark("k"))
+    with mock.patch.object(Layout, "read", side_effect=AssertionError):
+        assert (warehouse.table("t").mark("k"), warehouse.table("t").version.rows) == (7, 2)
+    table.upsert(frame(CHANGES, (7, None, "delete")), "k")
+    assert table.mark("k") == 5
 
 
 def test_a_block_removes_its_own_copy_and_nothing_else_can_be_removed(spark, tmp_path):

@@ -22,7 +22,7 @@ from zonewright.plans.runner import BUILT, run_models, run_with_upstream
 from zonewright.plans.spec_files import read_spec_folder
 from zonewright.run import Run
 from zonewright.session import build_session
-from zonewright.sources.warehouse import Environment, Warehouse
+from zonewright.sources.warehouse import DEV, Environment, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ def _models(spark: SparkSession, args: argparse.Namespace) -> bool:
     raw, warehouse = RawTables(spark, args.data), Warehouse(spark, args.warehouse, args.environment)
     if not args.stored_staging:
         raw.attach_to(warehouse)
-    specs = read_spec_folder(args.specs) if args.specs else mapping_specs(raw)
+    specs = read_spec_folder(args.specs) if args.specs else mapping_specs(raw, args.spec_tables)
     if args.model:
         run_with_upstream(warehouse, specs, args.model, _run(args), args.full_refresh)
         return True
@@ -49,9 +49,9 @@ def _job_options(job: Job, args: argparse.Namespace) -> dict[str, Any]:
     """The job's parameters that the command line sets. One that the job does not have is an error."""
     parameters = inspect.signature(job).parameters
     options = {name: yaml.safe_load(value) for name, _, value in (setting.partition("=") for setting in args.set)}
-    if args.warehouse or args.environment:
-        default = parameters["environment"].default if "environment" in parameters else Environment()
-        options["environment"] = Environment(args.environment or default.name, args.warehouse)
+    default = parameters["environment"].default if "environment" in parameters else None
+    if args.warehouse or args.environment or isinstance(default, Environment):
+        options["environment"] = Environment(args.environment or (default or DEV).name, args.warehouse, strict=True)
     if args.batch_id and "batch_id" in parameters:
         options["batch_id"] = args.batch_id
     elif args.batch_id or args.since or args.until or (args.warehouse and "loads" in parameters):
@@ -108,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_place(models, required=True)
     models.add_argument("--model", help="run only this model and those that it reads")
     models.add_argument("--specs", type=Path, help="folder of YAML, JSON or workbook specs, instead of the spec tables")
+    models.add_argument("--spec-tables", default="spec", help="what the names of the three spec tables start with")
     models.add_argument("--stored-staging", action="store_true", help="read what the job refresh_staging keeps")
     models.add_argument("--full-refresh", action="store_true", help="build the models as on a first run")
     models.set_defaults(command=_models)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonewright.functions.times import day_of
-from zonewright.jobs.raw import LOADED_AT, UPDATED_AT, RawTables
-from zonewright.jobs.schemas import CUSTOM_FIELD_TYPES, business_columns, declared_schema
+from zonewright.jobs.raw import LOADED_AT, UPDATED_AT, RawTables, landing_name
+from zonewright.jobs.schemas import business_columns, declared_schema
 from zonewright.operators.history import compact
 from zonewright.sources.extracts import LOAD_DAY
-from zonewright.sources.landing import landing_table, with_custom_fields
+from zonewright.sources.landing import ARRIVAL_DAY, landing_table
 from zonewright.sources.table import Table
 from zonewright.sources.warehouse import DEV, Environment
 
@@ -26,16 +26,13 @@ def replace_lead_landing(
 ) -> DataFrame:
     """Create or replace an environment's wide lead landing table, and report what each load day holds.
 
-    The table has the declared lead columns and the delivery's custom fields, or exactly the ``columns``
-    given as DDL. Rows with text beyond a declared length are set aside.
+    The table is declared with all 205 lead columns, or with the ``columns`` given as DDL, and input that lacks or
+    retypes one is refused. Rows with text beyond a declared length are set aside. From then on the environment's
+    models stage this table, which is partitioned by the day of arrival.
     """
-    warehouse, name = environment.open(spark), "{Environment}_landing.lead"
-    delivered = RawTables(spark, data_dir).as_delivered("lead_landing")
-    if columns:
-        declared = StructType.fromDDL(columns)
-    else:
-        declared = with_custom_fields(declared_schema("lead_landing"), delivered.schema, CUSTOM_FIELD_TYPES)
-    landing_table(warehouse, name, declared, delivered)
+    warehouse, name = environment.open(spark), landing_name("lead")
+    declared = StructType.fromDDL(columns) if columns else declared_schema("lead_landing")
+    landing_table(warehouse, name, declared, RawTables(spark, data_dir).as_delivered("lead_landing"), ARRIVAL_DAY)
     return warehouse.read(name).groupBy(*LOAD_DAY).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("id").alias("id_count"),
@@ -49,7 +46,7 @@ def replace_activity_landing(spark: SparkSession, data_dir: str, environment: En
 
     Nothing that the table held before survives, so running it twice gives the same table.
     """
-    warehouse, name = environment.open(spark), "{Environment}_landing.activity"
+    warehouse, name = environment.open(spark), landing_name("activity")
     rows = RawTables(spark, data_dir).as_delivered("activity_landing")
     return landing_table(warehouse, name, declared_schema("activity_landing"), rows, LOAD_DAY[:2]).read()
 

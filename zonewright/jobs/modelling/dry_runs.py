@@ -20,21 +20,25 @@ DIFFERENCE_SCHEMA = f"row_key string, {CHANGE_TYPE} string, {CHANGED_COLUMNS} st
 
 
 def _over_all_models(
-    raw: RawTables, environment: Environment, report: Callable[..., list[DataFrame]], schema: str
+    raw: RawTables, environment: Environment, tables: str, report: Callable[..., list[DataFrame]], schema: str
 ) -> DataFrame:
-    models = dry_run(raw.attach_to(environment.open(raw.spark)), mapping_specs(raw))
+    models = dry_run(raw.attach_to(environment.open(raw.spark)), mapping_specs(raw, tables))
     parts = [part for spec, relations in models for part in report(spec, relations)]
     return union_sources([small_frame(raw.spark, [], schema), *parts])
 
 
-def spec_join_report(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
+def spec_join_report(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, spec_tables: str = "spec"
+) -> DataFrame:
     """How many rows each join of the spec drops, blanks or multiplies, which no load would complain about."""
-    return _over_all_models(RawTables(spark, data_dir), environment, join_reports, JOIN_REPORT_SCHEMA)
+    return _over_all_models(RawTables(spark, data_dir), environment, spec_tables, join_reports, JOIN_REPORT_SCHEMA)
 
 
-def spec_column_report(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:
+def spec_column_report(
+    spark: SparkSession, data_dir: str, environment: Environment = DEV, spec_tables: str = "spec"
+) -> DataFrame:
     """How well each source branch fills each column of the spec, and how many values would fail its cast."""
-    return _over_all_models(RawTables(spark, data_dir), environment, column_reports, COLUMN_REPORT_SCHEMA)
+    return _over_all_models(RawTables(spark, data_dir), environment, spec_tables, column_reports, COLUMN_REPORT_SCHEMA)
 
 
 def compare_environments(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonewright.jobs.raw import RawTables
 from zonewright.jobs.schedule import ONCE, QUARTERLY, Load
-from zonewright.operators.changes import CHANGE_TYPE
+from zonewright.operators.changes import CHANGE_TYPE, Source
 from zonewright.plans.models import build_model
 from zonewright.plans.spec import ModelSpec
 from zonewright.plans.spec_files import read_spec_file
@@ -22,12 +22,15 @@ def _spec(model: str) -> ModelSpec:
     return read_spec_file(resources.files(__package__) / f"{model}.yaml")
 
 
-def _staged(spec: ModelSpec, raw: RawTables) -> dict[str, DataFrame]:
-    return {name: raw.latest(name.rpartition(".")[2]) for name in spec.table_names}
+def _staged(spec: ModelSpec, raw: RawTables) -> dict[str, Source]:
+    return {name: raw.staging_source(name.rpartition(".")[2]) for name in spec.table_names}
 
 
 def sanitized_firm_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The second quarter's batch of the firms that accounts and legacy leads name, tagged against the first's."""
+    """The second quarter's batch of the firms that accounts and legacy leads name, tagged against the first's.
+
+    Each system contributes the records that it has updated since its own newest stored one.
+    """
     raw, spec = RawTables(spark, data_dir), _spec("all_firms")
 
     def batch(load: Load, target: DataFrame | None) -> DataFrame:

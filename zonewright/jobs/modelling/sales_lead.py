@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewright.functions.keys import hash_key
-from zonewright.jobs.raw import UPDATED_AT, RawTables, staging_name
+from zonewright.jobs.raw import UPDATED_AT, RawTables, landing_name, staging_name
 from zonewright.jobs.schedule import TWO_MONTHLY, Load
+from zonewright.jobs.schemas import declared_schema
 from zonewright.operators.changes import ChangeCounts, above_mark
-from zonewright.operators.joins import lookup_join
-from zonewright.operators.mapping import TargetColumn, curated_projection
+from zonewright.operators.joins import lookup_join, optional_lookup
+from zonewright.operators.mapping import TargetColumn, curated_projection, union_sources
 from zonewright.plans.loads import IncrementalSpec, full_refresh, incremental_model, typed_rows
 from zonewright.run import Run
+from zonewright.sources.landing import land_delivery
 from zonewright.sources.scratch import materialize
 from zonewright.sources.table import Table
-from zonewright.sources.warehouse import DEV, Environment, Warehouse
+from zonewright.sources.warehouse import DEV, PROD, Environment, Warehouse
 
+USERS = "{Environment}_staging.user_with_senior_manager"
 MAPPED = "{Environment}_staging.sales_lead_map"
 CONFORMED = "{Environment}_conformed.sales_lead"
 UNREADABLE_AMOUNTS = "{Environment}_conformed.sales_lead_unreadable"
@@ -28,55 +32,53 @@ CURATED = "{Environment}_curated.sales_lead_v"
 
 MANAGER_LEVELS = 4
 
-# The columns of the sales lead in table order, each with its source in the staged lead or in a lookup.
-SOURCES = {
-    "lead_id": "lead_key",
-    "source_system_created_by_id": "creator_key",
-    "source_system_created_date": "createddate",
-    "source_system_updated_by_id": "editor_key",
-    "source_system_updated_date": "lastmodifieddate",
-    "lead_source_id": "id",
-    "region": "region__c",
-    "converted_account_source_id": "convertedaccountid",
-    "sales_person_id": "sales_person_key",
-    "converted_account_id": "account_key",
-    "owner_source_id": "ownerid",
-    "owner_id": "owner_key",
-    "lead_status": "status",
-    "isdeleted": "isdeleted",
-    "country": "country",
-    "isconverted": "isconverted",
-    "mal_date": "maldate__c",
-    "new_mql_date": "mqldate__c",
-    "sal_date": "saldate__c",
-    "converted_date": "converteddate",
-    "lead_type": "gbptype__c",
-    "lead_last_modified_date": "lastmodifieddate",
-    "lead_last_source_update_date": "systemmodstamp",
-    "annual_sales": "annualfxvolume__c",
-    "annual_revenue": "annualrevenue",
-    "duns_number": "dnbconnectduns__c",
-    "last_activity_date": "lastactivitydate",
-    "lead_source": "leadsource",
-    "lead_source_name": "firsttouchcampaign__c",
-    "created_by_source_id": "createdbyid",
-    "channel_partner": "channelpartneraccount__c",
-    "channel_partner_type": "channelpartnertype__c",
-    "leader_segment": "leadersegment__c",
-    "sub_segment": "subsegment__c",
-    "strategic_segment": "strategicsegment__c",
-    "landing_updated_date_time": UPDATED_AT,
-    "owner_l4_manager": "senior_manager",
-    "sales_lead_row_id": "lead_key",
+# The columns of the sales lead in table order, each with its source in the staged lead or in a lookup, and the
+# type in which it is stored. Money lands as text and is stored in whole units.
+COLUMNS = {
+    "lead_id": ("lead_key", "VARCHAR"),
+    "source_system_created_by_id": ("creator_key", "VARCHAR"),
+    "source_system_created_date": ("createddate", "TIMESTAMP_NTZ"),
+    "source_system_updated_by_id": ("editor_key", "VARCHAR"),
+    "source_system_updated_date": ("lastmodifieddate", "TIMESTAMP_NTZ"),
+    "lead_source_id": ("id", "VARCHAR"),
+    "region": ("region__c", "VARCHAR"),
+    "converted_account_source_id": ("convertedaccountid", "VARCHAR"),
+    "sales_person_id": ("sales_person_key", "VARCHAR"),
+    "converted_account_id": ("account_key", "VARCHAR"),
+    "owner_source_id": ("ownerid", "VARCHAR"),
+    "owner_id": ("owner_key", "VARCHAR"),
+    "lead_status": ("status", "VARCHAR"),
+    "isdeleted": ("isdeleted", "BOOLEAN"),
+    "country": ("country", "VARCHAR"),
+    "isconverted": ("isconverted", "BOOLEAN"),
+    "mal_date": ("maldate__c", "TIMESTAMP_NTZ"),
+    "new_mql_date": ("mqldate__c", "TIMESTAMP_NTZ"),
+    "sal_date": ("saldate__c", "TIMESTAMP_NTZ"),
+    "converted_date": ("converteddate", "TIMESTAMP_NTZ"),
+    "lead_type": ("gbptype__c", "VARCHAR"),
+    "lead_last_modified_date": ("lastmodifieddate", "TIMESTAMP_NTZ"),
+    "lead_last_source_update_date": ("systemmodstamp", "TIMESTAMP_NTZ"),
+    "annual_sales": ("annualfxvolume__c", "NUMBER"),
+    "annual_revenue": ("annualrevenue", "NUMBER"),
+    "duns_number": ("dnbconnectduns__c", "VARCHAR"),
+    "last_activity_date": ("lastactivitydate", "TIMESTAMP_NTZ"),
+    "lead_source": ("leadsource", "VARCHAR"),
+    "lead_source_name": ("firsttouchcampaign__c", "VARCHAR"),
+    "created_by_source_id": ("createdbyid", "VARCHAR"),
+    "channel_partner": ("channelpartneraccount__c", "VARCHAR"),
+    "channel_partner_type": ("channelpartnertype__c", "VARCHAR"),
+    "leader_segment": ("leadersegment__c", "VARCHAR"),
+    "sub_segment": ("subsegment__c", "VARCHAR"),
+    "strategic_segment": ("strategicsegment__c", "VARCHAR"),
+    "landing_updated_date_time": (UPDATED_AT, "TIMESTAMP_NTZ"),
+    "owner_l4_manager": ("senior_manager", "VARCHAR"),
+    "sales_lead_row_id": ("lead_key", "VARCHAR"),
 }
 
-# Money lands as text and is stored in whole units. Every other column has its type from landing.
-AMOUNTS = ("annual_sales", "annual_revenue")
-
 SALES_LEAD = IncrementalSpec(
     key="sales_lead_row_id",
     mark="landing_updated_date_time",
-    contract=[TargetColumn(name, "NUMBER" if name in AMOUNTS else None) for name in SOURCES],
+    contract=[TargetColumn(name, data_type) for name, (_, data_type) in COLUMNS.items()],
 )
 
 # The columns that the business sees, in view order, and the names by which it knows four of them.
@@ -111,9 +113,10 @@ def _with_senior_managers(users: DataFrame) -> DataFrame:
 
 
 def map_leads(leads: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Map staged leads onto the sales lead's columns. A reference to an unknown record gets a null key."""
-    # Users play four roles, so they are staged once.
-    users = materialize(_with_senior_managers(users))
+    """Map staged leads onto the sales lead's columns. A reference to an unknown record gets a null key.
+
+    ``users`` has each user's ``id`` and ``senior_manager``.
+    """
     lookups = {
         "ownerid": users.select("id", crm_key().alias("owner_key"), "senior_manager"),
         "createdbyid": users.select("id", crm_key().alias("creator_key")),
@@ -123,35 +126,43 @@ def map_leads(leads: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFr
     }
     rows = leads
     for reference, lookup in lookups.items():
-        rows = lookup_join(rows, lookup.withColumnRenamed("id", reference), reference)
+        rows = optional_lookup(rows, lookup.withColumnRenamed("id", reference), reference, spread_by="id")
     keyed = rows.withColumn("lead_key", crm_key())
-    return keyed.selectExpr(*[f"{source} AS {name}" for name, source in SOURCES.items()])
+    return keyed.selectExpr(*[f"{source} AS {name}" for name, (source, _) in COLUMNS.items()])
 
 
 def _mapped_from_staging(warehouse: Warehouse) -> DataFrame:
-    return map_leads(*[warehouse.read(staging_name(entity)) for entity in ("lead", "user", "account")])
+    return map_leads(*map(warehouse.read, (staging_name("lead"), USERS, staging_name("account"))))
 
 
 def _conformed_tables(warehouse: Warehouse) -> tuple[Table, Table]:
     return warehouse.table(CONFORMED), warehouse.table(UNREADABLE_AMOUNTS)
 
 
-def define_layers(warehouse: Warehouse, raw: RawTables) -> Warehouse:
-    """Name the staging models and the mapped model, none of which stores rows."""
+def define_layers(warehouse: Warehouse, raw: RawTables, stored_lookups: bool = False) -> Warehouse:
+    """Name the staging models and the mapped model, none of which stores rows.
+
+    With ``stored_lookups``, users and accounts come from the staging tables that ``refresh_staging`` keeps.
+    """
     raw.attach_to(warehouse, all_columns=False).define(MAPPED, partial(_mapped_from_staging, warehouse))
+    for name in map(staging_name, ("user", "account") if stored_lookups else ()):
+        warehouse.define(name, warehouse.table(name).read)
+    # Users play four roles in every load, so they are staged once.
+    warehouse.define(USERS, cache(lambda: materialize(_with_senior_managers(warehouse.read(staging_name("user"))))))
     return warehouse
 
 
-def load_conformed(warehouse: Warehouse, raw: RawTables, run: Run) -> ChangeCounts:
-    """Run one incremental load of the conformed table."""
+def load_conformed(layers: Warehouse, raw: RawTables, run: Run) -> ChangeCounts:
+    """Run one incremental load of the conformed table from the leads of ``raw``, after :func:`define_layers`."""
+    leads = replace(raw, warehouse=layers).staging_source("lead")
 
     def mapped_above(mark: datetime | None) -> DataFrame:
-        # Versions rank by update time first, so cutting at the mark before staging leaves the same leads
-        # as cutting after it. The scan then skips old files, and only new rows are shuffled.
-        new_rows = raw.narrowed(lambda leads: above_mark(leads, UPDATED_AT, mark), "lead")
-        return define_layers(warehouse.fork(), new_rows).read(MAPPED)
+        narrowed = layers.fork()
+        narrowed.define(staging_name("lead"), partial(above_mark, leads, UPDATED_AT, mark))
+        narrowed.define(MAPPED, partial(_mapped_from_staging, narrowed))
+        return narrowed.read(MAPPED)
 
-    return incremental_model(mapped_above, *_conformed_tables(warehouse), SALES_LEAD, run)
+    return incremental_model(mapped_above, *_conformed_tables(layers), SALES_LEAD, run)
 
 
 def refresh_all_layers(warehouse: Warehouse, raw: RawTables, run: Run) -> None:
@@ -170,16 +181,61 @@ def map_sales_lead(spark: SparkSession, data_dir: str, environment: Environment
 
 
 def load_sales_lead(
-    spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = TWO_MONTHLY
+    spark: SparkSession,
+    data_dir: str,
+    environment: Environment = DEV,
+    loads: Sequence[Load] = TWO_MONTHLY,
+    stored_lookups: bool = False,
 ) -> DataFrame:
     """Load the conformed table incrementally, each load taking the leads above the high-water mark.
 
-    Amounts that cannot be read are stored as null and listed in ``sales_lead_unreadable``.
+    Amounts that cannot be read are stored as null and listed in ``sales_lead_unreadable``. The business view is
+    published too. With ``stored_lookups``, users and accounts are read from the stored staging tables.
     """
-    warehouse = environment.open(spark)
+    raw = RawTables(spark, data_dir)
+    layers = define_layers(environment.open(spark), raw, stored_lookups)
+    for load in loads:
+        load_conformed(layers, raw.narrowed(load.seen, "lead"), load.run)
+    layers.publish_view(CURATED, CONFORMED, VIEW_COLUMNS, BUSINESS_NAMES)
+    return layers.read(CONFORMED)
+
+
+def deliver_leads(warehouse: Warehouse, raw: RawTables, loads: Sequence[Load]) -> DataFrame:
+    """Land each load's delivery, load the conformed table from the stored landing rows, and return the view.
+
+    A missing table, or a delivery that lacks or retypes a declared column, fails before anything is written.
+    """
+    layers, landed = define_layers(warehouse, raw), raw.landing("lead", all_columns=True)
+    for lookup in ("user", "account"):
+        layers.read(landing_name(lookup))
     for load in loads:
-        load_conformed(warehouse, RawTables(spark, data_dir).narrowed(load.seen, "lead"), load.run)
-    return warehouse.read(CONFORMED)
+        land_delivery(layers, landing_name("lead"), declared_schema("lead_landing"), load.delivered(landed), load.run)
+        load_conformed(layers, raw, load.run)
+        layers.publish_view(CURATED, CONFORMED, VIEW_COLUMNS, BUSINESS_NAMES)
+    return warehouse.reopened().read(CURATED)
+
+
+def load_lead_deliveries(
+    spark: SparkSession, data_dir: str, environment: Environment = PROD, loads: Sequence[Load] = TWO_MONTHLY
+) -> DataFrame:
+    """The recurring lead load: land a delivery, stage what has landed, load above the mark and publish the view.
+
+    Rows that are set aside never reach the view, and rows that are not above the mark stay landed but unloaded.
+    A delivery that comes again under the same batch id changes nothing.
+    """
+    return deliver_leads(environment.open(spark), RawTables(spark, data_dir), loads)
+
+
+def deliveries_to_curated_view(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run the recurring lead load with all deliveries in ``prod`` and only the second in ``dev``, and show both views.
+
+    The environments share the warehouse at ``root``, but neither sees the other's rows.
+    """
+    warehouse, raw = Environment(root=root).open(spark), RawTables(spark, data_dir)
+    return union_sources(
+        deliver_leads(warehouse.reopened(name), raw, loads).select(F.lit(name).alias("environment"), "*")
+        for name, loads in ((PROD.name, TWO_MONTHLY), (DEV.name, TWO_MONTHLY[1:2]))
+    )
 
 
 def landing_to_curated_view(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewright.errors import SpecError
 from zonewright.jobs.raw import RawTables
-from zonewright.jobs.schedule import ONCE, QUARTERLY, Load
-from zonewright.plans.runner import OUTCOME_SCHEMA, run_models, run_with_upstream
+from zonewright.jobs.schedule import ONCE, QUARTERLY, TWO_MONTHLY, Load
+from zonewright.plans.runner import FAILED, OUTCOME_SCHEMA, run_models, run_with_upstream
 from zonewright.plans.spec import ModelSpec
+from zonewright.plans.spec_files import read_spec_folder
 from zonewright.plans.spec_tables import MAX_SHEET_ROWS, read_specs
 from zonewright.run import Run
 from zonewright.session import small_frame
@@ -28,20 +30,29 @@ def mapping_specs(raw: RawTables, tables: str = "spec") -> list[ModelSpec]:
     return read_specs(*sheets, int(raw.spark.conf.get(MAX_SHEET_ROWS_SETTING, str(MAX_SHEET_ROWS))))
 
 
-def run_spec_model(raw: RawTables, model: str, environment: Environment, loads: Sequence[Load]) -> DataFrame:
-    """Run a model and those that it reads in each of the loads, and return its stored table.
+def run_spec_model(
+    raw: RawTables, specs: Sequence[ModelSpec], model: str, environment: Environment, loads: Sequence[Load]
+) -> DataFrame:
+    """Run a model and those that it reads in each of the loads, and read it by name as a later job would.
 
-    The faults of an invalid spec are logged, and the result then has the declared columns and no rows.
+    An invalid spec raises :class:`SpecError` if the environment is strict. Otherwise its faults are logged, and the
+    result has the declared columns and no rows. A missing table always fails.
     """
-    specs, warehouse = mapping_specs(raw), environment.open(raw.spark)
+    warehouse = environment.open(raw.spark)
     try:
         for load in loads:
             run_with_upstream(raw.narrowed(load.seen).attach_to(warehouse), specs, model, load.run)
     except SpecError as error:
+        if environment.strict:
+            raise
         log.error("%s was not built: %s", model, error)
         spec = next(spec for spec in specs if spec.name.lower() == model.lower())
         return small_frame(raw.spark, [], spec.declared_schema())
-    return warehouse.read(model)
+    return raw.attach_to(warehouse.reopened()).read(model)
+
+
+def _run_mapped(raw: RawTables, model: str, environment: Environment, loads: Sequence[Load]) -> DataFrame:
+    return run_spec_model(raw, mapping_specs(raw), model, environment, loads)
 
 
 def run_sanitized_model(
@@ -52,7 +63,7 @@ def run_sanitized_model(
     Runs the spec's model ``all_leads``. Every load upserts all the rows that it sees and deletes none, so the
     version counts writes and not changes.
     """
-    return run_spec_model(RawTables(spark, data_dir), "all_leads", environment, loads)
+    return _run_mapped(RawTables(spark, data_dir), "all_leads", environment, loads)
 
 
 def run_conformed_model(
@@ -63,7 +74,7 @@ def run_conformed_model(
     Runs the spec's model ``golden_contact`` after ``all_leads``. Each column is decided on its own, so one
     contact may mix the values of several systems.
     """
-    return run_spec_model(RawTables(spark, data_dir), "golden_contact", environment, loads)
+    return _run_mapped(RawTables(spark, data_dir), "golden_contact", environment, loads)
 
 
 def run_plain_model(
@@ -73,14 +84,34 @@ def run_plain_model(
 
     Runs the spec's model ``lead_touch``, which has a natural key, merges nothing and is replaced whole.
     """
-    return run_spec_model(RawTables(spark, data_dir), "lead_touch", environment, loads)
+    return _run_mapped(RawTables(spark, data_dir), "lead_touch", environment, loads)
 
 
 def sanitized_accounts(
     spark: SparkSession, data_dir: str, environment: Environment = DEV, loads: Sequence[Load] = ONCE
 ) -> DataFrame:
     """The account model as a downstream model sees it when it reads it by name."""
-    return run_spec_model(RawTables(spark, data_dir), "all_accounts", environment, loads)
+    return _run_mapped(RawTables(spark, data_dir), "all_accounts", environment, loads)
+
+
+def spec_to_curated_view(
+    spark: SparkSession,
+    data_dir: str,
+    environment: Environment = DEV,
+    loads: Sequence[Load] = TWO_MONTHLY,
+    spec_folder: str | None = None,
+) -> DataFrame:
+    """Load the firm records and golden firms of the firm spec, and return the lasting view over both.
+
+    Each system is loaded above its own high-water mark, and stored golden values win over incoming ones. The spec
+    comes from the ``firm_spec`` tables, or from the files in ``spec_folder``, of which unreadable ones are logged.
+    """
+    raw = RawTables(spark, data_dir)
+    specs = read_spec_folder(Path(spec_folder)) if spec_folder else mapping_specs(raw, "firm_spec")
+    for spec in specs:
+        if spec.unreadable:
+            log.error("%s %s: %s", spec.name, FAILED, spec.unreadable)
+    return run_spec_model(raw, specs, "firm_v", environment, loads)
 
 
 def run_all_models(spark: SparkSession, data_dir: str, environment: Environment = DEV) -> DataFrame:

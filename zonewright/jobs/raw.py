@@ -9,20 +9,22 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonewright.errors import MissingTableError
 from zonewright.functions.names import Names, as_list
-from zonewright.jobs.schemas import ENTITIES, declared_schema
+from zonewright.jobs.schemas import ENTITIES, declared_schema, working_schema
+from zonewright.operators.changes import LatestVersions
 from zonewright.operators.history import History
 from zonewright.operators.mapping import union_sources
-from zonewright.operators.staging import latest_per_key
+from zonewright.operators.staging import latest_per_key, staging_select
 from zonewright.plans.models import StagingSpec, staging_model
-from zonewright.sources.landing import check_schema, stored_schema
+from zonewright.sources.folders import Folder
+from zonewright.sources.landing import ARRIVAL_DAY, LOADED_AT, check_schema, stored_schema
 from zonewright.sources.warehouse import Warehouse
 from zonewright.streaming.feeds import file_stream
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
 UPDATED_AT = "sfk_record_update_dt"
-LOADED_AT = "load_datetime"
 # What ranks the landed versions of a record, nulls lowest.
 VERSION_ORDER = (UPDATED_AT, LOADED_AT, "row_seq")
 
@@ -36,6 +38,9 @@ ORIGINS = {
     "user": ("sfdc", "salesforce_user"),
 }
 
+# The small tables that models read as they are.
+REFERENCE_TABLES = ("currency_rates", "size_bands")
+
 # The milestones of the funnel in their usual order, with the lead column that dates each.
 MILESTONES = {
     "created": "createddate",
@@ -51,6 +56,11 @@ def latest(landing: DataFrame) -> DataFrame:
     return latest_per_key(landing.where("id IS NOT NULL"), "id", VERSION_ORDER)
 
 
+def landing_name(entity: str) -> str:
+    """The name of an entity's landing table in a warehouse."""
+    return f"{{Environment}}_landing.{entity}"
+
+
 def staging_name(entity: str) -> str:
     """The name by which models read an entity's current records."""
     return f"{{Environment}}_staging.{entity}"
@@ -63,28 +73,39 @@ def is_live() -> Column:
 
 @dataclass(frozen=True)
 class RawTables:
-    """The raw tables in a folder."""
+    """The raw tables in a folder. A landing table that ``warehouse`` has stored is read in place of its files."""
 
     spark: SparkSession
     folder: str
     filters: Sequence[tuple[str, RowFilter]] = ()
+    warehouse: Warehouse | None = None
 
     def narrowed(self, keep: RowFilter, entities: Names = ENTITIES) -> RawTables:
         """The same tables with only some landed rows, such as those that had arrived by a given load."""
         return replace(self, filters=[*self.filters, *[(entity, keep) for entity in as_list(entities)]])
 
     def table(self, name: str) -> DataFrame:
-        """A table's declared columns."""
-        return self.spark.read.schema(stored_schema(declared_schema(name))).parquet(self._path(name))
+        """The declared columns of a table that jobs read by name."""
+        return self.spark.read.schema(stored_schema(working_schema(name))).parquet(self.located(name))
 
     def as_delivered(self, name: str) -> DataFrame:
-        """A table with whichever columns its files have."""
-        return self.spark.read.parquet(self._path(name))
+        """A table with every column that any of its files has."""
+        return self.spark.read.option("mergeSchema", True).parquet(self.located(name))
+
+    def located(self, name: str) -> str:
+        """The path of a table, which must be there."""
+        if not Folder(self.spark, self.folder).holds(f"{name}.parquet"):
+            raise MissingTableError(f"{self.folder} has no table {name}")
+        return self._path(name)
 
     def landing(self, entity: str, all_columns: bool = False) -> DataFrame:
-        """Every landed row of an entity: its declared columns, or all after a check of the declared ones."""
-        name = f"{entity}_landing"
-        rows = self.as_delivered(name) if all_columns else self.table(name)
+        """Every landed row of an entity: as in :meth:`table`, or with all columns after a check of the declared."""
+        name, stored = f"{entity}_landing", self.warehouse and self.warehouse.table(landing_name(entity))
+        if stored and stored.exists:
+            wanted = [*working_schema(name).names, *stored.layout.partition_by]
+            rows = stored.read() if all_columns else staging_select(stored.read(), wanted)
+        else:
+            rows = self.as_delivered(name) if all_columns else self.table(name)
         if all_columns:
             check_schema(rows.schema, declared_schema(name))
         for narrowed_entity, keep in self.filters:
@@ -93,8 +114,8 @@ class RawTables:
         return rows
 
     def stream(self, name: str) -> DataFrame:
-        """A table's declared columns, as a stream of the files that are delivered to it."""
-        return file_stream(self.spark, self._path(name), stored_schema(declared_schema(name)))
+        """The columns of :meth:`table`, as a stream of the files that are delivered to it."""
+        return file_stream(self.spark, self._path(name), stored_schema(working_schema(name)))
 
     def landing_stream(self, entity: str) -> DataFrame:
         """An entity's landed rows as a stream."""
@@ -110,7 +131,12 @@ class RawTables:
 
     def staged(self, entity: str, all_columns: bool = False) -> DataFrame:
         """An entity's staging model: the current versions with their lineage."""
-        return staging_model(self.landing(entity, all_columns), StagingSpec(*ORIGINS[entity], "id", VERSION_ORDER))
+        return self.staging_source(entity, all_columns).rows
+
+    def staging_source(self, entity: str, all_columns: bool = False) -> LatestVersions:
+        """:meth:`staged` for a load that may cut the versions at a high-water mark."""
+        stage = partial(staging_model, spec=StagingSpec(*ORIGINS[entity], "id", VERSION_ORDER))
+        return LatestVersions(self.landing(entity, all_columns).drop(ARRIVAL_DAY), stage, UPDATED_AT)
 
     def deliveries(self) -> DataFrame:
         """The rows of all landing tables, as ``table_name``, the id as text and the version order."""
@@ -122,11 +148,15 @@ class RawTables:
     def attach_to(self, warehouse: Warehouse, all_columns: bool = True) -> Warehouse:
         """Make each entity readable as ``{Environment}_landing.<entity>`` and ``{Environment}_staging.<entity>``.
 
-        Files are listed when a name is first read, so all the models of a run see the same deliveries.
+        Both show the environment's stored landing table if it has one, and otherwise the files. These are listed
+        when a name is first read, so all the models of a run see the same deliveries.
         """
+        raw = replace(self, warehouse=warehouse)
         for entity in ENTITIES:
-            warehouse.define(f"{{Environment}}_landing.{entity}", cache(partial(self.landing, entity, all_columns)))
-            warehouse.define(staging_name(entity), cache(partial(self.staged, entity, all_columns)))
+            warehouse.define(landing_name(entity), cache(partial(raw.landing, entity, all_columns)))
+            warehouse.define(staging_name(entity), cache(partial(raw.staging_source, entity, all_columns)))
+        for name in REFERENCE_TABLES:
+            warehouse.define(name, partial(raw.table, name))
         return warehouse
 
     def _path(self, name: str) -> str:

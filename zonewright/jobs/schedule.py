@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewright.functions.times import instant
-from zonewright.jobs.raw import LOADED_AT
 from zonewright.run import Run
+from zonewright.sources.landing import ARRIVAL_DAY, LOADED_AT
 
 
 @dataclass(frozen=True)
@@ -24,16 +24,30 @@ class Load:
 
     def seen(self, landing: DataFrame) -> DataFrame:
         """All rows that had arrived when this load ran."""
-        return landing.where(F.col(LOADED_AT) < instant(self.end)) if self.end else landing
+        return _arrived_before(landing, self.end) if self.end else landing
 
     def delivered(self, landing: DataFrame) -> DataFrame:
         """The rows that arrived since the load before."""
-        seen, arrival = self.seen(landing), F.col(LOADED_AT)
-        return seen.where((arrival >= instant(self.start)) | arrival.isNull()) if self.start else seen
+        return _arrived_since(self.seen(landing), self.start) if self.start else self.seen(landing)
 
     def earlier(self, landing: DataFrame) -> DataFrame:
         """The rows that the loads before this one delivered."""
-        return landing.where(F.col(LOADED_AT) < instant(self.start)) if self.start else landing.limit(0)
+        return _arrived_before(landing, self.start) if self.start else landing.limit(0)
+
+
+def _in_days(landing: DataFrame, days: Column) -> DataFrame:
+    """Skip the other days' folders, if the table is partitioned by the day of arrival."""
+    return landing.where(days) if ARRIVAL_DAY in landing.columns else landing
+
+
+def _arrived_before(landing: DataFrame, moment: datetime) -> DataFrame:
+    return _in_days(landing, F.col(ARRIVAL_DAY) <= moment.date()).where(F.col(LOADED_AT) < instant(moment))
+
+
+def _arrived_since(landing: DataFrame, moment: datetime) -> DataFrame:
+    day, arrival = F.col(ARRIVAL_DAY), F.col(LOADED_AT)
+    recent = _in_days(landing, (day >= moment.date()) | day.isNull())
+    return recent.where((arrival >= instant(moment)) | arrival.isNull())
 
 
 def loads_at(clocks: Sequence[datetime]) -> tuple[Load, ...]:

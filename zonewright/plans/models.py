@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewright.functions.merge_rules import merge_max, merge_min, merge_precedence
-from zonewright.operators.changes import CHANGE_TYPE, with_stored
-from zonewright.operators.joins import overlay_existing, theta_join
+from zonewright.operators.changes import CHANGE_TYPE, Source, with_stored
+from zonewright.operators.joins import overlay_existing, splittable, theta_join
 from zonewright.operators.mapping import (
     cast_to_contract,
     fill_unmapped,
@@ -22,7 +22,7 @@ from zonewright.operators.mapping import (
 from zonewright.operators.merging import merge_group_by
 from zonewright.operators.staging import latest_per_key, staging_select, stamp_lineage
 from zonewright.plans.relations import model_relations
-from zonewright.plans.spec import GROUP_BY, MAX, MIN, Branch, ModelSpec
+from zonewright.plans.spec import GROUP_BY, MAX, MIN, TABLE, Branch, ModelSpec
 from zonewright.run import Run
 
 _PLAIN_RULES = {MAX: merge_max, MIN: merge_min}
@@ -49,7 +49,7 @@ def staging_model(landing: DataFrame, spec: StagingSpec) -> DataFrame:
 
 def joined_branch(branch: Branch, relations: Mapping[str, DataFrame]) -> DataFrame:
     """A branch's driving relation with its joins, every table still going by its alias."""
-    rows = relations[branch.relation.lower()].alias(branch.relation)
+    rows = relations[branch.driving].alias(branch.relation)
     for join in branch.joins:
         rows = theta_join(rows, relations[join.relation.lower()], join.alias, join.condition, join.how)
     return rows
@@ -59,7 +59,8 @@ def mapped_branch(spec: ModelSpec, branch: Branch, relations: Mapping[str, DataF
     """A branch in the model's columns, still in the types that its expressions give."""
     joined = joined_branch(branch, relations)
     if spec.merges:
-        rows = _merged(spec, branch, joined, relations.get(f"{branch.relation.lower()}_existing"))
+        existing = branch.existing or f"{branch.relation}_existing"
+        rows = _merged(spec, branch, joined, relations.get(existing.lower()))
     else:
         rows = map_columns(joined, {column.name: column.expressions for column in spec.columns}, branch.system)
     return fill_unmapped(rows, spec.contract)
@@ -93,25 +94,34 @@ def _merged(spec: ModelSpec, branch: Branch, joined: DataFrame, existing: DataFr
     return merge_group_by(rows, keys, rules)
 
 
-def model_batch(spec: ModelSpec, relations: Mapping[str, DataFrame], target: DataFrame | None, run: Run) -> DataFrame:
-    """A model's branches mapped, cast, stacked, keyed, audited against ``target``, ordered and tagged.
+def model_rows(spec: ModelSpec, relations: Mapping[str, DataFrame]) -> DataFrame:
+    """A model's branches mapped, cast, stacked, keyed and ordered. This is all that a view shows.
 
     The cast follows the merge, because text and numbers order differently, and precedes the union, which
     would otherwise have to find one type for what the systems deliver.
     """
     branches = [mapped_branch(spec, branch, relations) for branch in spec.branches]
-    rows = union_sources(cast_to_contract(branch, spec.contract) for branch in branches)
-    if spec.generates_key:
-        rows = surrogate_key(rows, spec.key)
+    rows = order_by_ordinal(union_sources(cast_to_contract(rows, spec.contract) for rows in branches), spec.contract)
+    return surrogate_key(rows, spec.key) if spec.generates_key else rows
+
+
+def audited_batch(spec: ModelSpec, rows: DataFrame, target: DataFrame | None, run: Run) -> DataFrame:
+    """A model's rows audited against ``target`` and tagged.
+
+    A ``table`` may hold a key more than once. All its new rows then carry on the longest history among those.
+    """
     audit = spec.audit
+    if target is not None and spec.stored_as == TABLE:
+        carried = [name for name in reversed(audit.carried) if name in target.columns]
+        target = splittable(latest_per_key(staging_select(target, [spec.key, *carried]), spec.key, carried or spec.key))
     audited = with_stored(rows, target, spec.key, audit.carried).withColumns(audit.columns(run))
     ordered = order_by_ordinal(audited, spec.contract + audit.contract, spec.key if spec.generates_key else None)
     return staging_select(audited, [*ordered.columns, CHANGE_TYPE])
 
 
 def build_model(
-    spec: ModelSpec, tables: Mapping[str, DataFrame], target: DataFrame | None, run: Run, environment: str = "dev"
+    spec: ModelSpec, tables: Mapping[str, Source], target: DataFrame | None, run: Run, environment: str = "dev"
 ) -> DataFrame:
-    """The batch of a sanitized, conformed or plain model, from a DataFrame for each table that it names."""
+    """The batch of a sanitized, conformed or plain model, from a source for each table that it names."""
     spec.validate()
-    return model_batch(spec, model_relations(spec, tables, target, environment), target, run)
+    return audited_batch(spec, model_rows(spec, model_relations(spec, tables, target, environment)), target, run)

@@ -9,10 +9,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonewright.operators.changes import incremental_filter
+from zonewright.operators.changes import Source, above_mark, all_rows, stored_mark
 from zonewright.operators.mapping import derived_source, filter_source
 from zonewright.operators.timeline import number_rows
-from zonewright.plans.spec import THIS, ModelSpec, defined_names
+from zonewright.plans.spec import THIS, Input, Mark, ModelSpec, defined_names
 from zonewright.session import small_frame
 
 log = logging.getLogger(__name__)
@@ -29,24 +29,34 @@ _NUMBERING = re.compile(
 
 
 def model_relations(
-    spec: ModelSpec, tables: Mapping[str, DataFrame], target: DataFrame | None, environment: str
+    spec: ModelSpec, tables: Mapping[str, Source], target: DataFrame | None, environment: str
 ) -> dict[str, DataFrame]:
     """The filtered inputs and the relations derived from them, by lower-case alias.
 
     ``tables`` holds a DataFrame for each table name, spelt as in the spec. Filters and derived relations
-    may read the relations before them, and the model's own stored rows as ``this``.
+    may read the relations before them, and the model's own stored rows as ``this``. The rows of a branch
+    with a mark are a relation of their own, called :attr:`Branch.driving`.
     """
-    spark = next(iter(tables.values())).sparkSession
+    spark = all_rows(next(iter(tables.values()))).sparkSession
     relations = {THIS: small_frame(spark, [], spec.declared_schema()) if target is None else target}
-    for source in spec.inputs:
-        rows = relations[THIS] if source.table == THIS else tables[source.table]
-        if source.mark:
-            rows = incremental_filter(rows, target, source.mark, source.stored_mark)
-        alias = source.alias.lower()
-        relations[alias] = filter_source(rows, source.filter, environment, alias, relations)
+    sources, inputs = {**tables, **relations}, {source.alias.lower(): source for source in spec.inputs}
+
+    def filtered(source: Input, rows: DataFrame) -> DataFrame:
+        return filter_source(rows, source.filter, environment, source.alias.lower(), relations)
+
+    def new_rows(relation: str, mark: Mark) -> DataFrame:
+        stored = None if target is None else filter_source(target, mark.filter, environment)
+        newest = stored_mark(stored, mark.stored_as)
+        if source := inputs.get(relation):
+            return filtered(source, above_mark(sources[source.table], mark.column, newest))
+        return above_mark(relations[relation], mark.column, newest)
+
+    for alias, source in inputs.items():
+        relations[alias] = filtered(source, all_rows(sources[source.table]))
     for definition in spec.derived:
         relations |= derived_relations(definition, relations, environment)
-    return relations
+    marked = [branch for branch in spec.branches if branch.mark]
+    return relations | {branch.driving: new_rows(branch.relation.lower(), branch.mark) for branch in marked}
 
 
 def derived_relations(definition: str, relations: Mapping[str, DataFrame], environment: str) -> dict[str, DataFrame]:

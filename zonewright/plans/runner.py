@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from zonewright.errors import LoadError, MissingTableError, SpecError
 from zonewright.operators.changes import CHANGE_TYPE
 from zonewright.plans.loads import store_changes
-from zonewright.plans.models import build_model, model_batch
+from zonewright.plans.models import audited_batch, model_rows
 from zonewright.plans.relations import model_relations
 from zonewright.plans.spec import INCREMENTAL, VIEW, ModelSpec
 from zonewright.run import Run
-from zonewright.sources.warehouse import Warehouse
+from zonewright.sources.warehouse import VIEW_READERS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -42,31 +42,36 @@ OUTCOME_SCHEMA = "model_name string, table_zone string, status string, row_count
 def run_model(warehouse: Warehouse, spec: ModelSpec, run: Run, full_refresh: bool = False) -> DataFrame:
     """Build one model from the tables that it names, store it under its own name, and return its rows.
 
-    A ``table`` is replaced whole, an ``incremental`` model is upserted by its key, and a ``view`` stores
-    nothing and is computed by whoever reads it. A ``full_refresh`` ignores the stored rows and replaces them.
-    A faulty spec, or SQL in it that Spark cannot resolve, raises :class:`SpecError` before anything is written.
+    A ``table`` is replaced whole, and an ``incremental`` model is upserted by its key, which must be unique. Of a
+    ``view`` only the spec is stored, and whoever reads it computes it. A ``full_refresh`` ignores the stored rows
+    and replaces them. Before anything is written, a faulty spec or SQL in it that Spark cannot resolve raises
+    :class:`SpecError`, and a table that is not there raises :class:`MissingTableError`.
     """
-
-    def batch(target: DataFrame | None) -> DataFrame:
-        with _faults_of(spec):
-            return build_model(spec, _tables(warehouse, spec), target, run, warehouse.environment)
-
-    table = warehouse.table(spec.name)
     if spec.stored_as == VIEW:
-        rows = batch(None).drop(CHANGE_TYPE)
-        warehouse.define(spec.name, lambda: batch(None).drop(CHANGE_TYPE))
+        _, rows = _compose(warehouse, spec, None)
+        warehouse.store_view(spec.name, "model", asdict(spec))
         return rows
+    spec.validate()
+    table = warehouse.table(spec.name)
     if table.has_taken(run):
         log.info("%s has already taken run %s", spec.name, run.batch_id)
-    elif full_refresh:
-        table.replace(batch(None).drop(CHANGE_TYPE), run, spec.key if spec.stored_as == INCREMENTAL else ())
-    elif spec.stored_as == INCREMENTAL:
-        store_changes(table, batch(table.read_if_exists()), spec.key, run)
+        return table.read()
+    target, is_incremental = None if full_refresh else table.read_if_exists(), spec.stored_as == INCREMENTAL
+    _, rows = _compose(warehouse, spec, target)
+    if is_incremental and not full_refresh:
+        store_changes(table, audited_batch(spec, rows, table.read_for(rows, spec.key), run), spec.key, run)
     else:
-        table.replace(batch(table.read_if_exists()).drop(CHANGE_TYPE), run)
+        table.replace(audited_batch(spec, rows, target, run).drop(CHANGE_TYPE), run, spec.key if is_incremental else ())
     return table.read()
 
 
+def _read_view(warehouse: Warehouse, definition: Mapping[str, Any]) -> DataFrame:
+    return _compose(warehouse, ModelSpec.from_dict(definition), None)[1]
+
+
+VIEW_READERS["model"] = _read_view
+
+
 def run_with_upstream(
     warehouse: Warehouse, specs: Sequence[ModelSpec], model: str, run: Run, full_refresh: bool = False
 ) -> DataFrame:
@@ -111,28 +116,24 @@ def dry_run(
     buildable = []
     for spec in _in_build_order(specs, [model] if model else [spec.name for spec in specs]):
         try:
-            with _faults_of(spec):
-                relations = model_relations(spec, _tables(warehouse, spec), None, warehouse.environment)
-                batch = model_batch(spec, relations, None, Run())
+            relations, rows = _compose(warehouse, spec, None)
         except LoadError as error:
             log.warning("%s is left out: %s", spec.name, error)
             continue
+        batch = rows if spec.stored_as == VIEW else audited_batch(spec, rows, None, Run())
         warehouse.define(spec.name, partial(batch.drop, CHANGE_TYPE))
         buildable.append((spec, relations))
     return buildable
 
 
-def _tables(warehouse: Warehouse, spec: ModelSpec) -> dict[str, DataFrame]:
-    return {name: warehouse.read(name) for name in spec.table_names}
-
-
-@contextmanager
-def _faults_of(spec: ModelSpec) -> Iterator[None]:
-    """Validate a spec, and report the names and SQL that the block cannot resolve as further faults of it."""
+def _compose(warehouse: Warehouse, spec: ModelSpec, target: DataFrame | None) -> tuple[dict[str, DataFrame], DataFrame]:
+    """A model's relations and rows. SQL that cannot be resolved is a fault of the spec; an unreadable table is not."""
     spec.validate()
+    tables = {name: warehouse.source(name) for name in spec.table_names}
     try:
-        yield
-    except (AnalysisException, MissingTableError) as error:
+        relations = model_relations(spec, tables, target, warehouse.environment)
+        return relations, model_rows(spec, relations)
+    except AnalysisException as error:
         raise SpecError(spec.name, [_summary(error)]) from error
 
 

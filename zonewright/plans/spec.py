@@ -50,15 +50,25 @@ def defined_names(definition: str) -> list[str]:
 class Input:
     """A table or model under an alias. Its filter applies before any join, in every branch that uses it.
 
-    The table ``this`` is the model's own stored rows, of which there are none on a first run. With a
-    ``mark`` column, only rows above the model's greatest ``stored_mark`` (by default the same name) are read.
+    The table ``this`` is the model's own stored rows, of which there are none on a first run.
     """
 
     alias: str
     table: str
     filter: str | None = None
-    mark: str | None = None
-    stored_mark: str | None = None
+
+
+@dataclass(frozen=True)
+class Mark:
+    """A branch's high-water mark: it takes the driving rows whose ``column`` is strictly above the mark.
+
+    The mark is the greatest ``stored_as`` among the model's stored rows that pass ``filter``. Filter by the
+    branch's own system, or a faster system will move the mark past its rows.
+    """
+
+    column: str
+    stored_as: str
+    filter: str | None = None
 
 
 @dataclass(frozen=True)
@@ -78,12 +88,23 @@ class Join:
 
 @dataclass(frozen=True)
 class Branch:
-    """One stream of rows into the model: a driving relation, its joins, and the system that maps them."""
+    """One stream of rows into the model: a driving relation, its joins, and the system that maps them.
+
+    In a conformed model, the rows of the relation ``existing`` are laid over the driving rows of the same key
+    before precedence rules apply. For a driving relation ``x`` it defaults to ``x_existing``, if there is one.
+    """
 
     name: str
     system: str
     relation: str
     joins: Sequence[Join] = ()
+    mark: Mark | None = None
+    existing: str | None = None
+
+    @property
+    def driving(self) -> str:
+        """The name under which a model's relations hold this branch's driving rows."""
+        return f"{self.relation} above {self.mark}" if self.mark else self.relation.lower()
 
 
 @dataclass(frozen=True)
@@ -139,8 +160,7 @@ class ModelSpec:
 
     Zone ``sanitized`` generates the key, zone ``conformed`` merges each branch by the merge rules, and any
     other zone does neither. ``derived`` holds relations over the inputs, written ``name AS (SELECT ...)``.
-    If a conformed branch drives from ``x`` and there is a relation ``x_existing``, its rows are laid over
-    the branch's before precedence rules apply.
+    A ``view`` has no audit columns. ``unreadable`` says why a model's file could not be read.
     """
 
     name: str
@@ -151,6 +171,7 @@ class ModelSpec:
     columns: Sequence[ColumnMapping]
     derived: Sequence[str] = ()
     materialization: str = TABLE
+    unreadable: str | None = None
 
     @classmethod
     def from_dict(cls, spec: Mapping[str, Any]) -> ModelSpec:
@@ -163,7 +184,7 @@ class ModelSpec:
 
         def branch(item: Mapping[str, Any]) -> Branch:
             joins = [Join(**{"alias": join.get("relation"), **join}) for join in item.get("joins", ())]
-            return Branch(**{**item, "joins": joins})
+            return Branch(**{**item, "joins": joins, "mark": Mark(**item["mark"]) if item.get("mark") else None})
 
         try:
             parts = {
@@ -218,7 +239,8 @@ class ModelSpec:
     def declared_schema(self) -> StructType:
         """The columns that the model promises, as far as they can be told even from a faulty spec."""
         fields = {self.key: StringType()} if self.generates_key else {}
-        for column in sorted(self.contract + self.audit.contract, key=lambda column: column.ordinal):
+        audit = [] if self.stored_as == VIEW else self.audit.contract
+        for column in sorted(self.contract + audit, key=lambda column: column.ordinal):
             try:
                 fields.setdefault(column.name, spark_type(column.data_type))
             except SchemaError:
@@ -227,6 +249,8 @@ class ModelSpec:
 
     def faults(self) -> list[str]:
         """Everything that is wrong with the spec and can be seen without reading a table."""
+        if self.unreadable:
+            return [self.unreadable]
         return [*self._source_faults(), *self._branch_faults(), *self._column_faults(), *self._rule_faults()]
 
     def validate(self) -> None:
@@ -248,7 +272,10 @@ class ModelSpec:
         for branch in self.branches:
             if not any(column.expressions.get(branch.system) for column in self.columns):
                 yield f"branch {branch.name}: no column is mapped for system {branch.system}"
-            for relation in [branch.relation, *[join.relation for join in branch.joins]]:
+            if branch.mark and not (branch.mark.column and branch.mark.stored_as):
+                yield f"branch {branch.name}: a mark needs both a source and a target column"
+            read = [branch.relation, branch.existing or branch.relation, *[join.relation for join in branch.joins]]
+            for relation in dict.fromkeys(read):
                 if relation.lower() not in relations:
                     yield f"branch {branch.name}: {relation!r} is neither an input nor a derived relation"
             for join in branch.joins:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from pathlib import Path
+from zipfile import BadZipFile
 
 import pandas as pd
 import yaml
@@ -18,6 +19,8 @@ SPEC_SUFFIXES = (".yaml", ".yml", ".json", ".xlsx")
 SHEETS = ("Model", "Table Setup", "Column Mappings")
 HEADINGS = {"Model Primary Key Name": "primary_key_name", "Materialized": "materialization"}
 
+_READING_ERRORS = (SpecError, yaml.YAMLError, BadZipFile, ImportError, OSError, ValueError, TypeError, AttributeError)
+
 
 def spec_from_workbook(sheets: Mapping[str, pd.DataFrame], name: str = "workbook") -> ModelSpec:
     """The spec in a workbook's three sheets, whose headings are the spec tables' columns written as words."""
@@ -36,9 +39,22 @@ def read_spec_file(path: Path) -> ModelSpec:
     """The spec in a file. YAML and JSON have the fields of :class:`ModelSpec`; a workbook needs ``openpyxl``."""
     if path.name.endswith(".xlsx"):
         return spec_from_workbook(pd.read_excel(path, sheet_name=None, dtype=str, keep_default_na=False), path.name)
-    return ModelSpec.from_dict(yaml.safe_load(path.read_text(encoding="utf-8")))
+    fields = yaml.safe_load(path.read_text(encoding="utf-8"))
+    if not isinstance(fields, Mapping):
+        raise SpecError(path.stem, ["the file holds no fields"])
+    return ModelSpec.from_dict(fields)
+
+
+def _read_or_report(path: Path) -> ModelSpec:
+    try:
+        spec = read_spec_file(path)
+        # A value of the wrong kind, such as a number for a name, only shows when the spec is examined.
+        spec.faults()
+    except _READING_ERRORS as error:
+        return ModelSpec(path.stem, "", "", [], [], [], unreadable=f"{path.name}: {' '.join(str(error).split())}")
+    return spec
 
 
 def read_spec_folder(folder: Path) -> list[ModelSpec]:
-    """The specs in a folder and all folders below it."""
-    return [read_spec_file(path) for path in sorted(folder.rglob("*")) if path.suffix in SPEC_SUFFIXES]
+    """The specs in a folder and all folders below it. An unreadable file is a faulty model named like the file."""
+    return [_read_or_report(path) for path in sorted(folder.rglob("*")) if path.suffix in SPEC_SUFFIXES]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from zonewright.errors import LoadError
 from zonewright.functions.names import clean_name
-from zonewright.plans.spec import Branch, ColumnMapping, Input, Join, ModelSpec
+from zonewright.plans.spec import THIS, Branch, ColumnMapping, Input, Join, Mark, ModelSpec
 
 MAX_SHEET_ROWS = 1_000_000
 
@@ -75,7 +75,7 @@ def spec_from_rows(header: SheetRow, sources: list[SheetRow], columns: list[Shee
         zone=header["table_zone"],
         primary_key=header["primary_key_name"],
         materialization=header["materialization"],
-        inputs=_inputs(sources),
+        inputs=_inputs(sources) + _existing_inputs(sources, header["model_name"]),
         derived=list(dict.fromkeys(row["latest_code"] for row in sources if row["latest_code"])),
         branches=branches,
         columns=mappings,
@@ -95,7 +95,20 @@ def _branch(rows: list[SheetRow]) -> Branch:
     first = rows[0]
     joins = [_join(row) for row in rows if any(row[cell] for cell in _JOIN_CELLS)]
     relation = first["primary_table_override"] or first["primary_table_alias"]
-    return Branch(first["source_system_alias"], first["source_system"], relation, joins)
+    mark = Mark(first["mark_source_column"], first["mark_target_column"], first["mark_filter"] or None)
+    mark = mark if mark.column or mark.stored_as else None
+    return Branch(first["source_system_alias"], first["source_system"], relation, joins, mark, _existing_alias(first))
+
+
+def _existing_alias(row: SheetRow) -> str | None:
+    return f"existing_for_{clean_name(row['source_system_alias'])}" if row["existing_table_name"] else None
+
+
+def _existing_inputs(rows: list[SheetRow], model: str) -> list[Input]:
+    """The models that branches lay over their rows. A model that names itself means its stored rows."""
+    firsts = [branch[0] for branch in _grouped(rows, "source_system_alias").values()]
+    tables = {_existing_alias(row): row["existing_table_name"] for row in firsts if row["existing_table_name"]}
+    return [Input(alias, THIS if table.lower() == model.lower() else table) for alias, table in tables.items()]
 
 
 def _inputs(rows: list[SheetRow]) -> list[Input]:

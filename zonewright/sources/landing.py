@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
 from zonewright.errors import SchemaError
 from zonewright.functions.names import Names, quoted
+from zonewright.functions.times import day_of
 from zonewright.operators.quality import split_by_rules
+from zonewright.run import Run
 from zonewright.session import small_frame
 from zonewright.sources.table import Table
 from zonewright.sources.warehouse import Warehouse
 
 MAX_LENGTH = "max_length"
 
+# When a row arrived, and the day derived from that by which a landing table can be partitioned.
+LOADED_AT, ARRIVAL_DAY = "load_datetime", "load_day"
+
 
 def _as_stored(field: StructField) -> StructField:
     """Parquet has no text of limited length, so the limit is kept as the column's metadata."""
@@ -30,19 +33,6 @@ def stored_schema(declared: StructType) -> StructType:
     return StructType([_as_stored(field) for field in declared])
 
 
-def with_custom_fields(declared: StructType, delivered: StructType, allowed_types: Collection[str]) -> StructType:
-    """Extend a declaration by the further columns of a delivery that agrees with it, in delivered order.
-
-    A further column must have one of the allowed types.
-    """
-    check_schema(delivered, declared)
-    fields = {field.name.lower(): field for field in declared}
-    custom = {field.name: field.dataType.simpleString() for field in delivered if field.name.lower() not in fields}
-    if faults := [f"{name} may not be {kind}" for name, kind in custom.items() if kind not in allowed_types]:
-        raise SchemaError("; ".join(faults))
-    return StructType([fields.get(field.name.lower(), field) for field in delivered])
-
-
 def check_schema(delivered: StructType, declared: StructType) -> None:
     """Fail unless every declared column is delivered with its declared type."""
     types = {field.name.lower(): field.dataType.simpleString() for field in delivered}
@@ -55,6 +45,23 @@ def check_schema(delivered: StructType, declared: StructType) -> None:
         raise SchemaError("; ".join(faults))
 
 
+def _admitted(rows: DataFrame, declared: StructType, table: Table) -> tuple[DataFrame, DataFrame]:
+    """A delivery's rows as the table stores them, and those that break a declared ``VARCHAR(n)``."""
+    check_schema(rows.schema, declared)
+    schema, names = stored_schema(declared), {name.lower() for name in declared.names}
+    too_long = {
+        f"{field.name}_too_long": F.length(quoted(field.name)) > field.metadata[MAX_LENGTH]
+        for field in schema
+        if MAX_LENGTH in field.metadata
+    }
+    further = [field for field in rows.schema if field.name.lower() not in names]
+    accepted, rejected = split_by_rules(rows.to(StructType(schema.fields + further)), too_long)
+    if ARRIVAL_DAY in table.layout.partition_by:
+        accepted = accepted.withColumn(ARRIVAL_DAY, day_of(LOADED_AT))
+    # Asking reads only the limited columns, and usually saves a second scan of all the others.
+    return accepted, rejected.limit(0) if rejected.isEmpty() else rejected
+
+
 def landing_table(
     warehouse: Warehouse,
     name: str,
@@ -64,20 +71,23 @@ def landing_table(
 ) -> Table:
     """Create or replace a landing table with the declared columns, all nullable, and fill it with ``rows``.
 
-    Rows are stored unchanged. One that breaks a declared ``VARCHAR(n)`` goes to ``<name>_rejected``.
+    Rows that lack or retype a declared column are refused, and further columns follow the declared ones. Rows are
+    stored unchanged, except that one which breaks a declared ``VARCHAR(n)`` goes to ``<name>_rejected``.
     """
-    schema = stored_schema(declared)
-    if rows is None:
-        rows = small_frame(warehouse.spark, [], schema)
-    check_schema(rows.schema, declared)
-    too_long = {
-        f"{field.name}_too_long": F.length(quoted(field.name)) > field.metadata[MAX_LENGTH]
-        for field in schema
-        if MAX_LENGTH in field.metadata
-    }
-    accepted, rejected = split_by_rules(rows.to(schema), too_long)
-    # Asking reads only the limited columns, and usually saves a second scan of all the others.
-    warehouse.table(f"{name}_rejected").replace(rejected.limit(0) if rejected.isEmpty() else rejected)
     table = warehouse.table(name, partition_by)
+    if rows is None:
+        rows = small_frame(warehouse.spark, [], stored_schema(declared))
+    accepted, rejected = _admitted(rows, declared, table)
+    warehouse.table(f"{name}_rejected").replace(rejected)
     table.replace(accepted)
     return table
+
+
+def land_delivery(warehouse: Warehouse, name: str, declared: StructType, rows: DataFrame, run: Run) -> None:
+    """Append one delivery, once, to a :func:`landing_table` that is partitioned by the day of arrival."""
+    table = warehouse.table(name, ARRIVAL_DAY)
+    if not table.has_taken(run):
+        accepted, rejected = _admitted(rows, declared, table)
+        pending = table.prepare_append(accepted)
+        warehouse.table(f"{name}_rejected").append(rejected, run)
+        table.commit(pending, run)

@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonewright.errors import MissingTableError
+from zonewright.errors import ConcurrentLoadError, MissingTableError
 from zonewright.functions.names import Names, quoted
+from zonewright.operators.changes import Source, all_rows
+from zonewright.operators.mapping import curated_projection
 from zonewright.run import in_environment
 from zonewright.sources.catalog import replace_view, table_query
+from zonewright.sources.folders import Folder
 from zonewright.sources.scratch import shared_folder
 from zonewright.sources.table import Table
 
 _NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
 
 
+def _read_projection(warehouse: Warehouse, view: Mapping[str, Any]) -> DataFrame:
+    return curated_projection(warehouse.read(view["table"]), view["columns"], view["renames"])
+
+
+# How each kind of view is computed from its stored definition. The module that runs models adds their kind.
+VIEW_READERS = {"projection": _read_projection}
+
+
 class Warehouse:
     """One environment of a warehouse that is stored under ``root``.
 
@@ -32,7 +45,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.environment = environment
         self._catalog_prefix = catalog_prefix
-        self._definitions: dict[str, Callable[[], DataFrame]] = {}
+        self._definitions: dict[str, Callable[[], Source]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, environment: str = "dev") -> Warehouse:
@@ -40,9 +53,13 @@ class Warehouse:
         name = f"zonewright_{uuid.uuid4().hex[:12]}"
         return cls(spark, f"{shared_folder(spark)}/{name}", environment, catalog_prefix=f"{name}_")
 
+    def reopened(self, environment: str | None = None) -> Warehouse:
+        """This or another environment of the warehouse as a later job finds it: with only what is stored."""
+        return Warehouse(self.spark, self.root, environment or self.environment, self._catalog_prefix)
+
     def fork(self) -> Warehouse:
         """The same warehouse, in which models can be defined anew without affecting this object."""
-        forked = Warehouse(self.spark, self.root, self.environment, self._catalog_prefix)
+        forked = self.reopened()
         forked._definitions.update(self._definitions)
         return forked
 
@@ -73,16 +90,22 @@ class Warehouse:
 
         return Table(self.spark, self.path(name), partition_by, on_commit=keep_published)
 
-    def define(self, name: str, build: Callable[[], DataFrame]) -> None:
+    def define(self, name: str, build: Callable[[], Source]) -> None:
         """Name a model that stores no rows. Each reader computes just the columns that it uses."""
         self._definitions[self.resolve(name)] = build
 
     def read(self, name: str) -> DataFrame:
-        """Read a defined model, else a stored table, else a published view, else a table of the catalog."""
+        """Read a defined model, else a stored view or table, else a view or table of the catalog."""
+        return all_rows(self.source(name))
+
+    def source(self, name: str) -> Source:
+        """:meth:`read` for a load that may cut the rows at a high-water mark."""
         resolved = self.resolve(name)
         if resolved in self._definitions:
             return self._definitions[resolved]()
-        table = self.table(name)
+        table, (_, view) = self.table(name), self._stored_view(name)
+        if view and view["after_version"] == _version_number(table):
+            return VIEW_READERS[view["kind"]](self, view["definition"])
         if table.exists:
             return table.read()
         for candidate in (self.catalog_name(name), in_environment(name, self.environment)):
@@ -97,24 +120,56 @@ class Warehouse:
     def publish_view(
         self, name: str, table: str, columns: Sequence[str], renames: Mapping[str, str] | None = None
     ) -> None:
-        """Create or replace a catalog view of a stored table. It holds no rows and shows later loads."""
-        shown = [f"{quoted(column)} AS {quoted((renames or {}).get(column, column))}" for column in columns]
-        self.publish(table)
-        self._publish(name, f"SELECT {', '.join(shown)} FROM {self.catalog_name(table)}")
+        """Create or replace a view of a stored table, in the warehouse and in Spark's catalog.
+
+        It holds no rows and shows later loads.
+        """
+        view = {"table": table, "columns": columns, "renames": dict(renames or {})}
+        if self.store_view(name, "projection", view) or not self.spark.catalog.tableExists(self.catalog_name(name)):
+            shown = [f"{quoted(column)} AS {quoted(view['renames'].get(column, column))}" for column in columns]
+            self.publish(table)
+            self._publish(name, f"SELECT {', '.join(shown)} FROM {self.catalog_name(table)}")
+
+    def store_view(self, name: str, kind: str, definition: Mapping[str, Any]) -> bool:
+        """Keep the definition of one of the ``VIEW_READERS`` for all later jobs. False if it is already there.
+
+        The view hides a stored table of the same name until that is loaded again.
+        """
+        number, stored = self._stored_view(name)
+        text = json.dumps({"kind": kind, "definition": definition, "after_version": _version_number(self.table(name))})
+        if json.loads(text) == stored:
+            return False
+        if not self._view_folder(name).publish_text(f"{number + 1}.json", text):
+            raise ConcurrentLoadError(f"another job has changed the view {name}; run this one again")
+        return True
+
+    def _view_folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path(name)}/views")
+
+    def _stored_view(self, name: str) -> tuple[int, dict | None]:
+        folder = self._view_folder(name)
+        number = folder.last_number(".json")
+        return number, json.loads(folder.read_text(f"{number}.json")) if number else None
 
     def _publish(self, name: str, query: str) -> None:
         replace_view(self.spark, self.catalog_name(name), query, self.root)
 
 
+def _version_number(table: Table) -> int:
+    return table.version.number if table.exists else 0
+
+
 @dataclass(frozen=True)
 class Environment:
     """Where a job stores its tables: what ``{Environment}`` stands for, and the warehouse's folder.
 
     Without a ``root`` the job is a trial run, and starts from a new warehouse in the cluster's shared folder.
+    If ``strict``, a job fails on an invalid mapping spec instead of logging its faults and returning no rows.
     """
 
     name: str = "dev"
     root: str | None = None
+    strict: bool = False
 
     def open(self, spark: SparkSession) -> Warehouse:
         """The environment's warehouse."""
