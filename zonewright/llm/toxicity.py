@@ -4,8 +4,8 @@ Embeddings and softmax are trained together (Joulin, Grave, Bojanowski and Mikol
 Text Classification", 2017). A word that training never saw is judged by the n-grams that it shares with others.
 
 Abuse is a few words in a long text, and millions of free vectors would sooner learn the training texts by heart.
-So Spark first counts the texts of each class that have each n-gram. Those that tell the classes apart get a
-vector of their own, which learns the faster the stronger that evidence is, and all others share one.
+So Spark first measures how each n-gram's frequency goes with the label. Those that mark toxic texts get a vector
+of their own, which learns the faster the stronger that evidence is, and all others share one.
 """
 
 from __future__ import annotations
@@ -27,18 +27,23 @@ from zonewright.operators.mapping import union_sources
 from zonewright.sources.scratch import materialized
 
 _TRAINING_SLICE_BYTES = 1 << 18
-# The least G statistic, and the least ratio of the classes' document frequencies, for a vector of one's own.
-_LEAST_EVIDENCE, _LEAST_RATIO = 10.0, 4.0
+# The least chi-squared statistic for a vector of one's own.
+_LEAST_EVIDENCE = 8.0
+# As evidence, an n-gram's share of a text counts up to this, so that one repetitive text proves nothing.
+_LARGEST_SHARE = 0.002
 # Vectors are trained in units that make one n-gram count in a text of so many.
 _TYPICAL_GRAMS = 1000.0
 
 
 @dataclass(frozen=True)
 class ToxicityOptions:
-    """Training reads at most ``max_rows_per_class`` labelled texts of each class, each of them whole."""
+    """Training reads at most ``max_rows_per_class`` labelled texts of each class, each of them whole.
+
+    The ``max_vectors`` n-grams with the strongest evidence get vectors of their own.
+    """
 
     max_rows_per_class: int = 10_000
-    max_vectors: int = 20_000
+    max_vectors: int = 2000
     dimensions: int = 8
     steps: int = 600
     batch_rows: int = 512
@@ -89,26 +94,27 @@ def _bag_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
 
 
 def _telling_buckets(sample: DataFrame, clean: int, toxic: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose presence depends most on the class, ascending, with the G statistic of each."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros((2, BUCKETS), np.int32)
-        for labels, owners, buckets, _ in _bag_slices(batches):
-            np.add.at(holders.reshape(-1), labels[owners] * BUCKETS + buckets, np.int32(1))
-        seen = np.flatnonzero(holders[0] | holders[1])
-        yield pa.record_batch({"bucket": seen, "clean": holders[0, seen], "toxic": holders[1, seen]})
-
-    def log_likelihood(holders: Column, texts: int) -> Column:
-        return sum(part * F.log(F.greatest(part, F.lit(1)) / texts) for part in (holders, texts - holders))
-
-    counts = sample.mapInArrow(count, "bucket long, clean int, toxic int").groupBy("bucket")
-    in_clean, in_toxic = F.sum("clean"), F.sum("toxic")
-    apart = log_likelihood(in_clean, clean) + log_likelihood(in_toxic, toxic)
-    evidence = 2 * (apart - log_likelihood(in_clean + in_toxic, clean + toxic))
-    shares = in_clean / clean, in_toxic / toxic
-    differs = F.greatest(*shares) >= _LEAST_RATIO * F.least(*shares)
-    judged = counts.agg(evidence.alias("evidence"), differs.alias("differs"))
-    telling = judged.where(F.col("differs") & (F.col("evidence") >= min(_LEAST_EVIDENCE, clean, toxic)))
+    """The buckets whose share of a text rises most surely with its label, ascending, with the evidence for each.
+
+    The evidence is the number of texts times the squared correlation, which is chi-squared for an unrelated bucket.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {name: np.zeros(BUCKETS, np.int64) for name in ("all", "toxic", "squared")}
+        for labels, owners, buckets, counts in _bag_slices(batches):
+            shares = counts / (np.bincount(owners, counts)[owners] + _TYPICAL_GRAMS)
+            # Whole numbers add up alike in any order, so the model does not depend on the partitions.
+            levels = np.ceil(np.minimum(shares / _LARGEST_SHARE, 1) * 1000).astype(np.int64)
+            for total, values in zip(sums.values(), (levels, levels * labels[owners], levels**2)):
+                np.add.at(total, buckets, values)
+        seen = np.flatnonzero(sums["all"])
+        yield pa.record_batch({"bucket": seen, **{name: total[seen] for name, total in sums.items()}})
+
+    texts, mean = clean + toxic, F.sum("all") / (clean + toxic)
+    covariance, variance = (F.sum("toxic") - toxic * mean) / texts, F.sum("squared") / texts - mean**2
+    evidence = F.try_divide(texts * covariance * F.abs(covariance), variance * (clean * toxic / texts**2))
+    totals = sample.mapInArrow(add_up, "bucket long, all long, toxic long, squared long").groupBy("bucket")
+    telling = totals.agg(evidence.alias("evidence")).where(F.col("evidence") >= min(_LEAST_EVIDENCE, texts / 4))
     best = telling.orderBy(F.desc("evidence"), "bucket").limit(most).toArrow().sort_by("bucket")
     return best["bucket"].to_numpy(), best["evidence"].to_numpy()
 
