@@ -29,14 +29,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which is removed when the application ends."""
+    shared = Folder(spark, shared_folder(spark))
+    return f"{shared.path}/{shared.new_temporary(_STEP_PREFIX)}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once and go on from the stored copy, which lasts as long as the application.
 
     This cuts lineage as ``checkpoint()`` does. Being Parquet, the copy can also be read column by column,
     and Spark knows its real size when it decides whether to broadcast it.
     """
-    shared = Folder(df.sparkSession, shared_folder(df.sparkSession))
-    return _stored_in(df, f"{shared.path}/{shared.new_temporary(_STEP_PREFIX)}")
+    return _stored_in(df, temporary_folder(df.sparkSession))
 
 
 @contextmanager
