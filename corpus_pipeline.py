@@ -16,7 +16,9 @@ from zonewright.llm.decontamination import drop_contaminated
 from zonewright.llm.language import keep_identified
 from zonewright.llm.simhash import drop_near_duplicates
 from zonewright.llm.toxicity import drop_toxic
-from zonewright.sources.scratch import materialize
+from zonewright.session import WRITE_SETTINGS, default_settings
+from zonewright.sources.folders import Folder
+from zonewright.sources.scratch import temporary_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,17 +55,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet under ``folder`` and read again.
+
+    ``<folder>/<stage>.done`` names the subfolder with a stage's rows, and a run in the same folder goes on after
+    the last finished stage. Without a ``folder``, the results last as long as the application.
+    """
+    results = Folder(spark, folder or temporary_folder(spark))
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not results.holds(f"{name}.done"):
+            attempt = results.new_name(f"{name}-")
+            with default_settings(spark, WRITE_SETTINGS):
+                stage(spark, docs, sf_dir).write.parquet(f"{results.path}/{attempt}")
+            results.publish_text(f"{name}.done", attempt)
+        docs = spark.read.parquet(f"{results.path}/{results.read_text(f'{name}.done')}")
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("tables", help="the folder of the corpus tables")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="the folder for the stages' results; give it again to resume")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    run(build_session(), arguments.tables, arguments.output)

@@ -5,12 +5,12 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.support import bag
+from tests.support import Stopped, bag, stopping_at_commit
 from zonewright.llm.jobs import read_table
 from zonewright.sources.scratch import materialize
 
 
-def test_planted_documents_go_and_clean_ones_are_packed_whole(spark, small_data, frame, tmp_path):
+def test_planted_documents_go_and_clean_ones_are_packed_whole_despite_a_stop(spark, small_data, frame, tmp_path):
     docs, labels, benchmark = (read_table(spark, small_data, name) for name in ("documents", "labels", "benchmark"))
     clean = docs.join(labels, "doc_id").where("toxic = 0 AND quality = 1 AND lang = 'en'").orderBy("n_chars").collect()
     # These documents are made up for the test: one for each reason to go.
@@ -27,7 +27,11 @@ def test_planted_documents_go_and_clean_ones_are_packed_whole(spark, small_data,
     for name, table in tables.items():
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
 
-    pieces, tokens = corpus_pipeline.run(spark, str(tmp_path)).collect(), Counter()
+    results = tmp_path / "results"
+    with pytest.raises(Stopped), stopping_at_commit(4):
+        corpus_pipeline.run(spark, str(tmp_path), str(results))
+    pieces, tokens = corpus_pipeline.run(spark, str(tmp_path), str(results)).collect(), Counter()
+    assert len(list(results.glob("toxicity-*"))) == 1
     for piece in pieces:
         tokens[piece.doc_id] += len(piece.ids) // 4
     assert tokens == {piece.doc_id: piece.doc_tokens for piece in pieces}

@@ -21,8 +21,7 @@ from zonewright.llm.simhash import near_duplicate_groups
 from zonewright.llm.tokens import TokenizerSpec, tokenizer_file
 from zonewright.llm.toxicity import ToxicityModel, fit_toxicity
 from zonewright.llm.warc import read_records, write_warc
-from zonewright.sources.folders import Folder
-from zonewright.sources.scratch import shared_folder
+from zonewright.sources.scratch import temporary_folder
 
 # A score from here up predicts the label 1.
 THRESHOLD = 0.3
@@ -70,10 +69,8 @@ def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None)
 
     Without ``folder`` the archives last as long as the application.
     """
-    if folder is None:
-        shared = Folder(spark, shared_folder(spark))
-        folder = f"{shared.path}/{shared.new_temporary('zonewright-archives')}"
-    return read_records(write_warc(read_table(spark, data_dir, "pages"), folder)).select(
+    files = write_warc(read_table(spark, data_dir, "pages"), folder or temporary_folder(spark))
+    return read_records(files).select(
         F.col("page_id").cast("long"),
         "payload_bytes",
         "payload_digest",
