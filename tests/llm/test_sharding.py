@@ -44,7 +44,7 @@ def test_the_sample_corpus_is_dealt_evenly_without_python_or_a_single_task(spark
 
 def test_the_shuffle_follows_the_seed_and_not_the_partitions(spark):
     docs = spark.range(500).toDF("doc_id")
-    assert bag(assign_shards(docs, 7)) == bag(assign_shards(docs.repartition(13), 7))
+    assert bag(assign_shards(docs, 7)) == bag(assign_shards(docs.repartition(13), 7, range_bits=2))
     assert len(bag(assign_shards(docs, 7)) & bag(assign_shards(docs, 7, seed=1))) < 10
 
 

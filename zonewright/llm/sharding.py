@@ -6,6 +6,7 @@ remainder and quotient of its new position, so both follow from its number by ar
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 from itertools import accumulate
@@ -14,10 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewright.functions.names import Names, as_list, quoted
-from zonewright.session import small_frame
-
-# Rows are ranked within ranges of their hash. One count for each range is collected and broadcast.
-_RANGE_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -78,32 +75,41 @@ def _quotient(number: Column, divisor: int) -> Column:
     return F.call_function("div", number, F.lit(divisor).cast("long"))
 
 
-def _numbered(df: DataFrame, key: list[str]) -> tuple[DataFrame, int]:
+def _numbered(df: DataFrame, key: list[str], range_bits: int) -> tuple[DataFrame, int]:
     """Each ``row`` as a struct with its ``number`` in the order of the key's hash, and the count of rows.
 
-    Rows without a key are spread by a hash of all their columns, which also orders rows with equal keys.
+    Rows are ranked within ranges of that hash, and only one count for each range is collected. Rows without a
+    key are spread by a hash of all their columns, which also orders rows with equal keys.
     """
-    whole_row = F.xxhash64(F.struct("*").cast("string"))
+
+    def range_of(hashed: Column) -> Column:
+        return ((F.shiftright(hashed, 64 - range_bits) + (1 << range_bits - 1)).cast("int")).alias("range")
+
+    by_key, by_row = F.xxhash64(*key), F.xxhash64(F.struct("*").cast("string"))
     has_key = F.least(F.lit(True), *[F.col(column).isNotNull() for column in key])
-    hashed = F.when(has_key, F.xxhash64(*key)).otherwise(whole_row)
-    rows = df.select(F.struct("*").alias("row"), hashed.alias("hash"), whole_row.alias("tie"))
-    rows = rows.withColumn("range", F.shiftright("hash", 64 - _RANGE_BITS))
-    counts = rows.groupBy("range").count().toArrow().sort_by("range").to_pydict()
-    firsts = list(accumulate(counts["count"], initial=0))
-    ranges = small_frame(df.sparkSession, list(zip(counts["range"], firsts)), "range long, first long")
-    number = F.col("first") + F.row_number().over(Window.partitionBy("range").orderBy("hash", "tie")) - 1
-    return rows.join(F.broadcast(ranges), "range").select("row", number.alias("number")), firsts[-1]
+    # Counted apart, the rows with a key need no other column to be read.
+    ranges = df.where(has_key).select(range_of(by_key)).union(df.where(~has_key).select(range_of(by_row)))
+    counts = dict(ranges.groupBy("range").count().collect())
+    firsts = list(accumulate((counts.get(number, 0) for number in range(1 << range_bits)), initial=0))
 
+    hashed = F.when(has_key, by_key).otherwise(by_row)
+    rows = df.select(F.struct("*").alias("row"), hashed.alias("hash"), by_row.alias("tie"))
+    first = F.from_json(F.lit(json.dumps(firsts)), "array<long>")[F.col("range")]
+    number = first + F.row_number().over(Window.partitionBy("range").orderBy("hash", "tie")) - 1
+    return rows.select("*", range_of(F.col("hash"))).select("row", number.alias("number")), firsts[-1]
 
-def assign_shards(df: DataFrame, shards: int, seed: int = 0, key: Names = "doc_id") -> DataFrame:
+
+def assign_shards(df: DataFrame, shards: int, seed: int = 0, key: Names = "doc_id", range_bits: int = 13) -> DataFrame:
     """Add ``row_number``, and the ``shard`` and ``slot`` of its shuffled position, replacing columns of those names.
 
     The shards' row counts differ by at most one, and each shard's slots run from 0 without gaps. The result
     depends on the rows and ``seed``, but not on partitioning, and the shuffled order is the same for any number of
-    shards. Repeated rows and rows without a key get slots of their own. ``df`` is read twice, the first time
-    for counts, so it must give the same rows each time.
+    shards. ``key`` should identify a row; repeated rows and rows without a key still get slots of their own.
+
+    Numbering is shared among up to ``2 ** range_bits`` tasks, which does not change the result. The keys are read
+    twice, so ``df`` must give the same rows each time.
     """
-    numbered, count = _numbered(df, as_list(key))
+    numbered, count = _numbered(df, as_list(key), range_bits)
     position = FeistelPermutation(count, seed).position_of(F.col("number"))
     kept = [name for name in df.columns if name.lower() not in ("row_number", "shard", "slot")]
     return numbered.withColumn("position", position).select(
