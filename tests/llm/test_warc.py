@@ -1,5 +1,6 @@
 """Writing archives and reading them back. All pages and archives here are made up for the tests."""
 
+import base64
 import gzip
 import hashlib
 import io
@@ -8,13 +9,14 @@ import zlib
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
 from tests.llm.texts import ODD_TEXTS, prose
 from tests.support import assert_rows
 from zonewright.llm import warc
-from zonewright.llm.warc import ArchiveOptions, read_chunks, read_records, write_warc
-from zonewright.llm.warc_format import http_record, read_stream, write_member
+from zonewright.llm.warc import page_chunks, read_records, write_warc
+from zonewright.llm.warc_chunks import read_chunks, write_chunks
+from zonewright.llm.warc_format import Record, read_stream, write_record
 
 PAGES = "page_id long, url string, html string"
 LARGE = "é" * 500
@@ -27,15 +29,18 @@ def sha1(text):
 def test_payloads_come_back_whole_with_the_digest_of_every_prefix(frame, tmp_path):
     texts = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n", "y" * 4096]
     pages = frame(PAGES, *[(number, f"http://site.example/{number}", text) for number, text in enumerate(texts)])
-    files = write_warc(pages.coalesce(1), str(tmp_path), ArchiveOptions(chunk_bytes=1024, file_bytes=1000))
-    assert files.count() > 1
+    written = write_chunks(page_chunks(pages.coalesce(1), chunk_bytes=1024), f"{tmp_path}/first", file_bytes=1000)
+    assert written.count() > 1
+    files = write_chunks(read_chunks(written, chunk_bytes=777), f"{tmp_path}/copy")
     payloads, found = {}, {}
     for chunk in read_chunks(files, chunk_bytes=4096).orderBy("record_id", "chunk_no").collect():
         so_far = payloads[chunk.record_id] = payloads.get(chunk.record_id, b"") + chunk.data
         assert len(chunk.data) <= 4096
-        assert (chunk.bytes_so_far, chunk.digest_so_far) == (len(so_far), hashlib.sha1(so_far).hexdigest())
+        assert chunk.digest_so_far == hashlib.sha1(so_far).hexdigest()
         if chunk.is_last:
-            found[int(chunk.fields["page-id"])] = so_far.decode()
+            stated = chunk.fields["WARC-Payload-Digest"].removeprefix("sha1:")
+            assert (chunk.payload_bytes, base64.b32decode(stated).hex()) == (len(so_far), chunk.digest_so_far)
+            found[int(chunk.fields["Page-ID"])] = so_far.decode()
     assert found == {number: text or "" for number, text in enumerate(texts)}
 
 
@@ -76,6 +81,13 @@ def test_no_pages_give_no_records_and_a_used_folder_is_refused(frame, tmp_path):
         write_warc(frame(PAGES, (1, "u", "x")), str(tmp_path))
 
 
+@pytest.mark.parametrize("missing", [0, 1, 2])
+def test_a_record_that_lacks_a_chunk_is_refused(frame, tmp_path, missing):
+    chunks = page_chunks(frame(PAGES, (1, "u", "abc")), chunk_bytes=1)
+    with pytest.raises(PythonException, match="missing or out of order|2 bytes instead of 3"):
+        write_chunks(chunks.where(f"chunk_no <> {missing}"), str(tmp_path))
+
+
 def test_files_of_a_lost_attempt_are_not_read(frame, tmp_path):
     folder = tmp_path / "100% of a crawl"
     files = write_warc(frame(PAGES, (1, "u", "text")), str(folder))
@@ -115,9 +127,9 @@ def test_damage_is_reported(data):
 def test_a_huge_record_is_never_held_whole():
     chunk, count, archive = bytes(1 << 16), 1000, io.BytesIO()
     tracemalloc.start()
-    write_member(archive, http_record({}, "text/plain", count * len(chunk), [chunk] * count), 1)
+    write_record(archive, Record({}, b"", count * len(chunk), [chunk] * count), 1)
     archive.seek(0)
-    sizes = [sum(map(len, chunks)) for _, _, chunks in read_stream(gzip.GzipFile(fileobj=archive), len(chunk))]
+    sizes = [sum(map(len, record.chunks)) for record in read_stream(gzip.GzipFile(fileobj=archive), len(chunk))]
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert sizes == [count * len(chunk)] and peak < 30 * len(chunk)

@@ -1,199 +1,96 @@
-"""Writing web pages to WARC archives and reading archives, both through a table of chunks.
-
-A payload travels as rows of record id and chunk number. Writers compress the chunks as they arrive, and readers
-emit them with the digest of the payload so far, so a task's memory depends on the chunk size and not on the
-largest record. Executors open the files themselves, through any file system that Arrow knows.
-"""
+"""Archiving web pages as WARC records and reading archives back, both through a table of chunks."""
 
 from __future__ import annotations
 
-import base64
-import gzip
-import hashlib
-import io
-import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import datetime, timezone
-from itertools import chain, islice
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from zonewright.llm.warc_format import http_record, read_stream, write_member
+from zonewright.llm.warc_chunks import CHUNK_BYTES, read_chunks, write_chunks
 from zonewright.operators.joins import broadcast_if_small, lookup_join
-from zonewright.sources.folders import Folder
-from zonewright.sources.layout import Layout
 from zonewright.sources.scratch import materialize
 
-CHUNK_BYTES = 1 << 16
-
 # The profile that the WARC standard defines for a revisit with an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_MEDIA_TYPE = "text/html; charset=utf-8"
-_GZIP_MAGIC = b"\x1f\x8b"
-
-_MANIFEST = "manifest"
-_MANIFEST_COLUMNS = "path string, records long, bytes long"
-_CHUNK_COLUMNS = """
-    path string, record_id string, chunk_no long, is_last boolean, bytes_so_far long, digest_so_far string,
-    fields map<string, string>, data binary
-"""
-_BYTES_PER_BATCH = 4 << 20
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+# The digits of base 32 as Spark writes them, and as RFC 4648 does.
+_BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _MAX_BROADCAST_ROWS = 200_000
 
 
-@dataclass(frozen=True)
-class ArchiveOptions:
-    """Equal payloads from ``revisit_bytes`` up are stored once. A file is closed once it has ``file_bytes``."""
-
-    revisit_bytes: int = 1000
-    chunk_bytes: int = CHUNK_BYTES
-    file_bytes: int = 1 << 30
-    gzip_level: int = 1
-
-
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and name for a path as Spark writes it: like a URI, but not percent-encoded."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
-
-
-def _record_id(*parts: Column) -> Column:
+def _record_id(*parts: str) -> Column:
     """A name-based UUID, so that a task which runs again names its records as before."""
-    digits = F.md5(F.to_json(F.array(*[part.cast("string") for part in parts])))
+    digits = F.md5(F.to_json(F.array(*parts)))
     return F.regexp_replace(digits, "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
+def _labelled_digest(hex_digest: str) -> Column:
+    """A SHA-1 as archives customarily state it, in base 32."""
+    groups = [F.lpad(F.conv(F.substring(hex_digest, start, 10), 16, 32), 8, "0") for start in (1, 11, 21, 31)]
+    return F.concat(F.lit("sha1:"), F.translate(F.concat(*groups), *_BASE32_DIGITS))
+
+
 def _plan_records(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     """Add each page's ``size``, ``digest`` and ``record_id``, and the record that it ``refers_to``, if any."""
-    records = pages.withColumns({"size": F.length("payload"), "digest": F.sha1("payload")})
-    records = records.withColumn("record_id", _record_id(F.col("page_id"), F.col("url"), F.col("digest")))
+    measures = {"size": F.length("payload"), "digest": F.sha1("payload"), "label": F.col("page_id").cast("string")}
+    records = pages.withColumns(measures).withColumn("record_id", _record_id("label", "url", "digest"))
     holders = records.where(F.col("size") >= revisit_bytes).groupBy("digest")
     newest = F.max(F.struct("page_id", "record_id"))["record_id"]
     originals = holders.agg(newest.alias("original"), F.count("*").alias("n"))
     originals = broadcast_if_small(materialize(originals.where("n > 1").drop("n")), _MAX_BROADCAST_ROWS)
-    planned = lookup_join(records, originals, "digest")
-    return planned.withColumn("refers_to", F.nullif("original", "record_id")).drop("original")
+    return lookup_join(records, originals, "digest").withColumn("refers_to", F.nullif("original", "record_id"))
+
+
+def _fields(captured_at: datetime) -> Column:
+    is_revisit = F.col("refers_to").isNotNull()
+    values = {
+        "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
+        "WARC-Record-ID": F.col("record_id"),
+        "WARC-Date": F.lit(captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")),
+        "WARC-Target-URI": F.coalesce("url", F.lit("about:blank")),
+        "WARC-Payload-Digest": _labelled_digest("digest"),
+        "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
+        "WARC-Refers-To": F.col("refers_to"),
+        "Page-ID": F.col("label"),
+        "Content-Type": F.lit("application/http; msgtype=response"),
+    }
+    fields = F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
+    return F.map_filter(fields, lambda _, value: value.isNotNull())
 
 
-def _in_chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
-    """One row for each of a record's ``chunks``, which follow each other within a partition. A revisit has one."""
-    stored = F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b""))
-    counted = records.withColumn("payload", stored)
-    counted = counted.withColumn("chunks", F.greatest(F.ceil(F.length("payload") / chunk_bytes), F.lit(1)).cast("int"))
-    numbered = counted.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    data = F.substring("payload", F.col("chunk_no") * chunk_bytes + 1, F.lit(chunk_bytes))
-    return numbered.withColumn("data", data).drop("payload")
-
-
-def _record_parts(first: dict, rest: Iterator[dict], date: str) -> Iterator[bytes]:
-    is_revisit = first["refers_to"] is not None
-    fields = {
-        "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": first["record_id"],
-        "WARC-Date": date,
-        "WARC-Target-URI": first["url"] or "about:blank",
-        "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(first['digest'])).decode()}",
-        "WARC-Profile": _REVISIT_PROFILE if is_revisit else None,
-        "WARC-Refers-To": first["refers_to"],
-        "Page-ID": first["page_id"],
-    }
-    chunks = (row["data"] for row in chain([first], islice(rest, first["chunks"] - 1)))
-    return http_record(fields, _MEDIA_TYPE, first["size"], None if is_revisit else chunks)
-
-
-def write_warc(
-    pages: DataFrame,
-    folder: str,
-    options: ArchiveOptions = ArchiveOptions(),
-    captured_at: datetime | None = None,
-    id_column: str = "page_id",
-    url_column: str = "url",
-    payload_column: str = "html",
+def page_chunks(
+    pages: DataFrame, revisit_bytes: int = 1000, chunk_bytes: int = CHUNK_BYTES, captured_at: datetime | None = None
 ) -> DataFrame:
-    """Write one record for each row into gzipped archives in ``folder``, and return :func:`archive_files`.
+    """The chunk table of one record for each row of ``page_id``, ``url`` and ``html``. Other columns are not read.
 
-    Of large equal payloads, the one with the greatest id is a response and the others revisit it. The id is kept
-    in the field ``Page-ID``. A null payload is empty, a null URL is ``about:blank``, line breaks in a URL are
-    percent-encoded, and a null id ranks lowest. A repeated row repeats its record. Other columns are not read.
-
-    Every attempt of a task writes files of its own, and Spark commits the list of those that count, so a lost
-    executor leaves no record missing or doubled. A folder that already has such a list is refused.
+    Of equal payloads from ``revisit_bytes`` up, the one with the greatest id is a response and the others revisit
+    it. The id is kept in the field ``Page-ID``. A null payload is empty, a null URL is ``about:blank``, line breaks
+    in a URL are percent-encoded when it is written, and a null id ranks lowest. A repeated row repeats its record.
     """
-    spark = pages.sparkSession
-    folder = Folder(spark, folder).path
-    date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 64) for row in batch.slice(at, 64).to_pylist())
-        files, base = _locate(folder)
-        while first := next(rows, None):
-            name, records = f"{uuid.uuid4().hex}.warc.gz", 0
-            files.create_dir(base)
-            with files.open_output_stream(f"{base}/{name}", compression=None, buffer_size=1 << 20) as stream:
-                for row in chain([first], rows):
-                    write_member(stream, _record_parts(row, rows, date), options.gzip_level)
-                    records += 1
-                    if (size := stream.tell()) >= options.file_bytes:
-                        break
-            yield pa.record_batch({"path": [f"{folder}/{name}"], "records": [records], "bytes": [size]})
-
-    named = pages.select(
-        F.col(id_column).alias("page_id"),
-        F.make_valid_utf8(url_column).alias("url"),
-        F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("payload"),
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    named = pages.select("page_id", F.make_valid_utf8("url").alias("url"), payload.alias("payload"))
+    stored = F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b""))
+    records = _plan_records(named, revisit_bytes).withColumn("payload", stored)
+    starts = F.sequence(F.lit(1), F.greatest(F.length("payload"), F.lit(1)), F.lit(chunk_bytes))
+    cut = F.posexplode(F.transform(starts, lambda start: F.substring("payload", start, F.lit(chunk_bytes))))
+    chunks = records.select("*", F.length("payload").cast("long").alias("payload_bytes"), cut.alias("chunk_no", "data"))
+    number = F.col("chunk_no").cast("long")
+    is_last = (number + 1) * chunk_bytes >= F.col("payload_bytes")
+    return chunks.select(
+        "record_id",
+        number,
+        is_last.alias("is_last"),
+        "payload_bytes",
+        F.when((number == 0) | is_last, _fields(captured_at or datetime.now())).alias("fields"),
+        F.when(number == 0, F.format_string(_HTTP_HEAD, "size").cast("binary")).alias("http_head"),
+        "data",
     )
-    chunks = _in_chunks(_plan_records(named, options.revisit_bytes), options.chunk_bytes)
-    Layout().write(chunks.mapInArrow(write, _MANIFEST_COLUMNS), f"{folder}/{_MANIFEST}")
-    return archive_files(spark, folder)
-
-
-def archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, ``records`` and ``bytes`` of each archive that :func:`write_warc` committed in a folder."""
-    return spark.read.schema(_MANIFEST_COLUMNS).parquet(f"{folder}/{_MANIFEST}")
-
-
-def _file_chunks(path: str, chunk_bytes: int, with_data: bool) -> Iterator[tuple]:
-    files, name = _locate(path)
-    with io.BufferedReader(files.open_input_stream(name, compression=None), 1 << 20) as raw:
-        stream = gzip.GzipFile(fileobj=raw, mode="rb") if raw.peek(2).startswith(_GZIP_MAGIC) else raw
-        for fields, size, chunks in read_stream(stream, chunk_bytes):
-            digest, seen = hashlib.sha1(), 0
-            for number, chunk in enumerate(chunks):
-                digest.update(chunk)
-                seen += len(chunk)
-                carried = fields if seen == size else None, chunk if with_data else None
-                yield path, fields.get("warc-record-id"), number, seen == size, seen, digest.hexdigest(), *carried
-
-
-def read_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES, with_data: bool = True) -> DataFrame:
-    """The chunk table of the plain or gzipped archives that ``path`` names in full. A damaged one fails the job.
-
-    A row has ``path``, ``record_id``, ``chunk_no`` from 0, ``is_last``, and the size and hex SHA-1 of the payload
-    up to its own end as ``bytes_so_far`` and ``digest_so_far``. The last chunk also carries the record's
-    ``fields`` by lower-case name. ``data`` is null without ``with_data``. An empty payload is one empty chunk.
-    """
-    schema = StructType.fromDDL(_CHUNK_COLUMNS)
-    row_type = pa.struct(to_arrow_schema(schema))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            for row in _file_chunks(path, chunk_bytes, with_data):
-                held.append(row)
-                size += 1024 + len(row[-1] or b"")
-                if size >= _BYTES_PER_BATCH:
-                    yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
-                    held, size = [], 0
-        yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
 
-    paths = files.select("path").dropna()
-    return paths.repartition(max(1, paths.count())).mapInArrow(read, schema)
+def write_warc(pages: DataFrame, folder: str) -> DataFrame:
+    """Archive the :func:`page_chunks` of some pages in a folder, and return the list of its archives."""
+    return write_chunks(page_chunks(pages), folder)
 
 
 def read_records(files: DataFrame) -> DataFrame:
@@ -203,13 +100,14 @@ def read_records(files: DataFrame) -> DataFrame:
     ``payload_digest`` and ``refers_to_page``. Size and digest are measured from the stored bytes and not taken
     from the fields. For a revisit they are those of its response, or null if the archives lack that.
     """
+    ends = read_chunks(files, with_data=False).where("is_last")
     fields = F.col("fields")
-    records = read_chunks(files, with_data=False).where("is_last").select(
+    records = ends.withColumn("fields", F.transform_keys(fields, lambda name, _: F.lower(name))).select(
         "record_id",
         fields["warc-type"].alias("record_type"),
         fields["page-id"].alias("page_id"),
         fields["warc-target-uri"].alias("url"),
-        F.col("bytes_so_far").alias("payload_bytes"),
+        "payload_bytes",
         F.col("digest_so_far").alias("payload_digest"),
         fields["warc-refers-to"].alias("refers_to"),
     )

@@ -4,52 +4,63 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 _LINE_END = b"\r\n"
 _LONGEST_HEAD = 1 << 24
 _GZIP_WINDOW = 31
 
 
-def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
-    lines = [first_line, *[f"{name}: {value}" for name, value in fields.items() if value is not None], "", ""]
-    return _LINE_END.join(line.replace("\r", "%0D").replace("\n", "%0A").encode() for line in lines)
-
-
-def http_record(
-    fields: Mapping[str, object], media_type: str, size: int, chunks: Iterable[bytes] | None
-) -> Iterator[bytes]:
-    """The bytes of a record for an HTTP response of ``size`` bytes. Without ``chunks`` it holds only the head."""
-    http_head = _head("HTTP/1.1 200 OK", {"Content-Type": media_type, "Content-Length": size})
-    length = len(http_head) + (0 if chunks is None else size)
-    yield _head("WARC/1.1", {**fields, "Content-Type": "application/http; msgtype=response", "Content-Length": length})
-    yield http_head
-    yield from chunks or ()
-    yield 2 * _LINE_END
-
-
-def write_member(stream: BinaryIO, parts: Iterable[bytes], level: int) -> None:
-    """Write one gzip member. With a member for each record, a reader can start at any record."""
-    compressor = zlib.compressobj(level, wbits=_GZIP_WINDOW)
-    for part in parts:
-        stream.write(compressor.compress(part))
-    stream.write(compressor.flush())
+class Record(NamedTuple):
+    """A record's block is its ``http_head``, which may be empty, and a payload of ``size`` bytes in ``chunks``."""
+
+    fields: Mapping[str, str]
+    http_head: bytes
+    size: int
+    chunks: Iterable[bytes]
+
+    def field(self, name: str) -> str | None:
+        """A field's value, whatever the case of its name."""
+        return next((value for own, value in self.fields.items() if own.lower() == name.lower()), None)
+
+
+def write_record(stream: BinaryIO, record: Record, gzip_level: int) -> None:
+    """Write a record as a gzip member of its own, so that a reader can start at any record."""
+    lines = [f"{name}: {value}" for name, value in record.fields.items() if name.lower() != "content-length"]
+    lines = ["WARC/1.1", *lines, f"Content-Length: {len(record.http_head) + record.size}", "", ""]
+    head = _LINE_END.join(line.replace("\r", "%0D").replace("\n", "%0A").encode() for line in lines)
+    compressor, written = zlib.compressobj(gzip_level, wbits=_GZIP_WINDOW), 0
+    stream.write(compressor.compress(head + record.http_head))
+    for chunk in record.chunks:
+        stream.write(compressor.compress(chunk))
+        written += len(chunk)
+    if written != record.size:
+        raise ValueError(f"record {record.field('WARC-Record-ID')} has {written} bytes instead of {record.size}")
+    stream.write(compressor.compress(2 * _LINE_END) + compressor.flush())
+
+
+def _read_head(stream: BinaryIO, limit: int) -> bytes:
+    """The lines up to and including the next empty one."""
+    lines = []
+    while line := stream.readline(limit):
+        lines.append(line)
+        limit -= len(line)
+        if not line.strip():
+            break
+    return b"".join(lines)
 
 
-def _read_head(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
-    """The fields up to the next empty line, by lower-case name, and the number of bytes that were read."""
-    fields, name, used = {}, "", 0
-    while line := stream.readline(limit - used):
-        used += len(line)
-        text = line.decode(errors="replace")
-        if not text.strip():
-            break
-        if text[0] in " \t" and name:
-            fields[name] = f"{fields[name]} {text.strip()}".lstrip()
-        elif ":" in text:
-            name, _, value = text.partition(":")
-            fields[name := name.strip().lower()] = value.strip()
-    return fields, used
+def _fields(head: bytes) -> dict[str, str]:
+    """The fields of a head. Folded lines are joined, and so are the values of a repeated field."""
+    fields, spellings, name = {}, {}, None
+    for line in head.decode(errors="replace").split("\n"):
+        if line[:1] in (" ", "\t") and name:
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
+        elif ":" in line:
+            name, value = (part.strip() for part in line.split(":", 1))
+            name = spellings.setdefault(name.lower(), name)
+            fields[name] = f"{fields[name]}, {value}" if name in fields else value
+    return fields
 
 
 def _read_chunks(stream: BinaryIO, size: int, chunk_bytes: int) -> Iterator[bytes]:
@@ -60,23 +71,23 @@ def _read_chunks(stream: BinaryIO, size: int, chunk_bytes: int) -> Iterator[byte
         yield chunk
 
 
-def read_stream(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple[dict[str, str], int, Iterator[bytes]]]:
-    """Each record's fields, payload size and chunks, of which there is at least one. Damage raises ``ValueError``.
+def read_stream(stream: BinaryIO, chunk_bytes: int) -> Iterator[Record]:
+    """The records of an archive, each with at least one chunk. Damage raises ``ValueError``.
 
-    The payload of an HTTP message is what follows its head, and that of any other record is its whole block.
+    A record's chunks can be read only until the next record is asked for.
     """
     while line := stream.readline(_LONGEST_HEAD):
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"expected a WARC record but found {line[:40]!r}")
-        fields, _ = _read_head(stream, _LONGEST_HEAD)
-        if not fields.get("content-length", "").isdecimal():
+        record = Record(_fields(_read_head(stream, _LONGEST_HEAD)), b"", 0, ())
+        if not (length := record.field("Content-Length") or "").isdecimal():
             raise ValueError("a record does not state its length")
-        size = int(fields["content-length"])
-        if fields.get("content-type", "").startswith("application/http"):
-            size -= _read_head(stream, min(size, _LONGEST_HEAD))[1]
+        is_http = (record.field("Content-Type") or "").startswith("application/http")
+        http_head = _read_head(stream, min(int(length), _LONGEST_HEAD)) if is_http else b""
+        size = int(length) - len(http_head)
         chunks = _read_chunks(stream, size, chunk_bytes)
-        yield fields, size, chunks
+        yield Record(record.fields, http_head, size, chunks)
         for _ in chunks:
             pass
