@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -34,8 +35,11 @@ def plain_ids(spec):
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from([" ", "  ", "\n", "'s", "'LL", "<|endoftext|>", "\x1c", "\x85", "ab"]) | st.text()))
-def test_the_quick_encoder_gives_the_tokenizers_ids(encode, plain_ids, parts):
-    assert encode("".join(parts)).tolist() == plain_ids("".join(parts))
+def test_the_quick_encoder_gives_the_tokenizers_ids_wherever_it_cuts(encode, plain_ids, parts):
+    text = "".join(parts)
+    assert encode(text).tolist() == plain_ids(text)
+    with mock.patch("zonewright.llm.tokens._STRETCH", 1):
+        assert encode(text).tolist() == plain_ids(text)
 
 
 @pytest.mark.parametrize("unit", [" ", "a", "7", "\n", "!"])

@@ -1,5 +1,6 @@
 """The subword classifier. The rude texts here are made up for the tests."""
 
+import os
 from collections import Counter
 
 import numpy as np
@@ -63,8 +64,8 @@ def test_training_does_not_depend_on_partitions(training, model):
     assert again.embeddings == pytest.approx(model.embeddings)
 
 
-def test_held_out_documents_are_judged_rightly(spark, small_data):
-    folder = small_data.replace("sf0.01", "sf0.1")
+def test_held_out_documents_are_judged_rightly(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = score_document_toxicity(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
     rows = scored.where("held_out").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.95

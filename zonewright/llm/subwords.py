@@ -44,6 +44,8 @@ def bags(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     keys = [numbers << BUCKET_BITS | buckets for numbers, buckets in word_grams(distinct)]
     by_word = np.sort(np.concatenate([np.empty(0, np.int64), *keys]))
     sizes = np.bincount(by_word >> BUCKET_BITS, minlength=len(distinct))
-    buckets = by_word[ranges(offsets_of(sizes)[places], sizes[places])] % BUCKETS
-    found, counts = np.unique(words.owners.repeat(sizes[places]) << BUCKET_BITS | buckets, return_counts=True)
-    return found >> BUCKET_BITS, found % BUCKETS, counts
+    used, uses = np.unique(words.owners * len(distinct) + places, return_counts=True)
+    owners, used = np.divmod(used, max(1, len(distinct)))
+    buckets = by_word[ranges(offsets_of(sizes)[used], sizes[used])] % BUCKETS
+    found, entries = np.unique(owners.repeat(sizes[used]) << BUCKET_BITS | buckets, return_inverse=True)
+    return found >> BUCKET_BITS, found % BUCKETS, np.bincount(entries, uses.repeat(sizes[used]))

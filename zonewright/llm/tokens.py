@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -18,6 +19,9 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # The quick encoder's pattern matcher runs out of stack on very long runs of one kind of character.
 _LONGEST_QUICK_TEXT = 400_000
+# No byte-level token reaches back across the last white space before a word, so a text may be cut there.
+_SAFE_CUT = re.compile(r"[ \n](?=\S)")
+_STRETCH = 100_000
 
 Encoder = Callable[[str], np.ndarray]
 
@@ -47,12 +51,21 @@ class TokenizerSpec:
         general.no_truncation()
         general.no_padding()
 
-        def encode(text: str) -> np.ndarray:
+        def encode_whole(text: str) -> np.ndarray:
             if quick and 0 < len(text) <= _LONGEST_QUICK_TEXT:
                 return quick.encode_to_numpy(text, allowed_special="all")
             return np.array(general.encode(text, add_special_tokens=False).ids, np.uint32)
 
-        return encode
+        return (lambda text: np.concatenate(list(map(encode_whole, _stretches(text))))) if quick else encode_whole
+
+
+def _stretches(text: str) -> Iterator[str]:
+    """A long text in parts that have the same ids as the whole, which bounds the encoder's memory."""
+    start = 0
+    while cut := _SAFE_CUT.search(text, start + _STRETCH):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
 
 
 def _quick_encoding(spec: dict) -> tiktoken.Encoding | None:
@@ -61,6 +74,7 @@ def _quick_encoding(spec: dict) -> tiktoken.Encoding | None:
     extras = [spec["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
     extras += [model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
     extras += [token[option] for token in added for option in ("single_word", "lstrip", "rstrip")]
+    extras += [re.search(r"\s", token["content"]) for token in added]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         return None
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
