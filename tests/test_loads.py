@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import Stopped, assert_rows, day, plan, stopping_at_commit
 from zonewright import Run
 from zonewright.errors import BatchKeyError, UnreadableValueError
+from zonewright.jobs.loading.marks import load_legacy_leads
 from zonewright.operators.audit import Audit
 from zonewright.operators.changes import ChangeCounts, if_changed, if_newer, incremental_filter, tag_inserts_and_updates
 from zonewright.operators.mapping import TargetColumn
@@ -24,6 +26,7 @@ from zonewright.plans.loads import (
     upsert_batch,
 )
 from zonewright.sources.scratch import materialize
+from zonewright.sources.table import Table
 
 DATED = "k string, v int, at timestamp_ntz"
 AMOUNTS = IncrementalSpec("k", "at", [TargetColumn("k"), TargetColumn("amount", "NUMBER"), TargetColumn("at")])
@@ -109,6 +112,14 @@ def test_an_incremental_model_logs_each_unreadable_amount_once(warehouse, frame,
     assert_rows(warehouse.read("unreadable").select("batch_id", "k", "original_text.amount"), ("b2", "A", "$3k"))
 
 
+def test_an_incremental_job_cuts_at_its_mark_in_the_scan(spark, tiny_data, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    with mock.patch.object(Table, "prepare_upsert", autospec=True, side_effect=Table.prepare_upsert) as upsert:
+        load_legacy_leads(spark, tiny_data)
+    pushed = ["GreaterThan(sfk_record_update_dt" in plan(call.args[1]) for call in upsert.call_args_list]
+    assert pushed == [False, True]
+
+
 def test_a_refused_incremental_load_logs_nothing(warehouse, frame):
     source = frame("k string, amount string, at int", ("A", "n/a", 1), ("A", "2", 2))
     with pytest.raises(BatchKeyError):

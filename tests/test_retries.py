@@ -9,7 +9,7 @@ from zonewright import Run
 from zonewright.operators.audit import Audit
 from zonewright.operators.changes import ChangeCounts
 from zonewright.operators.clusters import assign_entities
-from zonewright.operators.timeline import SLICE_ROWS_SETTING, number_rows
+from zonewright.operators.timeline import number_rows
 from zonewright.plans.loads import upsert_batch
 
 ROWS = 400
@@ -18,7 +18,7 @@ ROWS = 400
 @pytest.fixture
 def flaky(spark, configure):
     """The ids up to ``ROWS``, from tasks that hand on some rows and then fail, on every first attempt."""
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50", SLICE_ROWS_SETTING: "20"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
 
     def failing_once(batches):
         for batch in batches:
@@ -36,7 +36,8 @@ def test_a_load_stores_and_counts_each_row_once(warehouse, flaky):
     assert_rows(table.read().select("id", "record_version"), *[(n, 2 if n < 100 else 1) for n in range(ROWS)])
 
 
-def test_slices_are_numbered_without_gaps(flaky):
+def test_slices_are_numbered_without_gaps(flaky, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = number_rows(flaky.withColumn("k", F.lit("hot")), "k", "id", "n")
     assert_rows(numbered.select("id", "n"), *[(n, n + 1) for n in range(ROWS)])
 

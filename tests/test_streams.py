@@ -1,6 +1,7 @@
 """Feeds that get their rows in any order, and are stopped and started again."""
 
 from datetime import datetime, timedelta
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -114,6 +115,17 @@ def test_a_feed_with_an_interval_keeps_taking_new_files(spark, warehouse, tmp_pa
         query.stop()
 
 
+def test_state_is_partitioned_by_the_setting_and_not_by_the_cores_at_the_start(spark, warehouse, configure):
+    configure({"spark.sql.shuffle.partitions": "3"})
+    stream, seen = mock.Mock(), []
+    writer = stream.writeStream.format().option()
+    writer.trigger().option().start = lambda: seen.append(spark.conf.get("spark.sql.shuffle.partitions"))
+    Feed(warehouse, "chosen").append_output(stream)
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    Feed(warehouse, "default").append_output(stream)
+    assert seen == ["3", "200"]
+
+
 def test_a_pause_of_exactly_the_gap_starts_a_session(frame):
     start, gap, tick = datetime(1969, 12, 31, 20), timedelta(hours=6), timedelta(microseconds=1)
     times = [start, start + gap - tick, start + 2 * gap - tick, start + 2 * gap, None]

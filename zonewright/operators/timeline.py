@@ -100,13 +100,13 @@ class Timeline:
         )
 
 
-def number_rows(df: DataFrame, key: Names, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(df: DataFrame, key: Names, order: str | Sequence[Column | str], name: str) -> DataFrame:
     """Add ``row_number()`` by key and any sort order, however many rows a key has.
 
     The rows are sorted in ranges, which cut through long keys, and numbered within each range. Only a range's
     first key can have begun in earlier ones, so one count for each range completes the numbers.
     """
-    keyed = df.select("*", position(*as_list(key)).alias("_key"))
+    keyed, order = df.select("*", position(*as_list(key)).alias("_key")), as_list(order)
     ranged = keyed.repartitionByRange("_key", *order).sortWithinPartitions("_key", *order)
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = materialize(ranged.withColumns(places))
