@@ -50,21 +50,62 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float = 1e-3) -> QualityModel:
-    """Fit a logistic model to rows of features by the non-negative risk for the given share of positives."""
-    centre, spread = positives.mean(axis=0), unlabelled.std(axis=0) + 0.01
-    good, mixed = [np.column_stack([(rows - centre) / spread, np.ones(len(rows))]) for rows in (positives, unlabelled)]
-    weights = np.zeros(good.shape[1])
-    optimiser = Adam([weights], [_RATE])
+def _with_ones(rows: np.ndarray) -> np.ndarray:
+    return np.column_stack([rows, np.ones(len(rows))])
+
+
+def _negative_risk(good: np.ndarray, mixed: np.ndarray, prior: float, weights: np.ndarray) -> np.ndarray:
+    """The estimated loss on bad texts, followed by its gradient, from rows of features that end with a 1."""
+
+    def mean_loss(rows: np.ndarray) -> np.ndarray:
+        logits = rows @ weights
+        return np.append(np.logaddexp(0, logits).sum(), _sigmoid(logits) @ rows) / len(rows)
+
+    return mean_loss(mixed) - prior * mean_loss(good)
+
+
+def corpus_risk(model: QualityModel, measured: DataFrame) -> np.ndarray:
+    """A model's estimated loss on bad texts over all rows of ``measured``, followed by its gradient."""
+    logit, features = F.col("logit"), [*[F.col("statistics")[place] for place in range(len(STATISTICS))], F.lit(1)]
+    loss = F.greatest(logit, F.lit(0)) + F.log1p(F.exp(-F.abs(logit)))
+    terms = [loss, *[feature / (1 + F.exp(-logit)) for feature in features]]
+    means = [F.avg(term) - model.prior * F.avg(F.when(F.col("trusted"), term)) for term in terms]
+    return np.array(measured.withColumn("logit", model.logit(F.col("statistics"))).agg(*means).first())
+
+
+def minimise_risk(
+    positives: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    penalty: float = 1e-3,
+    anchor: tuple[QualityModel, np.ndarray] | None = None,
+) -> QualityModel:
+    """Fit a logistic model to rows of features by the non-negative risk for the given share of positives.
+
+    ``anchor`` is a nearby model with its :func:`corpus_risk`. What the rows misjudge about that one is added to
+    their risk and gradient at every step, so that the corpus's risk is minimised rather than the sample's.
+    """
+    good, mixed = _with_ones(positives), _with_ones(unlabelled)
+    anchored, error = np.zeros(good.shape[1]), np.zeros(good.shape[1] + 1)
+    if anchor:
+        anchored = np.append(anchor[0].weights, anchor[0].bias)
+        # Rounding hides the order in which Spark happened to add the rows up.
+        error = np.round(anchor[1] - _negative_risk(good, mixed, prior, anchored), 8)
+    # Steps are taken on features that are centred and of equal spread.
+    scaling = np.diag(np.append(1 / (unlabelled.std(axis=0) + 0.01), 1))
+    scaling[-1, :-1] = -positives.mean(axis=0) * scaling.diagonal()[:-1]
+    scaled = np.zeros(good.shape[1])
+    optimiser = Adam([scaled], [_RATE])
     for step in range(_STEPS):
-        on_good, on_mixed = good @ weights, mixed @ weights
-        negative_risk = np.logaddexp(0, on_mixed).mean() - prior * np.logaddexp(0, on_good).mean()
-        negative_gradient = _sigmoid(on_mixed) @ mixed / len(mixed) - prior * _sigmoid(on_good) @ good / len(good)
-        positive_gradient = -prior * _sigmoid(-on_good) @ good / len(good)
-        gradient = positive_gradient + negative_gradient if negative_risk >= 0 else -negative_gradient
-        optimiser.step([gradient + penalty * np.append(weights[:-1], 0)], 1 - step / _STEPS)
-    slopes = weights[:-1] / spread
-    return QualityModel(slopes.tolist(), float(weights[-1] - slopes @ centre), prior)
+        weights = scaling @ scaled
+        negative = _negative_risk(good, mixed, prior, weights) + error
+        if negative[0] + error[1:] @ (weights - anchored) >= 0:
+            gradient = negative[1:] - prior * _sigmoid(-(good @ weights)) @ good / len(good)
+        else:
+            gradient = -negative[1:]
+        optimiser.step([gradient @ scaling + penalty * np.append(scaled[:-1], 0)], 1 - step / _STEPS)
+    *slopes, bias = (scaling @ scaled).tolist()
+    return QualityModel(slopes, bias, prior)
 
 
 def estimate_prior(ranking: QualityModel, positives: np.ndarray, measured: DataFrame) -> float:
@@ -89,8 +130,9 @@ def estimate_prior(ranking: QualityModel, positives: np.ndarray, measured: DataF
 def fit_quality(measured: DataFrame, max_rows: int = 50_000) -> QualityModel:
     """Fit on rows of ``id``, ``statistics`` and ``trusted``. All rows, trusted or not, form the unlabelled mixture.
 
-    The weights are fitted on at most ``max_rows`` trusted rows and as many of the mixture; the prior is counted
-    over all rows. Trusted rows must be typical of the good ones. Without any, every text scores 0.5.
+    The prior and the risk are measured over all rows. Between those passes, gradient steps use at most ``max_rows``
+    trusted rows and as many of the mixture. Trusted rows must be typical of the good ones; without any, every
+    text scores 0.5.
     """
     positives, unlabelled = [
         matrix_of(bounded_sample(rows, "id", max_rows).toArrow()["statistics"], len(STATISTICS)).astype(float)
@@ -102,6 +144,8 @@ def fit_quality(measured: DataFrame, max_rows: int = 50_000) -> QualityModel:
     model = minimise_risk(positives, unlabelled, 0.5)
     for _ in range(2):
         model = minimise_risk(positives, unlabelled, estimate_prior(model, positives, measured))
+    for _ in range(2):
+        model = minimise_risk(positives, unlabelled, model.prior, anchor=(model, corpus_risk(model, measured)))
     return model
 
 
