@@ -12,7 +12,7 @@ from zonewright.llm import simhash as module
 from zonewright.llm.groups import Forest
 from zonewright.llm.jobs import group_similar_documents, read_table
 from zonewright.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups, simhash
-from zonewright.llm.vantage_tree import HALVES, VantageTree, close_pairs
+from zonewright.llm.vantage_tree import HALVES, VantageTree, close_pairs, leaves
 
 
 def plain_fingerprint(text):
@@ -52,13 +52,14 @@ def test_the_trees_find_exactly_the_close_pairs(radius):
 
 def test_the_trees_prune_nearly_all_comparisons():
     points = np.random.default_rng(2).integers(0, 1 << 64, 100_000, np.uint64)
-    sizes = [len(rows) for _, rows in VantageTree.fit(points, HALVES[0], 3, 256).leaves(points)]
+    sizes = [len(rows) for rows in leaves(points, HALVES[0], 3)]
     assert max(sizes) <= 256 and sum(size**2 for size in sizes) < 0.01 * len(points) ** 2
 
 
 def test_a_cloud_that_agrees_in_one_half_is_still_split():
     cloud = np.unique(np.random.default_rng(3).integers(0, 1 << 32, 50_000, np.uint64) << np.uint64(32))
-    assert max(len(rows) for _, rows in VantageTree.fit(cloud, HALVES[0], 3, 5000).leaves(cloud)) <= 5000
+    shards, rows = VantageTree.fit(cloud, HALVES[0], 3, 5000).route(cloud)
+    assert np.bincount(shards).max() <= 5000 and np.bincount(rows, minlength=len(cloud)).all()
 
 
 def test_shards_connect_what_all_pairs_connect_with_few_links(frame):

@@ -72,11 +72,10 @@ def hamming_links(
     trees = [VantageTree.fit(sample, half, radius, _SAMPLE_PER_SHARD) for half in HALVES]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in batches:
             for number, tree in enumerate(trees):
-                leaves, reached = zip(*tree.leaves(_points(batch[0])))
-                shards = np.repeat(np.array(leaves) * len(trees) + number, list(map(len, reached)))
-                yield pa.record_batch({"shard": shards, "fingerprint": batch[0].take(np.concatenate(reached))})
+                leaves, reached = tree.route(_points(batch[0]))
+                yield pa.record_batch({"shard": leaves * len(trees) + number, "fingerprint": batch[0].take(reached)})
 
     def search(shard: pa.Table) -> pa.Table:
         points = np.sort(_points(shard["fingerprint"]))

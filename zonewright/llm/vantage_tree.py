@@ -12,8 +12,10 @@ therefore finds all pairs, with an overlap of only 14%.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -27,14 +29,16 @@ _LEAF_SIZE = 256
 _COMPARISONS_AT_ONCE = 1 << 21
 
 
-def distances(points: np.ndarray, others: np.ndarray | int, bits: int = ALL_BITS) -> np.ndarray:
+def distances(points: np.ndarray, others: np.ndarray | int, bits: np.ndarray | int) -> np.ndarray:
     """Hamming distances, counting only the given bits."""
     return np.bitwise_count((points ^ np.uint64(others)) & np.uint64(bits))
 
 
-@dataclass(frozen=True)
-class Split:
-    """A vantage point, the bits that distances from it count, and the distances at which the branches end."""
+class Split(NamedTuple):
+    """A vantage point, the bits that distances from it count, and the distances at which the branches end.
+
+    Each field may also be an array, which gives every point a split of its own.
+    """
 
     vantage: int
     bits: int
@@ -67,32 +71,44 @@ def choose_split(points: np.ndarray, half: int, radius: int, share: float, rando
 
 @dataclass(frozen=True)
 class VantageTree:
-    """For each inner node, its split and the number of its inner branch. The outer one has the next number."""
+    """For each node, its split and the number of its inner branch, which is 0 for a leaf. The outer one is next."""
 
-    nodes: dict[int, tuple[Split, int]]
+    splits: np.ndarray
+    inner: np.ndarray
 
     @classmethod
-    def fit(cls, points: np.ndarray, half: int, radius: int, leaf_size: int, share: float = _DIVIDES) -> VantageTree:
+    def fit(cls, points: np.ndarray, half: int, radius: int, leaf_size: int) -> VantageTree:
         """Split until each leaf has at most ``leaf_size`` of the points, or cannot be split."""
-        random, nodes, pending = np.random.default_rng(0), {}, [(0, points)]
-        while pending:
-            node, held = pending.pop()
-            if len(held) > leaf_size and (split := choose_split(held, half, radius, share, random)):
-                first = 2 * len(nodes) + 1
-                nodes[node] = split, first
-                pending += [(first + side, held[taken]) for side, taken in enumerate(split.branches(held))]
-        return cls(nodes)
-
-    def leaves(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf that some of the points reach, with their rows in ascending order."""
-        pending = [(0, np.arange(len(points)))]
+        random, splits, inner, pending = np.random.default_rng(0), [], [], deque([points])
         while pending:
-            node, rows = pending.pop()
-            if node not in self.nodes:
-                yield node, rows
-                continue
-            split, first = self.nodes[node]
-            pending += [(first + side, rows[to]) for side, to in enumerate(split.branches(points[rows])) if to.any()]
+            held = pending.popleft()
+            split = choose_split(held, half, radius, _DIVIDES, random) if len(held) > leaf_size else None
+            splits.append(split or Split(0, 0, 0, 0))
+            inner.append(len(splits) + len(pending) if split else 0)
+            pending += [held[taken] for taken in split.branches(held)] if split else []
+        return cls(np.array(splits, np.uint64), np.array(inner))
+
+    def route(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs (leaf, row) of every leaf that each point reaches."""
+        nodes, rows, arrived = np.zeros(len(points), np.int64), np.arange(len(points)), []
+        while len(rows) or not arrived:
+            at_leaf = self.inner[nodes] == 0
+            arrived.append((nodes[at_leaf], rows[at_leaf]))
+            nodes, rows = nodes[~at_leaf], rows[~at_leaf]
+            sides, taken = np.nonzero(Split(*self.splits[nodes].T).branches(points[rows]))
+            nodes, rows = self.inner[nodes[taken]] + sides, rows[taken]
+        return tuple(map(np.concatenate, zip(*arrived)))
+
+
+def leaves(points: np.ndarray, half: int, radius: int) -> Iterator[np.ndarray]:
+    """The rows in each leaf of a tree that is split for as long as that saves comparisons. Only one path is held."""
+    random, pending = np.random.default_rng(0), [np.arange(len(points))]
+    while pending:
+        rows = pending.pop()
+        if len(rows) > _LEAF_SIZE and (split := choose_split(points[rows], half, radius, _SAVES, random)):
+            pending += [rows[taken] for taken in split.branches(points[rows])]
+        elif len(rows):
+            yield rows
 
 
 def close_pairs(points: np.ndarray, half: int, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -100,8 +116,8 @@ def close_pairs(points: np.ndarray, half: int, radius: int) -> Iterator[tuple[np
 
     A pair near a boundary can come more than once.
     """
-    for _, rows in VantageTree.fit(points, half, radius, _LEAF_SIZE, _SAVES).leaves(points):
-        leaf, step = points[rows], max(1, _COMPARISONS_AT_ONCE // max(1, len(rows)))
+    for rows in leaves(points, half, radius):
+        leaf, step = points[rows], max(1, _COMPARISONS_AT_ONCE // len(rows))
         for start in range(0, len(rows), step):
             left, right = np.nonzero(np.bitwise_count(leaf[start : start + step, None] ^ leaf[start:]) <= radius)
             ordered = left < right
