@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, bag, plan
-from zonewright.operators.conditions import Range, has_equality, range_in
+from zonewright.operators.conditions import JoinCondition, Range
 from zonewright.operators.joins import (
     Role,
     inner_join,
@@ -48,6 +48,8 @@ def test_an_inner_join_drops_unmatched_rows(leads, active_users):
     [
         ("lower(a.x) = B.x AND (a.y = 1 OR b.y = 2)", True, None),
         ("b.x <=> CASE WHEN a.y > 1 AND a.z = 'or (' THEN a.x END", True, None),
+        ("(b.ok AND (`user id` = trim(owner))) -- or not", True, None),
+        ("a.x = 'b.x' AND (a.y = b.y) = false", False, None),
         ("a.x = b.x OR a.y = b.y", False, None),
         ("a.x = 1 AND b.x = 2 AND a.x != b.y AND NOT a.y = b.y AND a.x + b.x = b.y", False, None),
         ("a.v BETWEEN b.low AND b.high AND b.ok", False, Range("a.v", "b.low", "b.high")),
@@ -58,7 +60,8 @@ def test_an_inner_join_drops_unmatched_rows(leads, active_users):
     ],
 )
 def test_equalities_and_ranges_are_recognised(condition, is_equality, bounds):
-    assert (has_equality(condition, "b"), range_in(condition, "b")) == (is_equality, bounds)
+    shape = JoinCondition(condition, "b", row_columns=["Owner"], lookup_columns=["user id"])
+    assert (shape.has_equality(), shape.range()) == (is_equality, bounds)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -1,55 +1,80 @@
 """Recognising the join conditions that have a better plan than comparing every pair of rows.
 
 What is recognised here only chooses the plan. Spark always applies the whole condition as it was written, so a
-condition that is not recognised gives the same rows, more slowly. The lookup's columns must carry its alias.
+condition that is not recognised gives the same rows, more slowly.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
-_NESTED = re.compile(r"'(?:\\.|[^'\\])*'|\([^()']*\)|\bCASE\b(?:(?!\bCASE\b)[^'])*?\bEND\b", re.IGNORECASE)
-_BETWEEN = re.compile(r"([\w.]+)\s+BETWEEN\s+([\w.]+)\s+AND\s+([\w.]+)(?=\s*$|\s+AND\b)", re.IGNORECASE)
+_TEXT_OR_COMMENT = re.compile(r"""('(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*")|--[^\n]*|/\*.*?\*/""", re.DOTALL)
+_NESTED = re.compile(r"`[^`]*`|\([^()]*\)|\bCASE\b(?:(?!\bCASE\b).)*?\bEND\b", re.IGNORECASE | re.DOTALL)
+_BETWEEN = re.compile(r"([\w.]+)\s+BETWEEN\s+([\w.]+)\s+AND\s+([\w.]+)(?=\s*(?:$|\)|AND\b))", re.IGNORECASE)
 _OPEN_ENDED = re.compile(r"\(\s*([\w.]+)\s+IS\s+NULL\s+OR\s+([\w.]+\s*<=?\s*\1|\1\s*>=?\s*[\w.]+)\s*\)", re.IGNORECASE)
 _COMPARISON = re.compile(r"(?!.*\b(?:NOT|IS|BETWEEN)\b)[^<>=!]+(<=>|==?|[<>]=?)[^<>=!]+", re.IGNORECASE | re.DOTALL)
 
 
 class Range(NamedTuple):
-    """SQL for a row's value, and for the lookup's bounds that it must lie between. A null bound may be open."""
+    """SQL for a row's value, and for the lookup's bounds that it must lie between. A null upper one may be open."""
 
     value: str
     lower: str
     upper: str
 
 
-def _comparisons(condition: str, alias: str) -> Iterator[tuple[str, str, str]]:
-    """The comparisons that must all hold, each as the row's side, one of ``=``, ``<`` and ``>``, and the lookup's."""
-    outline = condition
+def _comparisons(condition: str) -> Iterator[tuple[str, str, str]]:
+    """The comparisons that must all hold, each as one side, one of ``=``, ``<`` and ``>``, and the other side."""
+    outline = _TEXT_OR_COMMENT.sub(lambda text: "#" * len(text[0]), condition)
     while (flatter := _NESTED.sub(lambda nested: "#" * len(nested[0]), outline)) != outline:
         outline = flatter
-    if re.search(r"\bOR\b|--|/\*", outline, re.IGNORECASE):
+    if re.search(r"\bOR\b", outline, re.IGNORECASE):
         return
     for part in re.finditer(r"(?:^|\bAND\b)((?:(?!\bAND\b).)*)", outline, re.IGNORECASE | re.DOTALL):
-        if found := _COMPARISON.fullmatch(outline, *part.span(1)):
-            sides = condition[found.start() : found.start(1)].strip(), condition[found.end(1) : found.end()].strip()
-            tables = [set(re.findall(r"\b([a-z_]\w*)\.", side.lower())) for side in sides]
-            sign = "=" if found[1] == "<=>" else found[1][0]
-            if tables[1] == {alias.lower()} and tables[0] and alias.lower() not in tables[0]:
-                yield sides[0], sign, sides[1]
-            elif tables[0] == {alias.lower()} and tables[1] and alias.lower() not in tables[1]:
-                yield sides[1], {"<": ">", ">": "<"}.get(sign, sign), sides[0]
-
-
-def has_equality(condition: str, alias: str) -> bool:
-    """Whether a condition demands that something of the lookup ``alias`` equals something of the other side."""
-    return any(sign == "=" for _, sign, _ in _comparisons(condition, alias))
-
-
-def range_in(condition: str, alias: str) -> Range | None:
-    """A range of the lookup ``alias`` in which the condition demands a value of the other side to lie."""
-    plain = _BETWEEN.sub(r"\1 >= \2 AND \1 <= \3", _OPEN_ENDED.sub(r"\2", condition))
-    bounds = {(value, sign): bound for value, sign, bound in _comparisons(plain, alias)}
-    values = [value for value, sign in bounds if sign == ">" and (value, "<") in bounds]
-    return Range(values[0], bounds[values[0], ">"], bounds[values[0], "<"]) if values else None
+        text = condition[part.start(1) : part.end(1)].strip()
+        if text.startswith("(") and not part[1].strip().strip("#"):
+            yield from _comparisons(text[1:-1])
+        elif found := _COMPARISON.fullmatch(outline, *part.span(1)):
+            one, other = condition[found.start() : found.start(1)], condition[found.end(1) : found.end()]
+            yield one.strip(), "=" if found[1] == "<=>" else found[1][0], other.strip()
+
+
+@dataclass(frozen=True)
+class JoinCondition:
+    """The SQL that joins rows with ``row_columns`` to a lookup called ``alias`` with ``lookup_columns``."""
+
+    sql: str
+    alias: str
+    row_columns: Collection[str] = ()
+    lookup_columns: Collection[str] = ()
+
+    def has_equality(self) -> bool:
+        """Whether something of the lookup must equal something of the row."""
+        return any(sign == "=" for _, sign, _ in self._between_sides())
+
+    def range(self) -> Range | None:
+        """A range of the lookup in which a value of the row must lie."""
+        bounds = {(value, sign): bound for value, sign, bound in self._between_sides()}
+        values = [value for value, sign in bounds if sign == ">" and (value, "<") in bounds]
+        return Range(values[0], bounds[values[0], ">"], bounds[values[0], "<"]) if values else None
+
+    def _between_sides(self) -> Iterator[tuple[str, str, str]]:
+        """The comparisons of the row with the lookup, turned so that the row comes first."""
+        plain = _OPEN_ENDED.sub(r"(\2)", _TEXT_OR_COMMENT.sub(lambda found: found[1] or " ", self.sql))
+        for one, sign, other in _comparisons(_BETWEEN.sub(r"(\1 >= \2 AND \1 <= \3)", plain)):
+            reads_lookup = self._reads_lookup(one), self._reads_lookup(other)
+            if reads_lookup == ({False}, {True}):
+                yield one, sign, other
+            elif reads_lookup == ({True}, {False}):
+                yield other, {"<": ">", ">": "<"}.get(sign, sign), one
+
+    def _reads_lookup(self, sql: str) -> set[bool]:
+        """True if an expression reads the lookup, and False if it reads the row."""
+        bare = {name.lower(): name in self.lookup_columns for name in [*self.row_columns, *self.lookup_columns]}
+        code = _TEXT_OR_COMMENT.sub(" ", sql).lower()
+        names = re.findall(r"(?<![\w.])(`[^`]*`|[a-z_]\w*\b)(\.?)(?!\s*\()", code)
+        sides = {name.strip("`") == self.alias.lower() if dot else bare.get(name.strip("`")) for name, dot in names}
+        return sides - {None}

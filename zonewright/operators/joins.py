@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from zonewright.functions.names import Names, as_list, quoted
 from zonewright.functions.times import instant, whole_seconds_between
-from zonewright.operators.conditions import Range, has_equality, range_in
+from zonewright.operators.conditions import JoinCondition, Range
 from zonewright.operators.cuts import Cuts, position
 
 Side = Literal["existing", "incoming"]
@@ -89,9 +89,10 @@ def theta_join(
     that share the rows of ``df``, where it can spill to disk.
     """
     condition, named = F.expr(on), splittable(lookup).alias(alias)
-    if has_equality(on, alias):
+    shape = JoinCondition(on, alias, df.columns, lookup.columns)
+    if shape.has_equality():
         return splittable(df.join(named, condition, how))
-    if bounds := range_in(on, alias):
+    if bounds := shape.range():
         cell, cells = _range_cells(df, named, bounds)
     elif lookup.agg(F.sum(F.octet_length(_as_text())) > max_bytes).first()[0]:
         tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
