@@ -8,10 +8,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonewright.errors import SpecError
+from zonewright.errors import LoadError, SpecError
 from zonewright.jobs.raw import RawTables
 from zonewright.jobs.schedule import ONCE, QUARTERLY, TWO_MONTHLY, Load
-from zonewright.plans.runner import FAILED, OUTCOME_SCHEMA, run_models, run_with_upstream
+from zonewright.plans.runner import BUILT, FAILED, OUTCOME_SCHEMA, run_models, run_with_upstream
 from zonewright.plans.spec import ModelSpec
 from zonewright.plans.spec_files import read_spec_folder
 from zonewright.plans.spec_tables import MAX_SHEET_ROWS, read_specs
@@ -122,4 +122,7 @@ def run_all_models(spark: SparkSession, data_dir: str, environment: Environment
     """
     raw = RawTables(spark, data_dir)
     outcomes = run_models(raw.attach_to(environment.open(spark)), mapping_specs(raw), Run())
+    unbuilt = [outcome.model_name for outcome in outcomes if outcome.status != BUILT]
+    if environment.strict and unbuilt:
+        raise LoadError(f"the other models were built, but not {', '.join(unbuilt)}")
     return small_frame(spark, outcomes, OUTCOME_SCHEMA)

@@ -223,5 +223,5 @@ def load_with_deletes(
     )
     pending = live.prepare_upsert(changes, key)
     deleted = pending.batch().where(F.col(CHANGE_TYPE) == DELETE)
-    deletions.upsert(deleted.select(key, *order, "times_inserted", F.lit(UPDATE).alias(CHANGE_TYPE)), key, run)
+    upsert_batch(deletions, deleted.select(key, *order, "times_inserted"), key, run)
     _commit(live, pending, run)

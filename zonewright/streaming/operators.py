@@ -14,6 +14,7 @@ from zonewright.functions.times import month_of
 from zonewright.operators.joins import Span, join_within
 from zonewright.plans.loads import upsert_batch
 from zonewright.run import Run
+from zonewright.sources.scratch import materialized
 from zonewright.sources.table import Table
 from zonewright.streaming.feeds import Feed
 
@@ -46,7 +47,9 @@ def publish_updates(feed: Feed, aggregates: DataFrame, table: str, key: Names) -
     def upsert(updated: DataFrame, run: Run) -> None:
         stored = feed.warehouse.table(table)
         if not _is_repeated(updated, stored, run):
-            upsert_batch(stored, updated, key, run)
+            # A load may read its batch more than once, and each reading of this one would update the state.
+            with materialized(updated) as rows:
+                upsert_batch(stored, rows, key, run)
 
     return feed.each_batch(aggregates, upsert, output_mode="update")
 
