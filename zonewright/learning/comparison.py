@@ -116,8 +116,8 @@ def candidate_pairs(left: DataFrame, right: DataFrame, block_size: int = BLOCK_S
 
     A left record is paired with every right one that it shares a key with, if at most ``block_size`` different
     right records have that key. A more crowded block singles out nobody, so it is divided by the spellings of the
-    remaining fields, and all pairs of its rare spellings are compared. Two records thus meet whenever they share
-    anything rare, even with typos in it, and the work stays in proportion to the number of records.
+    remaining fields, and all pairs of its rare spellings are compared. Two records that share a key thus meet
+    unless all else that they nearly agree on is crowded too, and the work stays in proportion to the records.
 
     Each record of a crowded block also meets the block's first, which connects one person's countless variants.
     """
