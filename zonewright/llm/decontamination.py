@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from zonewright.functions.names import quoted
 from zonewright.llm.arrays import binary_parts, offsets_of, ranges
+from zonewright.llm.expressions import using
 from zonewright.llm.words import ASCII_NON_ALPHANUMERIC, Words, text_slices
 from zonewright.operators.joins import lookup_join
 from zonewright.operators.mapping import union_sources
@@ -212,10 +213,13 @@ def cut_benchmark_spans(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule(), text_column: str = "text"
 ) -> DataFrame:
     """All rows and columns, with every span of hit words cut out of the text. A null text stays null."""
-    data, spans = F.col("row")[text_column].cast("binary"), F.col("spans")
-    starts = F.array_prepend(spans["end_byte"].cast("array<int>"), 0)
-    ends = F.array_append(spans["first_byte"].cast("array<int>"), F.length(data))
-    kept = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start))
-    text = F.when(data.isNotNull(), F.array_join(kept.cast("array<string>"), ""))
+
+    def between_spans(data: Column) -> Column:
+        starts = F.array_prepend(F.col("spans.end_byte").cast("array<int>"), 0)
+        ends = F.array_append(F.col("spans.first_byte").cast("array<int>"), F.length(data))
+        kept = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start))
+        return F.when(data.isNotNull(), F.array_join(kept.cast("array<string>"), ""))
+
+    text = using(F.col("row")[text_column].cast("binary"), between_spans)
     rows = _with_hits(docs, benchmark, rule, text_column)
     return rows.select(F.col("row").withField(quoted(text_column), text).alias("row")).select("row.*")

@@ -10,16 +10,16 @@ Words are the runs of ASCII letters and digits and of all other than ASCII chara
 
 from __future__ import annotations
 
-import json
 import math
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonewright.llm.expressions import constant, using
 from zonewright.llm.licence_templates import BASE_PHRASES, NOTICES, Template
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -53,15 +53,6 @@ def _key_phrases(template: Template) -> list[dict]:
     return located
 
 
-def _constant(value: object, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often and wherever the body reads it."""
-    return F.transform(F.array(value), body)[0]
-
-
 @dataclass(frozen=True)
 class LicenceIndex:
     """Templates, the inverse document frequency of their words, and how far a key phrase may be out of place."""
@@ -99,7 +90,7 @@ class LicenceIndex:
     def _candidates(self, words: Column) -> Column:
         """The places ``(template, start)`` on which all the postings of a template agree."""
         postings = self.postings()
-        lists = _constant(postings, _POSTINGS_TYPE)
+        lists = constant(postings, _POSTINGS_TYPE)
 
         def votes_at(at: Column) -> Column:
             def vote(entry: Column) -> Column:
@@ -111,7 +102,7 @@ class LicenceIndex:
             return F.filter(votes, lambda vote, rank: F.get(votes, rank + vote["needed"] - 1) == vote)
 
         rare_places = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(list(postings)), at)))
-        return _using(F.sort_array(F.flatten(F.transform(rare_places, votes_at))), agreed)
+        return using(F.sort_array(F.flatten(F.transform(rare_places, votes_at))), agreed)
 
     def _described(self, template: Template) -> dict:
         words = _split(template.text)
@@ -119,7 +110,7 @@ class LicenceIndex:
         return {"label": template.label, "key_phrases": _key_phrases(template), "words": words, "weights": weights}
 
     def _matches(self, words: Column) -> Column:
-        templates = _constant([self._described(template) for template in self.templates], _TEMPLATES_TYPE)
+        templates = constant([self._described(template) for template in self.templates], _TEMPLATES_TYPE)
 
         def stands_at(phrase: Column, place: Column) -> Column:
             return F.when(place >= 0, F.slice(words, place + 1, F.size(phrase)) == phrase).otherwise(False)
@@ -154,7 +145,7 @@ class LicenceIndex:
         starts, from 0, and as ``score`` the share of the template's IDF weight that stands there. Notices may
         overlap, and each occurrence of each template is one match.
         """
-        return _using(
+        return using(
             words_of(text),
             lambda words: F.struct(F.size(words).cast("long").alias("n_words"), self._matches(words).alias("matches")),
         )

@@ -6,7 +6,6 @@ remainder and quotient of its new position, so both follow from its number by ar
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass
 from itertools import accumulate
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewright.functions.names import Names, as_list, quoted
+from zonewright.llm.expressions import constant
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ def _numbered(df: DataFrame, key: list[str], range_bits: int) -> tuple[DataFrame
 
     hashed = F.when(has_key, by_key).otherwise(by_row)
     rows = df.select(F.struct("*").alias("row"), hashed.alias("hash"), by_row.alias("tie"))
-    first = F.from_json(F.lit(json.dumps(firsts)), "array<long>")[F.col("range")]
+    first = constant(firsts, "array<long>")[F.col("range")]
     number = first + F.row_number().over(Window.partitionBy("range").orderBy("hash", "tie")) - 1
     return rows.select("*", range_of(F.col("hash"))).select("row", number.alias("number")), firsts[-1]
 

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonewright.llm.expressions import using
 from zonewright.llm.warc_chunks import CHUNK_BYTES, read_chunks, write_chunks
 from zonewright.operators.joins import broadcast_if_small, lookup_join
 from zonewright.sources.scratch import materialize
@@ -59,6 +60,14 @@ def _fields(captured_at: datetime) -> Column:
     return F.map_filter(fields, lambda _, value: value.isNotNull())
 
 
+def _cut(payload: Column, chunk_bytes: int) -> Column:
+    def chunks(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(whole), F.lit(1)), F.lit(chunk_bytes))
+        return F.transform(starts, lambda start: F.substring(whole, start, F.lit(chunk_bytes)))
+
+    return using(payload, chunks)
+
+
 def page_chunks(
     pages: DataFrame, revisit_bytes: int = 1000, chunk_bytes: int = CHUNK_BYTES, captured_at: datetime | None = None
 ) -> DataFrame:
@@ -72,9 +81,8 @@ def page_chunks(
     named = pages.select("page_id", F.make_valid_utf8("url").alias("url"), payload.alias("payload"))
     stored = F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b""))
     records = _plan_records(named, revisit_bytes).withColumn("payload", stored)
-    starts = F.sequence(F.lit(1), F.greatest(F.length("payload"), F.lit(1)), F.lit(chunk_bytes))
-    cut = F.posexplode(F.transform(starts, lambda start: F.substring("payload", start, F.lit(chunk_bytes))))
-    chunks = records.select("*", F.length("payload").cast("long").alias("payload_bytes"), cut.alias("chunk_no", "data"))
+    sized = records.withColumn("payload_bytes", F.length("payload").cast("long"))
+    chunks = sized.select("*", F.posexplode(_cut(F.col("payload"), chunk_bytes)).alias("chunk_no", "data"))
     number = F.col("chunk_no").cast("long")
     is_last = (number + 1) * chunk_bytes >= F.col("payload_bytes")
     return chunks.select(
