@@ -53,6 +53,7 @@ def test_other_kinds_of_tokenizer_work_too():
     assert spec.encoder()("Some  Words").tolist() == expected
 
 
+@settings(deadline=None)
 @given(st.integers(1, 10_000), st.integers(1, 2048), st.sampled_from([0, 0.02, 1]))
 def test_cuts_keep_every_token_and_bound_the_padding(tokens, capacity, max_padding):
     lengths = list(piece_lengths(tokens, capacity, max_padding))

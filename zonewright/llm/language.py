@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from zonewright.llm.lattice import LONGEST_WORD, UnigramModels, Vocabulary
 from zonewright.llm.optimiser import softmax
 from zonewright.llm.sampling import is_sampled
-from zonewright.llm.words import ASCII_NON_LETTERS, Words, fold_case, text_slices
+from zonewright.llm.words import ASCII_NON_LETTERS, Words, fold_case, summed, text_slices
 from zonewright.sources.scratch import materialized
 
 UNDETERMINED = "und"
@@ -50,9 +50,12 @@ class LanguageModel:
 
     def posteriors(self, texts: Sequence[bytes]) -> np.ndarray:
         """By text and language, the probability that the text is in that language."""
+        return softmax(summed(texts, self._log_likelihoods) + np.log(self.priors))
+
+    def _log_likelihoods(self, texts: Sequence[bytes]) -> np.ndarray:
         words, distinct, places = _spaced_words(texts)
         of_words = UnigramModels(self.vocabulary, self.probabilities).log_likelihoods(distinct)
-        return softmax(np.column_stack([words.totals(column[places]) for column in of_words.T]) + np.log(self.priors))
+        return np.column_stack([words.totals(column[places]) for column in of_words.T])
 
     def identify(self, text: Column | str) -> Column:
         """A struct of a whole text's likeliest ``language``, the first by name if tied, and its probability ``score``.

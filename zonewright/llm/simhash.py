@@ -7,7 +7,7 @@ returns one link for each fingerprint that has a partner, so a group of any size
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from zonewright.llm.groups import Forest, name_components
 from zonewright.llm.sampling import bounded_sample
 from zonewright.llm.vantage_tree import HALVES, VantageTree, close_pairs
-from zonewright.llm.words import text_slices
+from zonewright.llm.words import stretches, text_slices
 from zonewright.operators.joins import broadcast_if_small
 from zonewright.sources.scratch import materialize
 
@@ -29,8 +29,10 @@ _MAX_BROADCAST_ROWS = 1_000_000
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*[islice(words, skip, None) for skip in range(min(shingle_words, len(words)))]))
+    words = chain.from_iterable(stretch.lower().split() for stretch in stretches(text))
+    first_shingle = list(islice(words, shingle_words))
+    readers = tee(chain(first_shingle, words), len(first_shingle))
+    shingles = map(b" ".join, zip(*[islice(reader, skip, None) for skip, reader in enumerate(readers)]))
     hashes = map(xxhash.xxh64_intdigest, shingles, repeat(_SEED))
     ones, total = np.zeros(64, np.int64), 0
     while len(block := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from zonewright.llm.arrays import offsets_of, ranges
-from zonewright.llm.words import ASCII_NON_ALPHANUMERIC, Words, fold_case
+from zonewright.llm.words import ASCII_NON_ALPHANUMERIC, Words, fold_case, in_stretches
 
 BUCKET_BITS = 22
 BUCKETS = 1 << BUCKET_BITS
@@ -17,6 +17,9 @@ _SHORTEST, _LONGEST = 3, 6
 _LONGEST_WORD = 256
 _WORDS_AT_ONCE = 1 << 13
 
+# Listing the n-grams of a text takes about a hundred times its size.
+BAG_SLICE_BYTES = 1 << 18
+
 
 def split_words(texts: Sequence[bytes]) -> Words:
     """The lower-case words of some texts, without ASCII punctuation."""
@@ -37,8 +40,8 @@ def word_grams(words: pa.LargeBinaryArray) -> Iterator[tuple[np.ndarray, np.ndar
                 yield numbers[within], (hashes[within] >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
 
 
-def bags(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The (text's number, bucket, count) of every bucket that each text has, ordered by text and bucket."""
+def _gram_uses(texts: Sequence[bytes], first_number: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each n-gram of each different word of a text: the text's number above the bucket, and the word's count."""
     words = split_words(texts)
     distinct, places = words.distinct()
     keys = [numbers << BUCKET_BITS | buckets for numbers, buckets in word_grams(distinct)]
@@ -47,5 +50,14 @@ def bags(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     used, uses = np.unique(words.owners * len(distinct) + places, return_counts=True)
     owners, used = np.divmod(used, max(1, len(distinct)))
     buckets = by_word[ranges(offsets_of(sizes)[used], sizes[used])] % BUCKETS
-    found, entries = np.unique(owners.repeat(sizes[used]) << BUCKET_BITS | buckets, return_inverse=True)
-    return found >> BUCKET_BITS, found % BUCKETS, np.bincount(entries, uses.repeat(sizes[used]))
+    return (first_number + owners).repeat(sizes[used]) << BUCKET_BITS | buckets, uses.repeat(sizes[used])
+
+
+def bags(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The (text's number, bucket, count) of every bucket that each text has, ordered by text and bucket."""
+    found, counts = np.empty(0, np.int64), np.empty(0)
+    for number, part in in_stretches(texts, BAG_SLICE_BYTES):
+        keys, uses = _gram_uses(part, number)
+        found, entries = np.unique(np.append(found, keys), return_inverse=True)
+        counts = np.bincount(entries, np.append(counts, uses))
+    return found >> BUCKET_BITS, found % BUCKETS, counts

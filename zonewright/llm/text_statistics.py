@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonewright.llm.words import WHITESPACE, Words, text_slices
+from zonewright.llm.words import WHITESPACE, Words, summed, text_slices
 
 _SENTENCE_MARKS = ".,;:?'\"()-"
 _BYTE_CLASSES = {
@@ -52,16 +52,21 @@ def _repeat_counts(words: Words) -> list[np.ndarray]:
     return counts
 
 
-def measure(texts: Sequence[bytes]) -> np.ndarray:
-    """One row of ``STATISTICS`` for each text. Each is a share of its bytes or words."""
+def _counts(texts: Sequence[bytes]) -> np.ndarray:
+    """For each text its number of words, its bytes of each class, and its words of each kind."""
     words = Words.of(texts, WHITESPACE)
     byte_counts = np.zeros((len(texts), len(_BYTE_CLASSES)))
     for row, text in enumerate(texts):
         byte_counts[row] = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _CLASS_MEMBERS
     kinds = (words.lengths == 1, (words.lengths > 1) & (words.lengths <= 3), words.lengths > 24)
-    word_counts = np.column_stack([*_repeat_counts(words), *map(words.totals, kinds)])
-    sizes = np.maximum([list(map(len, texts)), words.counts], 1)[:, :, None]
-    return np.column_stack([byte_counts / sizes[0], word_counts / sizes[1], words.counts == 0])
+    return np.column_stack([words.counts, byte_counts, *_repeat_counts(words), *map(words.totals, kinds)])
+
+
+def measure(texts: Sequence[bytes]) -> np.ndarray:
+    """One row of ``STATISTICS`` for each text. Each is a share of its bytes or words."""
+    words, of_bytes, of_words = np.split(summed(texts, _counts), [1, 1 + len(_BYTE_CLASSES)], axis=1)
+    sizes = np.array([len(text) for text in texts])[:, None]
+    return np.column_stack([of_bytes / np.maximum(sizes, 1), of_words / np.maximum(words, 1), words == 0])
 
 
 def text_statistics(text: Column | str) -> Column:

@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from zonewright.llm.arrays import list_parts, offsets_of, owners_of, ranges
 from zonewright.llm.optimiser import Adam, softmax
 from zonewright.llm.sampling import bounded_sample
-from zonewright.llm.subwords import BUCKETS, bags, split_words, word_grams
-from zonewright.llm.words import text_slices
+from zonewright.llm.subwords import BAG_SLICE_BYTES, BUCKETS, bags, split_words, word_grams
+from zonewright.llm.words import summed, text_slices
 from zonewright.operators.mapping import union_sources
 from zonewright.sources.scratch import materialized
 
-_TRAINING_SLICE_BYTES = 1 << 18
 # The least chi-squared statistic for a vector of one's own.
 _LEAST_EVIDENCE = 8.0
 # As evidence, an n-gram's share of a text counts up to this, so that one repetitive text proves nothing.
@@ -61,6 +60,10 @@ class ToxicityModel:
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability that each text is toxic, and 0 for one without words."""
+        odds, grams = summed(texts, self._odds_and_grams).T
+        return softmax(self.bias + np.outer(odds / np.maximum(grams, 1), [0, 1]))[:, 1] * (grams > 0)
+
+    def _odds_and_grams(self, texts: Sequence[bytes]) -> np.ndarray:
         words = split_words(texts)
         distinct, places = words.distinct()
         # The softmax is linear in the mean, so each vector is reduced to its log odds before it is averaged.
@@ -71,8 +74,7 @@ class ToxicityModel:
         for numbers, buckets in word_grams(distinct):
             sums += np.bincount(numbers, odds[buckets], len(distinct))
             sizes += np.bincount(numbers, minlength=len(distinct))
-        mean = words.totals(sums[places]) / np.maximum(words.totals(sizes[places]), 1)
-        return softmax(self.bias + np.outer(mean, [0, 1]))[:, 1] * (words.counts > 0)
+        return np.column_stack([words.totals(sums[places]), words.totals(sizes[places])])
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. A null text, or one without words, scores 0."""
@@ -88,7 +90,7 @@ def _bag_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
     """For a few labelled texts at a time, their labels and their :func:`bags`."""
     for batch in batches:
         labels = batch["label"].to_numpy()
-        for texts in text_slices(batch["text"], _TRAINING_SLICE_BYTES):
+        for texts in text_slices(batch["text"], BAG_SLICE_BYTES):
             yield labels[: len(texts)], *bags(texts)
             labels = labels[len(texts) :]
 
@@ -126,7 +128,7 @@ def _training_bags(sample: DataFrame, own_buckets: np.ndarray) -> pa.Table:
     def own_vectors(texts: pa.Array) -> pa.Array:
         vector_of, parts = np.zeros(BUCKETS, np.int32), []
         vector_of[own_buckets] = np.arange(1, len(own_buckets) + 1)
-        for part in text_slices(texts, _TRAINING_SLICE_BYTES):
+        for part in text_slices(texts, BAG_SLICE_BYTES):
             owners, buckets, counts = bags(part)
             own = np.flatnonzero(vector_of[buckets])
             shares = (counts[own] / np.bincount(owners, counts)[owners[own]]).astype(np.float32)

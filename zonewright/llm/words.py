@@ -5,8 +5,9 @@ Texts are handled as UTF-8 bytes, so malformed ones do no harm. A null text is a
 
 from __future__ import annotations
 
+import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 
 from zonewright.llm.arrays import binary_array, offsets_of, owners_of, ranges
 
-# A task works on this much text at a time, or on one longer text. Its memory is a small multiple of that.
+# A task works on about this much text at a time, and needs some twenty times that in memory.
 SLICE_BYTES = 2 << 20
 
 # The bytes that separate words.
@@ -22,6 +23,8 @@ WHITESPACE = string.whitespace.encode()
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 ASCII_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 
+_WHITESPACE = re.compile(rb"\s")
+
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list[bytes]]:
     """All texts in order, in lists of about ``slice_bytes``. There is always at least one list."""
@@ -35,6 +38,31 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[lis
     yield held
 
 
+def stretches(text: bytes, size: int = SLICE_BYTES) -> Iterator[bytes]:
+    """A text in parts of about ``size`` bytes that end where words do."""
+    start = 0
+    while gap := _WHITESPACE.search(text, start + size):
+        yield text[start : gap.start()]
+        start = gap.start()
+    yield text[start:]
+
+
+def in_stretches(texts: Sequence[bytes], size: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """The first stretches of all texts, and then each further one alone, with the number of the list's first text."""
+    parts = [stretches(text, size) for text in texts]
+    yield 0, list(map(next, parts))
+    yield from ((number, [stretch]) for number, rest in enumerate(parts) for stretch in rest)
+
+
+def summed(texts: Sequence[bytes], measure: Callable[[Sequence[bytes]], np.ndarray]) -> np.ndarray:
+    """For each text a row of sums over its words, which ``measure`` makes for one stretch of a long text at a time."""
+    lists = in_stretches(texts)
+    totals = measure(next(lists)[1])
+    for number, stretch in lists:
+        totals[number] += measure(stretch)[0]
+    return totals
+
+
 def fold_case(text: bytes) -> bytes:
     """A text with the letters of every script in lower case."""
     return text.lower() if text.isascii() else text.decode(errors="replace").lower().encode()
@@ -78,4 +106,4 @@ class Words:
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum of one value for each of its words."""
-        return np.bincount(self.owners, values, len(self.counts))
+        return np.bincount(self.owners, values, len(self.counts)).astype(float)
