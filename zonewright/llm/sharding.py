@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,7 +88,7 @@ def _numbered(df: DataFrame, key: list[str], range_bits: int) -> tuple[DataFrame
         return ((F.shiftright(hashed, 64 - range_bits) + (1 << range_bits - 1)).cast("int")).alias("range")
 
     by_key, by_row = F.xxhash64(*key), F.xxhash64(F.struct("*").cast("string"))
-    has_key = F.least(F.lit(True), *[F.col(column).isNotNull() for column in key])
+    has_key = reduce(and_, [F.col(column).isNotNull() for column in key])
     # Counted apart, the rows with a key need no other column to be read.
     ranges = df.where(has_key).select(range_of(by_key)).union(df.where(~has_key).select(range_of(by_row)))
     counts = dict(ranges.groupBy("range").count().collect())
