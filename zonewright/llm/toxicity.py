@@ -86,13 +86,24 @@ class ToxicityModel:
         return toxicity(text)
 
 
-def _bag_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """For a few labelled texts at a time, their labels and their :func:`bags`."""
+def _level_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch and bucket, the sums of its level over ``all`` and over ``toxic`` texts, and ``squared``.
+
+    A level is the bucket's share of a text as a number up to 100. Whole numbers add up alike in any order, so the
+    model does not depend on the partitions.
+    """
     for batch in batches:
-        labels = batch["label"].to_numpy()
+        labels = batch["label"].to_numpy().astype(np.uint32)
+        sums = {name: np.zeros(BUCKETS, np.uint32) for name in ("all", "toxic", "squared")}
         for texts in text_slices(batch["text"], BAG_SLICE_BYTES):
-            yield labels[: len(texts)], *bags(texts)
+            owners, buckets, counts = bags(texts)
+            shares = counts / (np.bincount(owners, counts)[owners] + _TYPICAL_GRAMS)
+            levels = np.ceil(np.minimum(shares / _LARGEST_SHARE, 1) * 100).astype(np.uint32)
+            for total, values in zip(sums.values(), (levels, levels * labels[owners], levels**2)):
+                np.add.at(total, buckets, values)
             labels = labels[len(texts) :]
+        seen = np.flatnonzero(sums["all"])
+        yield pa.record_batch({"bucket": seen, **{name: total[seen].astype(np.int64) for name, total in sums.items()}})
 
 
 def _telling_buckets(sample: DataFrame, clean: int, toxic: int, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,22 +111,10 @@ def _telling_buckets(sample: DataFrame, clean: int, toxic: int, most: int) -> tu
 
     The evidence is the number of texts times the squared correlation, which is chi-squared for an unrelated bucket.
     """
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {name: np.zeros(BUCKETS, np.int64) for name in ("all", "toxic", "squared")}
-        for labels, owners, buckets, counts in _bag_slices(batches):
-            shares = counts / (np.bincount(owners, counts)[owners] + _TYPICAL_GRAMS)
-            # Whole numbers add up alike in any order, so the model does not depend on the partitions.
-            levels = np.ceil(np.minimum(shares / _LARGEST_SHARE, 1) * 1000).astype(np.int64)
-            for total, values in zip(sums.values(), (levels, levels * labels[owners], levels**2)):
-                np.add.at(total, buckets, values)
-        seen = np.flatnonzero(sums["all"])
-        yield pa.record_batch({"bucket": seen, **{name: total[seen] for name, total in sums.items()}})
-
     texts, mean = clean + toxic, F.sum("all") / (clean + toxic)
     covariance, variance = (F.sum("toxic") - toxic * mean) / texts, F.sum("squared") / texts - mean**2
     evidence = F.try_divide(texts * covariance * F.abs(covariance), variance * (clean * toxic / texts**2))
-    totals = sample.mapInArrow(add_up, "bucket long, all long, toxic long, squared long").groupBy("bucket")
+    totals = sample.mapInArrow(_level_sums, "bucket long, all long, toxic long, squared long").groupBy("bucket")
     telling = totals.agg(evidence.alias("evidence")).where(F.col("evidence") >= min(_LEAST_EVIDENCE, texts / 4))
     best = telling.orderBy(F.desc("evidence"), "bucket").limit(most).toArrow().sort_by("bucket")
     return best["bucket"].to_numpy(), best["evidence"].to_numpy()
