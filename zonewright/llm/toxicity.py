@@ -26,8 +26,8 @@ from zonewright.llm.words import summed, text_slices
 from zonewright.operators.mapping import union_sources
 from zonewright.sources.scratch import materialized
 
-# The least chi-squared statistic for a vector of one's own.
-_LEAST_EVIDENCE = 8.0
+# A vector of one's own takes this chi-squared statistic, and so many times the share in toxic texts as in clean.
+_LEAST_EVIDENCE, _LEAST_RATIO = 8.0, 2.0
 # As evidence, an n-gram's share of a text counts up to this, so that one repetitive text proves nothing.
 _LARGEST_SHARE = 0.002
 # Vectors are trained in units that make one n-gram count in a text of so many.
@@ -115,7 +115,9 @@ def _telling_buckets(sample: DataFrame, clean: int, toxic: int, most: int) -> tu
     covariance, variance = (F.sum("toxic") - toxic * mean) / texts, F.sum("squared") / texts - mean**2
     evidence = F.try_divide(texts * covariance * F.abs(covariance), variance * (clean * toxic / texts**2))
     totals = sample.mapInArrow(_level_sums, "bucket long, all long, toxic long, squared long").groupBy("bucket")
-    telling = totals.agg(evidence.alias("evidence")).where(F.col("evidence") >= min(_LEAST_EVIDENCE, texts / 4))
+    stands_out = F.sum("toxic") / toxic >= _LEAST_RATIO * (F.sum("all") - F.sum("toxic")) / clean
+    judged = totals.agg(F.when(stands_out, evidence).alias("evidence"))
+    telling = judged.where(F.col("evidence") >= min(_LEAST_EVIDENCE, texts / 4))
     best = telling.orderBy(F.desc("evidence"), "bucket").limit(most).toArrow().sort_by("bucket")
     return best["bucket"].to_numpy(), best["evidence"].to_numpy()
 
