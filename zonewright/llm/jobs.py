@@ -126,7 +126,7 @@ def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def measure_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in benchmark passages, a digest of those items, and the verdict."""
+    """How many words of each document lie in benchmark passages, a digest of those items, and if it must go."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
