@@ -1,5 +1,7 @@
 """Finding and removing benchmark passages. The benchmark items here are made up for the tests."""
 
+import tracemalloc
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,6 +45,28 @@ def test_the_index_equals_brute_force(docs, items, window):
         assert (found["n_words"], hit, set(found["item_ids"])) == plain_hits(text, items, window)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(texts, max_size=4), st.lists(texts, max_size=4), st.integers(1, 5), st.integers(1, 30))
+def test_stretches_of_any_size_give_the_hits_of_the_whole_text(docs, items, window, stretch_bytes):
+    index = WindowIndex([str(number) for number in range(len(items))], [item.encode() for item in items], window)
+    data = [text.encode() for text in [*docs, ",".join(docs + items + docs)]]
+    assert index.scan(data, stretch_bytes).to_pylist() == index.scan(data).to_pylist()
+
+
+def test_a_very_long_text_needs_less_memory_than_its_own_size():
+    index, filler = WindowIndex(["7"], [PASSAGE.encode()], 13), b"no,white,space," * 500_000
+    text = filler + PASSAGE.encode() + b"," + filler
+    tracemalloc.start()
+    try:
+        (found,) = index.scan([text], stretch_bytes=1 << 17).to_pylist()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    (span,) = found["spans"]
+    assert list(span.values()) == [1_500_000, 1_500_020, len(filler), len(filler) + len(PASSAGE)]
+    assert found["n_words"] == 3_000_020 and peak < len(text)
+
+
 def test_a_twentieth_of_the_words_contaminates(corpus, frame):
     thirteen, twelve = (" ".join(PASSAGE.split()[3 : 3 + count]) for count in (13, 12))
     docs = corpus(f"{thirteen.upper()} {prose(1, 247)}", f"{thirteen} {prose(1, 248)}", twelve)

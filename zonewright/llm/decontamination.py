@@ -2,13 +2,14 @@
 
 Every window of consecutive words of a benchmark is hashed, and the sorted hashes are broadcast. Tasks hash the
 windows of their texts, look them up, and compare each hit word by word, so a collision of hashes costs time but
-never marks a text. The corpus is not shuffled.
+never marks a text. The corpus is not shuffled, and a long text is scanned in overlapping stretches.
 
 Words are the runs of ASCII letters and digits and of all other than ASCII characters, with A-Z in lower case.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from zonewright.functions.names import quoted
 from zonewright.llm.arrays import binary_parts, offsets_of, ranges
 from zonewright.llm.expressions import using
-from zonewright.llm.words import ASCII_NON_ALPHANUMERIC, Words, text_slices
+from zonewright.llm.words import ASCII_NON_ALPHANUMERIC, SLICE_BYTES, Words, stretches, text_slices
 from zonewright.operators.joins import lookup_join
 from zonewright.operators.mapping import union_sources
 from zonewright.sources.scratch import materialize
@@ -29,6 +30,8 @@ from zonewright.sources.scratch import materialize
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _FILTER_BITS = 24
 _HITS_AT_ONCE = 1 << 16
+_SEPARATORS = re.escape(ASCII_NON_ALPHANUMERIC)
+_END_OF_WORD = re.compile(b"(?<=[^%s])[%s]" % (_SEPARATORS, _SEPARATORS))
 
 _SPAN_FIELDS = ["first_word", "end_word", "first_byte", "end_byte"]
 _HITS_TYPE = f"n_words long, spans array<struct<{' long, '.join(_SPAN_FIELDS)} long>>, item_ids array<string>"
@@ -51,6 +54,41 @@ def _normalised(texts: Sequence[bytes]) -> Words:
     return Words.of([text.lower() for text in texts], ASCII_NON_ALPHANUMERIC)
 
 
+def _overlapping_words(texts: Sequence[bytes], overlap: int, size: int) -> Iterator[tuple[int, int, int, Words]]:
+    """The words of all short texts, and then of each stretch of a long one with the ``overlap`` words before it.
+
+    Each comes with the number of its first text, and with the word and byte of that text at which it starts.
+    """
+    yield 0, 0, 0, _normalised([text if len(text) <= size else b"" for text in texts])
+    for number, text in enumerate(texts):
+        word = start = end = 0
+        for stretch in stretches(text, size, _END_OF_WORD) if len(text) > size else ():
+            end += len(stretch)
+            words = _normalised([text[start:end]])
+            yield number, word, start, words
+            passed = max(0, len(words.starts) - overlap)
+            word, start = word + passed, start + words.starts[passed] if passed < len(words.starts) else end
+
+
+def _runs(words: Words, is_hit: np.ndarray) -> np.ndarray:
+    """A row for each longest run of hit words: the number of its text, and then the fields of a span."""
+    hit = np.flatnonzero(is_hit)
+    # Counting the text as well makes a run end where its text does.
+    places = hit + words.owners[hit]
+    first, last = hit[np.diff(places, prepend=-2) != 1], hit[np.diff(places, append=-2) != 1]
+    before, end_bytes = offsets_of(words.counts)[words.owners[first]], words.starts[last] + words.lengths[last]
+    return np.column_stack([words.owners[first], first - before, last + 1 - before, words.starts[first], end_bytes])
+
+
+def _joined(runs: np.ndarray) -> list[np.ndarray]:
+    """The columns of some :func:`_runs` in reading order, with those of a text that touch or overlap made one."""
+    owners, first_words, end_words, first_bytes, end_bytes = runs[np.lexsort((runs[:, 1], runs[:, 0]))].T
+    reached = np.maximum.accumulate(np.append(-1, owners << 32 | end_words))
+    opens = np.flatnonzero((owners << 32 | first_words) > reached[:-1])
+    end_words, end_bytes = (np.maximum.reduceat(ends, opens) for ends in (end_words, end_bytes))
+    return [owners[opens], first_words[opens], end_words, first_bytes[opens], end_bytes]
+
+
 def _window_hashes(words: Words, widths: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each width, a hash of the window that starts at each word, from the words' lengths and first 8 bytes."""
     data, offsets = binary_parts(words.values)
@@ -105,26 +143,25 @@ class WindowIndex:
                 same = pc.equal(own, listed).to_numpy(zero_copy_only=False).reshape(-1, width).all(axis=1)
                 yield width, here[same], self._items[there[same]]
 
-    def scan(self, texts: Sequence[bytes]) -> pa.StructArray:
+    def scan(self, texts: Sequence[bytes], stretch_bytes: int = SLICE_BYTES) -> pa.StructArray:
         """For each text its number of words, its longest runs of hit words, and the items that they come from."""
-        words, item_count = _normalised(texts), max(1, len(self._item_ids))
-        is_hit, found = np.zeros(len(words.owners), bool), np.empty(0, np.int64)
-        for width, starts, items in self._occurrences(words):
-            is_hit[starts[:, None] + np.arange(width)] = True
-            found = np.union1d(found, words.owners[starts] * item_count + items)
-        hit = np.flatnonzero(is_hit)
-        # Counting the text as well makes a run end where its text does.
-        places = hit + words.owners[hit]
-        first, last = hit[np.diff(places, prepend=-2) != 1], hit[np.diff(places, append=-2) != 1]
-        before = offsets_of(words.counts)[words.owners[first]]
-        bounds = [first - before, last + 1 - before, words.starts[first], words.starts[last] + words.lengths[last]]
+        item_count, overlap = max(1, len(self._item_ids)), max(self._windows, default=1) - 1
+        n_words, runs, found = np.zeros(len(texts), np.int64), [], np.empty(0, np.int64)
+        for number, word, byte, words in _overlapping_words(texts, overlap, stretch_bytes):
+            n_words[number : number + len(words.counts)] = word + words.counts
+            is_hit = np.zeros(len(words.owners), bool)
+            for width, starts, items in self._occurrences(words):
+                is_hit[starts[:, None] + np.arange(width)] = True
+                found = np.union1d(found, (number + words.owners[starts]) * item_count + items)
+            runs.append(_runs(words, is_hit) + [number, word, word, byte, byte])
+        span_owners, *bounds = _joined(np.concatenate(runs))
 
         def by_text(owners: np.ndarray, values: pa.Array) -> pa.ListArray:
             return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32), values)
 
-        spans = by_text(words.owners[first], pa.StructArray.from_arrays(bounds, _SPAN_FIELDS))
+        spans = by_text(span_owners, pa.StructArray.from_arrays(bounds, _SPAN_FIELDS))
         item_ids = by_text(found // item_count, self._item_ids.take(found % item_count))
-        return pa.StructArray.from_arrays([pa.array(words.counts), spans, item_ids], ["n_words", "spans", "item_ids"])
+        return pa.StructArray.from_arrays([pa.array(n_words), spans, item_ids], ["n_words", "spans", "item_ids"])
 
 
 def _scan(items: DataFrame, window: int, text: Column) -> Column:

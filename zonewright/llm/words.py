@@ -38,10 +38,10 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[lis
     yield held
 
 
-def stretches(text: bytes, size: int = SLICE_BYTES) -> Iterator[bytes]:
+def stretches(text: bytes, size: int = SLICE_BYTES, separator: re.Pattern[bytes] = _WHITESPACE) -> Iterator[bytes]:
     """A text in parts of about ``size`` bytes that end where words do."""
     start = 0
-    while gap := _WHITESPACE.search(text, start + size):
+    while gap := separator.search(text, start + size):
         yield text[start : gap.start()]
         start = gap.start()
     yield text[start:]
