@@ -11,7 +11,7 @@ from tests.support import assert_rows
 from zonewright.llm import embeddings
 from zonewright.llm.embeddings import PivotOptions, near_duplicate_vectors
 from zonewright.llm.jobs import group_similar_embeddings
-from zonewright.llm.pivots import shared_pivots, unit_rows
+from zonewright.llm.pivots import byte_codes, loosened, shared_pivots, unit_rows
 
 
 def at_cosine(vectors, cosine, random):
@@ -63,6 +63,31 @@ def test_a_crowd_adds_work_in_proportion_to_its_size(spark, monkeypatch):
     assert tile_rows[1] < 6 * tile_rows[0]
 
 
+@pytest.mark.parametrize("dimensions", [2, 3, 64, 1024])
+@pytest.mark.parametrize("spike", [0, 300])
+def test_codes_never_rule_out_a_pair_at_the_threshold(dimensions, spike):
+    random = np.random.default_rng(dimensions)
+    base = unit_rows(random.normal(size=(300, dimensions)) + spike * np.eye(1, dimensions))
+    for pair in np.stack([base, 1e200 * at_cosine(base, 0.95, random)], axis=1):
+        codes = np.array([np.frombuffer(code, np.int8) for code in byte_codes(pa.array(list(pair))).to_pylist()])
+        assert np.dot(*unit_rows(codes)) >= loosened(0.95, codes) > 0.8
+
+
+def test_only_vectors_with_a_partner_travel_whole(spark, monkeypatch):
+    random, sent, tile_links = np.random.default_rng(3), [], embeddings._tile_links
+
+    def counted_links(tiles, *arguments):
+        sent.append(tiles.count())
+        return tile_links(tiles, *arguments)
+
+    monkeypatch.setattr(embeddings, "_tile_links", counted_links)
+    base = unit_rows(random.normal(size=(1000, 64)))
+    found, close = found_and_true(spark, np.concatenate([base, at_cosine(base[:20], 0.99, random)]))
+    assert found["n_links"] == close.sum(axis=1).tolist()
+    # A pair that lies at a pivot is linked without being compared, and so need not travel either.
+    assert 0 < sent[0] <= 40
+
+
 def test_a_chain_is_one_group(spark):
     angles = np.radians(np.arange(0, 180, 12))
     found, _ = found_and_true(spark, np.column_stack([np.cos(angles), np.sin(angles)]))

@@ -4,6 +4,9 @@ Each different vector is posted in the lists of its few nearest pivots. Vectors
 their permutations share enough pivots, and a candidate is linked if its cosine in double precision reaches the
 threshold. A pair is judged only in the first list that holds both, so links are counted without being listed.
 
+Lists hold codes of one byte a value instead of vectors. Their rounding error is bounded, so they rule out most
+candidates and never a link. Only the postings that still have a partner get their vectors, to be verified.
+
 No list and no group has to fit a task. Copies are indexed once. A long list is cut into blocks, and a task compares
 two of them. Vectors within half the threshold's angle of one pivot form a clique: the triangle inequality proves
 all their links, so they are counted and never compared with each other.
@@ -21,12 +24,21 @@ from pyspark.sql import functions as F
 
 from zonewright.llm.arrays import matrix_of
 from zonewright.llm.groups import Forest, name_components
-from zonewright.llm.pivots import nearest_pivots, shared_pivots, spread_pivots, unit_rows, verified
+from zonewright.llm.pivots import (
+    byte_codes,
+    loosened,
+    nearest_pivots,
+    shared_pivots,
+    spread_pivots,
+    unit_rows,
+    verified,
+)
 from zonewright.llm.sampling import bounded_sample
 from zonewright.operators.joins import broadcast_if_small, lookup_join
 from zonewright.sources.scratch import materialize
 
 _MAX_BROADCAST_ROWS = 500_000
+_TILE = ["dimensions", "pivot", "low", "high"]
 
 
 @dataclass(frozen=True)
@@ -53,24 +65,26 @@ def _vector_key(vector: Column) -> Column:
 
 
 def _described(distinct: DataFrame, threshold: float, options: PivotOptions) -> DataFrame:
-    """Add each vector's ``permutation`` and its ``clique``, which is its own key unless it lies at a pivot."""
+    """Replace each vector by its ``code``, ``permutation`` and ``clique``: its own key, unless it lies at a pivot."""
     rows = distinct.count()
     wanted = min(options.max_pivots, max(4 * options.described, round(options.posted * math.sqrt(rows))))
     pivots = spread_pivots(matrix_of(bounded_sample(distinct, "key", wanted, rows).toArrow()["vector"]))
     half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
 
-    @F.arrow_udf("permutation array<int>, at_pivot boolean")
+    @F.arrow_udf("code binary, permutation array<int>, at_pivot boolean")
     def describe(vectors: pa.Array) -> pa.Array:
         units = unit_rows(matrix_of(vectors, pivots.shape[1]))
         nearest = nearest_pivots(units, pivots, min(options.described, len(pivots)))
         at_pivot = np.einsum("ij,ij->i", units, pivots[nearest[:, 0]]) >= half_angle_cosine
         at_pivot &= vectors.value_lengths().to_numpy() == pivots.shape[1]
         lists = pa.FixedSizeListArray.from_arrays(nearest.ravel(), nearest.shape[1]).cast(pa.list_(pa.int32()))
-        return pa.StructArray.from_arrays([lists, pa.array(at_pivot)], ["permutation", "at_pivot"])
+        return pa.StructArray.from_arrays([byte_codes(vectors), lists, at_pivot], ["code", "permutation", "at_pivot"])
 
     found = distinct.withColumn("found", describe("vector"))
     clique = F.when(F.col("found.at_pivot"), F.col("found.permutation")[0].cast("string").cast("binary"))
-    return found.select(*distinct.columns, "found.permutation", F.coalesce(clique, "key").alias("clique"))
+    narrowest = "array<smallint>" if len(pivots) <= 1 << 15 else "array<int>"
+    permutation = F.col("found.permutation").cast(narrowest).alias("permutation")
+    return found.select("key", "copies", "found.code", permutation, F.coalesce(clique, "key").alias("clique"))
 
 
 def _tiles(described: DataFrame, options: PivotOptions) -> DataFrame:
@@ -80,7 +94,7 @@ def _tiles(described: DataFrame, options: PivotOptions) -> DataFrame:
     """
     lists = ["dimensions", "pivot"]
     posted = F.explode(F.slice("permutation", 1, options.posted))
-    postings = described.select("*", F.size("vector").alias("dimensions"), posted.alias("pivot"))
+    postings = described.select("*", F.length("code").alias("dimensions"), posted.alias("pivot"))
     sizes = postings.groupBy(*lists, F.nullif("clique", "key").alias("clique")).count().groupBy(*lists)
     is_crowd = F.col("clique").isNotNull() & (F.col("count") > options.block_rows)
     crowd = F.max(F.when(is_crowd, F.struct("count", "clique")))
@@ -100,6 +114,32 @@ def _tiles(described: DataFrame, options: PivotOptions) -> DataFrame:
     return paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
 
+def _close_pairs(tile: pa.Table, vectors: np.ndarray, cosine: float, options: PivotOptions) -> tuple[np.ndarray, ...]:
+    """The rows of the candidate pairs that are judged in this tile and whose ``vectors`` reach the cosine."""
+    pivot, low, high = (tile[name][0].as_py() for name in ("pivot", "low", "high"))
+    left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
+    units, permutations = unit_rows(vectors), matrix_of(tile["permutation"])
+    cliques = tile["clique"].combine_chunks().dictionary_encode().indices.to_numpy()
+    posted, needed = permutations[:, : options.posted], min(options.min_shared, permutations.shape[1])
+
+    candidates = shared_pivots(permutations[left], permutations[right]) >= needed
+    candidates &= shared_pivots(posted[left], posted[right], below=pivot) == 0
+    candidates &= (np.less if low == high else np.not_equal)(cliques[left, None], cliques[right])
+    here, there = verified(candidates, units[left], units[right], cosine)
+    return left[here], right[there]
+
+
+def _screened(tiles: DataFrame, threshold: float, options: PivotOptions) -> DataFrame:
+    """The postings whose codes leave a link in their tile possible, each once however many partners it has."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.int8).reshape(len(tile), -1)
+        rows = np.union1d(*_close_pairs(tile, codes, loosened(threshold, codes), options))
+        return tile.drop_columns("code").take(rows)
+
+    return tiles.groupBy(*_TILE).applyInArrow(screen, tiles.drop("code").schema)
+
+
 def _tile_links(tiles: DataFrame, threshold: float, options: PivotOptions) -> DataFrame:
     """For each vector with links in a tile: its ``key``, how many rows it is ``linked`` to, and one link.
 
@@ -107,27 +147,15 @@ def _tile_links(tiles: DataFrame, threshold: float, options: PivotOptions) -> Da
     """
 
     def compare(tile: pa.Table) -> pa.Table:
-        pivot, low, high = (tile[name][0].as_py() for name in ("pivot", "low", "high"))
-        left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-        units, permutations = unit_rows(matrix_of(tile["vector"])), matrix_of(tile["permutation"])
-        cliques = tile["clique"].combine_chunks().dictionary_encode().indices.to_numpy()
-        posted, copies = permutations[:, : options.posted], tile["copies"].to_numpy()
-
-        needed = min(options.min_shared, permutations.shape[1])
-        candidates = shared_pivots(permutations[left], permutations[right]) >= needed
-        candidates &= shared_pivots(posted[left], posted[right], below=pivot) == 0
-        candidates &= (np.less if low == high else np.not_equal)(cliques[left, None], cliques[right])
-        here, there = verified(candidates, units[left], units[right], threshold)
-        here, there = left[here], right[there]
-
+        here, there = _close_pairs(tile, matrix_of(tile["vector"]), threshold, options)
+        copies = tile["copies"].to_numpy()
         linked = np.bincount(here, copies[there], len(tile)) + np.bincount(there, copies[here], len(tile))
         forest, rows = Forest(len(tile)), np.flatnonzero(linked)
         forest.link(here, there)
         ends = {"a": tile["clique"].take(rows), "b": tile["clique"].take(forest.roots(rows))}
         return pa.table({"key": tile["key"].take(rows), "linked": linked[rows].astype(np.int64), **ends})
 
-    grouped = tiles.groupBy("dimensions", "pivot", "low", "high")
-    return grouped.applyInArrow(compare, "key binary, linked long, a binary, b binary")
+    return tiles.groupBy(*_TILE).applyInArrow(compare, "key binary, linked long, a binary, b binary")
 
 
 def near_duplicate_vectors(
@@ -148,9 +176,11 @@ def near_duplicate_vectors(
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
     rows = rows.withColumn("key", _vector_key(F.col("vector")))
     copies = rows.dropna(subset="key").groupBy("key")
-    distinct = copies.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
-    described = materialize(_described(materialize(distinct), threshold, options))
-    links = materialize(_tile_links(_tiles(described, options), threshold, options))
+    distinct = materialize(copies.agg(F.first("vector").alias("vector"), F.count("*").alias("copies")))
+    described = materialize(_described(distinct, threshold, options))
+    promising = materialize(_screened(_tiles(described, options), threshold, options))
+    with_vectors = distinct.select("key", "vector").join(broadcast_if_small(promising, _MAX_BROADCAST_ROWS), "key")
+    links = materialize(_tile_links(with_vectors, threshold, options))
 
     cliques = described.groupBy("clique").agg((F.sum("copies") - 1).alias("inside")).where("inside > 0")
     degrees = lookup_join(described.select("key", "clique"), cliques, "clique")

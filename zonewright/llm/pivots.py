@@ -6,7 +6,12 @@ Proximity Retrieval by Ordering Permutations", 2008).
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pyarrow as pa
+
+from zonewright.llm.arrays import binary_array, list_parts, offsets_of
 
 _SCORES_AT_ONCE = 1 << 22
 # Above this share of candidates, multiplying two blocks is quicker than picking out the candidates' vectors.
@@ -22,6 +27,24 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
 
 
+def byte_codes(vectors: pa.Array) -> pa.BinaryArray:
+    """The direction of each finite, non-zero vector, rounded to one signed byte for each value."""
+    values, lengths = list_parts(vectors)
+    offsets = offsets_of(lengths)
+    largest = np.maximum.reduceat(np.abs(values), offsets[:-1]).astype(np.float64)
+    return binary_array(np.rint(values / largest.repeat(lengths) * 127).astype(np.int8), offsets).cast(pa.binary())
+
+
+def loosened(threshold: float, codes: np.ndarray) -> float:
+    """A cosine that any two of these codes reach if their vectors reach ``threshold``.
+
+    Rounding moves each value by at most a half, which bounds the angle between a vector and its code.
+    """
+    shortest = np.linalg.norm(codes.astype(np.float64), axis=1).min()
+    turned = math.asin(min(1, math.sqrt(codes.shape[1]) / 2 / shortest))
+    return math.cos(min(math.pi, math.acos(min(1, threshold)) + 2 * turned)) - 1e-9
+
+
 def spread_pivots(sample: np.ndarray) -> np.ndarray:
     """The sampled vectors at length 1, less those that nearly repeat an earlier one."""
     units, step = unit_rows(sample), max(1, _SCORES_AT_ONCE // max(1, len(sample)))
