@@ -19,6 +19,8 @@ from zonewright.operators.joins import (
     theta_join,
 )
 from zonewright.operators.mapping import filter_source
+from zonewright.plans.models import joined_branch
+from zonewright.plans.spec import Branch, Join
 
 
 @pytest.fixture
@@ -84,6 +86,28 @@ def test_rows_without_a_reference_are_spread_over_the_tasks(spark, configure):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 800
 
 
+@pytest.mark.parametrize(
+    ("condition", "is_spread"),
+    [("a.k = b.k", True), ("b.n = a.id % 2 AND abs(b.k) = a.k + 0", True), ("a.k <=> b.k", False)],
+)
+def test_a_left_join_of_a_spec_spreads_the_nulls_that_cannot_match(spark, configure, condition, is_spread):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(4000).selectExpr("id", "if(id < 10, id, NULL) AS k")
+    lookup = spark.range(6).selectExpr("id", "nullif(id, 0) AS k", "nullif(id, 5) % 2 AS n")
+    joined = joined_branch(Branch("rows", "crm", "a", [Join("b", "b", condition)]), {"a": rows, "b": lookup})
+    assert bag(joined) == bag(rows.alias("a").join(lookup.alias("b"), F.expr(condition), "left"))
+    assert (joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 800) == is_spread
+
+
+@pytest.mark.parametrize(("hot_keys", "shuffles"), [(True, 3), (False, 2)])
+def test_a_join_without_hot_keys_reuses_the_partitioning_of_its_sides(spark, configure, hot_keys, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    sides = {name: spark.range(n).groupBy(F.expr("id % 2").alias("k")).count() for name, n in (("a", 4), ("b", 6))}
+    joined = joined_branch(Branch("rows", "crm", "a", [Join("b", "b", "a.k = b.k", "JOIN", hot_keys)]), sides)
+    assert_rows(joined, (0, 2, 0, 3), (1, 2, 1, 3))
+    assert plan(joined).count("Exchange") == shuffles
+
+
 @pytest.mark.parametrize(
     "join",
     [lambda rows, sums: lookup_join(rows, sums, "k"), lambda rows, sums: left_join(rows, sums, "b", "a.k = b.k")],

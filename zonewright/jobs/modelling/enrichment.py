@@ -57,7 +57,7 @@ def leads_with_live_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead with the account that it was converted into. A missing or deleted account leaves nulls."""
     raw = RawTables(spark, data_dir)
     accounts = raw.latest("account").where(is_live())
-    joined = left_join(raw.latest("lead").alias("l"), accounts, "a", "l.convertedaccountid = a.id")
+    joined = left_join(raw.latest("lead").alias("l"), accounts, "a", "l.convertedaccountid = a.id", spread_by="l.id")
     return joined.selectExpr("l.id", "l.convertedaccountid", "a.name AS account_name", "a.account_type")
 
 
@@ -65,7 +65,7 @@ def account_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account with the names of its parent and grandparent, for which accounts are their own lookup."""
     accounts = RawTables(spark, data_dir).latest("account")
     roles = [Role("parent", "a.parentid = parent.id"), Role("grandparent", "parent.parentid = grandparent.id")]
-    return role_playing_join(accounts.alias("a"), accounts, roles).selectExpr(
+    return role_playing_join(accounts.alias("a"), accounts, roles, spread_by="a.id").selectExpr(
         "a.id", "a.name", "parent.name AS parent_name", "grandparent.name AS grandparent_name"
     )
 
@@ -97,7 +97,8 @@ def lead_user_roles(spark: SparkSession, data_dir: str) -> DataFrame:
         Role("manager", "owner.managerid = manager.id"),
         Role("editor", "l.lastmodifiedbyid = editor.id"),
     ]
-    return role_playing_join(raw.latest("lead").alias("l"), raw.latest("user").where("isactive"), roles).selectExpr(
+    leads, users = raw.latest("lead").alias("l"), raw.latest("user").where("isactive")
+    return role_playing_join(leads, users, roles, spread_by="l.id").selectExpr(
         "l.id",
         "creator.name AS creator_name",
         "owner.name AS owner_name",

@@ -27,7 +27,7 @@ class Range(NamedTuple):
 
 
 def _comparisons(condition: str) -> Iterator[tuple[str, str, str]]:
-    """The comparisons that must all hold, each as one side, one of ``=``, ``<`` and ``>``, and the other side."""
+    """The comparisons that must all hold, each as one side, ``=``, ``<=>``, ``<`` or ``>``, and the other side."""
     outline = _TEXT_OR_COMMENT.sub(lambda text: "#" * len(text[0]), condition)
     while (flatter := _NESTED.sub(lambda nested: "#" * len(nested[0]), outline)) != outline:
         outline = flatter
@@ -39,7 +39,7 @@ def _comparisons(condition: str) -> Iterator[tuple[str, str, str]]:
             yield from _comparisons(text[1:-1])
         elif found := _COMPARISON.fullmatch(outline, *part.span(1)):
             one, other = condition[found.start() : found.start(1)], condition[found.end(1) : found.end()]
-            yield one.strip(), "=" if found[1] == "<=>" else found[1][0], other.strip()
+            yield one.strip(), found[1] if found[1] == "<=>" else found[1][0], other.strip()
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,11 @@ class JoinCondition:
 
     def has_equality(self) -> bool:
         """Whether something of the lookup must equal something of the row."""
-        return any(sign == "=" for _, sign, _ in self._between_sides())
+        return any(sign in ("=", "<=>") for _, sign, _ in self._between_sides())
+
+    def references(self) -> list[tuple[str, str]]:
+        """SQL for the row's and the lookup's side of each equality that a null cannot meet."""
+        return [(value, key) for value, sign, key in self._between_sides() if sign == "="]
 
     def range(self) -> Range | None:
         """A range of the lookup in which a value of the row must lie."""

@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -80,17 +82,32 @@ def optional_lookup(df: DataFrame, lookup: DataFrame, on: str, spread_by: str) -
 
 
 def theta_join(
-    df: DataFrame, lookup: DataFrame, alias: str, on: str, how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
+    df: DataFrame,
+    lookup: DataFrame,
+    alias: str,
+    on: str,
+    how: str = "inner",
+    max_bytes: int = MAX_BROADCAST_BYTES,
+    spread_by: str | None = None,
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Join a lookup of any size, called ``alias``, on any SQL condition. Several matches give several rows.
 
     An equality or a range between the sides becomes an equi-join. For any other condition each row is compared
     with the whole lookup, which is broadcast up to ``max_bytes``. A larger one is shuffled to each of the tasks
     that share the rows of ``df``, where it can spill to disk.
+
+    Two arguments tune the plan of an equality, and never change its rows. In a left join, rows with a null
+    reference are dealt out by the column ``spread_by`` instead of meeting in one task. Without ``hot_keys`` no key
+    is split, and a side that is already partitioned by the key is not shuffled again.
     """
-    condition, named = F.expr(on), splittable(lookup).alias(alias)
     shape = JoinCondition(on, alias, df.columns, lookup.columns)
+    condition, named = F.expr(on), splittable(lookup).alias(alias)
     if shape.has_equality():
+        if not hot_keys:
+            return df.join(lookup.alias(alias), condition, how)
+        if how == "left" and spread_by and shape.references():
+            condition &= _apart_if_null(shape.references(), spread_by)
         return splittable(df.join(named, condition, how))
     if bounds := shape.range():
         cell, cells = _range_cells(df, named, bounds)
@@ -103,6 +120,14 @@ def theta_join(
     return splittable(rows.join(listed, F.expr("_cell = _listed_in") & condition, how).drop("_cell", "_listed_in"))
 
 
+def _apart_if_null(references: Sequence[tuple[str, str]], spread_by: str) -> Column:
+    """A further equality that every match meets, and whose key differs among the rows that lack a reference."""
+    is_absent = reduce(or_, [F.expr(value).isNull() for value, _ in references])
+    # Spark takes this for a join key only if its other side reads the lookup, so that side is no plain 0.
+    zero = F.expr(references[0][1]).isNull().cast("int")
+    return F.when(is_absent, F.hash(F.col(spread_by).cast("string"))).otherwise(0) == zero
+
+
 def _as_text() -> Column:
     return F.struct("*").cast("string")
 
@@ -112,15 +137,17 @@ def inner_join(df: DataFrame, lookup: DataFrame, alias: str, on: str) -> DataFra
     return theta_join(df, lookup, alias, on, "inner")
 
 
-def left_join(df: DataFrame, lookup: DataFrame, alias: str, on: str) -> DataFrame:
+def left_join(df: DataFrame, lookup: DataFrame, alias: str, on: str, spread_by: str | None = None) -> DataFrame:
     """Join a lookup, giving nulls to the rows that find nothing in it."""
-    return theta_join(df, lookup, alias, on, "left")
+    return theta_join(df, lookup, alias, on, "left", spread_by=spread_by)
 
 
-def role_playing_join(df: DataFrame, lookup: DataFrame, roles: Sequence[Role]) -> DataFrame:
+def role_playing_join(
+    df: DataFrame, lookup: DataFrame, roles: Sequence[Role], spread_by: str | None = None
+) -> DataFrame:
     """Join one lookup once for each role. A role's condition may use the roles before it."""
     for role in roles:
-        df = theta_join(df, lookup, role.alias, role.on, role.how)
+        df = theta_join(df, lookup, role.alias, role.on, role.how, spread_by=spread_by)
     return df
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewright.functions.merge_rules import merge_max, merge_min, merge_precedence
+from zonewright.functions.names import quoted
 from zonewright.operators.changes import CHANGE_TYPE, Source, with_stored
 from zonewright.operators.joins import overlay_existing, splittable, theta_join
 from zonewright.operators.mapping import (
@@ -48,10 +49,17 @@ def staging_model(landing: DataFrame, spec: StagingSpec) -> DataFrame:
 
 
 def joined_branch(branch: Branch, relations: Mapping[str, DataFrame]) -> DataFrame:
-    """A branch's driving relation with its joins, every table still going by its alias."""
+    """A branch's driving relation with its joins, every table still going by its alias.
+
+    Rows with a null reference are spread over the tasks by the driving relation's first column, which is the key
+    of most tables.
+    """
     rows = relations[branch.driving].alias(branch.relation)
+    names = [name.lower() for name in rows.columns]
+    first = next((f"{quoted(branch.relation)}.{quoted(name)}" for name in names if names.count(name) == 1), None)
     for join in branch.joins:
-        rows = theta_join(rows, relations[join.relation.lower()], join.alias, join.condition, join.how)
+        lookup = relations[join.relation.lower()]
+        rows = theta_join(rows, lookup, join.alias, join.condition, join.how, spread_by=first, hot_keys=join.hot_keys)
     return rows
 
 

@@ -73,12 +73,17 @@ class Mark:
 
 @dataclass(frozen=True)
 class Join:
-    """A join to an input or derived relation, which goes by ``alias`` in this use."""
+    """A join to an input or derived relation, which goes by ``alias`` in this use.
+
+    Turn ``hot_keys`` off where no value of the key, null included, can hold many rows, as in a join by the driving
+    table's own id. That spares the shuffles by which hot keys are split.
+    """
 
     relation: str
     alias: str
     condition: str | None
     type: str | None = "LEFT JOIN"
+    hot_keys: bool = True
 
     @property
     def how(self) -> str | None:
