@@ -103,6 +103,11 @@ def test_one_whole_row_of_each_group_stays(odd_docs, monkeypatch, configure, bro
     assert Counter(row.doc_id for row in kept.collect()) == Counter([0, 3, 4, 5, 6, 7, 8, None])
 
 
+def test_a_group_without_any_id_keeps_one_row(frame):
+    docs = frame("doc_id long, text string", (None, "same"), (None, "SAME"), (None, "same"), (1, "b"), (2, "b"))
+    assert_rows(drop_near_duplicates(docs).selectExpr("doc_id", "lower(text)"), (None, "same"), (1, "b"))
+
+
 def test_a_near_copy_goes_and_an_empty_table_stays_empty(corpus):
     text = prose(5, 3000)
     assert_rows(drop_near_duplicates(corpus(f"{text} more", text.upper(), prose(6, 3000))).select("doc_id"), (0,), (2,))
