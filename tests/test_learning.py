@@ -144,6 +144,35 @@ def test_colleagues_of_one_surname_all_meet_their_misspelt_selves(frame, colleag
     assert len(compared) <= 10 * colleagues
 
 
+def smiths(count):
+    """Made-up colleagues, who have only their surname and firm in common."""
+    draw = random.Random(count)
+    names = ["".join(draw.choices(ascii_lowercase, k=7)) for _ in range(count)]
+    return [(name, name, "smith", "acme", f"{name}@made-up.example", name[::-1], None) for name in names]
+
+
+@pytest.mark.parametrize(("count", "options"), [(17, {}), (60, {"tile_records": 7})])
+def test_a_misspelt_record_meets_every_variant_of_a_person_among_colleagues(frame, count, options):
+    person = ("michael", "smith", "acme", "michael@made-up.example")
+    variants = [(f"variant {n}", *person, f"555{n:04}", None) for n in range(count)]
+    sought = [
+        ("misspelt", "micheal", "smith", "acme", "micheal@made-up.example", None, None),
+        ("initial", "m", "smith", "acme", None, None, None),
+        ("moved", "michael", "smith", "acme", "other@made-up.example", None, None),
+        ("mailbox", "micheal", None, None, "michael@made-up.example", None, None),
+    ]
+    left, right = frame(PERSON, *sought), frame(PERSON, *variants, *smiths(200))
+    compared = compare_pairs(candidate_pairs(left, right, **options), left, right, "label").collect()
+    assert {(row.label_a, row.label_b) for row in compared} >= {(a[0], b[0]) for a in sought for b in variants}
+
+
+def test_a_crowd_does_not_hide_the_one_record_that_contradicts_nothing(frame):
+    left = frame(PERSON, ("ann", "ann", "smith", "acme", "ann@made-up.example", None, None))
+    right = frame(PERSON, ("sparse", None, "smith", "acme", None, None, None), *smiths(200))
+    compared = compare_pairs(candidate_pairs(left, right), left, right, "label").collect()
+    assert "sparse" in {row.label_b for row in compared}
+
+
 def test_the_more_reliable_system_is_proposed_first(frame):
     draw, accuracy = random.Random(9), {"poor": 0.6, "good": 0.95, "fair": 0.8}
     rows = [

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from zonewright.functions.text import folded, null_if_empty, phone_key, words_only
 from zonewright.operators.joins import lookup_join
+from zonewright.operators.similarity import in_tiles
 from zonewright.sources.scratch import materialize
 
 FIELDS = ("firstname", "lastname", "company", "email", "phone", "country")
@@ -26,6 +27,8 @@ _SPELLING_LENGTH = 40
 
 # A block of more different records than this is divided before its records are compared.
 BLOCK_SIZE = 16
+# What stays crowded is compared in tiles of about so many records from each side.
+TILE_RECORDS = 1000
 
 # The fields that can single out a person, and the combinations of them by which records meet.
 _TELLING_FIELDS = ("firstname", "lastname", "company", "email", "phone")
@@ -90,20 +93,37 @@ def _spellings(field: str) -> Column:
     return F.transform(F.array_distinct(F.array_compact(spellings)), lambda text: F.xxhash64(F.lit(field), text))
 
 
+def _spelt(field: str) -> Column:
+    """Hashes of a field's ``value``, of its ``spellings``, and of its ``initial`` if it is longer than that."""
+    initial = F.when(F.length(field) > 1, F.xxhash64(F.lit(field), F.left(field, F.lit(1))))
+    value = F.xxhash64(F.lit(field), field)
+    return F.struct(value.alias("value"), _spellings(field).alias("spellings"), initial.alias("initial")).alias(field)
+
+
 def _divided(keys: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Finer keys: each block once for every spelling of each field that its records need not agree on."""
-    spelt = profiles.select("number", *[_spellings(field).alias(field) for field in _TELLING_FIELDS])
-    free = []
+    """Finer keys: each block once for every spelling of each field that its records need not agree on.
+
+    ``value`` stands for the block and the field's value, and ``is_abridged`` says that the spelling is its initial
+    only. ``is_third`` marks one way of reaching each combination of three fields.
+    """
+    triples, free = set(combinations(_TELLING_FIELDS, 3)), []
     for field in _TELLING_FIELDS:
         kinds = [kind for kind, subset in enumerate(_BLOCKINGS) if field not in subset]
-        free.append(F.when(F.col("kind").isin(kinds), F.col(field)).otherwise(F.array()))
-    finer = keys.join(spelt, "number").select("number", "key", F.explode(F.concat(*free)).alias("spelling"))
-    return finer.select("number", F.xxhash64("key", "spelling").alias("key"))
+        is_third = F.col("kind").isin([kind for kind in kinds if (*_BLOCKINGS[kind], field) in triples])
+        free.append(F.when(F.col("kind").isin(kinds), F.col(field).withField("is_third", is_third)))
+    spelt = profiles.select("number", *map(_spelt, _TELLING_FIELDS))
+    values = keys.join(spelt, "number").select("number", "key", F.inline(F.array(*free)))
+    return values.withColumn("spelling", F.explode("spellings")).selectExpr(
+        "number",
+        "xxhash64(key, spelling) AS key",
+        "xxhash64(key, value) AS value",
+        "spelling <=> initial AS is_abridged",
+        "is_third",
+    )
 
 
 def _crowded(keys: DataFrame, block_size: int) -> DataFrame:
-    sizes = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("number").alias("first"))
-    return materialize(sizes.where(F.col("size") > block_size).drop("size"))
+    return materialize(keys.groupBy("key").count().where(F.col("count") > block_size).select("key"))
 
 
 def _pairs_within(left: DataFrame, right: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -111,23 +131,58 @@ def _pairs_within(left: DataFrame, right: DataFrame, crowded: DataFrame) -> Data
     return lookup_join(left, few, "key", "inner").select(F.col("number").alias("number_a"), "number_b")
 
 
-def candidate_pairs(left: DataFrame, right: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def _pairs_in_crowds(left: DataFrame, right: DataFrame, crowded: DataFrame, tile_records: int) -> DataFrame:
+    """All pairs of crowded finer keys whose values are a typo or an initial apart, or equal in a third field.
+
+    Values meet before their records do, so two records cost nothing if their values merely begin alike. Records
+    that are equal in a second field have a block of their own, which the remaining fields divide again.
+    """
+    left, right = (materialize(lookup_join(side, crowded, "key", "left_semi")) for side in (left, right))
+    may_meet = "explode(if(is_abridged, array(false), array(false, true))) AS is_abridged"
+    offered = right.drop("number").distinct().selectExpr("key", "value AS signature", may_meet)
+    met = lookup_join(left.drop("number").distinct(), offered, ["key", "is_abridged"], "inner")
+    near = met.where("value <> signature OR is_third").select("value", "signature").distinct()
+    seeking = lookup_join(left.select("value", "number").distinct(), near, "value", "inner").drop("value")
+    sought = right.selectExpr("value AS signature", "number").distinct()
+    seeking, sought = in_tiles(materialize(seeking), sought, tile_records)
+    return seeking.alias("a").join(sought.alias("b"), ["signature", "tile"]).select("a.number", "b.number")
+
+
+def _pairs_with_stand_ins(in_crowds: Sequence[DataFrame], profiles: Sequence[DataFrame]) -> DataFrame:
+    """Each left record with its block's first right one for each set of missing fields, of any and of its country."""
+    places = F.explode(F.array("key", F.xxhash64("key", "country"))).alias("key")
+    missing = F.hash(*[F.isnull(field) for field in FIELDS]).alias("missing")
+    left, right = (
+        keys.join(side, "number").select("number", places, missing) for keys, side in zip(in_crowds, profiles)
+    )
+    firsts = right.groupBy("key", "missing").agg(F.min("number").alias("first")).drop("missing")
+    return lookup_join(left, firsts, "key", "inner").select("number", "first")
+
+
+def candidate_pairs(
+    left: DataFrame, right: DataFrame, block_size: int = BLOCK_SIZE, tile_records: int = TILE_RECORDS
+) -> DataFrame:
     """The distinct :func:`profile_number` pairs ``(number_a, number_b)`` that are worth comparing.
 
     A left record is paired with every right one that it shares a key with, if at most ``block_size`` different
     right records have that key. A more crowded block singles out nobody, so it is divided by the spellings of the
-    remaining fields, and all pairs of its rare spellings are compared. Two records that share a key thus meet
-    unless all else that they nearly agree on is crowded too, and the work stays in proportion to the records.
+    remaining fields. All pairs of a rare spelling are compared, and those of a crowded one meet in tiles. In a
+    crowd of any size, two records that share a key thus meet if they are equal in three telling fields, or one
+    typo or an initial apart in any. ``tile_records`` only divides the work.
 
-    Each record of a crowded block also meets the block's first, which connects one person's countless variants.
+    The other records of a crowded block have just its one or two values in common with the left one. They compare
+    with it by their country and the fields that they lack, so it meets one of each sort.
     """
-    profiles = [side.select(profile_number().alias("number"), *FIELDS).distinct() for side in (left, right)]
+    number = profile_number().alias("number")
+    profiles = [materialize(side.select(number, *FIELDS).distinct()) for side in (left, right)]
     keys = [meeting_keys(side) for side in profiles]
     crowded = _crowded(keys[1], block_size)
-    in_crowds = [lookup_join(side, crowded, "key", "inner") for side in keys]
+    in_crowds = [materialize(lookup_join(side, crowded, "key", "left_semi")) for side in keys]
     finer = [_divided(*side) for side in zip(in_crowds, profiles)]
-    pairs = _pairs_within(*keys, crowded).union(_pairs_within(*finer, _crowded(finer[1], block_size)))
-    return pairs.union(in_crowds[0].select("number", "first")).distinct()
+    still_crowded = _crowded(finer[1], block_size)
+    pairs = _pairs_within(*keys, crowded).union(_pairs_within(*finer, still_crowded))
+    pairs = pairs.union(_pairs_in_crowds(*finer, still_crowded, tile_records))
+    return pairs.union(_pairs_with_stand_ins(in_crowds, profiles)).distinct()
 
 
 def compare_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame, label: str) -> DataFrame:

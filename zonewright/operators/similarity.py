@@ -57,7 +57,7 @@ def _signatures(profiles: DataFrame, threshold: str, in_pairs: str, singly: str)
     return pairs.unionByName(singles)
 
 
-def _in_tiles(lefts: DataFrame, rights: DataFrame, tile_names: int) -> tuple[DataFrame, DataFrame]:
+def in_tiles(lefts: DataFrame, rights: DataFrame, tile_names: int) -> tuple[DataFrame, DataFrame]:
     """Both sides with the ``tile`` in which they meet. A pair of names meets in one tile for each signature.
 
     Each side of a heavy signature is dealt into groups, and a name goes to the tile of every opposite group.
@@ -90,7 +90,7 @@ def _candidates(profiles: DataFrame, threshold: str, tile_names: int) -> DataFra
     most_shared = "least(l.reach, r.reach, (l.size + r.size - bit_count(l.bits ^ r.bits)) / 2)"
     must_share = f"{threshold}D / (1 + {threshold}D) * (l.size + r.size) - 1e-9"
     could_match = F.expr(f"l.signature = r.signature AND l.tile = r.tile AND {most_shared} >= {must_share}")
-    lefts, rights = _in_tiles(lefts, rights, tile_names)
+    lefts, rights = in_tiles(lefts, rights, tile_names)
     met = lefts.alias("l").join(rights.alias("r"), could_match)
     return met.selectExpr("l.number AS left_number", "r.number AS right_number").distinct()
 
