@@ -10,7 +10,7 @@ from tests.llm.texts import prose
 from tests.support import assert_rows, bag, plan
 from zonewright.llm.jobs import read_table, score_document_toxicity
 from zonewright.llm.subwords import bags
-from zonewright.llm.toxicity import drop_toxic, fit_toxicity
+from zonewright.llm.toxicity import ToxicityOptions, drop_toxic, fit_toxicity
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ["blockhead", "nincompoop", "dunderhead"]
@@ -64,6 +64,14 @@ def test_training_does_not_depend_on_partitions(training, model):
     assert again.embeddings == pytest.approx(model.embeddings)
 
 
+@pytest.mark.parametrize("most", [50, 1000])
+def test_a_text_that_tells_nothing_scores_the_toxic_share_at_any_sample_size(corpus, frame, most):
+    docs = corpus(*["same words" + "." * n for n in range(500)])
+    labels = frame(LABELS, *[(n, int(n % 10 == 0)) for n in range(500)])
+    model = fit_toxicity(docs, labels, ToxicityOptions(max_rows_per_class=most))
+    assert model.probabilities([b"same words"])[0] == pytest.approx(0.1, abs=0.01)
+
+
 def test_held_out_documents_are_judged_rightly(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = score_document_toxicity(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")

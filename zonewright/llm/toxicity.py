@@ -11,7 +11,7 @@ of their own, which learns the faster the stronger that evidence is, and all oth
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -169,6 +169,12 @@ def _sums_by(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     return np.column_stack([np.bincount(groups, column, count) for column in rows.T])
 
 
+def _class_sizes(labels: DataFrame) -> np.ndarray:
+    """How many different ids are labelled clean, and how many toxic."""
+    sizes = dict(labels.where("label IN (0, 1)").groupBy("label").agg(F.count_distinct("id")).collect())
+    return np.array([sizes[0], sizes[1]])
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -181,6 +187,8 @@ def fit_toxicity(
 
     Null texts, ids and labels are left out, and copies of a text with one label count once. If one of the classes
     has no text there is nothing to tell apart, and the model calls nothing toxic.
+
+    Each class is sampled at its own rate. The bias makes up for that, so scores hold for the toxic share of all labels.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     chosen = union_sources(
@@ -192,7 +200,8 @@ def fit_toxicity(
         if len(sizes) < 2:
             return ToxicityModel(np.empty(0, np.int64), np.zeros((1, 1)), np.zeros((1, 2)), np.array([0.0, -np.inf]))
         buckets, evidence = _telling_buckets(sample, sizes[0], sizes[1], options.max_vectors)
-        return _train(_training_bags(sample, buckets), buckets, evidence, options)
+        model = _train(_training_bags(sample, buckets), buckets, evidence, options)
+    return replace(model, bias=model.bias + np.log(_class_sizes(known) / _class_sizes(chosen)))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text_column: str = "text") -> DataFrame:
