@@ -1,7 +1,9 @@
 """The subword classifier. The rude texts here are made up for the tests."""
 
 import os
+import random
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -55,6 +57,17 @@ def test_unseen_misspellings_are_caught_and_clean_texts_are_not(model):
     assert model.probabilities([prose(seed, seed % 90).encode() for seed in range(1000, 1200)]).max() < 0.3
 
 
+def test_the_rarer_insults_of_a_wide_vocabulary_are_caught(corpus, frame):
+    draw = random.Random(0)
+    words = ["".join(draw.choices(ascii_lowercase, k=10)) for _ in range(105)]
+    common, rare = words[:100], words[100:]
+    insults = [common[n % 10 :: 10] for n in range(100)] + [[word] * 2 for word in rare * 6] + [[]] * 400
+    docs = corpus(*[rude(seed, some) for seed, some in enumerate(insults)])
+    model = fit_toxicity(docs, frame(LABELS, *[(n, int(bool(some))) for n, some in enumerate(insults)]))
+    assert model.probabilities([rude(1000, [word] * 2).encode() for word in rare]).min() > 0.5
+    assert model.probabilities([rude(seed, []).encode() for seed in range(1000, 1100)]).max() < 0.3
+
+
 def test_the_end_of_a_long_text_counts(model):
     assert model.probabilities([(prose(7, 50_000) + " blockhead" * 1500).encode()])[0] > 0.5
 

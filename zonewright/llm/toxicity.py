@@ -36,13 +36,9 @@ _TYPICAL_GRAMS = 1000.0
 
 @dataclass(frozen=True)
 class ToxicityOptions:
-    """Training reads at most ``max_rows_per_class`` labelled texts of each class, each of them whole.
-
-    The ``max_vectors`` n-grams with the strongest evidence get vectors of their own.
-    """
+    """Training reads at most ``max_rows_per_class`` labelled texts of each class, each of them whole."""
 
     max_rows_per_class: int = 10_000
-    max_vectors: int = 2000
     dimensions: int = 8
     steps: int = 600
     batch_rows: int = 512
@@ -106,8 +102,8 @@ def _level_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"bucket": seen, **{name: total[seen].astype(np.int64) for name, total in sums.items()}})
 
 
-def _telling_buckets(sample: DataFrame, clean: int, toxic: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose share of a text rises most surely with its label, ascending, with the evidence for each.
+def _telling_buckets(sample: DataFrame, clean: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets whose share of a text surely rises with its label, ascending, with the evidence for each.
 
     The evidence is the number of texts times the squared correlation, which is chi-squared for an unrelated bucket.
     """
@@ -117,9 +113,8 @@ def _telling_buckets(sample: DataFrame, clean: int, toxic: int, most: int) -> tu
     totals = sample.mapInArrow(_level_sums, "bucket long, all long, toxic long, squared long").groupBy("bucket")
     stands_out = F.sum("toxic") / toxic >= _LEAST_RATIO * (F.sum("all") - F.sum("toxic")) / clean
     judged = totals.agg(F.when(stands_out, evidence).alias("evidence"))
-    telling = judged.where(F.col("evidence") >= min(_LEAST_EVIDENCE, texts / 4))
-    best = telling.orderBy(F.desc("evidence"), "bucket").limit(most).toArrow().sort_by("bucket")
-    return best["bucket"].to_numpy(), best["evidence"].to_numpy()
+    telling = judged.where(F.col("evidence") >= min(_LEAST_EVIDENCE, texts / 4)).toArrow().sort_by("bucket")
+    return telling["bucket"].to_numpy(), telling["evidence"].to_numpy()
 
 
 def _training_bags(sample: DataFrame, own_buckets: np.ndarray) -> pa.Table:
@@ -199,7 +194,7 @@ def fit_toxicity(
         sizes = dict(sample.groupBy("label").count().collect())
         if len(sizes) < 2:
             return ToxicityModel(np.empty(0, np.int64), np.zeros((1, 1)), np.zeros((1, 2)), np.array([0.0, -np.inf]))
-        buckets, evidence = _telling_buckets(sample, sizes[0], sizes[1], options.max_vectors)
+        buckets, evidence = _telling_buckets(sample, sizes[0], sizes[1])
         model = _train(_training_bags(sample, buckets), buckets, evidence, options)
     return replace(model, bias=model.bias + np.log(_class_sizes(known) / _class_sizes(chosen)))
 
