@@ -72,6 +72,16 @@ def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(corpu
     assert_rows(found.where("doc_id > 2"), *[(number, "und", 0.0) for number in (3, 4, 5)])
 
 
+def test_copies_of_one_text_raise_the_prior_and_leave_the_sample_whole(frame):
+    rows = [("ab" * n, "ab") for n in range(1, 11)] + [("яя", "ya")]
+    once, copied = (
+        fit_languages(frame(LABELLED, *rows, *[rows[0]] * copies), VOCABULARY, rows_per_language=10)
+        for copies in (0, 989)
+    )
+    assert copied.probabilities == pytest.approx(once.probabilities)
+    assert copied.priors == pytest.approx([0.999, 0.001])
+
+
 def test_a_tie_goes_to_the_first_language(frame):
     docs = frame(LABELLED, ("abab", "second"), ("abab", "first"))
     assert docs.select(fit_languages(docs, VOCABULARY).identify("text")).first()[0] == ("first", 0.5)

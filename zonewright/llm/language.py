@@ -130,12 +130,13 @@ def fit_languages(
     """
     labelled = docs.select(F.col(language_column).cast("string").alias("label"), F.col(text_column).alias("text"))
     labelled = labelled.dropna().where(F.col("label") != UNDETERMINED)
-    sizes = dict(sorted(labelled.groupBy("label").count().collect()))
+    counted = sorted(labelled.groupBy("label").agg(F.count("*"), F.count_distinct(F.xxhash64("text"))).collect())
+    sizes = {label: rows for label, rows, _ in counted}
     priors = np.array(list(sizes.values())) / max(1, sum(sizes.values()))
     probabilities = np.full((len(vocabulary.lengths), len(sizes)), 1 / len(vocabulary.lengths))
     if sizes:
         numbered = labelled.select((F.array_position(F.lit(list(sizes)), F.col("label")) - 1).alias("language"), "text")
-        share = F.lit([rows_per_language / size for size in sizes.values()])[F.col("language").cast("int")]
+        share = F.lit([rows_per_language / texts for _, _, texts in counted])[F.col("language").cast("int")]
         with materialized(_word_counts(numbered.where(is_sampled("text", share)).distinct(), len(sizes))) as counts:
             for _ in range(iterations):
                 probabilities = _improved(counts, vocabulary, probabilities)
