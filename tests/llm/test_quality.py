@@ -27,6 +27,20 @@ def test_statistics_of_a_short_text():
     assert found == pytest.approx(dict.fromkeys(STATISTICS, 0) | shares)
 
 
+@pytest.mark.parametrize(("words", "copies"), [(128, 2), (300, 10), (400_000, 2)])
+def test_a_repeated_passage_is_seen_however_long_it_is(words, copies):
+    passage = prose(1, words).encode()
+    once, repeated = measure([passage, b" ".join([passage] * copies)])[:, STATISTICS.index("repeated_passages")]
+    assert once == 0 and repeated == pytest.approx(1 - 1 / copies, abs=4 / words)
+
+
+def test_texts_that_repeat_a_long_passage_score_low(corpus):
+    docs = corpus(*[" ".join([prose(seed, 256)] * (1 if seed < 1600 else 5)) for seed in range(2000)])
+    scores = dict(score_quality(docs, docs.where("doc_id < 800")).collect())
+    assert np.mean([(score >= 0.5) == (number < 1600) for number, score in scores.items()]) > 0.97
+    assert max(scores[number] for number in range(1600, 2000)) < 0.3
+
+
 def test_statistics_do_not_depend_on_the_other_texts():
     texts = [prose(seed, 50 * seed).encode() for seed in range(8)]
     assert measure(texts) == pytest.approx(np.concatenate([measure([text]) for text in texts]))

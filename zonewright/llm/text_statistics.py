@@ -7,10 +7,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonewright.llm.words import WHITESPACE, Words, summed, text_slices
+from zonewright.llm.words import WHITESPACE, Words, in_stretches, summed, text_slices
 
 _SENTENCE_MARKS = ".,;:?'\"()-"
 _BYTE_CLASSES = {
@@ -22,9 +23,11 @@ _BYTE_CLASSES = {
 }
 _CLASS_MEMBERS = np.array([[chr(code) in members for members in _BYTE_CLASSES.values()] for code in range(256)], float)
 
-# Repeats are counted within stretches of so many words, so that their share does not grow with a text's length.
+# Short repeats are counted within stretches of so many words, so that their share does not grow with a text's length.
 _STRETCH_WORDS = 128
 _REPEAT_WIDTHS = (1, 2, 4)
+# So many words in a row hardly ever recur by chance, so their repeats are counted over the whole text.
+_PASSAGE_WORDS = 8
 
 STATISTICS = (
     *_BYTE_CLASSES,
@@ -32,6 +35,7 @@ STATISTICS = (
     "single_characters",
     "short_words",
     "long_words",
+    "repeated_passages",
     "is_blank",
 )
 
@@ -52,6 +56,28 @@ def _repeat_counts(words: Words) -> list[np.ndarray]:
     return counts
 
 
+def _word_hashes(texts: Sequence[bytes]) -> list[np.ndarray]:
+    """For each text the hashes of all its words, in reading order."""
+    parts = [[] for _ in texts]
+    for first, stretches in in_stretches(texts):
+        words = Words.of(stretches, WHITESPACE)
+        distinct, places = words.distinct()
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct.to_pylist()), np.uint64)[places]
+        for own, part in zip(parts[first:], np.split(hashes, words.counts.cumsum()[:-1])):
+            own.append(part)
+    return list(map(np.concatenate, parts))
+
+
+def _repeated_passages(hashes: np.ndarray) -> int:
+    """How many runs of ``_PASSAGE_WORDS`` words repeat an earlier one, however far back."""
+    passages = np.zeros(max(0, len(hashes) - _PASSAGE_WORDS + 1), np.uint64)
+    for place in range(_PASSAGE_WORDS):
+        passages *= np.uint64(0x9E3779B97F4A7C15)
+        passages += hashes[place : place + len(passages)]
+    passages.sort()
+    return np.count_nonzero(passages[1:] == passages[:-1])
+
+
 def _counts(texts: Sequence[bytes]) -> np.ndarray:
     """For each text its number of words, its bytes of each class, and its words of each kind."""
     words = Words.of(texts, WHITESPACE)
@@ -65,6 +91,7 @@ def _counts(texts: Sequence[bytes]) -> np.ndarray:
 def measure(texts: Sequence[bytes]) -> np.ndarray:
     """One row of ``STATISTICS`` for each text. Each is a share of its bytes or words."""
     words, of_bytes, of_words = np.split(summed(texts, _counts), [1, 1 + len(_BYTE_CLASSES)], axis=1)
+    of_words = np.column_stack([of_words, list(map(_repeated_passages, _word_hashes(texts)))])
     sizes = np.array([len(text) for text in texts])[:, None]
     return np.column_stack([of_bytes / np.maximum(sizes, 1), of_words / np.maximum(words, 1), words == 0])
 
