@@ -78,6 +78,15 @@ def test_any_condition_gives_the_same_rows_on_both_sides_of_the_broadcast_size(s
     assert "Broadcast" not in plan(large) and "Cartesian" not in plan(large)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_null_value_keeps_all_the_ranges_that_the_condition_allows_it(spark, how):
+    rows = spark.range(12).selectExpr("nullif(id, 0) AS v").alias("a")
+    lookup = spark.range(6).selectExpr("id AS low", "if(id < 3, id + 2, NULL) AS high")
+    condition = "(a.v IS NULL OR b.low <= a.v) AND (b.high IS NULL OR a.v < b.high)"
+    joined = theta_join(rows, lookup, "b", condition, how)
+    assert bag(joined) == bag(rows.join(lookup.alias("b"), F.expr(condition), how))
+
+
 def test_rows_without_a_reference_are_spread_over_the_tasks(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(4000).selectExpr("id", "if(id < 10, id, NULL) AS k")

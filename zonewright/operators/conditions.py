@@ -67,7 +67,7 @@ class JoinCondition:
 
     def _between_sides(self) -> Iterator[tuple[str, str, str]]:
         """The comparisons of the row with the lookup, turned so that the row comes first."""
-        plain = _OPEN_ENDED.sub(r"(\2)", _TEXT_OR_COMMENT.sub(lambda found: found[1] or " ", self.sql))
+        plain = _OPEN_ENDED.sub(self._closed, _TEXT_OR_COMMENT.sub(lambda found: found[1] or " ", self.sql))
         for one, sign, other in _comparisons(_BETWEEN.sub(r"(\1 >= \2 AND \1 <= \3)", plain)):
             reads_lookup = self._reads_lookup(one), self._reads_lookup(other)
             if reads_lookup == ({False}, {True}):
@@ -75,6 +75,10 @@ class JoinCondition:
             elif reads_lookup == ({True}, {False}):
                 yield other, {"<": ">", ">": "<"}.get(sign, sign), one
 
+    def _closed(self, open_ended: re.Match[str]) -> str:
+        """The bare comparison of a bound that may be null. A row's null lies in no cell, so a test for it stays."""
+        return f"({open_ended[2]})" if self._reads_lookup(open_ended[1]) == {True} else open_ended[0]
+
     def _reads_lookup(self, sql: str) -> set[bool]:
         """True if an expression reads the lookup, and False if it reads the row."""
         bare = {name.lower(): name in self.lookup_columns for name in [*self.row_columns, *self.lookup_columns]}
