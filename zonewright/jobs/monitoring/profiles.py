@@ -70,5 +70,6 @@ def diff_staged_snapshots(spark: SparkSession, data_dir: str, load: Load = SINCE
     is suddenly blanked points to a broken extract.
     """
     landing = _wide_leads(spark, data_dir)
-    staged, batch = latest(load.earlier(landing)), latest(load.delivered(landing))
-    return column_changes(staged, batch, "id", VERSION_ORDER, business_columns(landing.columns))
+    ranks = landing.select("id", *VERSION_ORDER)
+    staged, batch = latest(load.earlier(ranks)), latest(load.delivered(ranks))
+    return column_changes(staged, batch, "id", VERSION_ORDER, business_columns(landing.columns), versions=landing)

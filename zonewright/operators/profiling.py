@@ -6,8 +6,9 @@ Expressions that repeat for hundreds of columns are written as SQL text, which r
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewright.functions.names import quoted, sql_text
@@ -18,6 +19,10 @@ from zonewright.operators.timeline import Timeline
 from zonewright.sources.scratch import materialize
 
 COLUMNS_PER_SCAN = 13
+# About how many values of wide rows one task sorts.
+VALUES_PER_TASK = 5_000_000
+
+_BITMAP_WORDS = 1 << 18
 
 
 def in_narrow_scans(df: DataFrame, scan: Callable[[Sequence[str]], DataFrame]) -> DataFrame:
@@ -62,14 +67,55 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def _possibly_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose value is wanted, and some others: a bitmap of fixed size sifts them without a shuffle."""
+    word = F.expr(f"pmod(xxhash64({column}), {_BITMAP_WORDS})")
+    bit = F.expr(f"shiftleft(1L, pmod(hash({column}), 64))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def _replaced_and_replacing(
+    staged: DataFrame, batch: DataFrame, versions: DataFrame, key: str, order: Sequence[str]
+) -> DataFrame:
+    """Each staged row that the batch outranks, as ``old``, beside its ``new`` one, in the columns of ``versions``.
+
+    Spark sizes tasks by compressed bytes, and a wide, sparse row takes many times those in memory. So the rows are
+    picked without being sorted, and then paired in as many tasks as their number of values needs.
+    """
+    version = F.struct(*map(quoted, [key, *order]))
+    old, new = (rows.select(key, version.alias(name)) for rows, name in ((staged, "_old"), (batch, "_new")))
+    replaced = materialize(old.join(new, key).where("_new > _old").drop(key))
+    values = 2 * replaced.count() * len(versions.columns)
+    tasks = max(versions.sparkSession.sparkContext.defaultParallelism, ceil(values / VALUES_PER_TASK))
+
+    wanted = replaced.selectExpr("stack(2, _old, false, _new, true) AS (_version, _is_new)")
+    sifted = _possibly_among(versions.withColumn("_version", version), wanted, "_version")
+    picked = sifted.join(wanted.hint("shuffle_hash"), "_version")
+    rows = picked.select(key, "_is_new", F.struct(*map(quoted, versions.columns)).alias("new"))
+    # A version may have landed twice, but only the first copy of the new one follows an old one.
+    before = F.lag(F.when(~F.col("_is_new"), F.col("new"))).over(Window.partitionBy(key).orderBy("_is_new"))
+    return rows.repartition(tasks, key).withColumn("old", before).where("_is_new AND old IS NOT NULL")
+
+
 def column_changes(
-    staged: DataFrame, batch: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
+    staged: DataFrame,
+    batch: DataFrame,
+    key: str,
+    order: Sequence[str],
+    columns: Sequence[str],
+    versions: DataFrame | None = None,
 ) -> DataFrame:
     """For each column, count how a batch changes the staged rows: those that it outranks by ``order``.
 
-    The batch may be a whole later build or, much cheaper, only the latest of the rows delivered since.
+    Both have each key once. The batch may be a whole later build or, much cheaper, only the latest of the rows
+    delivered since. Given the ``versions`` from which both were chosen, they need only the key and ``order``, so
+    that wide rows never have to be ranked.
     """
-    both = staged.alias("old").join(batch.alias("new"), F.col(f"old.{key}") == F.col(f"new.{key}"), "left")
+    needed = [quoted(name) for name in dict.fromkeys([key, *order, *columns])]
+    versions = staged.select(needed).union(batch.select(needed)) if versions is None else versions.select(needed)
+    both = _replaced_and_replacing(staged, batch, versions, key, order)
 
     def change(name: str) -> str:
         before, after = f"old.{quoted(name)}", f"new.{quoted(name)}"
@@ -78,9 +124,8 @@ def column_changes(
             WHEN {before} IS NULL THEN {sql_text('became_filled ' + name)}
             ELSE {sql_text('value_changed ' + name)} END"""
 
-    old_rank, new_rank = [", ".join(f"{side}.{quoted(name)}" for name in order) for side in ("old", "new")]
-    changes = f"array('compared', {', '.join(map(change, columns))})"
-    findings = both.selectExpr(f"explode(if(struct({new_rank}) > struct({old_rank}), {changes}, array('compared')))")
+    changes = both.selectExpr(f"explode(array({', '.join(map(change, columns))}))")
+    findings = changes.union(staged.select(F.lit("compared")))
     counts = findings.toDF("finding").dropna().groupBy("finding").count()
     tally = counts.agg(F.map_from_entries(F.collect_list(F.struct("finding", "count"))).alias("tally"))
     kinds = ("became_null", "became_filled", "value_changed")
