@@ -5,10 +5,12 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from string import ascii_lowercase
+from unittest import mock
 
 import pytest
 
 from tests.raw_data import write_tables
+from tests.support import bag
 from zonewright.errors import LoadError
 from zonewright.jobs.mastering.golden_contacts import learn_source_precedence
 from zonewright.jobs.mastering.identity import probabilistic_record_linkage
@@ -16,6 +18,7 @@ from zonewright.jobs.mastering.matching import learned_lead_matching
 from zonewright.jobs.raw import RawTables
 from zonewright.jobs.reporting.predictions import impute_lead_segment, lead_conversion_score
 from zonewright.jobs.schedule import APRIL
+from zonewright.learning import comparison
 from zonewright.learning.classifier import Classifier
 from zonewright.learning.comparison import FIELDS, candidate_pairs, comparable, compare_pairs
 from zonewright.learning.linkage import link_records
@@ -173,6 +176,26 @@ def test_a_crowd_does_not_hide_the_one_record_that_contradicts_nothing(frame):
     assert "sparse" in {row.label_b for row in compared}
 
 
+def test_a_record_outside_any_crowd_is_shuffled_under_five_keys(frame):
+    strangers = [(name, name, name, name[::-1], email, phone, "peru") for name, *_, email, phone, _ in smiths(50)]
+    records = frame(PERSON, *strangers)
+    with mock.patch.object(comparison, "lookup_join", wraps=comparison.lookup_join) as join:
+        pairs = candidate_pairs(records, records)
+    assert max(call.args[0].count() for call in join.call_args_list) == 5 * 50
+    assert [a == b for a, b in pairs.collect()] == [True] * 50
+
+
+def test_a_crowd_gives_the_same_pairs_within_one_task_as_spread_over_all(frame):
+    draw = random.Random(3)
+    firsts = ["michael", "micheal", "m", "maria", "marie", "ann", None]
+    details = (firsts, ["smith", "smyth", None], ["acme", "acne"], ["m@made-up.example", None], ["5550001", None])
+    rows = [(str(n), *map(draw.choice, details), draw.choice(["peru", "chad", None])) for n in range(80)]
+    records, copy = frame(PERSON, *rows), frame(PERSON, *rows)
+    within = bag(candidate_pairs(records, records, block_size=4))
+    assert within == bag(candidate_pairs(records, copy, block_size=4, tile_records=4))
+    assert 80 < len(within) < len({row[1:] for row in rows}) ** 2
+
+
 def test_the_more_reliable_system_is_proposed_first(frame):
     draw, accuracy = random.Random(9), {"poor": 0.6, "good": 0.95, "fair": 0.8}
     rows = [

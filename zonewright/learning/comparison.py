@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import chain, combinations
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewright.functions.text import folded, null_if_empty, phone_key, words_only
 from zonewright.operators.joins import lookup_join
+from zonewright.operators.mapping import union_sources
 from zonewright.operators.similarity import in_tiles
 from zonewright.sources.scratch import materialize
 
@@ -29,6 +31,8 @@ _SPELLING_LENGTH = 40
 BLOCK_SIZE = 16
 # What stays crowded is compared in tiles of about so many records from each side.
 TILE_RECORDS = 1000
+# A record has about a hundred spellings, and one task sorts those of so many records.
+_RECORDS_PER_TASK = 20_000
 
 # The fields that can single out a person, and the combinations of them by which records meet.
 _TELLING_FIELDS = ("firstname", "lastname", "company", "email", "phone")
@@ -41,6 +45,17 @@ _BLOCKINGS = [
 ]
 
 
+def _enclosing(kind: int) -> set[int]:
+    """The kinds of key that two records are sure to share if they share one of this kind, itself included."""
+    parts = {*_BLOCKINGS[kind], *[f"soundex({part})" for part in _BLOCKINGS[kind]]}
+    return {other for other, subset in enumerate(_BLOCKINGS) if parts.issuperset(subset)}
+
+
+_KINDS = range(len(_BLOCKINGS))
+# Every other block lies within a block of one of these kinds.
+_BROAD_KINDS = {kind for kind in _KINDS if _enclosing(kind) == {kind}}
+
+
 def comparable(records: DataFrame, placeholders: Sequence[str] = ()) -> DataFrame:
     """Put the ``FIELDS`` in normal form, with null for blanks and for the lower-case ``placeholders``."""
 
@@ -69,18 +84,35 @@ def profile_number() -> Column:
     return F.xxhash64(F.to_json(F.struct(*FIELDS)))
 
 
-def meeting_keys(profiles: DataFrame) -> DataFrame:
-    """Each profile with the ``kind`` and ``key`` of every combination of fields that could single out a person."""
+def meeting_keys(profiles: DataFrame, kinds: Collection[int] = _KINDS, carried: Sequence[str] = ()) -> DataFrame:
+    """Each profile with the ``kind`` and ``key`` of every combination of fields that could single out a person.
+
+    ``kinds`` chooses among the combinations, and ``carried`` names further columns to keep.
+    """
     hashed = {part: f"_part_{place}" for place, part in enumerate(dict.fromkeys(chain(*_BLOCKINGS)))}
     parts = [f"nvl2({part}, xxhash64({part}), NULL) AS {name}" for part, name in hashed.items()]
 
     def key(kind: int, names: Sequence[str]) -> str:
         all_given = " AND ".join(f"{name} IS NOT NULL" for name in names)
-        return f"if({all_given}, xxhash64({kind}, {', '.join(names)}), NULL)"
+        return f"if({all_given}, xxhash64({kind}, {', '.join(names)}), NULL)" if kind in kinds else "NULL"
 
     keys = [key(kind, [hashed[part] for part in subset]) for kind, subset in enumerate(_BLOCKINGS)]
-    keyed = profiles.selectExpr("number", *parts)
-    return keyed.selectExpr("number", f"posexplode(array({', '.join(keys)})) AS (kind, key)").where("key IS NOT NULL")
+    keyed, each_key = profiles.selectExpr("*", *parts), f"posexplode(array({', '.join(keys)})) AS (kind, key)"
+    return keyed.selectExpr("number", each_key, *carried).where("key IS NOT NULL")
+
+
+def _in_broad_crowds(profiles: DataFrame, keys: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The profiles that have crowded keys, with a bit set in ``crowds`` for the kind of each."""
+    bits = F.expr("bit_or(shiftleft(1L, kind)) AS crowds")
+    crowds = lookup_join(keys, crowded, "key", "left_semi").groupBy("number").agg(bits)
+    return materialize(profiles.join(materialize(crowds), "number"))
+
+
+def _unsettled_keys(members: DataFrame) -> DataFrame:
+    """The keys that lie in crowded broad blocks only. The records of any other key meet in a broad block."""
+    enclosing = [f"{sum(1 << broad for broad in _enclosing(kind) & _BROAD_KINDS)}L" for kind in _KINDS]
+    keys = meeting_keys(members, carried=[*FIELDS, "crowds"])
+    return keys.where(f"(array({', '.join(enclosing)})[kind] & ~crowds) = 0").drop("crowds")
 
 
 def _spellings(field: str) -> Column:
@@ -100,8 +132,8 @@ def _spelt(field: str) -> Column:
     return F.struct(value.alias("value"), _spellings(field).alias("spellings"), initial.alias("initial")).alias(field)
 
 
-def _divided(keys: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Finer keys: each block once for every spelling of each field that its records need not agree on.
+def _divided(keys: DataFrame, *carried: str) -> DataFrame:
+    """Finer keys: each ``block`` once for every spelling of each field that its records need not agree on.
 
     ``value`` stands for the block and the field's value, and ``is_abridged`` says that the spelling is its initial
     only. ``is_third`` marks one way of reaching each combination of three fields.
@@ -111,14 +143,16 @@ def _divided(keys: DataFrame, profiles: DataFrame) -> DataFrame:
         kinds = [kind for kind, subset in enumerate(_BLOCKINGS) if field not in subset]
         is_third = F.col("kind").isin([kind for kind in kinds if (*_BLOCKINGS[kind], field) in triples])
         free.append(F.when(F.col("kind").isin(kinds), F.col(field).withField("is_third", is_third)))
-    spelt = profiles.select("number", *map(_spelt, _TELLING_FIELDS))
-    values = keys.join(spelt, "number").select("number", "key", F.inline(F.array(*free)))
+    spelt = keys.select("number", "kind", "key", *carried, *map(_spelt, _TELLING_FIELDS))
+    values = spelt.select("number", "key", *carried, F.inline(F.array(*free)))
     return values.withColumn("spelling", F.explode("spellings")).selectExpr(
         "number",
+        "key AS block",
         "xxhash64(key, spelling) AS key",
         "xxhash64(key, value) AS value",
         "spelling <=> initial AS is_abridged",
         "is_third",
+        *carried,
     )
 
 
@@ -128,7 +162,8 @@ def _crowded(keys: DataFrame, block_size: int) -> DataFrame:
 
 def _pairs_within(left: DataFrame, right: DataFrame, crowded: DataFrame) -> DataFrame:
     few = lookup_join(right, crowded, "key", "left_anti").select("key", F.col("number").alias("number_b"))
-    return lookup_join(left, few, "key", "inner").select(F.col("number").alias("number_a"), "number_b")
+    # Spark estimates the keys at the size of their profiles, and would broadcast many times what it expects.
+    return lookup_join(left, few.hint("merge"), "key", "inner").select(F.col("number").alias("number_a"), "number_b")
 
 
 def _pairs_in_crowds(left: DataFrame, right: DataFrame, crowded: DataFrame, tile_records: int) -> DataFrame:
@@ -148,13 +183,42 @@ def _pairs_in_crowds(left: DataFrame, right: DataFrame, crowded: DataFrame, tile
     return seeking.alias("a").join(sought.alias("b"), ["signature", "tile"]).select("a.number", "b.number")
 
 
-def _pairs_with_stand_ins(in_crowds: Sequence[DataFrame], profiles: Sequence[DataFrame]) -> DataFrame:
+def _pairs_in_large_blocks(sides: Sequence[DataFrame], block_size: int, tile_records: int) -> DataFrame:
+    """The pairs of divided blocks of any size, whose finer keys are spread over all tasks."""
+    left, right = _divided(sides[0]).drop("block"), _divided(sides[-1]).drop("block")
+    crowded = _crowded(right, block_size)
+    return _pairs_within(left, right, crowded).union(_pairs_in_crowds(left, right, crowded, tile_records))
+
+
+def _pairs_in_small_blocks(sides: Sequence[DataFrame], block_size: int, tasks: int) -> DataFrame:
+    """The same pairs for blocks that fit a tile. Each is divided within one task, so no finer key is shuffled."""
+    flagged = [
+        side.selectExpr("*", f"{place == 0} AS is_left", f"{place == len(sides) - 1} AS is_right")
+        for place, side in enumerate(sides)
+    ]
+    finer = _divided(union_sources(flagged).repartition(tasks, "key"), "is_left", "is_right")
+    rights = "collect_list(if(is_right, struct(number, value, is_abridged), NULL)) OVER (PARTITION BY block, key)"
+    met = finer.selectExpr("*", f"{rights} AS rights").where("is_left").withColumn("size", F.size("rights"))
+    is_near = "NOT (is_abridged AND b.is_abridged) AND (value <> b.value OR is_third)"
+    pairs = met.withColumn("b", F.explode("rights")).where(f"size <= {block_size} OR ({is_near})")
+    return pairs.selectExpr("number AS number_a", "b.number AS number_b")
+
+
+def _pairs_by_spellings(in_crowds: Sequence[DataFrame], block_size: int, tile_records: int) -> DataFrame:
+    """The pairs that meet once the crowded blocks are divided."""
+    filed = union_sources(in_crowds)
+    large = _crowded(filed, tile_records)
+    tasks = max(filed.sparkSession.sparkContext.defaultParallelism, ceil(filed.count() / _RECORDS_PER_TASK))
+    in_small, in_large = ([lookup_join(side, large, "key", how) for side in in_crowds] for how in ("anti", "semi"))
+    pairs = _pairs_in_small_blocks(in_small, block_size, tasks)
+    return pairs if large.isEmpty() else pairs.union(_pairs_in_large_blocks(in_large, block_size, tile_records))
+
+
+def _pairs_with_stand_ins(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each left record with its block's first right one for each set of missing fields, of any and of its country."""
     places = F.explode(F.array("key", F.xxhash64("key", "country"))).alias("key")
     missing = F.hash(*[F.isnull(field) for field in FIELDS]).alias("missing")
-    left, right = (
-        keys.join(side, "number").select("number", places, missing) for keys, side in zip(in_crowds, profiles)
-    )
+    left, right = (side.select("number", places, missing) for side in (left, right))
     firsts = right.groupBy("key", "missing").agg(F.min("number").alias("first")).drop("missing")
     return lookup_join(left, firsts, "key", "inner").select("number", "first")
 
@@ -172,21 +236,25 @@ def candidate_pairs(
 
     The other records of a crowded block have just its one or two values in common with the left one. They compare
     with it by their country and the fields that they lack, so it meets one of each sort.
+
+    If ``left`` and ``right`` are the same object, its keys are prepared once.
     """
-    number = profile_number().alias("number")
-    profiles = [materialize(side.select(number, *FIELDS).distinct()) for side in (left, right)]
-    keys = [meeting_keys(side) for side in profiles]
-    crowded = _crowded(keys[1], block_size)
+    number, sides = profile_number().alias("number"), [left] if left is right else [left, right]
+    profiles = [materialize(side.select(number, *FIELDS).distinct()) for side in sides]
+    broad = [meeting_keys(side, _BROAD_KINDS) for side in profiles]
+    broad_crowded = _crowded(broad[-1], block_size)
+    keys = [_unsettled_keys(_in_broad_crowds(*side, broad_crowded)) for side in zip(profiles, broad)]
+    crowded = _crowded(keys[-1], block_size)
     in_crowds = [materialize(lookup_join(side, crowded, "key", "left_semi")) for side in keys]
-    finer = [_divided(*side) for side in zip(in_crowds, profiles)]
-    still_crowded = _crowded(finer[1], block_size)
-    pairs = _pairs_within(*keys, crowded).union(_pairs_within(*finer, still_crowded))
-    pairs = pairs.union(_pairs_in_crowds(*finer, still_crowded, tile_records))
-    return pairs.union(_pairs_with_stand_ins(in_crowds, profiles)).distinct()
+    pairs = _pairs_within(broad[0], broad[-1], broad_crowded).union(_pairs_within(keys[0], keys[-1], crowded))
+    pairs = pairs.union(_pairs_by_spellings(in_crowds, block_size, tile_records))
+    return pairs.union(_pairs_with_stand_ins(in_crowds[0], in_crowds[-1])).distinct()
 
 
-def compare_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame, label: str) -> DataFrame:
-    """For pairs of profile numbers: ``label_a``, ``label_b`` and the level of agreement on every field.
+def compare_pairs(
+    pairs: DataFrame, left: DataFrame, right: DataFrame, label: str, carried: Sequence[str] = ()
+) -> DataFrame:
+    """For pairs of profile numbers: ``label_a``, ``label_b``, the level of agreement on every field, and ``carried``.
 
     Of right records that are equal in every field, that with the least label stands for all.
     """
@@ -195,4 +263,4 @@ def compare_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame, label: st
     for side, records in (("b", firsts), ("a", left)):
         own = records.select(number, label, values).toDF(f"number_{side}", f"label_{side}", side)
         pairs = lookup_join(pairs, own, f"number_{side}", "inner")
-    return pairs.select("label_a", "label_b", *map(agreement, FIELDS))
+    return pairs.select("label_a", "label_b", *map(agreement, FIELDS), *carried)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from zonewright.learning.classifier import Classifier
 from zonewright.learning.comparison import FIELDS, LEVELS, candidate_pairs, compare_pairs, profile_number
 from zonewright.operators.clusters import assign_entities
+from zonewright.operators.joins import lookup_join
 from zonewright.sources.scratch import materialize
 
 _EM_STEPS = 100
@@ -49,6 +50,14 @@ def _chance_pairs(records: DataFrame, size: int) -> DataFrame:
     return buckets.agg(F.min(number).alias("number_a"), F.max(number).alias("number_b")).where("number_a < number_b")
 
 
+def _candidates(records: DataFrame) -> DataFrame:
+    """Each pair that is worth comparing, once. A profile meets itself only if several records have it."""
+    ends = F.greatest("number_a", "number_b").alias("number_a"), F.least("number_a", "number_b").alias("number_b")
+    shared = materialize(records.groupBy(profile_number().alias("number_a")).count().where("count > 1"))
+    pairs = lookup_join(candidate_pairs(records, records).select(*ends).distinct(), shared, "number_a")
+    return pairs.where("number_a <> number_b OR count > 1").drop("count")
+
+
 def match_weights(candidates: DataFrame, by_chance: DataFrame, size: int) -> tuple[float, np.ndarray]:
     """The prior log odds of a match, and the log odds that each field's level of agreement adds.
 
@@ -74,10 +83,11 @@ def link_records(records: DataFrame, label: str, min_probability: float = 0.9) -
     """
     records = materialize(records)
     size = records.count()
-    ends = F.greatest("number_a", "number_b").alias("number_a"), F.least("number_a", "number_b").alias("number_b")
-    pairs = candidate_pairs(records, records).select(*ends).distinct()
-    compared = materialize(compare_pairs(pairs, records, records, label).where("label_a <> label_b"))
-    by_chance = compare_pairs(_chance_pairs(records, size), records, records, label)
+    # Both sorts of pair are compared in one pass, so that the records are shuffled once for the two.
+    pairs = _candidates(records).withColumn("by_chance", F.lit(False))
+    pairs = pairs.union(_chance_pairs(records, size).select("number_a", "number_b", F.lit(True)))
+    both = materialize(compare_pairs(pairs, records, records, label, ["by_chance"]))
+    compared, by_chance = both.where("NOT by_chance AND label_a <> label_b"), both.where("by_chance")
     prior, weights = match_weights(compared, by_chance, size)
 
     log_odds = F.lit(prior)
