@@ -221,6 +221,15 @@ def test_a_small_batch_does_not_shuffle_a_large_table(spark, warehouse, frame, c
     assert_rows(changes.select("k", "record_version"), (1, 2), (-1, 1))
 
 
+def test_a_large_batch_is_looked_up_without_a_broadcast_of_either_side(spark, warehouse):
+    table = warehouse.table("t")
+    table.replace(spark.range(60_000).toDF("k"), key="k")
+    changes = plan_changes(table, spark.range(50_000, 80_000).toDF("k"), "k", Run())
+    counts = changes.groupBy("change_type").count()
+    assert_rows(counts, ("update", 10_000), ("insert", 20_000))
+    assert "Broadcast" not in plan(counts)
+
+
 def test_a_recorded_mark_and_size_need_no_scan_until_another_kind_of_write(warehouse, frame):
     table = warehouse.table("t")
     table.commit(table.prepare_upsert(frame(CHANGES, (5, "a", "insert"), (7, "b", "insert")), "k").with_mark("k"))

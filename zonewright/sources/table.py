@@ -46,6 +46,8 @@ MAX_RECENT_SHARE = 0.1
 # A table of more rows is cut down to the keys of a batch, if those are few enough to be broadcast.
 SMALL_TABLE_ROWS = 50_000
 MAX_BROADCAST_KEYS = 1_000_000
+# Keys pass through one machine on their way to a broadcast, which pays only if they rule out most of the table.
+MAX_BROADCAST_SHARE = 0.1
 
 # How a recorded mark of each type is read from its text.
 _MARK_READERS = {"timestamp_ntz": datetime.fromisoformat, "date": date.fromisoformat, "bigint": int, "int": int}
@@ -151,13 +153,14 @@ class Table:
         """:meth:`read_if_exists` for looking up a batch: rows whose key the batch lacks may be left out.
 
         A small batch's keys are broadcast to the scan of a large table, so that the lookup shuffles only the
-        rows that it finds. A bucketed table is not shuffled in any case.
+        rows that it finds. A large batch meets the table in a shuffle, and neither side's keys are broadcast.
+        A bucketed table is not shuffled in any case.
         """
         if not self.exists or self.layout.buckets or self._stored_rows() <= SMALL_TABLE_ROWS:
             return self.read_if_exists()
         keys = batch.select(*as_list(key))
-        if keys.count() > MAX_BROADCAST_KEYS:
-            return self.read()
+        if self._is_large(keys.count()):
+            return _never_broadcast(self.read())
         return self.read().join(F.broadcast(keys), as_list(key), "left_semi")
 
     def mark(self, column: str) -> Any:
@@ -267,6 +270,10 @@ class Table:
             self.version = dataclasses.replace(self.version, rows=self._scan(self.schema, self._folders()).count())
         return self.version.rows if self.exists else 0
 
+    def _is_large(self, keys: int) -> bool:
+        """Whether a batch has too many keys to broadcast, as such or for the size of the table."""
+        return keys > min(MAX_BROADCAST_KEYS, MAX_BROADCAST_SHARE * self._stored_rows())
+
     def _merge(
         self, schema: StructType, changes: DataFrame, staged: list[str], counts: ChangeCounts, key: list[str]
     ) -> Version:
@@ -364,5 +371,10 @@ def partition_values(folder: str) -> tuple[str | None, ...]:
     return tuple(None if text == _NULL_PARTITION else text for text in texts)
 
 
+def _never_broadcast(stored: DataFrame) -> DataFrame:
+    """Have stored rows joined by a shuffle. From the size of wide files, Spark far underestimates their keys."""
+    return stored.hint("merge")
+
+
 def _without(schema: StructType, names: Collection[str]) -> StructType:
     return StructType([field for field in schema if field.name not in names])
