@@ -230,6 +230,17 @@ def test_a_large_batch_is_looked_up_without_a_broadcast_of_either_side(spark, wa
     assert "Broadcast" not in plan(counts)
 
 
+@pytest.mark.parametrize(("change", "rows"), [("update", 90_000), ("delete", 30_000)])
+def test_a_large_batch_replaces_stored_rows_without_a_broadcast_of_its_keys(spark, warehouse, change, rows):
+    table = warehouse.table("t")
+    table.replace(spark.range(90_000).toDF("k"), key="k")
+    with mock.patch.object(Layout, "write", autospec=True, side_effect=Layout.write) as write:
+        table.upsert(spark.range(60_000).selectExpr("id AS k", f"'{change}' AS change_type"), "k")
+    rewrite = plan(write.call_args.args[1])
+    assert "LeftAnti" in rewrite and "Broadcast" not in rewrite
+    assert_rows(table.read().agg(F.count("k"), F.count_distinct("k")), (rows, rows))
+
+
 def test_a_recorded_mark_and_size_need_no_scan_until_another_kind_of_write(warehouse, frame):
     table = warehouse.table("t")
     table.commit(table.prepare_upsert(frame(CHANGES, (5, "a", "insert"), (7, "b", "insert")), "k").with_mark("k"))

@@ -122,12 +122,14 @@ def map_leads(leads: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFr
         "createdbyid": users.select("id", crm_key().alias("creator_key")),
         "lastmodifiedbyid": users.select("id", crm_key().alias("editor_key")),
         "salesperson__c": users.select("id", crm_key().alias("sales_person_key")),
-        "convertedaccountid": accounts.select("id", crm_key().alias("account_key")),
+        # Accounts are many and a hash does not compress, so their keys are made after the join has moved them.
+        "convertedaccountid": accounts.select("id", F.lit(True).alias("has_account")),
     }
     rows = leads
     for reference, lookup in lookups.items():
         rows = optional_lookup(rows, lookup.withColumnRenamed("id", reference), reference, spread_by="id")
-    keyed = rows.withColumn("lead_key", crm_key())
+    account_key = F.when(F.col("has_account"), crm_key("convertedaccountid"))
+    keyed = rows.withColumns({"lead_key": crm_key(), "account_key": account_key})
     return keyed.selectExpr(*[f"{source} AS {name}" for name, (source, _) in COLUMNS.items()])
 
 

@@ -290,8 +290,9 @@ class Table:
                 raise SchemaError(f"{self.path} is keyed by {self.version.key}, not {key}")
             changes, staged = incremental_upsert(self._recent(self.version), changes, key), []
             waiting += self.version.waiting
+        joined = _never_broadcast(changes) if waiting > SMALL_TABLE_ROWS and self._is_large(waiting) else changes
         if rewritten and self.layout.partition_by:
-            rewritten = self._folders_of(self.read().join(changes, key, "left_semi"))
+            rewritten = self._folders_of(self.read().join(joined, key, "left_semi"))
         elif rewritten and waiting <= MAX_RECENT_SHARE * self._stored_rows():
             recent = (staged or self._write(changes))[0]
             return self._version(schema, rewritten, recent=recent, key=key, rows=self._stored_rows(), waiting=waiting)
@@ -299,9 +300,9 @@ class Table:
         stored = self._scan(schema, rewritten)
         if staged and not counts.deleted:
             # The staged files hold nothing but rows of the new version, so they are not written again.
-            written = staged + (self._write(stored.join(changes, key, "left_anti")) if rewritten else [])
+            written = staged + (self._write(stored.join(joined, key, "left_anti")) if rewritten else [])
         else:
-            written = self._write(apply_changes(stored, changes, key))
+            written = self._write(apply_changes(stored, joined, key))
         # What waiting changes added is not recorded, so the next load counts the rows again from the files' footers.
         added = counts.inserted - counts.deleted if self.exists else counts.total
         rows = max(counts.updated, self._stored_rows() + added) if staged else None
